@@ -127,7 +127,8 @@ def roll_up_activity(
 ) -> DataFrame:
     """Count per user in short windows, and append each period's totals and peak to ``periods``."""
     job = StreamJob(spark, output, options)
-    periods = roll_up_counts(_clocked_users(job, actions, delay_ms), "user_id", window_ms, period_ms)
+    events = _clocked_users(job, actions, delay_ms)
+    periods = roll_up_counts(events, "user_id", window_ms, period_ms)
     names = {"key_windows": "user_windows", "peak_key": "peak_user_id"}
     return job.append(periods.withColumnsRenamed(names), "periods")
 

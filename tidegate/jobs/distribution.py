@@ -34,7 +34,7 @@ def number_window_sums() -> list[Column]:
 def sum_replicated_numbers(
     spark: SparkSession, numbers: str, output: str, replicas: int = 4, window_size: int = 2
 ) -> DataFrame:
-    """Copy every number to each replica and sum the copies, replica by replica, in count windows."""
+    """Copy the numbers to each replica and sum them, replica by replica, in count windows."""
     rows = read_table(spark, numbers, NUMBERS).where(present("num"))
     size = rows.count()
     # All replicas have the same order, so the rows are sorted once and copied afterwards.

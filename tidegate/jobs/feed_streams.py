@@ -1,5 +1,7 @@
 """Jobs over two live feeds: joins, co-groups, totals, and keyed state shared between them."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ _INNER_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false
 
 def _feeds(job: StreamJob, left: str, right: str, mark_end: bool) -> dict[str, DataFrame]:
     return {
-        side: job.read_ordered(path, FEED, _ARRIVAL_ORDER, name=side, mark_end=mark_end)
+        side: job.read_ordered(path, FEED, _ARRIVAL_ORDER, mark_end=mark_end)
         for side, path in zip(SIDES, (left, right))
     }
 
@@ -112,7 +114,8 @@ def join_by_wall_clock(
 
     def step(batch: MicroBatch) -> None:
         rows = stamp(batch.rows.where(present(*KEY)), batch.number, stamped)
-        batch.emit(matches, join_on_stamps(batch, rows, KEY, "seq", match, all_pairs, clock_skew_ms))
+        found = join_on_stamps(batch, rows, KEY, "seq", match, all_pairs, clock_skew_ms)
+        batch.emit(matches, found)
 
     run_ordered(job, connect(_feeds(job, left, right, mark_end=True)), step, inputs=SIDES)
     return matches.read()
@@ -121,7 +124,7 @@ def join_by_wall_clock(
 def keep_united_totals(
     spark: SparkSession, inputs: list[str], output: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep the table ``totals`` current over several streams, and count their rows in ``counters``."""
+    """Keep per-key ``totals`` current over several streams, and a row counter in ``counters``."""
     require_same_schema(*[spark.read.parquet(path) for path in inputs])
     job = StreamJob(spark, output, options)
     combine = {"row_count": "sum", "total": "sum", "last_arrival_ms": "max"}
@@ -141,43 +144,67 @@ def keep_united_totals(
     return totals.read()
 
 
-def read_stored_sums(
+def connect_streams(
     spark: SparkSession,
     left: str,
     right: str,
     output: str,
-    window_size: int = 2,
-    timeout_ms: int = MINUTE_MS,
+    handlers: Mapping[str, Handler],
+    on_timer: Handler = Handler(),
+    window_sizes: Mapping[str, int] | None = None,
     options: StreamOptions = StreamOptions(),
-) -> DataFrame:
-    """Let each left row read the latest count-window sum of its key's right rows, into ``reads``.
+) -> dict[str, DataFrame]:
+    """Run user handlers for ``left`` rows, ``right`` rows and timers over a value shared per key.
 
-    A sum that no left row reads within ``timeout_ms`` is cleared.
+    A side named in ``window_sizes`` is first summed in count windows of that size, and its handler
+    sees each window's ``total`` at the window's last row. What the handlers emit is appended to
+    the tables ``left``, ``right`` and ``timer``, which are returned by those names.
     """
-    stored = [F.expr("stored.seq AS stored_seq"), F.expr("stored.total AS stored_total")]
-    own = [F.expr("seq AS left_seq"), *KEY, F.expr("amount AS left_amount")]
-    handlers = {
-        "right": Handler(store=F.struct("seq", "total"), set_timer=shifted("arrival_ms", timeout_ms)),
-        "left": Handler(emit=[*own, *stored], cancel_timer=True),
-    }
-    logic = SharedState(KEY, "arrival_ms", "seq", handlers, on_timer=Handler(clear=True))
-    window_sum = [
+    logic = SharedState(KEY, "arrival_ms", "seq", handlers, on_timer)
+    job = StreamJob(spark, output, options)
+    emitting = [name for name, handler in {**handlers, TIMER: on_timer}.items() if handler.emit]
+    tables = {name: job.append_table(name) for name in emitting}
+    figures = [
         F.expr("max(arrival_ms) AS arrival_ms"),
         F.expr(f"max_by(seq, {POSITION}) AS seq"),
         F.expr("sum(amount) AS total"),
     ]
-    job = StreamJob(spark, output, options)
-    reads = job.append_table("reads")
 
     def step(batch: MicroBatch) -> None:
         batch = in_time_order(batch, batch.rows.where(COMPLETE), "arrival_ms")
-        readers, writers = [batch.rows.where(F.col(ORIGIN) == side).drop(ORIGIN) for side in SIDES]
-        sums = batch.keep(count_windows(batch, writers, KEY, _ARRIVAL_ORDER, window_size, window_sum))
-        outputs = share_state(batch, connect({"left": readers, "right": sums}), logic)
-        batch.emit(reads, outputs["left"])
+        sides = {side: batch.rows.where(F.col(ORIGIN) == side).drop(ORIGIN) for side in SIDES}
+        for side, size in (window_sizes or {}).items():
+            sums = count_windows(batch, sides[side], KEY, _ARRIVAL_ORDER, size, figures, name=side)
+            sides[side] = batch.keep(sums)
+        for name, rows in share_state(batch, connect(sides), logic).items():
+            batch.emit(tables[name], rows)
 
     run_ordered(job, connect(_feeds(job, left, right, mark_end=True)), step, "arrival_ms", SIDES)
-    return reads.read()
+    return {name: table.read() for name, table in tables.items()}
+
+
+def read_stored_sums(
+    spark: SparkSession,
+    left: str,
+    right: str,
+    output: str,
+    window_size: int = 2,
+    timeout_ms: int = MINUTE_MS,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Let each left row read the latest count-window sum of its key's right rows, into ``left``.
+
+    A sum that no left row reads within ``timeout_ms`` is cleared.
+    """
+    own = [F.expr("seq AS left_seq"), *KEY, F.expr("amount AS left_amount")]
+    stored = [F.expr("stored.seq AS stored_seq"), F.expr("stored.total AS stored_total")]
+    deadline = shifted("arrival_ms", timeout_ms)
+    handlers = {
+        "right": Handler(store=F.struct("seq", "total"), set_timer=deadline),
+        "left": Handler(emit=[*own, *stored], cancel_timer=True),
+    }
+    on_timer, sizes = Handler(clear=True), {"right": window_size}
+    return connect_streams(spark, left, right, output, handlers, on_timer, sizes, options)["left"]
 
 
 def alert_unanswered(
@@ -188,20 +215,12 @@ def alert_unanswered(
     timeout_ms: int = MINUTE_MS,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append to ``alerts`` each right row whose key then stays silent for over ``timeout_ms``."""
+    """Append to ``timer`` each right row whose key then stays silent for over ``timeout_ms``."""
+    deadline = shifted("arrival_ms", timeout_ms)
     handlers = {
-        "right": Handler(store=F.struct("seq", "amount"), set_timer=shifted("arrival_ms", timeout_ms)),
+        "right": Handler(store=F.struct("seq", "amount"), set_timer=deadline),
         "left": Handler(clear=True, cancel_timer=True),
     }
     alert = [F.expr("stored.seq AS right_seq"), *KEY, F.expr("stored.amount AS right_amount")]
     on_timer = Handler(emit=[*alert, "deadline_ms"], clear=True)
-    logic = SharedState(KEY, "arrival_ms", "seq", handlers, on_timer)
-    job = StreamJob(spark, output, options)
-    alerts = job.append_table("alerts")
-
-    def step(batch: MicroBatch) -> None:
-        batch = in_time_order(batch, batch.rows.where(COMPLETE), "arrival_ms")
-        batch.emit(alerts, share_state(batch, batch.rows, logic)[TIMER])
-
-    run_ordered(job, connect(_feeds(job, left, right, mark_end=True)), step, "arrival_ms", SIDES)
-    return alerts.read()
+    return connect_streams(spark, left, right, output, handlers, on_timer, options=options)[TIMER]

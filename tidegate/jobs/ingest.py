@@ -13,7 +13,9 @@ from tidegate.sources.tables import FEED, KEY_DIMENSION
 from tidegate.storage import cached
 
 
-def ingest_feed_files(spark: SparkSession, left_csv: str, right_json: str, output: str) -> DataFrame:
+def ingest_feed_files(
+    spark: SparkSession, left_csv: str, right_json: str, output: str
+) -> DataFrame:
     """Validate a CSV feed and a JSON-lines feed into the tables ``accepted`` and ``rejected``.
 
     A row is accepted if it fits the schema and has a key and an amount. Returns both tables' rows.

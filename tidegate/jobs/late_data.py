@@ -38,7 +38,7 @@ _USABLE_TIME = "if(reason IS NULL, event_ms, NULL)"
 
 
 def _messages(job: StreamJob, log: str, topic: str, start: Offsets) -> DataFrame:
-    stream = subscribe(job, log, topic, start, ordered=True, mark_end=True)
+    stream = subscribe(job, log, topic, start, ordered=True)
     return decode_messages(stream, require=["user_id", "event_ms"])
 
 

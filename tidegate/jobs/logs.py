@@ -81,7 +81,8 @@ def quarantine_log(spark: SparkSession, log: str, output: str) -> DataFrame:
 
 def serve_replay_requests(spark: SparkSession, log: str, requests: str, output: str) -> DataFrame:
     """Write the messages that each request asks for, and return one summary row per request."""
-    starts, messages = replay_ranges(read_log(spark, log), read_table(spark, requests, REPLAY_RANGES))
+    ranges = read_table(spark, requests, REPLAY_RANGES)
+    starts, messages = replay_ranges(read_log(spark, log), ranges)
     summaries = (
         decode_messages(write_table(messages, output))
         .groupBy("range_id")
@@ -144,12 +145,12 @@ def count_log_windows(
     def added(messages: DataFrame) -> DataFrame:
         return window_counts(usable(messages), keys, "logged_ms", window_ms)
 
-    in_range = F.lit(True)
+    in_range = "true"
     if start_offset is not None:
-        in_range &= F.col("msg_offset") >= start_offset
+        in_range += f" AND msg_offset >= {start_offset}L"
     if stop_offset is not None:
-        in_range &= F.col("msg_offset") < stop_offset
-    stream = subscribe(job, log, topic, where=in_range, ordered=True)
+        in_range += f" AND msg_offset < {stop_offset}L"
+    stream = subscribe(job, log, topic, where=in_range)
     outputs = {counts: added, job.append_table("quarantine"): quarantined}
     job.fan_out(decode_messages(stream, require=["user_id"]), outputs)
     return counts.read()

@@ -6,7 +6,7 @@ in :mod:`~tidegate.operators.windows`, :mod:`~tidegate.operators.cogroup` and
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
@@ -19,11 +19,34 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from tidegate.operators.routing import present
 from tidegate.operators.windows import BOUNDS, with_window
+from tidegate.storage import materialize
 
 _ROWS_PER_BATCH = 10_000
 _ROWS_PER_PARTIAL = 500_000
 
 
+def process_rows(
+    df: DataFrame,
+    logic: Callable[[pa.RecordBatch], Mapping[str, pa.RecordBatch]],
+    schemas: Mapping[str, str],
+) -> dict[str, DataFrame]:
+    """Let ``logic`` turn batches of rows into rows for named outputs, each with its own schema.
+
+    The logic runs once, into scratch space, however many of the outputs are read.
+    """
+    schema = StructType([StructField(name, DataType.fromDDL(s)) for name, s in schemas.items()])
+    arrow_schema = to_arrow_schema(schema)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in (output for batch in batches for output in logic(batch).items()):
+            columns = {field.name: pa.nulls(len(rows), field.type) for field in arrow_schema}
+            columns[name] = rows.to_struct_array().cast(arrow_schema.field(name).type)
+            yield pa.record_batch(columns, schema=arrow_schema)
+
+    routed = materialize(df.mapInArrow(route, schema), "routed-rows")
+    return {name: routed.where(present(name)).select(f"`{name}`.*") for name in schemas}
+
+
 def apply_to_windows(
     df: DataFrame,
     keys: Sequence[str],

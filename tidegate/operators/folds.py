@@ -60,7 +60,8 @@ def reduce_in_order(
     def reduce_groups(rows: DataFrame, by: Sequence[str], along: Sequence[str]) -> DataFrame:
         lists = rows.groupBy(*by).agg(ordered_list("reduced", along).alias("items"))
         rest = F.expr("slice(items, 2, size(items))")
-        return lists.select(*by, F.reduce(rest, F.expr("items[0]"), rule).alias("reduced"))
+        reduced = F.reduce(rest, F.expr("items[0]"), lambda earlier, later: rule(earlier, later))
+        return lists.select(*by, reduced.alias("reduced"))
 
     position = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
     chunked = (

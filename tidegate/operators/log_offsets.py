@@ -72,8 +72,8 @@ def filter_offsets(log: DataFrame, bounds: DataFrame, inside: bool = True) -> Da
     else:
         candidates, within = log, F.lit(False)
         for topic, partition, start, stop in listed:
-            offsets = f"msg_offset >= {start}L AND msg_offset < {stop}L"
-            within |= (F.col("topic") == topic) & F.expr(f"partition_id = {partition}L AND {offsets}")
+            place = f"partition_id = {partition} AND msg_offset >= {start} AND msg_offset < {stop}"
+            within |= (F.col("topic") == topic) & F.expr(place)
     return candidates.where(within if inside else ~within).select(*log.columns)
 
 

@@ -42,10 +42,10 @@ def decode_messages(log: DataFrame, require: Sequence[str] = ()) -> DataFrame:
     fields = [(f"_tokens[{i}]", column, kind) for i, (_, column, kind) in enumerate(EVENT_FIELDS)]
     well_typed = " AND ".join(token_fits(token, kind) for token, _, kind in fields)
     values = ", ".join(f"{token_value(token, kind)} AS {column}" for token, column, kind in fields)
-    event = f"if(_tokens IS NOT NULL AND {well_typed}, struct({values}, true AS _well_formed), NULL)"
+    event = f"if(_tokens IS NOT NULL AND {well_typed}, struct({values}, true AS _valid), NULL)"
     missing = " ".join(f"WHEN {name} IS NULL THEN '{_REASON_IF_MISSING[name]}'" for name in require)
     reason = f"""CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'
-                      WHEN _well_formed IS NULL THEN 'malformed' {missing} END"""
+                      WHEN _valid IS NULL THEN 'malformed' {missing} END"""
     times = {"logged_ms": F.unix_millis("logged_at"), "logged_us": F.unix_micros("logged_at")}
     # Filters cannot move below a generator, so each payload is parsed once and not per predicate.
     return (
@@ -53,7 +53,7 @@ def decode_messages(log: DataFrame, require: Sequence[str] = ()) -> DataFrame:
         .selectExpr("*", f"inline(array({event}))")
         .withColumns({**times, "reason": F.expr(reason)})
         .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-        .drop("_tokens", "_well_formed", "msg_key")
+        .drop("_tokens", "_valid", "msg_key")
     )
 
 

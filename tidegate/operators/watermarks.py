@@ -41,7 +41,7 @@ class LatenessPolicy:
         return shifted(newest, -self.delay_ms - 1)
 
     def closed(self, newest: str | int | None) -> Column:
-        """Whether the window ending at ``window_end`` has closed by ``newest``, a column or time."""
+        """Whether a row's window has closed by ``newest``, which is a column or a time."""
         return _ended_by(newest, self.delay_ms)
 
     def expired(self, newest: str | int | None) -> Column:

@@ -87,7 +87,8 @@ def stream_inactivity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VISITS_SQL = """
 WITH steps AS (
-    SELECT *, arrival_ms - lag(arrival_ms) OVER (PARTITION BY user_id ORDER BY arrival_ms, seq) AS gap
+    SELECT *, arrival_ms - lag(arrival_ms) OVER (
+                  PARTITION BY user_id ORDER BY arrival_ms, seq) AS gap
     FROM user_actions WHERE user_id IS NOT NULL),
 visits AS (
     SELECT *, count(*) FILTER (gap > 60000) OVER (
@@ -131,7 +132,8 @@ LINKED_USER_GROUPS_SQL = """
 WITH RECURSIVE
 uses AS (SELECT DISTINCT user_id, client_ip FROM user_actions WHERE user_id IS NOT NULL),
 stars AS (
-    SELECT user_id, min(user_id) OVER (PARTITION BY client_ip) AS hub FROM uses WHERE client_ip <> ''),
+    SELECT user_id, min(user_id) OVER (PARTITION BY client_ip) AS hub
+    FROM uses WHERE client_ip <> ''),
 links AS (SELECT user_id AS a, hub AS b FROM stars UNION SELECT hub, user_id FROM stars),
 reach (user_id, origin) AS (
     SELECT user_id, user_id FROM uses

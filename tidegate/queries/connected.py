@@ -87,7 +87,8 @@ FROM {numbered_feed("right_feed")}
 GROUP BY feed_key, (n + 1) // 2 HAVING count(*) = 2
 UNION ALL
 SELECT 'ticks', feed_key, max(seq), count(*), NULL, {floor_to("event_ms", 5)} AS window_start
-FROM key_ticks WHERE feed_key IS NOT NULL AND event_ms IS NOT NULL GROUP BY feed_key, window_start"""
+FROM key_ticks WHERE feed_key IS NOT NULL AND event_ms IS NOT NULL
+GROUP BY feed_key, window_start"""
 
 
 def _read_latest(spark: SparkSession, data_dir: str, deadline: Column | None) -> DataFrame:

@@ -219,7 +219,8 @@ def stream_window_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 COGROUP_TOTALS_SQL = f"""
 WITH {_WINDOWED_FEEDS}
 SELECT feed_key, window_start,
-       count(*) FILTER (side = 'left') AS left_count, count(*) FILTER (side = 'right') AS right_count,
+       count(*) FILTER (side = 'left') AS left_count,
+       count(*) FILTER (side = 'right') AS right_count,
        coalesce(sum(amount) FILTER (side = 'left'), 0)::BIGINT AS left_total,
        coalesce(sum(amount) FILTER (side = 'right'), 0)::BIGINT AS right_total
 FROM windowed GROUP BY ALL"""

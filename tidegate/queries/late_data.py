@@ -168,10 +168,12 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATERMARK_DELAY_SWEEP_SQL = f"""
 WITH {_ACTIONS}, {_CLASSES},
-delayed AS (SELECT *, unnest([0, 1000, 2000, 3000, 15000])::BIGINT AS delay_ms FROM met),
+overdue AS (
+    SELECT coalesce(watermark_ms + 3000 - (window_end - 1), -1) AS ms FROM met
+    UNION ALL SELECT NULL),
+delayed AS (SELECT ms, unnest([0, 1000, 2000, 3000, 15000])::BIGINT AS delay_ms FROM overdue),
 settings AS (
-    SELECT delay_ms, unnest([0, 5000])::BIGINT AS lateness_ms,
-           coalesce(watermark_ms + 3000 - delay_ms - (window_end - 1), -1) AS past_end
+    SELECT delay_ms, unnest([0, 5000])::BIGINT AS lateness_ms, ms - delay_ms AS past_end
     FROM delayed)
 SELECT delay_ms, lateness_ms, count(*) FILTER (past_end < 0) AS on_time,
        count(*) FILTER (past_end >= 0 AND past_end < lateness_ms) AS late_allowed,
@@ -243,7 +245,8 @@ WITH {MESSAGES},
 met AS (
     SELECT topic, partition_id, {floor_to("event_ms", 4000)} + 12000 AS deadline,
            max(event_ms) OVER (
-               PARTITION BY topic ORDER BY logged_us, partition_id, msg_offset {_EARLIER}) AS shared,
+               PARTITION BY topic ORDER BY logged_us, partition_id, msg_offset {_EARLIER}
+           ) AS shared,
            max(event_ms) OVER (
                PARTITION BY topic, partition_id ORDER BY logged_us, msg_offset {_EARLIER}) AS own
     FROM messages WHERE {TIMED})

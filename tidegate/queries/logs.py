@@ -37,9 +37,9 @@ GROUP BY ALL"""
 
 def restart_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic, user and 50 ms, from a job that is stopped midway and started again."""
-    output = scratch_path(spark, "resumed-counts")
-    jobs.count_log_windows(spark, _log(data_dir), output, options=StreamOptions(stop_after=1))
-    return jobs.count_log_windows(spark, _log(data_dir), output)
+    log, output = _log(data_dir), scratch_path(spark, "resumed-counts")
+    jobs.count_log_windows(spark, log, output, options=StreamOptions(batches=2, stop_after=1))
+    return jobs.count_log_windows(spark, log, output, options=StreamOptions(batches=2))
 
 
 LOG_WINDOW_COUNTS_SQL = f"""

@@ -22,7 +22,8 @@ from tidegate.storage import scratch_path
 
 _TICKS = f"""
 ticks AS (
-    SELECT *, {floor_to("event_ms", 5)} AS window_start, {floor_to("event_ms", 5)} + 5 AS window_end,
+    SELECT *, {floor_to("event_ms", 5)} AS window_start,
+           {floor_to("event_ms", 5)} + 5 AS window_end,
            max(event_ms) OVER (
                ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_ms
     FROM key_ticks WHERE feed_key IS NOT NULL AND event_ms IS NOT NULL)"""
@@ -49,7 +50,8 @@ def _sums_of_every_two(rows: DataFrame, retention: Retention) -> DataFrame:
 
 def _sums_of_every_two_sql(frame: str, extra: str = "") -> str:
     return f"""
-SELECT feed_key, n // 2 AS firing, seq AS fired_seq, {extra} (sum(amount) OVER kept)::BIGINT AS total
+SELECT feed_key, n // 2 AS firing, seq AS fired_seq, {extra}
+       (sum(amount) OVER kept)::BIGINT AS total
 FROM {numbered_feed("left_feed")}
 WINDOW kept AS (PARTITION BY feed_key ORDER BY seq ROWS {frame} PRECEDING)
 QUALIFY n % 2 = 0"""
@@ -140,7 +142,8 @@ GROUP BY ALL HAVING count(*) = 2"""
 def stream_global_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed numbers summed two by two, without a key."""
     numbers, output = table_path(data_dir, "number_feed"), scratch_path(spark, "number-pairs")
-    return jobs.sum_number_stream(spark, numbers, output).withColumnRenamed("last_seq", "second_seq")
+    sums = jobs.sum_number_stream(spark, numbers, output)
+    return sums.withColumnRenamed("last_seq", "second_seq")
 
 
 NUMBER_PAIR_SUMS_SQL = """

@@ -15,7 +15,8 @@ from tidegate.sources.tables import load
 
 _KEY_MINUTE = [*KEY, "window_start"]
 _RIGHT_MINUTES = f"""(
-    SELECT *, {floor_to("arrival_ms", MINUTE_MS)} AS window_start FROM right_feed WHERE {COMPLETE})"""
+    SELECT *, {floor_to("arrival_ms", MINUTE_MS)} AS window_start
+    FROM right_feed WHERE {COMPLETE})"""
 
 
 def _right_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,14 +140,16 @@ FROM {_RIGHT_MINUTES} GROUP BY feed_key, window_start"""
 def window_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most viewed items of every minute of event time."""
     views = load(spark, data_dir, "user_actions").where("action_name = 'view'")
-    top = windows.top_per_window(views.where(present("item_id")), "item_id", "event_ms", MINUTE_MS, 3)
+    views = views.where(present("item_id"))
+    top = windows.top_per_window(views, "item_id", "event_ms", MINUTE_MS, places=3)
     counts = ["event_count AS view_count", "window_count AS window_views"]
     return top.selectExpr("window_start", "place", "item_id", *counts)
 
 
 WINDOW_TOP_ITEMS_SQL = f"""
 SELECT window_start,
-       (row_number() OVER (PARTITION BY window_start ORDER BY view_count DESC, item_id))::INT AS place,
+       (row_number() OVER (
+           PARTITION BY window_start ORDER BY view_count DESC, item_id))::INT AS place,
        item_id, view_count,
        (sum(view_count) OVER (PARTITION BY window_start))::BIGINT AS window_views
 FROM (SELECT {floor_to("event_ms", MINUTE_MS)} AS window_start, item_id, count(*) AS view_count

@@ -6,14 +6,13 @@ _FILE_SYSTEM_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
-# Without Hadoop's native library every local file costs a child process, so these settings avoid
-# checksum side files. None of them changes a result.
+# On one machine, planning and small checkpoint files cost more than the data does. These settings
+# trim that overhead; none of them changes a result.
 _LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpointFileManagerClass": _FILE_SYSTEM_CHECKPOINTS,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -18,6 +18,7 @@ class AppendTable:
     """
 
     def __init__(self, folder: Folder):
+        self.path = folder.path
         self._folder = folder
         self._schema = None
         self._written_here: set[int] = set()
@@ -45,7 +46,7 @@ class AppendTable:
         wanted = self.batches if batches is None else batches
         paths = [(self._folder / self._parts[batch]).path for batch in wanted]
         if not paths:
-            raise FileNotFoundError(f"no batch has been written to {self._folder.path}")
+            raise FileNotFoundError(f"no batch has been written to {self.path}")
         reader = self._folder.spark.read
         table = (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
         self._schema = table.schema

@@ -1,5 +1,7 @@
 """A keyed Parquet table that numbered batches update and insert into."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from tidegate.sinks.append import AppendTable
 from tidegate.storage import Folder
 
 _BATCH = "_batch"
+_RULES = "_rules.json"
 
 
 class UpsertTable:
@@ -36,14 +39,24 @@ class UpsertTable:
         require_positive(compact_every=compact_every)
         if version and combine:
             raise ValueError("a table either keeps the newest version or combines rows")
+        self._folder = folder
         self._keys = list(keys)
         self._version = version
         self._combine = combine
         self._live = live
+        self._rules = {"keys": self._keys, "version": version, "combine": combine, "live": live}
         self._compact_every = compact_every
         self._changes = AppendTable(folder / "changes")
         self._bases = AppendTable(folder / "bases")
 
+    @classmethod
+    def open(cls, folder: Folder) -> UpsertTable:
+        """A table that has been written to, with the keys and merging rules stored in it."""
+        rules = folder.read_json(_RULES)
+        if rules is None:
+            raise FileNotFoundError(f"{folder.path} is not an upsert table")
+        return cls(folder, **rules)
+
     @property
     def last_batch(self) -> int | None:
         """The number of the newest batch applied, if any."""
@@ -56,6 +69,8 @@ class UpsertTable:
         """
         if self.last_batch is not None and batch <= self.last_batch:
             return False
+        if self.last_batch is None and not self._folder.has(_RULES):
+            self._folder.write_json(_RULES, self._rules)
         base, recent = self._parts(batch)
         if len(recent) >= self._compact_every:
             self._bases.write(self._merged(self.history(batch)).where(self._live), recent[-1])
@@ -66,10 +81,12 @@ class UpsertTable:
         return self._changes.write(self._merged(changes) if self._version else changes, batch)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows: as they were ``before`` a batch, and ``only`` for some keys, if given."""
+        """The current rows; optionally as they were ``before`` a batch, or ``only`` some keys'."""
         rows = self.history(before)
         if only is not None:
-            rows = rows.join(only.select(*self._keys).distinct(), self._keys, "left_semi")
+            wanted = only.selectExpr(*[f"`{key}` AS `_only_{key}`" for key in self._keys])
+            same_key = " AND ".join(f"`{key}` <=> `_only_{key}`" for key in self._keys)
+            rows = rows.join(wanted.distinct(), F.expr(same_key), "left_semi")
         base, recent = self._parts(before)
         if base >= 0 or len(recent) > 1:
             rows = self._merged(rows)

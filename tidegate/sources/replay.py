@@ -58,7 +58,11 @@ def _stage(rows: DataFrame, size: int, order: Sequence[str], folder: Folder, bat
     ranges = max(batches * width, math.ceil(size / max_task_rows(spark)))
     name = f"files-{uuid.uuid4().hex[:8]}"
     files = folder / name
-    rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order).write.parquet(files.path)
+    if order:
+        rows = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    else:
+        rows = rows.repartitionByRange(ranges, F.xxhash64(*rows.columns))
+    rows.write.parquet(files.path)
 
     # The file source takes files by modification time, so those times must follow the ranges.
     parts = sorted(files.glob("part-*"), key=lambda part: int(part.split("-")[1]))

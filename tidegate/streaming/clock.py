@@ -10,8 +10,8 @@ CLOCK = "_clock"
 
 # Spark's watermark starts at 1970 and drops all rows up to then. The clock therefore runs exactly
 # 2000 years ahead of the times, which keeps dates readable in progress reports.
-_AHEAD_MS = 730_485 * 86_400_000
-_END_MS = 2 * _AHEAD_MS
+AHEAD_MS = 730_485 * 86_400_000
+_END_MS = 2 * AHEAD_MS
 
 
 def with_clock(
@@ -26,14 +26,14 @@ def with_clock(
     require_non_negative(delay_ms=delay_ms)
     is_marker = END_OF_INPUT if END_OF_INPUT in stream.columns else "false"
     reading = f"""CASE WHEN {is_marker} THEN {_END_MS}L
-                       WHEN `{time}` > -{_AHEAD_MS}L AND `{time}` < {_AHEAD_MS}L THEN `{time}`
+                       WHEN `{time}` > -{AHEAD_MS}L AND `{time}` < {AHEAD_MS}L THEN `{time}`
                        ELSE raise_error('{time} must be within 2000 years of 1970') END"""
     # The extra millisecond keeps rows that tie with the newest time of an earlier batch.
     return (
         stream.where(f"{is_marker} OR (`{time}` IS NOT NULL AND ({where}))")
-        .withColumn(name, F.expr(f"timestamp_millis({reading} + {_AHEAD_MS}L)"))
+        .withColumn(name, F.expr(f"timestamp_millis({reading} + {AHEAD_MS}L)"))
         .withWatermark(name, f"{delay_ms + 1} milliseconds")
-        .where(f"{name} < timestamp_millis({_END_MS + _AHEAD_MS}L)")
+        .where(f"{name} < timestamp_millis({_END_MS + AHEAD_MS}L)")
         .drop(END_OF_INPUT)
     )
 
@@ -41,10 +41,10 @@ def with_clock(
 def clock_window(clock: str, size_ms: int) -> Column:
     """The epoch-aligned tumbling window of a clock, or of a shorter window on it."""
     require_positive(size_ms=size_ms)
-    offset = f"{_AHEAD_MS % size_ms} milliseconds"
+    offset = f"{AHEAD_MS % size_ms} milliseconds"
     return F.window(clock, f"{size_ms} milliseconds", startTime=offset)
 
 
 def epoch_ms(clock: str) -> Column:
     """A reading of the clock, such as ``window.start``, as the time that it stands for."""
-    return F.expr(f"unix_millis({clock}) - {_AHEAD_MS}L")
+    return F.expr(f"unix_millis({clock}) - {AHEAD_MS}L")

@@ -46,9 +46,13 @@ def count_windows(
     size: int,
     aggregates: Sequence[Column],
     every: int | None = None,
+    name: str = "input",
 ) -> DataFrame:
-    """The keyed count windows that this batch fires; see the batch operator of the same name."""
-    numbered = _number_by_key(batch, rows, keys, order, size, {})
+    """The keyed count windows that this batch fires; see the batch operator of the same name.
+
+    A job that uses this more than once gives each use its own ``name``.
+    """
+    numbered = _number_by_key(batch, rows, keys, order, size, {}, f"{name}_windows")
     return cut_windows(numbered, keys, size, aggregates, every, may_fire=_FRESH)
 
 
@@ -57,7 +61,7 @@ def count_trigger_sums(
 ) -> DataFrame:
     """The firings that this batch causes; see the batch operator of the same name."""
     totals = {RUNNING_TOTAL: F.col(sums.value)}
-    numbered = _number_by_key(batch, rows, keys, [seq], sums.size, totals)
+    numbered = _number_by_key(batch, rows, keys, [seq], sums.size, totals, "trigger_sums")
     fired = cut_windows(numbered, keys, sums.size, sums.aggregates(seq), sums.every, _FRESH)
     return fired.withColumnRenamed("window_no", "firing")
 
@@ -69,13 +73,14 @@ def _number_by_key(
     order: Sequence[str],
     size: int,
     totals: dict[str, Column],
+    state_name: str,
 ) -> DataFrame:
     """The batch's rows with their position and running totals, and their keys' earlier rows.
 
     A key's state is its newest rows, newest first: as many as the next window can still need, and
     at least one, whose position and totals say where to go on.
     """
-    state = batch.keyed_state("count_windows", keys)
+    state = batch.keyed_state(state_name, keys)
     steps = {POSITION: F.lit(1), **totals}
     fresh = rows.withColumns({**steps, _FRESH: F.lit(True)})
     slices = Slices.of(fresh, keys, order, batch.size)

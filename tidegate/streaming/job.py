@@ -1,5 +1,6 @@
 """What every streaming job needs: inputs, result tables, a checkpoint, and a way to stop."""
 
+import logging
 import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,10 @@ CATCH_UP = "catch_up"
 FOLLOW = "follow"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_REPLAY_BATCHES = 2
+_INPUTS = "_inputs.json"
+
+_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
 
@@ -29,15 +34,17 @@ _starting = threading.Lock()
 class StreamOptions:
     """How a streaming job treats its input.
 
-    ``mode`` is ``replay`` for a complete stored table, which is put in order, delivered in about
-    ``batches`` micro-batches and flushed at its end. It is ``catch_up`` for a growing folder or a
-    topic, to process what has arrived and keep open windows for the next run, or ``follow`` to do
-    so without end. A folder is read ``files_per_batch`` files at a time, by default one per core.
-    ``stop_after`` stops the job after that many micro-batches; running it again resumes it.
+    ``mode`` is ``replay`` for a complete stored table, which is put in order where a job needs
+    that and is flushed at its end. It is ``catch_up`` for a growing folder or a topic, to process
+    what has arrived and keep open windows for the next run, or ``follow`` to do so without end.
+
+    ``batches`` asks for a replay in at least that many micro-batches. A folder is read at most
+    ``files_per_batch`` files at a time, by default one per core. ``stop_after`` stops the job after
+    that many micro-batches; running it again resumes it.
     """
 
     mode: str = REPLAY
-    batches: int = 2
+    batches: int | None = None
     files_per_batch: int | None = None
     stop_after: int | None = None
 
@@ -56,10 +63,20 @@ class StreamJob:
         self.spark = spark
         self.folder = Folder(spark, output)
         self.options = options
+        self._inputs: list[str] = []
 
     def read(self, path: str, schema: str, where: Column | str = "true") -> DataFrame:
-        """A Parquet table as a stream of its files as they are, for jobs that need no order."""
+        """A Parquet table as a stream for jobs that need no order: its files, without a copy.
+
+        Only a replayed table with fewer files than the ``batches`` asked for is cut up first.
+        """
         files = self.options.files_per_batch or self.spark.sparkContext.defaultParallelism
+        if self.options.mode == REPLAY and self.options.batches:
+            table = read_table(self.spark, path, schema)
+            files = min(files, len(table.inputFiles()) // self.options.batches)
+            if not files:
+                return self.replay(path, table.where(where), order=())
+        self._inputs.append(path)
         return stream_files(self.spark, path, schema, files).where(where)
 
     def read_ordered(
@@ -68,14 +85,20 @@ class StreamJob:
         schema: str,
         order: Sequence[str],
         where: Column | str = "true",
-        name: str = "input",
         mark_end: bool = True,
     ) -> DataFrame:
         """A Parquet table as a stream along ``order``. A live folder is taken as it arrives."""
         if self.options.mode != REPLAY:
             return self.read(path, schema, where)
-        table = read_table(self.spark, path, schema).where(where)
-        return replay(table, order, self.folder / "_replay" / name, self.options.batches, mark_end)
+        return self.replay(path, read_table(self.spark, path, schema).where(where), order, mark_end)
+
+    def replay(
+        self, path: str, table: DataFrame, order: Sequence[str], mark_end: bool = False
+    ) -> DataFrame:
+        """``table``, which was read from ``path``, as a finite stream along ``order``."""
+        staging = self.folder / "_replay" / f"input-{len(self._inputs)}"
+        self._inputs.append(f"a replay of {path}")
+        return replay(table, order, staging, self.options.batches or _REPLAY_BATCHES, mark_end)
 
     def append_table(self, name: str) -> AppendTable:
         """The job's append-only result table of this name."""
@@ -127,10 +150,14 @@ class StreamJob:
         After a stop or a failure the last batch comes again, so ``handle`` must be idempotent.
         ``settings`` are Spark settings for this query alone.
         """
+        self._require_same_inputs()
         handled, enough, started = count(1), threading.Event(), threading.Event()
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            began = time.monotonic()
             handle(rows, number)
+            seconds = time.monotonic() - began
+            _log.info("%s: batch %d took %.1f s", self.folder.path, number, seconds)
             if next(handled) == self.options.stop_after:
                 enough.set()
                 started.wait()
@@ -149,6 +176,14 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _require_same_inputs(self) -> None:
+        """A checkpoint would take the files of another input for new rows, and count them again."""
+        first_inputs = self.folder.read_json(_INPUTS)
+        if first_inputs is None:
+            self.folder.write_json(_INPUTS, self._inputs)
+        elif first_inputs != self._inputs:
+            raise ValueError(f"{self.folder.path} belongs to a job that reads {first_inputs}")
+
     def _start(self, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they are set only that long."""
         conf = self.spark.conf

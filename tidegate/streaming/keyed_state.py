@@ -71,7 +71,6 @@ def split_repeats(
     slices = Slices.of(batch.rows, identity, [time, seq], batch.size)
     scanned = scan_slices(slices.label(seen), slices, {"_previous": running_max(time, before=True)})
     is_repeat = (F.col(time) <= shifted("_previous", timeout_ms)).eqNullSafe(True)
-    judged = batch.keep(
-        scanned.where(f"`{seq}` IS NOT NULL").select(*batch.rows.columns, is_repeat.alias("_repeat"))
-    )
+    fresh = scanned.where(f"`{seq}` IS NOT NULL")
+    judged = batch.keep(fresh.select(*batch.rows.columns, is_repeat.alias("_repeat")))
     return judged.where("NOT _repeat").drop("_repeat"), judged.where("_repeat").drop("_repeat")

@@ -39,7 +39,8 @@ def classify_by_partition(
     swept = batch.keep(with_slowest_time(events, slices, idle_ms, earlier))
     if not batch.final:
         batch.carry("partitions", partition_progress(events, earlier))
-        batch.marks["slowest_ms"] = swept.select(F.greatest(F.max("slowest_ms"), reached)).first()[0]
+        furthest = swept.select(F.greatest(F.max("slowest_ms"), reached))
+        batch.marks["slowest_ms"] = furthest.first()[0]
     timed = scan_slices(swept, slices, {"newest_ms": running_max("slowest_ms", before=True)})
     timed = timed.withColumn("newest_ms", F.greatest("newest_ms", reached))
     return judge_lateness(timed.drop(SLICE, "slowest_ms"), "event_ms", policy)

@@ -7,7 +7,6 @@ from tidegate.operators.log_offsets import PARTITION, end_offsets, filter_offset
 from tidegate.plans.skew import max_task_rows
 from tidegate.sources import kafka
 from tidegate.sources.kafka import EARLIEST, LATEST, Offsets
-from tidegate.sources.replay import replay
 from tidegate.sources.tables import LOG, read_table
 from tidegate.streaming.job import REPLAY, StreamJob
 
@@ -19,15 +18,14 @@ def subscribe(
     log: str,
     topic: str | None = None,
     start: Offsets = EARLIEST,
-    where: Column | str = "true",
+    where: str = "true",
     ordered: bool = False,
-    mark_end: bool = False,
 ) -> DataFrame:
     """The messages of one topic, or of all, that meet ``where``, as a stream from ``start``.
 
     ``start`` is settled when the job first subscribes; after a stop it goes on from what it has
     consumed. A given offset that a partition does not hold means its earliest. With ``ordered``, a
-    replayed log comes in the order in which it was written.
+    replayed log comes in the order in which it was written, and its end is marked.
     """
     if isinstance(start, str) and start not in (EARLIEST, LATEST):
         raise ValueError(f"start must be {EARLIEST}, {LATEST} or offsets, got {start!r}")
@@ -38,8 +36,7 @@ def subscribe(
     in_topic = F.lit(True) if topic is None else F.col("topic") == topic
     stored = read_table(job.spark, log, LOG).where(in_topic)
 
-    def wanted(messages: DataFrame) -> DataFrame:
-        messages = messages.where(where)
+    def from_start(messages: DataFrame) -> DataFrame:
         if start == EARLIEST:
             return messages
         backlog = job.append_table("_backlog")
@@ -47,9 +44,8 @@ def subscribe(
         return filter_offsets(messages, backlog.read(), inside=False)
 
     if ordered and job.options.mode == REPLAY:
-        staging = job.folder / "_replay" / "log"
-        return replay(wanted(stored), _ARRIVAL_ORDER, staging, job.options.batches, mark_end)
-    return wanted(job.read(log, LOG, in_topic))
+        return job.replay(log, from_start(stored.where(where)), _ARRIVAL_ORDER, mark_end=True)
+    return from_start(job.read(log, LOG, in_topic & F.expr(where)))
 
 
 def _backlog(stored: DataFrame, start: Offsets) -> DataFrame:

@@ -10,7 +10,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidegate.operators.routing import ORIGIN
 from tidegate.sinks.append import AppendTable

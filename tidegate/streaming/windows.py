@@ -48,7 +48,7 @@ def roll_up_counts(clocked: DataFrame, key: str, size_ms: int, period_ms: int) -
 def sessions(
     clocked: DataFrame, keys: Sequence[str], gap_ms: int, aggregates: Sequence[Column]
 ) -> DataFrame:
-    """One row per run of a key's rows at most ``gap_ms`` apart. Run it with ``SESSION_SETTINGS``."""
+    """One row per run of a key's rows at most ``gap_ms`` apart; see ``SESSION_SETTINGS``."""
     require_non_negative(gap_ms=gap_ms)
     session = F.session_window(CLOCK, f"{gap_ms * 1000 + 1} microseconds")
     return clocked.groupBy(*keys, session).agg(*aggregates).drop("session_window")
