@@ -37,10 +37,10 @@ def expected(payload):
         return "empty", *nothing
     try:
         event = json.loads(payload.decode(), parse_constant=int)
-        values = [event.get(name) for name, _, _ in EVENT_FIELDS]
+        values = [event.get(name) for name in EVENT_FIELDS]
     except (ValueError, AttributeError):
         return "malformed", *nothing
-    for value, (_, _, kind) in zip(values, EVENT_FIELDS):
+    for value, (_, kind) in zip(values, EVENT_FIELDS.values()):
         is_integer = type(value) is int and -(2**63) <= value < 2**63
         if value is not None and not (isinstance(value, str) if kind == "string" else is_integer):
             return "malformed", *nothing
@@ -50,7 +50,7 @@ def expected(payload):
 def decoded(spark, payloads, require=()):
     logged_at = datetime(2025, 1, 1, tzinfo=UTC)
     log = frame(spark, LOG, [("t", 0, i, logged_at, None, p) for i, p in enumerate(payloads)])
-    columns = ["msg_offset", "reason", *[column for _, column, _ in EVENT_FIELDS]]
+    columns = ["msg_offset", "reason", *[column for column, _ in EVENT_FIELDS.values()]]
     return [row[1:] for row in sorted(decode_messages(log, require).select(*columns).collect())]
 
 
@@ -75,7 +75,7 @@ def test_truncated_and_mutated_payloads(spark):
 
 
 values = st.none() | st.integers() | st.text() | st.floats() | st.lists(st.text(), max_size=2)
-names = st.sampled_from([name for name, _, _ in EVENT_FIELDS]) | st.text(max_size=3)
+names = st.sampled_from(list(EVENT_FIELDS)) | st.text(max_size=3)
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)

@@ -2,17 +2,22 @@
 
 ``from_json`` alone is too forgiving for validation: it ignores whatever follows the first value
 and turns numbers and objects into strings. Here each wanted field is first read as a *token*:
-the text of its value, starting with a double quote exactly if the value was a JSON string.
+the text of its value, starting with a double quote exactly if the value was a JSON string. An
+absent or null field has an empty or null token.
 """
 
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING = "string"
 INTEGER = "bigint"
+WELL_FORMED = "_well_formed"
+
+# For each JSON name, the column that it goes to and its type.
+Fields = Mapping[str, tuple[str, str]]
 
 _COMPACT_VALUE = {STRING: r'("[^"\\\x00-\x1f]*+)"', INTEGER: r"(0|-?[1-9][0-9]*+)"}
 _ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
@@ -23,56 +28,63 @@ _STRICT_OPTIONS = {
 }
 
 
-def field_tokens(payload: Column, fields: Mapping[str, str]) -> Column:
-    """One token per entry of ``fields`` (name to type), or null unless the bytes are one object.
+def with_json_fields(df: DataFrame, source: str, fields: Fields) -> DataFrame:
+    """Add a column for each of the ``fields``, and the column ``WELL_FORMED``.
 
-    An absent or null field has an empty or null token. If a name comes twice, the last counts.
+    ``WELL_FORMED`` says whether the bytes in ``source`` are exactly one UTF-8 JSON object in which
+    those fields are absent, null or of their type. If not, all the new columns are null. Other
+    fields are ignored, and of a name that comes twice the last counts.
     """
-    text = F.try_validate_utf8(payload.cast("string"))
-    return F.coalesce(_compact_tokens(text, fields), _parsed_tokens(text, fields))
-
-
-def token_value(token: str, kind: str) -> str:
-    """SQL for the value of the SQL expression ``token``; null if it is not of type ``kind``."""
-    if kind == STRING:
-        return f"if(startswith({token}, '\"'), substring({token}, 2), NULL)"
-    return f"try_cast(nullif({token}, '') AS bigint)"
-
-
-def token_fits(token: str, kind: str) -> str:
-    """SQL for whether the SQL expression ``token`` is absent, null or of type ``kind``."""
-    return f"(coalesce({token}, '') = '' OR {token_value(token, kind)} IS NOT NULL)"
+    text = F.try_validate_utf8(F.col(source).cast("string"))
+    values, checks = [], ["_tokens IS NOT NULL"]
+    for place, (column, kind) in enumerate(fields.values()):
+        token = f"_tokens[{place}]"
+        if kind == STRING:
+            values.append(f"if(startswith({token}, '\"'), substring({token}, 2), NULL) AS {column}")
+        else:
+            values.append(f"if({token} = '', NULL, try_cast({token} AS bigint)) AS {column}")
+        checks.append(f"({column} IS NOT NULL OR coalesce({token}, '') = '')")
+    checked = [f"if({WELL_FORMED}, {column}, NULL) AS {column}" for column, _ in fields.values()]
+    # Filters cannot move below a generator, so each text is parsed once and not per predicate.
+    return (
+        df.withColumn("_compact", _compact_tokens(text, fields))
+        .withColumn("_parsed", F.when(F.isnull("_compact"), _parse_tagged(text, fields)))
+        .withColumn("_tokens", F.expr(f"coalesce(_compact, {_tokens_of('_parsed', fields)})"))
+        .selectExpr("*", *values)
+        .withColumn(WELL_FORMED, F.expr(f"explode(array({' AND '.join(checks)}))"))
+        .selectExpr(*[f"`{name}`" for name in df.columns], *checked, WELL_FORMED)
+    )
 
 
-def _compact_tokens(text: Column, fields: Mapping[str, str]) -> Column:
+def _compact_tokens(text: Column, fields: Fields) -> Column:
     """The fast path: one regex for objects with fields in order and no escapes or white space.
 
     Producers write nearly all messages this way. Any other text gives null.
     """
     members = "".join(
-        rf'(?:"{re.escape(name)}":{_COMPACT_VALUE[kind]}(?:,(?=")|(?=\}})))?'
-        for name, kind in fields.items()
+        rf'(?:"{re.escape(name)}":(?:{_COMPACT_VALUE[kind]}|null)(?:,(?=")|(?=\}})))?'
+        for name, (_, kind) in fields.items()
     )
     groups = "\t".join(f"${number}" for number in range(1, len(fields) + 1))
     line = F.regexp_replace(text, rf"(?s)\A(?:\{{{members}\}}\z|.*)", groups)
     return F.split(F.nullif(line, F.lit("\t" * (len(fields) - 1))), "\t")
 
 
-def _parsed_tokens(text: Column, fields: Mapping[str, str]) -> Column:
+def _parse_tagged(text: Column, fields: Fields) -> Column:
     """The general path: parse the text with every string, names included, tagged by a quote.
 
     The object is parsed as the first item of an array whose second item has an untagged name,
-    which no payload can contain. Reaching that item proves that nothing follows the object.
+    which no text can contain. Reaching that item proves that nothing follows the object.
     """
     tagged = F.regexp_replace(text, _ANY_STRING, r'"\\"$1')
     document = F.concat(F.lit('{"items":['), tagged, F.lit(',{"last":true}]}'))
     members = ", ".join(f'`"{name}`: string' for name in fields)
     schema = f"items array<struct<{members}, last: boolean>>, corrupt string"
+    return F.from_json(document, schema, _STRICT_OPTIONS)
 
-    def tokens_of(parsed: Column) -> Column:
-        items = parsed["items"]
-        body = F.get(items, 0)
-        whole = parsed["corrupt"].isNull() & body.isNotNull() & F.get(items, 1)["last"]
-        return F.when(whole, F.array(*[body[f'"{name}'] for name in fields]))
 
-    return F.transform(F.array(F.from_json(document, schema, _STRICT_OPTIONS)), tokens_of)[0]
+def _tokens_of(parsed: str, fields: Fields) -> str:
+    body = f"get({parsed}.items, 0)"
+    whole = f"{parsed}.corrupt IS NULL AND {body} IS NOT NULL AND get({parsed}.items, 1).last"
+    tokens = ", ".join(f'{body}.`"{name}`' for name in fields)
+    return f"if({whole}, array({tokens}), NULL)"

@@ -81,10 +81,14 @@ def quarantine_log(spark: SparkSession, log: str, output: str) -> DataFrame:
 
 def serve_replay_requests(spark: SparkSession, log: str, requests: str, output: str) -> DataFrame:
     """Write the messages that each request asks for, and return one summary row per request."""
+
+    def with_user(raw: DataFrame) -> DataFrame:
+        return decode_messages(raw, keep_raw=True).select(*raw.columns, "user_id")
+
     ranges = read_table(spark, requests, REPLAY_RANGES)
-    starts, messages = replay_ranges(read_log(spark, log), ranges)
+    starts, messages = replay_ranges(read_log(spark, log), ranges, with_user)
     summaries = (
-        decode_messages(write_table(messages, output))
+        write_table(messages, output)
         .groupBy("range_id")
         .agg(
             F.expr("max(msg_offset) AS last_offset"),

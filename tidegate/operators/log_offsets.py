@@ -1,6 +1,6 @@
 """Working with a log's offsets: auditing them, reading ranges of them and assigning new ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,12 +77,17 @@ def filter_offsets(log: DataFrame, bounds: DataFrame, inside: bool = True) -> Da
     return candidates.where(within if inside else ~within).select(*log.columns)
 
 
-def replay_ranges(log: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def replay_ranges(
+    log: DataFrame,
+    requests: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+) -> tuple[DataFrame, DataFrame]:
     """Serve requests for ``[start_offset, stop_offset)`` of a partition, which may overlap.
 
     Returns the requests with ``read_from``, their start reset to the earliest offset if it is null
     or out of range, and the messages read, each with its ``range_id``. A request is compared only
     with the occupied stretches that it overlaps, however long the partition or its gaps are.
+    ``prepare`` adds columns to the wanted messages once, before they are copied to the requests.
     """
     finest = _STRETCH_BITS[-1]
     blocked = log.withColumn("stretch", F.expr(f"shiftright(msg_offset, {finest})"))
@@ -114,10 +119,17 @@ def replay_ranges(log: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataF
             .withColumnRenamed("child", "stretch")
         )
         parent = f"shiftright(lowest, {bits})"
+
+    wanted, stretch = materialize(wanted, "wanted-offsets"), [*PARTITION, "stretch"]
+    # A fixed number of tasks, as the output of overlapping requests can far exceed the input.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     messages = (
-        blocked.join(wanted, [*PARTITION, "stretch"])
+        blocked.join(wanted.select(*stretch).distinct(), stretch, "left_semi")
+        .repartition(tasks, *stretch)
+        .transform(prepare)
+        .join(wanted, stretch)
         .where("msg_offset BETWEEN read_from AND read_to")
-        .select("range_id", *log.columns)
+        .drop("stretch", "read_from", "read_to")
     )
     return resolved.select("range_id", "read_from"), messages
 

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.json_objects import INTEGER, STRING, field_tokens, token_fits, token_value
+from tidegate.functions.json_objects import INTEGER, STRING, WELL_FORMED, with_json_fields
 
-# The wire format, in the order of writing: JSON name, column name and type.
-EVENT_FIELDS = (
-    ("action", "action_name", STRING),
-    ("category", "category", STRING),
-    ("clientIp", "client_ip", STRING),
-    ("itemId", "item_id", INTEGER),
-    ("ts", "event_ms", INTEGER),
-    ("userId", "user_id", INTEGER),
-)
+# The wire format, in the order of writing: each JSON name with its column and type.
+EVENT_FIELDS = {
+    "action": ("action_name", STRING),
+    "category": ("category", STRING),
+    "clientIp": ("client_ip", STRING),
+    "itemId": ("item_id", INTEGER),
+    "ts": ("event_ms", INTEGER),
+    "userId": ("user_id", INTEGER),
+}
 EVENT_COLUMNS = ("user_id", "item_id", "category", "client_ip", "action_name", "event_ms")
 
 # The order in which the decoded messages of one topic arrived.
@@ -26,35 +26,32 @@ _REASON_IF_MISSING = {"user_id": "no_user", "event_ms": "no_time"}
 
 def event_payload() -> Column:
     """A row's event columns as compact UTF-8 JSON, leaving out null fields."""
-    event = F.struct(*[F.col(column).alias(name) for name, column, _ in EVENT_FIELDS])
+    event = F.struct(*[F.col(column).alias(name) for name, (column, _) in EVENT_FIELDS.items()])
     return F.to_json(event, {"ignoreNullFields": "true"}).cast("binary")
 
 
-def decode_messages(log: DataFrame, require: Sequence[str] = ()) -> DataFrame:
+def decode_messages(
+    log: DataFrame, require: Sequence[str] = (), keep_raw: bool = False
+) -> DataFrame:
     """Add the event columns, ``logged_ms``, ``logged_us`` and ``reason`` to raw log messages.
 
     ``reason`` is null for a usable message. Otherwise it is ``empty``, ``malformed``, or
     ``no_user`` or ``no_time`` if ``require`` names ``user_id`` or ``event_ms`` and that is missing.
-    Only such messages keep their ``payload``, and empty and malformed ones have no event values.
-    No payload fails the job. Works on tables and streams.
+    Empty and malformed messages have no event values. Usable ones lose their raw bytes, unless
+    ``keep_raw`` is set. No payload fails the job. Works on tables and streams.
     """
-    tokens = field_tokens(F.col("payload"), {name: kind for name, _, kind in EVENT_FIELDS})
-    fields = [(f"_tokens[{i}]", column, kind) for i, (_, column, kind) in enumerate(EVENT_FIELDS)]
-    well_typed = " AND ".join(token_fits(token, kind) for token, _, kind in fields)
-    values = ", ".join(f"{token_value(token, kind)} AS {column}" for token, column, kind in fields)
-    event = f"if(_tokens IS NOT NULL AND {well_typed}, struct({values}, true AS _valid), NULL)"
     missing = " ".join(f"WHEN {name} IS NULL THEN '{_REASON_IF_MISSING[name]}'" for name in require)
-    reason = f"""CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'
-                      WHEN _valid IS NULL THEN 'malformed' {missing} END"""
-    times = {"logged_ms": F.unix_millis("logged_at"), "logged_us": F.unix_micros("logged_at")}
-    # Filters cannot move below a generator, so each payload is parsed once and not per predicate.
-    return (
-        log.withColumn("_tokens", F.explode(F.array(tokens)))
-        .selectExpr("*", f"inline(array({event}))")
-        .withColumns({**times, "reason": F.expr(reason)})
-        .withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-        .drop("_tokens", "_valid", "msg_key")
+    decoded = with_json_fields(log, "payload", EVENT_FIELDS).selectExpr(
+        f"* EXCEPT ({WELL_FORMED})",
+        "unix_millis(logged_at) AS logged_ms",
+        "unix_micros(logged_at) AS logged_us",
+        f"""CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'
+                 WHEN NOT {WELL_FORMED} THEN 'malformed' {missing} END AS reason""",
     )
+    if keep_raw:
+        return decoded
+    unusable_payload = F.expr("if(reason IS NULL, NULL, payload)")
+    return decoded.withColumn("payload", unusable_payload).drop("msg_key")
 
 
 def usable(decoded: DataFrame) -> DataFrame:

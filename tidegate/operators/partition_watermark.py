@@ -49,7 +49,7 @@ def with_slowest_time(
         return _sweep(table, idle_ms * 1000)
 
     schema = rows.withColumn("slowest_ms", F.col("event_ms")).schema.toNullable()
-    return rows.groupBy(SLICE).applyInArrow(sweep, schema)
+    return slices.deal(rows).groupBy(SLICE).applyInArrow(sweep, schema)
 
 
 def _sweep(table: pa.Table, idle_us: int) -> pa.Table:

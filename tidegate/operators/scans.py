@@ -103,10 +103,15 @@ def scan(
     return scan_slices(slices.label(df), slices, scans).drop(SLICE)
 
 
-def scan_slices(labelled: DataFrame, slices: Slices, scans: dict[str, Scan]) -> DataFrame:
-    """Like :func:`scan`, on rows already labelled by ``slices``. Chained calls share a shuffle."""
+def scan_slices(
+    labelled: DataFrame, slices: Slices, scans: dict[str, Scan], dealt: bool = False
+) -> DataFrame:
+    """Like :func:`scan`, on rows already labelled by ``slices``.
+
+    With ``dealt``, the rows come from an earlier pass over the same slices and need no shuffle.
+    """
     window = Window.partitionBy(*slices.keys, SLICE).orderBy(*slices.order)
-    scanned = labelled.withColumns(
+    scanned = (labelled if dealt else slices.deal(labelled)).withColumns(
         {name: each.over(each.value, window) for name, each in scans.items()}
     )
     if not slices.cuts:

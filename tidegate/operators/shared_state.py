@@ -111,10 +111,17 @@ class SharedState:
             )
             events = events.unionByName(restored, allowMissingColumns=True)
 
-        timed = self._with_expiries(slices.label(events), slices, until_ms)
+        has_timers = any(handler.set_timer is not None for handler in self.handlers.values())
+        looks_ahead = has_timers or until_ms is not None
+        timed = slices.label(events)
+        if looks_ahead:
+            timed = self._with_expiries(timed, slices, until_ms)
+        else:
+            timed = timed.selectExpr("*", "bigint(NULL) AS deadline_ms", "false AS _expires")
         expiry_write = F.when(F.col("_expires"), _value_write(self.on_timer))
         written = timed.withColumn("_last_write", F.coalesce(expiry_write, "_value_write"))
-        return scan_slices(written, slices, {"_met": latest("_last_write", before=True)})
+        met = {"_met": latest("_last_write", before=True)}
+        return scan_slices(written, slices, met, dealt=looks_ahead)
 
     def outputs(self, trace: DataFrame) -> dict[str, DataFrame]:
         """What each handler with ``emit`` emits, by input name and under ``TIMER`` for timers."""
@@ -146,8 +153,6 @@ class SharedState:
 
     def _with_expiries(self, events: DataFrame, slices: Slices, until_ms: int | None) -> DataFrame:
         """Add the ``deadline_ms`` in force after each row, and whether it then ``_expires``."""
-        if until_ms is None and all(each.set_timer is None for each in self.handlers.values()):
-            return events.selectExpr("*", "bigint(NULL) AS deadline_ms", "false AS _expires")
         scans = {"_timer": latest("_timer_write"), "_next_ms": following(self.time)}
         pending = f"_timer_write IS NOT NULL OR _timer.value >= `{self.time}`"
         passed_at_end = "true" if until_ms is None else f"deadline_ms < {until_ms}L"

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 MIN_TASK_ROWS_SETTING = "spark.tidegate.minTaskRows"
 MAX_TASK_ROWS_SETTING = "spark.tidegate.maxTaskRows"
 
-# A hot key is divided into pieces of a quarter of a task's share, so that hashing the pieces
-# to tasks evens out. Each piece is represented by this many sampled rows.
+# A hot key is divided into pieces of a quarter of a task's share, so that their uneven sizes
+# average out. Each piece is represented by this many sampled rows.
 PIECES_PER_TASK = 4
 SAMPLES_PER_PIECE = 12
 MAX_PIECES = 32_768

@@ -2,41 +2,45 @@
 
 from __future__ import annotations
 
-import json
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.skew import hash_is_in, hot_key_cuts, key_hash
+from tidegate.plans.skew import hash_is_in, hot_key_cuts, key_hash, task_share
 
 SLICE = "_slice"
-_PLACE = "_place"
+_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
 class Slices:
     """Where the rows of hot keys are cut. Within a key, slice numbers never fall along ``order``.
 
-    Other keys stay whole, in slice 0. Without keys the whole input is one hot key. The ``order``
-    columns are integers.
+    Other keys stay whole. Without keys the whole input is one hot key. The ``order`` columns are
+    integers, and a cut is a key's hash followed by values for the first few of them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    rows: int
-    cuts: tuple[tuple, ...]
+    cuts: tuple[tuple[int, ...], ...]
+    tasks: int
 
     @classmethod
     def of(
         cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int | None = None
     ) -> Slices:
         """Measure ``df``. Passing ``rows``, its size or an upper bound, saves counting it."""
+        kinds = dict(df.dtypes)
+        if any(kinds[name] not in ("bigint", "int", "smallint", "tinyint") for name in order):
+            raise ValueError(f"the order columns {list(order)} must be integers; see unix_micros")
         rows = df.count() if rows is None else rows
         hot = hot_key_cuts(df, keys, order, rows)
-        cuts = sorted({(group, *place) for group, places in hot.items() for place in places})
-        return cls(tuple(keys), tuple(order), rows, tuple(cuts))
+        cuts = _shortened([(group, *place) for group, places in hot.items() for place in places])
+        return cls(tuple(keys), tuple(order), cuts, math.ceil(rows / task_share(df, rows)))
 
     @property
     def is_cut(self) -> Column:
@@ -44,21 +48,43 @@ class Slices:
         return hash_is_in(self.keys, {cut[0] for cut in self.cuts})
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add the column ``SLICE``, the number of cuts at or before each row of a hot key.
+        """Add the column ``SLICE``: the number of cuts at or before a row of a hot key.
 
         The binary search is unrolled into one projection per level, which keeps it inside
         generated code. It depends on values alone, so recomputed tasks agree with the first.
         """
-        labelled = df.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return labelled
-        names = ("_hash", *self.order)
-        cut_type = f"struct<{', '.join(f'`{name}`: bigint' for name in names)}>"
-        place = F.struct(key_hash(self.keys), *self.order).cast(cut_type)
-        labelled = labelled.withColumn(_PLACE, F.when(self.is_cut, place))
-        node, place = F.col(SLICE), F.col(_PLACE)
+            return df.withColumn(SLICE, F.lit(0))
+        labelled = df.withColumns({_HASH: key_hash(self.keys), SLICE: F.lit(0)})
+        first = 1 if self.cuts[0][0] == self.cuts[-1][0] else 0
         for level in reversed(range(len(self.cuts).bit_length())):
-            probes = [dict(zip(names, cut)) for cut in self.cuts[2**level - 1 :: 2 ** (level + 1)]]
-            probe = F.get(F.from_json(F.lit(json.dumps(probes)), f"array<{cut_type}>"), node)
-            labelled = labelled.withColumn(SLICE, node * 2 + F.when(place >= probe, 1).otherwise(0))
-        return labelled.drop(_PLACE)
+            probes = self.cuts[2**level - 1 :: 2 ** (level + 1)]
+            passed = _at_or_after(list(zip((_HASH, *self.order), zip(*probes)))[first:])
+            labelled = labelled.withColumn(SLICE, F.expr(f"{SLICE} * 2 + if({passed}, 1, 0)"))
+        if self.keys:
+            any_task = F.expr(f"int(pmod({_HASH}, {self.tasks}))")
+            slice_no = F.when(self.is_cut, F.col(SLICE)).otherwise(any_task)
+            labelled = labelled.withColumn(SLICE, slice_no)
+        return labelled.drop(_HASH)
+
+    def deal(self, labelled: DataFrame) -> DataFrame:
+        """Hand slices to tasks in turn, which loads them more evenly than hashing does."""
+        return labelled.repartitionById(self.tasks, F.col(SLICE)) if self.cuts else labelled
+
+
+def _shortened(cuts: list[tuple[int, ...]]) -> tuple[tuple[int, ...], ...]:
+    """The cuts, sorted, without the trailing columns that are needed only to break rare ties."""
+    for length in range(2, max(map(len, cuts), default=0)):
+        prefixes = Counter(cut[:length] for cut in cuts)
+        if max(prefixes.values()) <= 2:
+            return tuple(sorted(prefixes))
+    return tuple(sorted(set(cuts)))
+
+
+def _at_or_after(columns: list[tuple[str, tuple[int, ...]]]) -> str:
+    """SQL that compares a row, column by column, with the values at position ``SLICE``."""
+    (name, values), *rest = columns
+    value = f"get(from_json('{list(values)}', 'array<bigint>'), {SLICE})"
+    if not rest:
+        return f"`{name}` >= {value}"
+    return f"(`{name}` > {value} OR `{name}` = {value} AND {_at_or_after(rest)})"

@@ -41,7 +41,8 @@ def classify_by_partition(
         batch.carry("partitions", partition_progress(events, earlier))
         furthest = swept.select(F.greatest(F.max("slowest_ms"), reached))
         batch.marks["slowest_ms"] = furthest.first()[0]
-    timed = scan_slices(swept, slices, {"newest_ms": running_max("slowest_ms", before=True)})
+    never_falling = {"newest_ms": running_max("slowest_ms", before=True)}
+    timed = scan_slices(swept, slices, never_falling, dealt=True)
     timed = timed.withColumn("newest_ms", F.greatest("newest_ms", reached))
     return judge_lateness(timed.drop(SLICE, "slowest_ms"), "event_ms", policy)
 
