@@ -17,10 +17,17 @@ _OUTCOME = pytest.StashKey[Future]()
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in which even a handful of rows is sliced and salted like a large table."""
+    """A session in which even a handful of rows is sliced and salted like a large table.
+
+    Tasks get a second attempt, as on a cluster, and the time zone is one that no code expects.
+    """
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    settings = {MIN_TASK_ROWS_SETTING: "4", "spark.driver.extraJavaOptions": quick_start}
-    session = local_session(settings=settings)
+    settings = {
+        MIN_TASK_ROWS_SETTING: "4",
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.driver.extraJavaOptions": quick_start,
+    }
+    session = local_session("*,2", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

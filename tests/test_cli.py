@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import bag, write_rows
 from tidegate import cli
-from tidegate.sources.tables import FEED
+from tidegate.sources.tables import FEED, table_path
 from tidegate.streaming.job import StreamOptions
 
 
@@ -50,3 +50,17 @@ def test_a_standard_query_runs_by_name(spark, awkward_dir, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main([*line, "no_such_query"])
     assert "choose from" in capsys.readouterr().err
+
+
+def test_the_wrong_table_is_refused(spark, awkward_dir, tmp_path, capsys):
+    numbers = table_path(awkward_dir, "number_feed")
+    with pytest.raises(SystemExit):
+        cli.main(f"fire-count-trigger --feed {numbers} --output {tmp_path}/o".split())
+    assert "lacks the columns feed_key, amount, arrival_ms" in capsys.readouterr().err
+
+
+def test_catching_up_on_an_empty_folder_is_no_error(spark, tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    line = f"sum-number-stream --numbers {tmp_path}/in --output {tmp_path}/o --mode catch_up"
+    cli.main(line.split())
+    assert "no input has arrived yet" in caplog.text

@@ -69,7 +69,8 @@ def test_truncated_and_mutated_payloads(spark):
         mutant = bytearray(rng.choice((COMPACT, SPACED)))
         for _ in range(rng.randint(1, 2)):
             at = rng.randrange(len(mutant))
-            mutant[at : at + rng.randint(0, 2)] = rng.choices(b'"\\{}[],:0-.e t', k=rng.randint(0, 1))
+            inserted = rng.choices(b'"\\{}[],:0-.e t', k=rng.randint(0, 1))
+            mutant[at : at + rng.randint(0, 2)] = inserted
         payloads.append(bytes(mutant))
     assert_decoded_like_python(spark, payloads)
 

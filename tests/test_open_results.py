@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, run_sql, write_rows
+from tests.support import bag, run_sql, write_rows
 from tidegate.jobs.feed_streams import join_by_wall_clock
 from tidegate.operators.messages import EVENT_COLUMNS
 from tidegate.operators.partitioning import BalancedPartitioner, heavy_keys
@@ -108,7 +108,8 @@ def test_active_users_are_estimated_for_every_minute(spark, awkward_dir):
     sql = f"""SELECT {floor_to("arrival_ms", 60_000)}, count(*), count(DISTINCT user_id)
               FROM user_actions WHERE user_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     estimates = sorted(activity.stream_distinct_users_approx(spark, awkward_dir).collect())
-    for estimate, (start, events, users) in zip(estimates, run_sql(awkward_dir, sql)[1], strict=True):
+    _, exact = run_sql(awkward_dir, sql)
+    for estimate, (start, events, users) in zip(estimates, exact, strict=True):
         assert estimate[:2] == (start, events)
         assert abs(estimate.user_estimate - users) <= max(0.05 * users, 2)
 
@@ -165,7 +166,7 @@ def test_the_risk_model_does_well_on_later_traffic(spark, new_folder, events):
     users = [rng.randrange(len(slowness)) for _ in range(events - 1)]
     lags = [3001 if rng.random() < slowness[user] else 3000 for user in users]
     timed = [*zip(users, lags), (-5, 0)]
-    rows = [(at, user, None, None, None, None, at - lag, at) for at, (user, lag) in enumerate(timed)]
+    rows = [(at, user, *[None] * 4, at - lag, at) for at, (user, lag) in enumerate(timed)]
     write_rows(table_path(folder, "user_actions"), ACTIONS, [*rows, (-1, *[None] * 6, 10**9)])
 
     scored = activity.late_event_risk_model(spark, folder).collect()

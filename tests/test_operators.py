@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tidegate.operators.panes import window_panes
 from tidegate.operators.partition_watermark import covering_minimum
 from tidegate.operators.partitioning import replicate, route_to_partitions
 from tidegate.operators.routing import split_outputs
+from tidegate.operators.scans import running_count, scan
 from tidegate.operators.watermarks import LatenessPolicy, classify_lateness, sweep_policies
 from tidegate.queries import windows
 from tidegate.sinks.tables import drain
@@ -137,8 +139,8 @@ def test_a_rule_that_names_no_partition_fails(spark):
 def test_every_row_takes_exactly_one_route(spark):
     rows = frame(spark, "n int", [(1,), (5,), (9,), (None,)])
     outputs = split_outputs(rows, {"low": F.col("n") < 3, "middle": F.col("n") < 7}, "rest")
-    expected = {"low": [(1,)], "middle": [(5,)], "rest": [(9,), (None,)]}
-    assert {name: bag(df) for name, df in outputs.items()} == {k: bag(v) for k, v in expected.items()}
+    expected = {"low": bag([(1,)]), "middle": bag([(5,)]), "rest": bag([(9,), (None,)])}
+    assert {name: bag(df) for name, df in outputs.items()} == expected
 
 
 @pytest.mark.concurrent
@@ -150,6 +152,25 @@ def test_counters_merge_by_name_and_report_zero(spark, rows):
     assert counters.values() == {"seen": rows + min(rows, 7), "dropped": max(rows - 7, 0)}
 
 
+def failing_on_the_first_attempt(df):
+    def pass_through(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return df.mapInArrow(pass_through, df.schema)
+
+
+@pytest.mark.concurrent
+def test_retried_tasks_change_neither_counters_nor_running_values(spark):
+    counters = Counters()
+    drain(failing_on_the_first_attempt(counters.count(spark.range(100, numPartitions=2), "seen")))
+    assert counters.values() == {"seen": 100}
+    rows = failing_on_the_first_attempt(spark.range(100, numPartitions=2))
+    numbered = scan(rows, [], ["id"], {"place": running_count()}, rows=100)
+    assert bag(numbered) == bag((number, number + 1) for number in range(100))
+
+
 @pytest.mark.concurrent
 def test_window_counts_prune_push_down_and_aggregate_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(windows.event_time_window_counts(spark, awkward_dir))

@@ -23,6 +23,7 @@ BATCH_QUERIES = {
     connected.connect_latest_value: connected.LATEST_VALUE_READS_SQL,
     connected.connect_value_timeout: connected.EXPIRING_VALUE_READS_SQL,
     distribution.broadcast_pair_sums_job: distribution.REPLICATED_PAIR_SUMS_SQL,
+    distribution.replica_contents: distribution.REPLICA_CONTENTS_SQL,
     distribution.parity_partition_job: distribution.PARITY_PARTITIONS_SQL,
     distribution.row_counter_job: distribution.REPLICATED_ROW_COUNT_SQL,
     distribution.named_counters_across_steps: distribution.CLEANING_COUNTERS_SQL,
@@ -37,6 +38,7 @@ BATCH_QUERIES = {
     joins.window_cogroup_job: joins.WINDOW_COGROUPS_SQL,
     joins.cogroup_rank_pairing: joins.RANK_PAIRS_SQL,
     late_data.late_rows_backfill_merge: late_data.REPAIRED_COUNTS_SQL,
+    late_data.stored_event_panes: late_data.STORED_EVENT_PANES_SQL,
     late_data.row_watermark_classes: late_data.ROW_WATERMARK_CLASSES_SQL,
     late_data.watermark_delay_sweep: late_data.WATERMARK_DELAY_SWEEP_SQL,
     late_data.monotonic_time_violations: late_data.TIME_ORDER_VIOLATIONS_SQL,
@@ -84,9 +86,11 @@ STREAMING_QUERIES = {
     late_data.stream_closed_window_counts: late_data.CLOSED_WINDOW_COUNTS_SQL,
     logs.offset_replay_counts_job: logs.OFFSET_REPLAY_COUNTS_SQL,
     logs.restart_resume_counts: logs.LOG_WINDOW_COUNTS_SQL,
+    triggers.stream_running_sum: triggers.STREAMED_RUNNING_SUM_SQL,
     triggers.stream_count_triggers: triggers.COUNT_TRIGGER_VARIANTS_SQL,
     triggers.stream_global_count_window: triggers.NUMBER_PAIR_SUMS_SQL,
     triggers.continuous_trigger_job: triggers.CONTINUOUS_FIRINGS_SQL,
+    triggers.stream_early_firings: triggers.STREAMED_EARLY_FIRINGS_SQL,
     triggers.continuous_trigger_upsert: triggers.NEWEST_FIRINGS_SQL,
     words.stream_word_count_routes: words.DOCUMENT_WORD_COUNTS_SQL,
 }

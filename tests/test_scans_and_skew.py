@@ -54,7 +54,8 @@ def test_only_the_hot_key_is_cut_even_if_its_leading_order_column_ties(spark):
     labelled = Slices.of(rows, ["key"], ["time", "id"]).label(rows)
     sizes = labelled.groupBy("key", SLICE).count().collect()
     assert max(size for _, _, size in sizes) < 90_000 / 8
-    assert {key for key, number, _ in sizes if number} == {-1}
+    slices_per_key = Counter(key for key, _, _ in sizes)
+    assert {key for key, slices in slices_per_key.items() if slices > 1} == {-1}
 
 
 def test_thousands_of_slices_follow_the_order(spark):

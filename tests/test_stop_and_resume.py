@@ -19,7 +19,7 @@ from tidegate.queries import triggers as triggers_sql
 from tidegate.queries import words as words_sql
 from tidegate.sinks.append import AppendTable
 from tidegate.sinks.upsert import UpsertTable
-from tidegate.sources.tables import ACTIONS, FEED, NUMBERS, feed_paths, table_path
+from tidegate.sources.tables import ACTIONS, FEED, NUMBERS, TICKS, feed_paths, table_path
 from tidegate.storage import Folder
 from tidegate.streaming.job import CATCH_UP, FOLLOW, StreamOptions
 
@@ -63,6 +63,12 @@ def stored(spark, output, name):
     return AppendTable(Folder(spark, f"{output}/{name}")).read()
 
 
+def wait_for(file):
+    deadline = time.monotonic() + 300
+    while not file.exists() and time.monotonic() < deadline:
+        time.sleep(0.05)
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("job", JOBS)
 def test_a_stopped_job_resumes_to_the_full_result(spark, awkward_dir, new_folder, job):
@@ -70,7 +76,7 @@ def test_a_stopped_job_resumes_to_the_full_result(spark, awkward_dir, new_folder
     output = new_folder()
     paths = [*[table_path(awkward_dir, name) for name in tables], str(output)]
     job(spark, *paths, **arguments, options=replace(THREE_BATCHES, stop_after=1))
-    assert [file.name for file in output.glob("_checkpoint/offsets/[0-9]*")] == ["0"]
+    assert [file.name for file in output.glob("_checkpoint/commits/[0-9]*")] == ["0"]
     resumed = job(spark, *paths, **arguments, options=THREE_BATCHES)
     assert bag(resumed) == bag(run_sql(awkward_dir, sql)[1])
 
@@ -89,8 +95,9 @@ def test_totals_and_their_row_counter_survive_a_stop(spark, awkward_dir, new_fol
 @pytest.mark.concurrent
 def test_a_cancelled_replay_delivers_every_row_once_in_order(spark, awkward_dir, new_folder):
     ticks, output = table_path(awkward_dir, "key_ticks"), str(new_folder())
-    options = replace(THREE_BATCHES, stop_after=1)
-    assert 0 < triggers.replay_table(spark, ticks, output, ["seq"], options).count() < 240
+    one = replace(THREE_BATCHES, stop_after=1)
+    sizes = [triggers.replay_table(spark, ticks, output, ["seq"], one).count() for _ in range(2)]
+    assert 0 < sizes[0] < sizes[1] < 240
     rows = sorted(triggers.replay_table(spark, ticks, output, ["seq"], THREE_BATCHES).collect())
     assert bag(row[:3] for row in rows) == bag(spark.read.parquet(ticks))
     assert [row.delivery_no for row in rows] == list(range(1, 241))
@@ -98,6 +105,22 @@ def test_a_cancelled_replay_delivers_every_row_once_in_order(spark, awkward_dir,
     assert batches == sorted(batches) and set(batches) == {0, 1, 2}
 
 
+@pytest.mark.concurrent
+def test_a_replay_stopped_from_outside_keeps_its_unread_rows(spark, new_folder):
+    session, folder = spark.newSession(), new_folder()
+    numbers = write_rows(folder / "numbers.parquet", NUMBERS, [(seq, 1) for seq in range(9)])
+
+    def stop_after_the_first_batch():
+        wait_for(folder / "out/_checkpoint/commits/0")
+        session.streams.active[0].stop()
+
+    threading.Thread(target=stop_after_the_first_batch, daemon=True).start()
+    arguments = (session, numbers, str(folder / "out"), ["seq"], THREE_BATCHES)
+    assert triggers.replay_table(*arguments).count() < 9
+    delivered = triggers.replay_table(*arguments).select("seq", "delivery_no")
+    assert bag(delivered) == bag((seq, seq + 1) for seq in range(9))
+
+
 @pytest.mark.concurrent
 def test_two_rows_are_replayed_in_two_batches(spark, new_folder):
     folder = new_folder()
@@ -107,14 +130,16 @@ def test_two_rows_are_replayed_in_two_batches(spark, new_folder):
 
 
 @pytest.mark.concurrent
-def test_a_finished_job_adds_nothing_when_run_again(spark, new_folder):
+def test_a_finished_job_adds_nothing_and_refuses_another_definition(spark, new_folder):
     folder = new_folder()
     numbers = write_rows(folder / "numbers.parquet", NUMBERS, [(seq, seq) for seq in range(5)])
     for _ in range(2):
         sums = triggers.sum_number_stream(spark, numbers, str(folder / "out"))
         assert bag(sums) == bag([(1, 0, 1, 1), (2, 2, 3, 5)])
-    with pytest.raises(ValueError, match="belongs to a job"):
-        triggers.sum_number_stream(spark, numbers, str(folder / "out"), options=CATCHING_UP)
+        assert not list(folder.glob("out/_replay/**/*.parquet"))
+    for change in ({"options": CATCHING_UP}, {"window_size": 3}):
+        with pytest.raises(ValueError, match="belongs to a job"):
+            triggers.sum_number_stream(spark, numbers, str(folder / "out"), **change)
 
 
 @pytest.mark.concurrent
@@ -130,9 +155,7 @@ def test_a_followed_folder_is_processed_as_files_arrive(spark, new_folder):
     write_rows(folder / "in/a.parquet", NUMBERS, [(1, 10), (2, 20), (3, 30)])
 
     def deliver_once_the_first_batch_is_done():
-        deadline = time.monotonic() + 300
-        while not (folder / "out/_state/finished/0.json").exists() and time.monotonic() < deadline:
-            time.sleep(0.1)
+        wait_for(folder / "out/_checkpoint/commits/0")
         write_rows(folder / "b.parquet", NUMBERS, [(4, 40), (5, 50)])
         (folder / "in/b.parquet").hardlink_to(folder / "b.parquet")
 
@@ -170,6 +193,36 @@ def test_closed_windows_and_old_events_are_forgotten(spark, new_folder):
     assert bag(remembered) == bag([(100_000,), (150_000,)])
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "join", [feed_streams.join_streams_in_windows, feed_streams.join_streams_in_interval]
+)
+def test_stream_joins_forget_rows_that_both_streams_have_passed(spark, new_folder, join):
+    folder = new_folder()
+    for batch, times in enumerate([(0, 1000), (1000, 1001)]):
+        for side in ("left", "right"):
+            rows = [(at + batch, "k", 1, at) for at in times]
+            write_rows(folder / f"{side}/{batch}.parquet", FEED, rows)
+        paths = [str(folder / name) for name in ("left", "right", "out")]
+        pairs = join(spark, *paths, options=CATCHING_UP)
+    assert pairs.count() == 1 + 3 * 3
+    state = spark.read.format("statestore").option("joinSide", "left")
+    kept = state.load(f"{folder}/out/_checkpoint").select("value.left_seq").distinct()
+    assert bag(kept) == bag([(1000,), (1001,), (1002,)])
+
+
+@pytest.mark.concurrent
+def test_early_firings_come_before_their_window_closes(spark, awkward_dir, new_folder):
+    folder = new_folder()
+    ticks = write_rows(folder / "ticks.parquet", TICKS, [(1, "a", 0), (2, "b", 25), (3, "a", 5)])
+    fired = triggers.fire_continuously(spark, ticks, f"{folder}/a", 100, 10, True, CATCHING_UP)
+    assert bag(fired) == bag([("a", 0, 100, 10, "0"), ("a", 0, 100, 20, "0")])
+
+    ticks, options = table_path(awkward_dir, "key_ticks"), StreamOptions(batches=5)
+    fired = triggers.fire_continuously(spark, ticks, f"{folder}/b", early=True, options=options)
+    assert_matches_sql(fired, awkward_dir, triggers_sql.STREAMED_EARLY_FIRINGS_SQL)
+
+
 @pytest.mark.concurrent
 def test_a_visit_is_emitted_as_soon_as_time_has_moved_past_it(spark, new_folder):
     folder = new_folder()
@@ -180,6 +233,15 @@ def test_a_visit_is_emitted_as_soon_as_time_has_moved_past_it(spark, new_folder)
     assert bag(visits) == bag([(1, 0, 60_000, 2, 0)])
 
 
+def test_a_replay_keeps_its_order_where_file_times_cannot_be_set(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "set_modified", lambda *_: False)
+    rows = [(seq, 0) for seq in reversed(range(48_000))]
+    numbers = write_rows(tmp_path / "numbers.parquet", NUMBERS, rows)
+    delivered = triggers.replay_table(spark, numbers, f"{tmp_path}/out", ["seq"], THREE_BATCHES)
+    checks = ["count(*)", "count_if(delivery_no = seq + 1)", "count(DISTINCT batch_no)"]
+    assert delivered.selectExpr(*checks).first() == (48_000, 48_000, 3)
+
+
 @pytest.fixture
 def fail_once_writing(monkeypatch):
     """Make the write of one batch to one table fail, while the batch's other writes go through."""

@@ -85,8 +85,8 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
 
 def test_text_survives_csv_and_json_files_exactly(spark, new_folder):
     rng, folder = random.Random(0), new_folder()
-    pieces = [" ", ",", '"', "\n", "\r", "\r\n", "\\", "\t", "#", "é", "🪁", "null", "\\N", "﻿"]
-    keys = [None, "", *pieces, *["".join(rng.choices(pieces, k=3)) for _ in range(600)]]
+    pieces = [" ", ",", '"', "\n", "\r", "\r\n", "\\", "\t", "#", "é", "🪁", "\\N", "\ufeff"]
+    keys = [None, "", "null", *pieces, *["".join(rng.choices(pieces, k=3)) for _ in range(600)]]
     rows = [(seq, key, rng.choice([None, -(2**31)]), -seq) for seq, key in enumerate(keys)]
     write_csv(frame(spark, FEED, rows), f"{folder}/csv")
     frame(spark, FEED, rows).write.json(f"{folder}/json")

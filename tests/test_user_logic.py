@@ -35,7 +35,7 @@ KEY = ["feed_key"]
 def random_feed(seed=0, rows=200):
     rng = random.Random(seed)
     keys = ["hot", "hot", "", None, "é"]
-    return [(seq, rng.choice(keys), rng.randint(-9, 9), rng.randint(-30, 30)) for seq in range(rows)]
+    return [(i, rng.choice(keys), rng.randint(-9, 9), rng.randint(-30, 30)) for i in range(rows)]
 
 
 def amounts_by_key(rows):
@@ -168,6 +168,7 @@ def test_python_handlers_keep_state_and_timers_across_a_restart(spark, awkward_d
         state.value = None
 
     output, handlers = str(new_folder()), {"right": on_right, "left": on_left}
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": "2"}
     for stop_after in (1, None):
         job = StreamJob(spark, output, StreamOptions(stop_after=stop_after))
         left, right = [
@@ -176,7 +177,7 @@ def test_python_handlers_keep_state_and_timers_across_a_restart(spark, awkward_d
         ]
         inputs, schema = {"left": left, "right": right}, "what string, at long, stored long"
         stream = process_connected(inputs, KEY, "arrival_ms", "seq", handlers, on_timer, schema)
-        emitted = job.append(stream, "rows", {**STATE_SETTINGS, "spark.sql.shuffle.partitions": "2"})
+        emitted = job.append(stream, "rows", settings)
     sql = f"""SELECT 'read', left_seq, stored_seq FROM ({EXPIRING_VALUE_READS_SQL}) UNION ALL
               SELECT 'expired', deadline_ms, right_seq FROM ({EXPIRED_TIMERS_SQL})"""
     assert bag(emitted) == bag(run_sql(awkward_dir, sql)[1])

@@ -38,7 +38,8 @@ def test_window_join(spark, new_folder):
 
 def test_cogroup_lists_both_sides_and_writes_their_product(spark, new_folder):
     *inputs, output = paths(new_folder, FEED, [*LEFT, (3, "foo", None, 20)], RIGHT)
-    groups = [("foo", 0, "1,3", "13,14", 4), ("bar", 0, "2", "12,15", 2), ("foo", 20, "null", "", 0)]
+    groups = [("foo", 0, "1,3", "13,14", 4), ("bar", 0, "2", "12,15", 2)]
+    groups.append(("foo", 20, "null", "", 0))
     assert bag(feeds.cogroup_in_windows(spark, *inputs, output)) == bag(groups)
     assert bag(spark.read.parquet(f"{output}/pairs").drop("feed_key")) == bag(ALL_PAIRS)
 
@@ -149,7 +150,8 @@ def test_offset_replay_reads_exactly_its_range(spark, new_folder):
 
 
 def test_long_words_take_the_side_output(spark, new_folder):
-    lines, output = paths(new_folder, TEXT_LINES, [("f", "...Fives sixsix a"), ("f", "A_1 SIXSIX a")])
+    text = [("f", "...Fives sixsix a"), ("f", "A_1 SIXSIX a")]
+    lines, output = paths(new_folder, TEXT_LINES, text)
     words.count_words(spark, lines, output)
     assert bag(spark.read.parquet(f"{output}/main")) == bag([("fives", 1), ("a", 2), ("a_1", 1)])
     assert bag(spark.read.parquet(f"{output}/rejected")) == bag([("rejected: sixsix", 2)])

@@ -10,6 +10,7 @@ import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate import queries
@@ -25,6 +26,7 @@ from tidegate.jobs import (
     words,
 )
 from tidegate.session import local_session
+from tidegate.sinks.append import NothingWritten
 from tidegate.sinks.tables import write_table
 from tidegate.sources.kafka import EARLIEST, LATEST, Offsets
 from tidegate.streaming.job import StreamOptions
@@ -55,6 +57,7 @@ JOBS = (
     late_data.divert_too_late,
     late_data.upsert_window_counts,
     late_data.append_closed_windows,
+    late_data.backfill_panes,
     late_data.repair_window_counts,
     logs.publish_events,
     logs.relay_events,
@@ -82,6 +85,7 @@ JOBS = (
     triggers.fire_continuously,
     triggers.upsert_continuous_firings,
     triggers.fire_count_triggers,
+    triggers.emit_running_totals,
     triggers.sum_number_stream,
     triggers.replay_table,
     activity.fan_out_actions,
@@ -92,6 +96,7 @@ JOBS = (
     activity.close_visits,
     activity.drop_resent_events,
     distribution.sum_replicated_numbers,
+    distribution.replicate_table,
     distribution.route_rows,
     distribution.balance_feed,
     distribution.count_replicated_rows,
@@ -167,14 +172,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     parsed = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
-    logging.getLogger("tidegate").setLevel(logging.INFO)
+    log = logging.getLogger("tidegate")
+    log.setLevel(logging.INFO)
     try:
         arguments = job_arguments(parsed.job, parsed)
         result = parsed.job(_session(), **arguments)
-    except ValueError as error:
-        parser.error(str(error))
-    if parsed.show:
-        result.show(parsed.show, truncate=False)
+    except NothingWritten:
+        log.info("no input has arrived yet")
+    except (ValueError, AnalysisException) as error:
+        parser.exit(2, f"{parser.prog}: error: {error}\n")
+    else:
+        if parsed.show:
+            result.show(parsed.show, truncate=False)
 
 
 def _session() -> SparkSession:

@@ -89,7 +89,7 @@ def keep_shelf_revenue(
 
     No purchase is late. Payloads that cannot be decoded go to ``quarantine``.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_ms=window_ms)
     sums = {"match_count": "sum", "revenue_cents": "sum"}
     revenue = job.upsert_table("revenue", ["shelf", "window_start"], combine=sums)
     prices = (
@@ -126,7 +126,7 @@ def roll_up_activity(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Count per user in short windows, and append each period's totals and peak to ``periods``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_ms=window_ms, period_ms=period_ms)
     events = _clocked_users(job, actions, delay_ms)
     periods = roll_up_counts(events, "user_id", window_ms, period_ms)
     names = {"key_windows": "user_windows", "peak_key": "peak_user_id"}
@@ -142,7 +142,7 @@ def estimate_active_users(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append each window's number of events and estimated number of users to ``windows``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_ms=window_ms)
     users = distinct_estimate("user_id").alias("user_estimate")
     aggregates = [F.expr("count(*) AS event_count"), users]
     windows = window_aggregate(_clocked_users(job, actions, delay_ms), [], window_ms, aggregates)
@@ -158,7 +158,7 @@ def close_visits(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append a summary to ``visits`` whenever a user has been silent for over ``silence_ms``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, silence_ms=silence_ms)
     summary = [
         F.expr("min(arrival_ms) AS first_ms"),
         F.expr("max(arrival_ms) AS last_ms"),
@@ -177,7 +177,7 @@ def drop_resent_events(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append events to ``events``, diverting those resent within ``timeout_ms`` to ``repeats``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, timeout_ms=timeout_ms)
     events, repeats = job.append_table("events"), job.append_table("repeats")
 
     def step(batch: MicroBatch) -> None:

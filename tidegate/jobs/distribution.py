@@ -43,6 +43,14 @@ def sum_replicated_numbers(
     return write_table(cut_windows(copies, [], window_size, number_window_sums()), output)
 
 
+def replicate_table(spark: SparkSession, table: str, output: str, replicas: int = 4) -> DataFrame:
+    """Send a full copy of a table to each of ``replicas`` partitions, one folder each."""
+    rows = spark.read.parquet(table)
+    lanes = lanes_for(rows, rows.count())
+    routed = route_to_partitions(replicate(rows, replicas), F.col(REPLICA), replicas, lanes)
+    return write_table(routed.drop(REPLICA), output, [PARTITION_NO])
+
+
 def route_rows(
     spark: SparkSession,
     table: str,

@@ -45,7 +45,7 @@ def join_streams_in_windows(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to ``pairs`` the rows of two streams that share a key and a tumbling window."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_ms=window_ms)
     feeds = _feeds(job, left, right, mark_end=False).values()
     pairs = window_join(*feeds, KEY, "arrival_ms", window_ms, delay_ms)
     pairs = pairs.select(*KEY, "window_start", *PAIR_COLUMNS)
@@ -66,7 +66,7 @@ def join_streams_in_interval(
 ) -> DataFrame:
     """Append to ``pairs`` each left row with its key's right rows in an interval around it."""
     interval = Interval(lower_ms, upper_ms, include_lower, include_upper)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, interval=interval)
     feeds = _feeds(job, left, right, mark_end=False).values()
     pairs = interval_join(*feeds, KEY, "arrival_ms", interval, delay_ms)
     return job.append(pairs.select(*KEY, *PAIR_COLUMNS, "gap_ms"), "pairs", _INNER_JOIN_SETTINGS)
@@ -82,7 +82,7 @@ def cogroup_streams(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to ``groups`` each side's count and total per key and window, one-sided ones too."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_ms=window_ms)
     counts = [f"count_if({ORIGIN} = '{side}') AS {side}_count" for side in SIDES]
     totals = [f"sum(if({ORIGIN} = '{side}', nvl(amount, 0), 0)) AS {side}_total" for side in SIDES]
     aggregates = [F.expr(text) for text in (*counts, *totals)]
@@ -109,7 +109,7 @@ def join_by_wall_clock(
     result has one row per left row with its number of partners and the newest, or ``all_pairs``.
     """
     match = Interval(lower_ms, upper_ms) if window_ms is None else window_ms
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, match=match, all_pairs=all_pairs)
     matches, stamped = job.append_table("matches"), job.append_table("stamped")
 
     def step(batch: MicroBatch) -> None:
@@ -161,7 +161,7 @@ def connect_streams(
     the tables ``left``, ``right`` and ``timer``, which are returned by those names.
     """
     logic = SharedState(KEY, "arrival_ms", "seq", handlers, on_timer)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_sizes=dict(window_sizes or {}))
     emitting = [name for name, handler in {**handlers, TIMER: on_timer}.items() if handler.emit]
     tables = {name: job.append_table(name) for name in emitting}
     figures = [

@@ -10,6 +10,7 @@ from tidegate.operators.messages import (
     quarantined,
     usable,
 )
+from tidegate.operators.panes import window_panes
 from tidegate.operators.watermarks import (
     LATE_ALLOWED,
     ON_TIME,
@@ -20,7 +21,7 @@ from tidegate.operators.watermarks import (
 )
 from tidegate.operators.windows import BOUNDS
 from tidegate.sinks.append import AppendTable
-from tidegate.sinks.tables import write_batch
+from tidegate.sinks.tables import write_batch, write_table
 from tidegate.sinks.upsert import UpsertTable
 from tidegate.sources.kafka import EARLIEST, Offsets
 from tidegate.sources.tables import ACTIONS, read_table
@@ -65,7 +66,7 @@ def count_with_late_data(
     ``too_late``, and unusable messages to ``quarantine``.
     """
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, topic=topic, policy=policy)
     panes, too_late, quarantine = map(job.append_table, ("panes", "too_late", "quarantine"))
 
     def step(batch: MicroBatch) -> None:
@@ -91,7 +92,7 @@ def divert_too_late(
 ) -> DataFrame:
     """Append the events that come after their window's allowed lateness to ``too_late``."""
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, topic=topic, policy=policy)
     too_late = job.append_table("too_late")
 
     def step(batch: MicroBatch) -> None:
@@ -120,7 +121,7 @@ def count_by_slowest_partition(
     than ``idle_ms`` does not stall the job. Writes ``counts``, ``too_late`` and ``quarantine``.
     """
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, topic=topic, policy=policy, idle_ms=idle_ms)
     window = [*USER, *BOUNDS]
     sums = dict.fromkeys((ON_TIME, LATE_ALLOWED, TOO_LATE), "sum")
     counts = job.upsert_table("counts", window, combine=sums)
@@ -147,7 +148,7 @@ def upsert_window_counts(
 ) -> DataFrame:
     """Keep the table ``counts`` at the newest pane of every user and window."""
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, policy=policy)
     counts = job.upsert_table("counts", [*USER, *BOUNDS], version="pane")
 
     def step(batch: MicroBatch) -> None:
@@ -172,7 +173,7 @@ def append_closed_windows(
     Later rows for that window are dropped. Windows that are still open are never flushed.
     """
     policy = LatenessPolicy(window_ms, delay_ms)
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, policy=policy)
     counts = job.append_table("counts")
 
     def step(batch: MicroBatch) -> None:
@@ -185,6 +186,21 @@ def append_closed_windows(
     return counts.read()
 
 
+def backfill_panes(
+    spark: SparkSession,
+    actions: str,
+    output: str,
+    window_ms: int = 4000,
+    delay_ms: int = 3000,
+    lateness_ms: int = 5000,
+) -> DataFrame:
+    """Compute from stored events, in one batch, every pane that a live job would have emitted."""
+    policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
+    events = read_table(spark, actions, _USER_TIMES).where(TIMED)
+    with cached(classify_lateness(events, "event_ms", ["seq"], policy)) as classified:
+        return write_table(window_panes(classified, USER, "event_ms", ["seq"], policy), output)
+
+
 def repair_window_counts(
     spark: SparkSession,
     actions: str,

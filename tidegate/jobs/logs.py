@@ -108,7 +108,7 @@ def consume_log(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Subscribe to a log and append every message from ``start`` on, decoded, to ``messages``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, topic=topic)
     decoded = decode_messages(subscribe(job, log, topic, start))
     return job.append(decoded.select(*POSITION_COLUMNS, *EVENT_COLUMNS, "reason"), "messages")
 
@@ -142,18 +142,18 @@ def count_log_windows(
     Only offsets in ``[start_offset, stop_offset)`` of every partition are read, so a bounded run
     is repeatable. No message is late. Unusable ones go to ``quarantine``.
     """
-    job = StreamJob(spark, output, options)
+    in_range = "true"
+    if start_offset is not None:
+        in_range += f" AND msg_offset >= {start_offset}L"
+    if stop_offset is not None:
+        in_range += f" AND msg_offset < {stop_offset}L"
+    job = StreamJob(spark, output, options, topic=topic, offsets=in_range, window_ms=window_ms)
     keys = ["topic", "user_id"]
     counts = job.upsert_table("counts", [*keys, *BOUNDS], combine={"event_count": "sum"})
 
     def added(messages: DataFrame) -> DataFrame:
         return window_counts(usable(messages), keys, "logged_ms", window_ms)
 
-    in_range = "true"
-    if start_offset is not None:
-        in_range += f" AND msg_offset >= {start_offset}L"
-    if stop_offset is not None:
-        in_range += f" AND msg_offset < {stop_offset}L"
     stream = subscribe(job, log, topic, where=in_range)
     outputs = {counts: added, job.append_table("quarantine"): quarantined}
     job.fan_out(decode_messages(stream, require=["user_id"]), outputs)
@@ -169,13 +169,14 @@ def count_by_wall_clock(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Count each user's messages in windows of the real clock as they are processed."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, topic=topic, window_ms=window_ms)
     counts = job.upsert_table("counts", ["user_id", *BOUNDS], combine={"event_count": "sum"})
     stamped = job.append_table("_stamped")
 
     def count(users: DataFrame, number: int) -> None:
         rows = stamp(users, number, stamped)
         counts.write(window_counts(rows, ["user_id"], PROCESSED, window_ms), number)
+        stamped.discard_before(number)
 
     decoded = decode_messages(subscribe(job, log, topic), require=["user_id"])
     job.run(usable(decoded).select("user_id"), count)

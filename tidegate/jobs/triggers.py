@@ -23,14 +23,10 @@ from tidegate.streaming.ordered import MicroBatch, run_ordered
 
 
 def _on_firings(
-    job: StreamJob,
-    ticks: str,
-    window_ms: int,
-    interval_ms: int,
-    deliver: Callable[[MicroBatch, DataFrame], None],
+    job: StreamJob, ticks: str, trigger: dict, deliver: Callable[[MicroBatch, DataFrame], None]
 ) -> None:
     def step(batch: MicroBatch) -> None:
-        fired = emitted_firings(batch, batch.rows, KEY, "event_ms", ["seq"], window_ms, interval_ms)
+        fired = emitted_firings(batch, batch.rows, KEY, "event_ms", ["seq"], **trigger)
         deliver(batch, fired.withColumn("times", joined(F.col("times"))))
 
     stream = job.read_ordered(ticks, TICKS, ["seq"], present(*KEY, "event_ms"))
@@ -43,16 +39,21 @@ def fire_continuously(
     output: str,
     window_ms: int = 5,
     interval_ms: int = 2,
+    early: bool = False,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """List each key's times per window, and append the list to ``firings`` at every interval."""
-    job = StreamJob(spark, output, options)
+    """List each key's times per window, and append the list to ``firings`` for every interval.
+
+    With ``early``, a firing does not wait for its window to be complete.
+    """
+    trigger = {"window_ms": window_ms, "interval_ms": interval_ms, "early": early}
+    job = StreamJob(spark, output, options, **trigger)
     firings = job.append_table("firings")
 
     def append(batch: MicroBatch, fired: DataFrame) -> None:
         batch.emit(firings, fired.drop("firing_no"))
 
-    _on_firings(job, ticks, window_ms, interval_ms, append)
+    _on_firings(job, ticks, trigger, append)
     return firings.read()
 
 
@@ -65,16 +66,35 @@ def upsert_continuous_firings(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep the table ``windows`` at the newest firing of every key and window."""
-    job = StreamJob(spark, output, options)
+    trigger = {"window_ms": window_ms, "interval_ms": interval_ms}
+    job = StreamJob(spark, output, options, **trigger)
     windows = job.upsert_table("windows", [*KEY, *BOUNDS], version="firing_count")
 
     def upsert(batch: MicroBatch, fired: DataFrame) -> None:
         batch.emit(windows, fired.drop("firing_ms").withColumnRenamed("firing_no", "firing_count"))
 
-    _on_firings(job, ticks, window_ms, interval_ms, upsert)
+    _on_firings(job, ticks, trigger, upsert)
     return windows.read()
 
 
+def _append_firings(job: StreamJob, feed: str, sums: TriggerSums) -> DataFrame:
+    firings = job.append_table("firings")
+
+    def step(batch: MicroBatch) -> None:
+        batch.emit(firings, count_trigger_sums(batch, batch.rows, KEY, "seq", sums))
+
+    run_ordered(job, job.read_ordered(feed, FEED, ["seq"], COMPLETE), step)
+    return firings.read()
+
+
+def emit_running_totals(
+    spark: SparkSession, feed: str, output: str, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """Append a key's ``running_total`` to ``firings`` after every one of its rows."""
+    sums = TriggerSums("amount", 1, {"running_total": Retention(purge=False)})
+    return _append_firings(StreamJob(spark, output, options, sums=sums), feed, sums)
+
+
 def fire_count_triggers(
     spark: SparkSession,
     feed: str,
@@ -93,14 +113,7 @@ def fire_count_triggers(
         "evicted": Retention(purge=True, keep_last=keep_last),
     }
     sums = TriggerSums("amount", every, retentions)
-    job = StreamJob(spark, output, options)
-    firings = job.append_table("firings")
-
-    def step(batch: MicroBatch) -> None:
-        batch.emit(firings, count_trigger_sums(batch, batch.rows, KEY, "seq", sums))
-
-    run_ordered(job, job.read_ordered(feed, FEED, ["seq"], COMPLETE), step)
-    return firings.read()
+    return _append_firings(StreamJob(spark, output, options, sums=sums), feed, sums)
 
 
 def sum_number_stream(
@@ -111,7 +124,7 @@ def sum_number_stream(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Sum a stream without a key in consecutive count windows, appended to ``windows``."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, window_size=window_size)
     windows, sums = job.append_table("windows"), number_window_sums()
 
     def step(batch: MicroBatch) -> None:
@@ -132,7 +145,7 @@ def replay_table(
 
     Each row gets its place in the stream, ``delivery_no``, and the ``batch_no`` in which it came.
     """
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, order=order)
     delivered = job.append_table("delivered")
 
     def step(batch: MicroBatch) -> None:

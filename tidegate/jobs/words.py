@@ -39,7 +39,7 @@ def keep_word_counts(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep the tables ``main`` and ``rejected`` of word counts current over a document stream."""
-    job = StreamJob(spark, output, options)
+    job = StreamJob(spark, output, options, max_length=max_length, pattern=pattern)
     tables = {route: job.upsert_table(route, ["word"]) for route in (MAIN_ROUTE, REJECTED_ROUTE)}
 
     def routed(route: str, changed: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
 from tidegate.functions.lists import ordered_list
 from tidegate.functions.time import window_end
-from tidegate.operators.windows import BOUNDS, window_aggregate
+from tidegate.operators.windows import window_aggregate
 
 
 def continuous_firings(
@@ -18,25 +18,28 @@ def continuous_firings(
     order: Sequence[str],
     window_ms: int,
     interval_ms: int,
-    early: bool = False,
+    known_from: str | None = None,
+    aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per key and firing, with ``firing_no``, ``firing_ms`` and the array ``times``.
 
     A window fires at each multiple of ``interval_ms`` after the time of its first row by ``order``
     and before its last millisecond, and then at that last millisecond. ``times`` lists the whole
-    window by ``order``; with ``early`` it lists only the times up to the firing.
+    window by ``order``. For early results, name as ``known_from`` a column of times: a row after
+    the first is then left out of the firings before its time. ``aggregates`` cover whole windows.
     """
     require_positive(interval_ms=interval_ms)
-    times = ordered_list(time, order).alias("times")
-    periodic = f"if(due < window_end - 1, sequence(due, window_end - 2, {interval_ms}L), array())"
-    schedule = F.expr(f"array_append({periodic}, window_end - 1)")
-    firings = (
-        window_aggregate(df, keys, time, window_ms, [times])
-        .withColumn("opened", F.expr("times[0]"))
-        .withColumn("due", window_end("opened", interval_ms))
-        .select(*keys, *BOUNDS, F.posexplode(schedule).alias("firing_no", "firing_ms"), "times")
-        .withColumn("firing_no", F.expr("firing_no + 1L"))
+    known = "bigint(NULL)" if known_from is None else f"`{known_from}`"
+    rows = ordered_list(F.expr(f"struct(`{time}` AS at, {known} AS known)"), order).alias("_rows")
+    periodic = f"if(_due < window_end - 1, sequence(_due, window_end - 2, {interval_ms}L), array())"
+    schedule = f"posexplode(array_append({periodic}, window_end - 1)) AS (firing_no, firing_ms)"
+    so_far = "filter(_rows, (row, i) -> i = 0 OR (row.known > firing_ms) IS NOT TRUE)"
+    times = F.expr(f"{'_rows' if known_from is None else so_far}.at")
+    return (
+        window_aggregate(df, keys, time, window_ms, [rows, *aggregates])
+        .withColumn("_opened", F.expr("_rows[0].at"))
+        .withColumn("_due", window_end("_opened", interval_ms))
+        .selectExpr("*", schedule)
+        .withColumns({"firing_no": F.expr("firing_no + 1L"), "times": times})
+        .drop("_rows", "_opened", "_due")
     )
-    if early:
-        return firings.withColumn("times", F.expr("filter(times, t -> t <= firing_ms)"))
-    return firings

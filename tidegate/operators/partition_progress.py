@@ -5,14 +5,14 @@ All functions take decoded messages (see :func:`tidegate.operators.messages.deco
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
 from tidegate.functions.time import shifted, window_end, window_start
 from tidegate.operators.log_offsets import PARTITION
 from tidegate.operators.messages import LOG_ORDER
-from tidegate.operators.scans import running_max, scan
+from tidegate.operators.scans import following, running_max, scan
 from tidegate.operators.watermarks import LatenessPolicy, with_newest_time
 from tidegate.storage import materialize
 
@@ -31,11 +31,10 @@ def idle_gaps(messages: DataFrame, idle_ms: int) -> DataFrame:
         F.expr("max(event_ms) AS newest_ms"),
     )
     periods = materialize(periods, "partition-periods")
-    in_turn = Window.partitionBy(*PARTITION).orderBy("period")
+    in_turn = {"next_ms": following("first_ms"), "progress_ms": running_max("newest_ms")}
     topic_ends = periods.groupBy("topic").agg(F.expr("max(silent_from_ms) AS topic_end_ms"))
     return (
-        periods.withColumn("next_ms", F.lead("first_ms").over(in_turn))
-        .withColumn("progress_ms", F.max("newest_ms").over(in_turn))
+        scan(periods, PARTITION, ["period"], in_turn)
         .where(f"next_ms IS NULL OR next_ms - silent_from_ms > {idle_ms}")
         .join(topic_ends, "topic")
         .selectExpr(
@@ -60,13 +59,14 @@ def watermark_progress(events: DataFrame, delay_ms: int, idle_ms: int, slot_ms:
     require_positive(slot_ms=slot_ms)
     if idle_ms < slot_ms:
         raise ValueError(f"idle_ms {idle_ms} is shorter than slot_ms {slot_ms}")
-    in_turn = Window.partitionBy("partition_id").orderBy("own_slot")
+    own_slot = window_end("logged_ms", slot_ms).alias("own_slot")
+    progress = events.groupBy("partition_id", own_slot).agg(
+        F.expr("max(event_ms) AS newest_ms"), F.expr("max(logged_ms) AS last_ms")
+    )
+    in_turn = {"newest_ms": running_max("newest_ms"), "next_slot": following("own_slot")}
     last_covered = f"least(next_slot - {slot_ms}, last_ms + {idle_ms})"
     slots = (
-        events.groupBy("partition_id", window_end("logged_ms", slot_ms).alias("own_slot"))
-        .agg(F.expr("max(event_ms) AS newest_ms"), F.expr("max(logged_ms) AS last_ms"))
-        .withColumn("newest_ms", F.max("newest_ms").over(in_turn))
-        .withColumn("next_slot", F.lead("own_slot").over(in_turn))
+        scan(materialize(progress, "partition-slots"), ["partition_id"], ["own_slot"], in_turn)
         .withColumn("slot_end", F.expr(f"explode(sequence(own_slot, {last_covered}, {slot_ms}L))"))
         .groupBy("slot_end")
         .agg(

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegate.arguments import require_non_negative
 from tidegate.operators.messages import LOG_ORDER
@@ -44,11 +45,13 @@ def with_slowest_time(
         .select(*_PROGRESS, F.expr(f"explode(sequence({SLICE} + 1, _until)) AS {SLICE}"))
     )
     rows = labelled.unionByName(starting_points, allowMissingColumns=True)
+    schema = rows.withColumn("slowest_ms", F.col("event_ms")).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
 
     def sweep(table: pa.Table) -> pa.Table:
-        return _sweep(table, idle_ms * 1000)
+        # Timestamps come in the session's time zone, but Spark takes them back only in UTC.
+        return _sweep(table, idle_ms * 1000).cast(arrow_schema)
 
-    schema = rows.withColumn("slowest_ms", F.col("event_ms")).schema.toNullable()
     return slices.deal(rows).groupBy(SLICE).applyInArrow(sweep, schema)
 
 

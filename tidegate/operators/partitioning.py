@@ -35,10 +35,11 @@ def route_to_partitions(
     require_positive(partitions=partitions, lanes=lanes)
     if lanes is None:
         lanes = lanes_for(df, df.count())
-    complaint = F.lit(f"the routing rule must give a partition from 0 to {partitions - 1}")
-    target = F.when(rule.between(0, partitions - 1), rule).otherwise(F.raise_error(complaint))
+    complaint = f"the routing rule must give a partition from 0 to {partitions - 1}"
+    is_valid = f"{PARTITION_NO} >= 0 AND {PARTITION_NO} < {partitions}"
+    target = F.expr(f"if({is_valid}, {PARTITION_NO}, raise_error('{complaint}'))")
     task = target * lanes + F.pmod(F.hash(*df.columns), F.lit(lanes))
-    routed = df.repartitionById(partitions * lanes, task.cast("int"))
+    routed = df.withColumn(PARTITION_NO, rule).repartitionById(partitions * lanes, task.cast("int"))
     return routed.withColumn(PARTITION_NO, F.expr(f"int(spark_partition_id() div {lanes})"))
 
 

@@ -26,6 +26,18 @@ FROM (SELECT *, row_number() OVER (ORDER BY copy_no, seq) AS n
 GROUP BY ALL"""
 
 
+def replica_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and the total that each of four partitions holds after all got every number."""
+    numbers, output = table_path(data_dir, "number_feed"), scratch_path(spark, "replicas")
+    replicas = jobs.replicate_table(spark, numbers, output, replicas=4).groupBy("partition_no")
+    return replicas.agg(F.expr("count(*) AS row_count"), F.expr("sum(num) AS total"))
+
+
+REPLICA_CONTENTS_SQL = """
+SELECT unnest([0, 1, 2, 3]) AS partition_no, count(*) AS row_count, sum(num)::BIGINT AS total
+FROM number_feed HAVING count(*) > 0"""
+
+
 def parity_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number with the partition that it was routed to: 0 if even, 1 if odd."""
     numbers = table_path(data_dir, "number_feed")

@@ -45,8 +45,7 @@ def late_data_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_with_late_data(spark, log, output, LAGGED_TOPIC)
 
 
-LATE_DATA_COUNTS_SQL = f"""
-WITH {_LAGGED}, {_CLASSES},
+_PANES = f"""{_CLASSES},
 on_time AS (
     SELECT user_id, window_start, window_end, count(*) AS event_count
     FROM classes WHERE lateness = 'on_time' GROUP BY ALL),
@@ -62,6 +61,16 @@ FROM on_time ASOF LEFT JOIN (SELECT DISTINCT watermark_after FROM classes)
 UNION ALL
 SELECT user_id, window_start, window_end, pane, event_count, watermark_ms
 FROM counted WHERE lateness = 'late_allowed'"""
+LATE_DATA_COUNTS_SQL = f"WITH {_LAGGED}, {_PANES}"
+
+
+def stored_event_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pane of the per-user window counts over the stored events, computed as a batch."""
+    actions = table_path(data_dir, "user_actions")
+    return jobs.backfill_panes(spark, actions, scratch_path(spark, "stored-event-panes"))
+
+
+STORED_EVENT_PANES_SQL = f"WITH {_ACTIONS}, {_PANES}"
 
 
 def too_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:

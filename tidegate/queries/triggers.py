@@ -67,6 +67,17 @@ KEYED_RUNNING_SUM_SQL = f"""
 SELECT seq, feed_key, amount, running AS running_total FROM {numbered_feed("left_feed")}"""
 
 
+def stream_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's row count and running total after every row of the streamed right feed."""
+    feed = table_path(data_dir, "right_feed")
+    totals = jobs.emit_running_totals(spark, feed, scratch_path(spark, "running-totals"))
+    return totals.selectExpr("fired_seq AS seq", *KEY, "firing AS row_count", "running_total")
+
+
+STREAMED_RUNNING_SUM_SQL = f"""
+SELECT seq, feed_key, n AS row_count, running AS running_total FROM {numbered_feed("right_feed")}"""
+
+
 def count_trigger_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A purging trigger every two rows whose evictor keeps only the newest row."""
     feed, output = table_path(data_dir, "left_feed"), scratch_path(spark, "count-trigger")
@@ -181,7 +192,8 @@ FROM firings GROUP BY feed_key, window_start, window_end"""
 def continuous_trigger_early_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firings of the stored ticks' windows, each with only the ticks up to its own time."""
     ticks = load(spark, data_dir, "key_ticks").where(present(*KEY))
-    return continuous_firings(ticks, KEY, "event_ms", ["seq"], 5, 2, early=True).select(
+    firings = continuous_firings(ticks, KEY, "event_ms", ["seq"], 5, 2, known_from="event_ms")
+    return firings.select(
         *KEY,
         *BOUNDS,
         "firing_ms",
@@ -198,6 +210,23 @@ FROM firings JOIN ticks USING (feed_key, window_start, window_end)
 WHERE event_ms <= firing_ms GROUP BY ALL"""
 
 
+def stream_early_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed ticks' firings as the watermark reaches each, with the ticks received so far."""
+    ticks = table_path(data_dir, "key_ticks")
+    return jobs.fire_continuously(spark, ticks, scratch_path(spark, "early-firings"), early=True)
+
+
+STREAMED_EARLY_FIRINGS_SQL = f"""
+WITH {_firings(_IN_TIME)},
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY feed_key, window_start ORDER BY seq) AS n
+    FROM ticks WHERE {_IN_TIME})
+SELECT feed_key, window_start, window_end, firing_ms,
+       string_agg(event_ms, ',' ORDER BY seq) AS times
+FROM firings JOIN kept USING (feed_key, window_start, window_end)
+WHERE n = 1 OR newest_ms <= firing_ms GROUP BY ALL"""
+
+
 def table_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks as a consumer of their ordered replay receives them."""
     ticks = table_path(data_dir, "key_ticks")

@@ -1,6 +1,5 @@
 """A Parquet table that takes each numbered batch exactly once."""
 
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,10 @@ from tidegate.storage import Folder
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class NothingWritten(LookupError):
+    """A table was read before its first batch, so not even its columns are known."""
+
+
 class AppendTable:
     """One sub-folder per batch, filled by one writer at a time.
 
@@ -21,7 +24,6 @@ class AppendTable:
         self.path = folder.path
         self._folder = folder
         self._schema = None
-        self._written_here: set[int] = set()
         finished = [marker.split("/")[0] for marker in folder.glob("batch=*/_SUCCESS")]
         self._parts = {int(name.removeprefix("batch=").split("_")[0]): name for name in finished}
 
@@ -35,10 +37,9 @@ class AppendTable:
         self._schema = df.schema
         if batch in self._parts:
             return False
-        name = f"batch={batch:010d}_{uuid.uuid4().hex[:8]}"
+        name = self._folder.new_name(f"batch={batch:010d}_")
         df.write.option(_MARK_SUCCESS, "true").parquet((self._folder / name).path)
         self._parts[batch] = name
-        self._written_here.add(batch)
         return True
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
@@ -46,7 +47,7 @@ class AppendTable:
         wanted = self.batches if batches is None else batches
         paths = [(self._folder / self._parts[batch]).path for batch in wanted]
         if not paths:
-            raise FileNotFoundError(f"no batch has been written to {self.path}")
+            raise NothingWritten(f"no batch has been written to {self.path}")
         reader = self._folder.spark.read
         table = (reader.schema(self._schema) if self._schema else reader).parquet(*paths)
         self._schema = table.schema
@@ -54,6 +55,6 @@ class AppendTable:
 
     def discard_before(self, batch: int) -> None:
         """Remove the earlier batches that this object wrote. Those of other runs stay."""
-        for old in [number for number in self._written_here if number < batch]:
-            self._written_here.remove(old)
-            self._folder.remove(self._parts.pop(old))
+        for old in [number for number in self._parts if number < batch]:
+            if self._folder.discard(self._parts[old]):
+                del self._parts[old]

@@ -2,7 +2,6 @@
 
 import math
 import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,8 @@ from tidegate.plans.skew import max_task_rows
 from tidegate.storage import Folder
 
 END_OF_INPUT = "_end_of_input"
-_MIN_FILE_ROWS = 20_000
+_MIN_FILE_ROWS = 8000
+_ONE_FILE_PER_TASK = ("maxRecordsPerFile", 0)
 _PLAN = "plan.json"
 
 
@@ -51,24 +51,45 @@ def replay(
     return stream_files(spark, (folder / plan["files"]).path, rows.schema, plan["files_per_batch"])
 
 
+def release(folder: Folder, delivered: int) -> None:
+    """Free a replay's files if this run wrote them and ``delivered`` batches were all there are."""
+    plan = folder.read_json(_PLAN)
+    if delivered * plan["files_per_batch"] >= plan["file_count"]:
+        folder.clear(plan["files"])
+
+
 def _stage(rows: DataFrame, size: int, order: Sequence[str], folder: Folder, batches: int) -> dict:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     width = min(max(size // (batches * _MIN_FILE_ROWS), 1), cores)
     ranges = max(batches * width, math.ceil(size / max_task_rows(spark)))
-    name = f"files-{uuid.uuid4().hex[:8]}"
+    name = folder.new_name("files-")
     files = folder / name
     if order:
         rows = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     else:
         rows = rows.repartitionByRange(ranges, F.xxhash64(*rows.columns))
-    rows.write.parquet(files.path)
+    rows.write.option(*_ONE_FILE_PER_TASK).parquet(files.path)
 
     # The file source takes files by modification time, so those times must follow the ranges.
     parts = sorted(files.glob("part-*"), key=lambda part: int(part.split("-")[1]))
-    first_second = int(time.time()) - len(parts)
-    for number, part in enumerate(parts):
-        files.set_modified(part, (first_second + number) * 1000)
-    plan = {"files": name, "files_per_batch": min(width, max(len(parts) // batches, 1))}
+    files_per_batch = min(width, max(len(parts) // batches, 1))
+    seconds = enumerate(parts, start=int(time.time()) - len(parts))
+    if not all(files.set_modified(part, second * 1000) for second, part in seconds):
+        unstamped, name = name, folder.new_name("files-")
+        _copy_batch_by_batch(files, parts, files_per_batch, folder / name)
+        folder.discard(unstamped)
+    plan = {"files": name, "file_count": len(parts), "files_per_batch": files_per_batch}
     folder.write_json(_PLAN, plan)
     return plan
+
+
+def _copy_batch_by_batch(source: Folder, parts: list[str], per_batch: int, target: Folder) -> None:
+    """Where times cannot be set, get them in order by writing each batch's files a second apart."""
+    for start in range(0, len(parts), per_batch):
+        names = parts[start : start + per_batch]
+        rows = source.spark.read.parquet(*[(source / name).path for name in names])
+        own_file = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
+        copies = rows.repartitionById(len(names), own_file.cast("int"))
+        copies.write.option(*_ONE_FILE_PER_TASK).mode("append").parquet(target.path)
+        time.sleep(1)

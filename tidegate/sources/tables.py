@@ -1,6 +1,8 @@
 """The declared schemas of the input tables, and readers that apply them."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 ACTIONS = (
     "seq bigint, user_id bigint, item_id bigint, category string, client_ip string, "
@@ -35,9 +37,25 @@ SCHEMAS = {
     "documents": DOCUMENTS,
 }
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
+
+def require_columns(spark: SparkSession, path: str, schema: str) -> None:
+    """Raise if stored files lack a declared column, which Spark would silently read as null."""
+    try:
+        stored = {name.lower() for name in spark.read.parquet(path).columns}
+    except AnalysisException as error:
+        if error.getCondition() == _NO_FILES_YET:
+            return
+        raise
+    missing = [name for name in DataType.fromDDL(schema).names if name.lower() not in stored]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder under a declared schema."""
+    require_columns(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -19,6 +19,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._made_here: set[str] = set()
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -73,17 +74,31 @@ class Folder:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self._made_here.add(name)
 
-    def set_modified(self, name: str, epoch_ms: int) -> None:
-        """Set a file's modification time, and raise where the file system ignores that."""
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a sub-folder that the caller is about to write."""
+        name = f"{prefix}{uuid.uuid4().hex[:12]}"
+        self._made_here.add(name)
+        return name
+
+    def set_modified(self, name: str, epoch_ms: int) -> bool:
+        """Set a file's modification time. Says whether that worked; object stores ignore it."""
         file = self._child(name)
         self._files.setTimes(file, epoch_ms, -1)
-        if self._files.getFileStatus(file).getModificationTime() != epoch_ms:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
-
-    def remove(self, name: str) -> None:
-        """Remove an entry. Callers pass only names that they created in this run."""
-        self._files.delete(self._child(name), True)
+        return self._files.getFileStatus(file).getModificationTime() == epoch_ms
+
+    def discard(self, name: str) -> bool:
+        """Remove an entry if this very object made it, and say whether it did."""
+        if name not in self._made_here:
+            return False
+        self._made_here.remove(name)
+        return self._files.delete(self._child(name), True)
+
+    def clear(self, name: str) -> None:
+        """Like :meth:`discard` for a sub-folder, but leave it there, empty."""
+        if self.discard(name):
+            self._files.mkdirs(self._child(name))
 
 
 def is_local(spark: SparkSession) -> bool:

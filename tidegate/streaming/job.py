@@ -1,11 +1,12 @@
 """What every streaming job needs: inputs, result tables, a checkpoint, and a way to stop."""
 
+import json
 import logging
 import threading
 import time
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import count
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,8 +15,8 @@ from tidegate.arguments import require_positive
 from tidegate.sinks.append import AppendTable
 from tidegate.sinks.tables import drain, write_batch
 from tidegate.sinks.upsert import UpsertTable
-from tidegate.sources.replay import replay, stream_files
-from tidegate.sources.tables import read_table
+from tidegate.sources.replay import release, replay, stream_files
+from tidegate.sources.tables import read_table, require_columns
 from tidegate.storage import Folder, cached, is_local
 
 REPLAY = "replay"
@@ -24,7 +25,8 @@ FOLLOW = "follow"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _REPLAY_BATCHES = 2
-_INPUTS = "_inputs.json"
+_NEVER_AGAIN = "100000 days"
+_DEFINITION = "_job.json"
 
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
@@ -57,13 +59,18 @@ class StreamOptions:
 
 
 class StreamJob:
-    """One resumable streaming job. Its tables, state and checkpoint all lie under ``output``."""
+    """One resumable streaming job. Its tables, state and checkpoint all lie under ``output``.
 
-    def __init__(self, spark: SparkSession, output: str, options: StreamOptions = StreamOptions()):
+    ``parameters`` are the values that shape its results. It resumes only with the same ones.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, options: StreamOptions, **parameters):
         self.spark = spark
         self.folder = Folder(spark, output)
         self.options = options
+        self._parameters = parameters
         self._inputs: list[str] = []
+        self._replays: list[Folder] = []
 
     def read(self, path: str, schema: str, where: Column | str = "true") -> DataFrame:
         """A Parquet table as a stream for jobs that need no order: its files, without a copy.
@@ -76,6 +83,7 @@ class StreamJob:
             files = min(files, len(table.inputFiles()) // self.options.batches)
             if not files:
                 return self.replay(path, table.where(where), order=())
+        require_columns(self.spark, path, schema)
         self._inputs.append(path)
         return stream_files(self.spark, path, schema, files).where(where)
 
@@ -98,6 +106,7 @@ class StreamJob:
         """``table``, which was read from ``path``, as a finite stream along ``order``."""
         staging = self.folder / "_replay" / f"input-{len(self._inputs)}"
         self._inputs.append(f"a replay of {path}")
+        self._replays.append(staging)
         return replay(table, order, staging, self.options.batches or _REPLAY_BATCHES, mark_end)
 
     def append_table(self, name: str) -> AppendTable:
@@ -147,42 +156,54 @@ class StreamJob:
     ) -> None:
         """Call ``handle(rows, number)`` for each micro-batch, from where the last run stopped.
 
-        After a stop or a failure the last batch comes again, so ``handle`` must be idempotent.
-        ``settings`` are Spark settings for this query alone.
+        A batch that was cut short by a stop or a failure comes again, so ``handle`` must be
+        idempotent. ``settings`` are Spark settings for this query alone.
         """
-        self._require_same_inputs()
-        handled, enough, started = count(1), threading.Event(), threading.Event()
+        self._require_same_definition()
+        checkpoint, handled, last = self.folder / "_checkpoint", 0, -1
 
         def on_batch(rows: DataFrame, number: int) -> None:
+            nonlocal handled, last
             began = time.monotonic()
             handle(rows, number)
-            seconds = time.monotonic() - began
-            _log.info("%s: batch %d took %.1f s", self.folder.path, number, seconds)
-            if next(handled) == self.options.stop_after:
-                enough.set()
-                started.wait()
-                while query.isActive:
-                    time.sleep(0.01)
+            handled, last = handled + 1, number
+            _log.info("%s: batch %d took %.1f s", self.folder.path, last, time.monotonic() - began)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        writer = writer.option("checkpointLocation", (self.folder / "_checkpoint").path)
-        if self.options.mode != FOLLOW:
-            writer = writer.trigger(availableNow=True)
+        writer = writer.option("checkpointLocation", checkpoint.path)
+        endless = self.options.mode == FOLLOW
+        if self.options.stop_after is None:
+            writer = writer if endless else writer.trigger(availableNow=True)
+            with self._running(writer, settings) as query:
+                query.awaitTermination()
+        while handled < (self.options.stop_after or 0):
+            # With the next trigger far away, a query commits one batch and can be stopped at rest.
+            with self._running(writer.trigger(processingTime=_NEVER_AGAIN), settings) as query:
+                while not (query.awaitTermination(0.05) or _is_resting(query)):
+                    continue
+                if not query.isActive or not (endless or query.status["isDataAvailable"]):
+                    break
+        for staging in self._replays:
+            release(staging, delivered=last + 1 if checkpoint.has(f"commits/{last}") else last)
+
+    @contextmanager
+    def _running(
+        self, writer: DataStreamWriter, settings: Mapping[str, str] | None
+    ) -> Iterator[StreamingQuery]:
         query = self._start(writer, dict(settings or {}))
-        started.set()
         try:
-            while not (enough.is_set() or query.awaitTermination(0.2)):
-                continue
+            yield query
         finally:
             query.stop()
 
-    def _require_same_inputs(self) -> None:
-        """A checkpoint would take the files of another input for new rows, and count them again."""
-        first_inputs = self.folder.read_json(_INPUTS)
-        if first_inputs is None:
-            self.folder.write_json(_INPUTS, self._inputs)
-        elif first_inputs != self._inputs:
-            raise ValueError(f"{self.folder.path} belongs to a job that reads {first_inputs}")
+    def _require_same_definition(self) -> None:
+        """Stored state means nothing under other parameters, and other files would count anew."""
+        text = json.dumps({"inputs": self._inputs, **self._parameters}, default=asdict)
+        definition, first = json.loads(text), self.folder.read_json(_DEFINITION)
+        if first is None:
+            self.folder.write_json(_DEFINITION, definition)
+        elif first != definition:
+            raise ValueError(f"{self.folder.path} belongs to a job with {first}, not {definition}")
 
     def _start(self, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they are set only that long."""
@@ -202,3 +223,8 @@ class StreamJob:
                         conf.unset(name)
                     else:
                         conf.set(name, value)
+
+
+def _is_resting(query: StreamingQuery) -> bool:
+    status = query.status
+    return not status["isTriggerActive"] and status["message"].startswith("Waiting")

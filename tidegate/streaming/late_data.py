@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.functions.time import EARLIEST_MS
 from tidegate.operators.continuous_trigger import continuous_firings
 from tidegate.operators.messages import LOG_ORDER
 from tidegate.operators.panes import window_panes, window_totals
@@ -73,17 +74,28 @@ def emitted_firings(
     order: Sequence[str],
     window_ms: int,
     interval_ms: int,
+    early: bool = False,
 ) -> DataFrame:
-    """All firings of the continuously triggered windows that this batch closes.
+    """The firings of continuously triggered windows that this batch causes.
 
-    The watermark has no delay, and rows for a closed window are dropped. A firing holds its
-    window's complete list, so the rows of open windows wait for a later batch.
+    The watermark has no delay, and rows for a closed window are dropped. By default every firing
+    holds its window's complete list, so all are emitted when the window closes. With ``early``,
+    each is emitted when the watermark reaches it, and holds the rows received until then.
     """
     policy = LatenessPolicy(window_ms)
     kept = classify(batch, events, time, order, policy).where(f"lateness = '{ON_TIME}'")
-    rows = batch.with_recalled("open_windows", kept.select(*keys, time, *order, "window_end"))
+    kept = kept.select(*keys, time, *order, "window_end", "newest_ms")
+    rows = batch.with_recalled("open_windows", kept.withColumn("_unfired", F.lit(EARLIEST_MS)))
+    is_due = F.expr("firing_ms >= _unfired")
     if not batch.final:
         rows, closed = batch.keep(rows), policy.closed(batch.newest)
-        batch.carry("open_windows", rows.where(~closed))
-        rows = rows.where(closed)
-    return continuous_firings(rows, keys, time, order, window_ms, interval_ms)
+        still_open, newest = rows.where(~closed), F.lit(batch.newest).cast("bigint")
+        if early:
+            still_open = still_open.withColumn("_unfired", newest)
+            is_due &= F.col("firing_ms") < newest
+        else:
+            rows = rows.where(closed)
+        batch.carry("open_windows", still_open)
+    known_from, unfired = "newest_ms" if early else None, [F.expr("max(_unfired) AS _unfired")]
+    fired = continuous_firings(rows, keys, time, order, window_ms, interval_ms, known_from, unfired)
+    return fired.where(is_due).drop("_unfired")

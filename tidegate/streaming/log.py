@@ -34,17 +34,19 @@ def subscribe(
         return kafka.stream_topic(job.spark, log, topic, start, batch_messages).where(where)
 
     in_topic = F.lit(True) if topic is None else F.col("topic") == topic
-    stored = read_table(job.spark, log, LOG).where(in_topic)
+
+    def stored() -> DataFrame:
+        return read_table(job.spark, log, LOG).where(in_topic)
 
     def from_start(messages: DataFrame) -> DataFrame:
         if start == EARLIEST:
             return messages
         backlog = job.append_table("_backlog")
-        backlog.write(_backlog(stored, start), 0)
+        backlog.write(_backlog(stored(), start), 0)
         return filter_offsets(messages, backlog.read(), inside=False)
 
     if ordered and job.options.mode == REPLAY:
-        return job.replay(log, from_start(stored.where(where)), _ARRIVAL_ORDER, mark_end=True)
+        return job.replay(log, from_start(stored().where(where)), _ARRIVAL_ORDER, mark_end=True)
     return from_start(job.read(log, LOG, in_topic & F.expr(where)))
 
 

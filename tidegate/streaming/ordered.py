@@ -26,7 +26,6 @@ class _State:
     def __init__(self, folder: Folder):
         self._folder = folder
         self._records = folder / "finished"
-        self._first_here: int | None = None
         self._carried: dict[str, AppendTable] = {}
         self._keyed: dict[str, UpsertTable] = {}
 
@@ -46,10 +45,7 @@ class _State:
     def finish(self, batch: int, record: dict) -> None:
         """Mark the batch as done, and remove what this run wrote that no retry can need."""
         self._records.write_json(f"{batch}.json", record)
-        if self._first_here is None:
-            self._first_here = batch
-        if batch - 2 >= self._first_here:
-            self._records.remove(f"{batch - 2}.json")
+        self._records.discard(f"{batch - 2}.json")
         for table in self._carried.values():
             table.discard_before(batch - 1)
 
