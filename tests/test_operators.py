@@ -14,6 +14,7 @@ from tests.support import bag, frame, plan_of, session_with
 from tidegate.functions.time import EARLIEST_MS, LATEST_MS, shifted, window_end, window_start
 from tidegate.operators.count_windows import Retention, TriggerSums
 from tidegate.operators.counters import Counters
+from tidegate.operators.deadlines import classify_by_deadlines, sweep_policies
 from tidegate.operators.joins import Interval, interval_unmatched
 from tidegate.operators.linking import linked_groups
 from tidegate.operators.panes import window_panes
@@ -21,7 +22,8 @@ from tidegate.operators.partition_watermark import covering_minimum
 from tidegate.operators.partitioning import replicate, route_to_partitions
 from tidegate.operators.routing import split_outputs
 from tidegate.operators.scans import running_count, scan
-from tidegate.operators.watermarks import LatenessPolicy, classify_lateness, sweep_policies
+from tidegate.operators.watermarks import LatenessPolicy, classify_lateness
+from tidegate.plans.joins import BROADCAST_BYTES_SETTING
 from tidegate.queries import windows
 from tidegate.sinks.tables import drain
 from tidegate.sources.tables import FEED
@@ -29,6 +31,7 @@ from tidegate.storage import materialize
 from tidegate.streaming.job import StreamOptions
 
 EVENTS = "seq bigint, user_id bigint, event_ms bigint"
+POLICIES = [LatenessPolicy(*ms) for ms in [(10, 0, 0), (10, 35, 7), (1, 3, 50), (1000, 0, 5000)]]
 
 
 @pytest.mark.concurrent
@@ -61,13 +64,30 @@ def panes_row_by_row(events, policy):
     return panes + [(*each, 0, counts[each], None) for each in counts if each not in late]
 
 
-@pytest.mark.concurrent
-@pytest.mark.parametrize("settings", [(10, 0, 0), (10, 35, 7), (1, 3, 50), (1000, 0, 5000)])
-def test_panes_equal_a_row_by_row_pass(spark, settings):
-    rng, policy, events, now = random.Random(0), LatenessPolicy(*settings), [], -1200
+def disordered_events():
+    rng, events, now = random.Random(0), [], -1200
     for seq in range(300):
         now += rng.choice([0, 1, 1, 2, 5] * 8 + [200])
         events.append((seq, rng.choice([1, 1, 2]), now - rng.choice([0, 0, 3, 20, 45, 60, 900])))
+    return events
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("policy", POLICIES)
+@pytest.mark.parametrize("broadcast_bytes", [100, 10**6])
+def test_deadlines_give_the_classes_of_the_watermark(spark, policy, broadcast_bytes):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: str(broadcast_bytes)})
+    events = frame(session, EVENTS, [(-1, 1, EARLIEST_MS), *disordered_events()])
+    classified = classify_by_deadlines(events, "event_ms", "seq", policy)
+    assert ("Window" in plan_of(classified)) == (broadcast_bytes == 100)
+    exact = classify_lateness(events, "event_ms", ["seq"], policy)
+    assert bag(classified) == bag(exact.select(*classified.columns))
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("policy", POLICIES)
+def test_panes_equal_a_row_by_row_pass(spark, policy):
+    events = disordered_events()
     classified = classify_lateness(frame(spark, EVENTS, events), "event_ms", ["seq"], policy)
     stored = materialize(classified, "classified")
     panes = window_panes(stored, ["user_id"], "event_ms", ["seq"], policy)
@@ -84,7 +104,7 @@ def test_extreme_event_times_are_classified_without_overflow(spark):
 
 @pytest.mark.concurrent
 def test_a_sweep_over_no_events_still_lists_every_setting(spark):
-    swept = sweep_policies(frame(spark, EVENTS, []), "event_ms", ["seq"], 4000, [0, 5], [7])
+    swept = sweep_policies(frame(spark, EVENTS, []), "event_ms", "seq", 4000, [0, 5], [7])
     assert bag(swept) == bag([(0, 7, 0, 0, 0), (5, 7, 0, 0, 0)])
 
 

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import bag, write_rows
+from tests.support import bag, frame, write_rows
 from tidegate.jobs import distribution, feeds, late_data, logs, triggers, words
-from tidegate.sources.tables import FEED, KEY_DIMENSION, LOG, NUMBERS, TEXT_LINES, TICKS
+from tidegate.sources.tables import FEED, KEY_DIMENSION, LOG, NUMBERS, TICKS
 from tidegate.streaming.job import StreamOptions
 
 pytestmark = pytest.mark.concurrent
@@ -63,7 +63,7 @@ def test_interval_join(spark, new_folder, bounds, expected):
 
 def test_repeated_dimension_keys_multiply_rows(spark, new_folder):
     feed, output = paths(new_folder, FEED, LEFT)
-    dimension, _ = paths(new_folder, KEY_DIMENSION, [("foo", 11), ("bar", 12), ("foo", 13)])
+    dimension = frame(spark, KEY_DIMENSION, [("foo", 11), ("bar", 12), ("foo", 13)])
     enriched = feeds.enrich_feed(spark, feed, dimension, output).select("amount", "dim_value")
     assert bag(enriched) == bag([(1, 11), (1, 13), (3, 11), (3, 13), (2, 12)])
 
@@ -150,9 +150,9 @@ def test_offset_replay_reads_exactly_its_range(spark, new_folder):
 
 
 def test_long_words_take_the_side_output(spark, new_folder):
-    text = [("f", "...Fives sixsix a"), ("f", "A_1 SIXSIX a")]
-    lines, output = paths(new_folder, TEXT_LINES, text)
-    words.count_words(spark, lines, output)
+    lines, output = new_folder(), str(new_folder())
+    (lines / "notes.txt").write_text("...Fives sixsix a\n\nA_1 SIXSIX a")
+    words.count_words(spark, str(lines), output, text_files=True)
     assert bag(spark.read.parquet(f"{output}/main")) == bag([("fives", 1), ("a", 2), ("a_1", 1)])
     assert bag(spark.read.parquet(f"{output}/rejected")) == bag([("rejected: sixsix", 2)])
 

@@ -6,6 +6,7 @@ import inspect
 import logging
 import os
 import pkgutil
+import re
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -121,14 +122,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, metavar="ROWS", help="print rows of the result")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
-        text = inspect.getdoc(job).replace("``", "'")
-        name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            job.__name__.replace("_", "-"),
+            help=_explained(job).splitlines()[0],
+            description=_explained(job),
+            epilog=_query_catalog() if job is run_query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser
 
 
+def _explained(function: Callable) -> str:
+    return re.sub("(:func:)?`+", "'", inspect.getdoc(function))
+
+
+def _query_catalog() -> str:
+    summaries = {name: _explained(q).splitlines()[0] for name, q in standard_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n    {text}" for name, text in summaries.items())
+
+
 def _parameters(target: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(target).parameters.values() if each.name != "spark"]
 

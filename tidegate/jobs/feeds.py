@@ -16,6 +16,7 @@ from tidegate.operators.routing import connect, require_same_schema, union_all
 from tidegate.plans.joins import lookup_join
 from tidegate.sinks.tables import write_outputs, write_table
 from tidegate.sources.tables import FEED, KEY_DIMENSION, read_table
+from tidegate.storage import materialize
 
 KEY = ["feed_key"]
 COMPLETE = "feed_key IS NOT NULL AND amount IS NOT NULL"
@@ -72,10 +73,20 @@ def cogroup_in_windows(
     return write_outputs(outputs, output)["groups"]
 
 
-def enrich_feed(spark: SparkSession, feed: str, dimension: str, output: str) -> DataFrame:
-    """Attach every matching row of a dimension, whose keys may repeat, to a feed's rows."""
+def enrich_feed(
+    spark: SparkSession, feed: str, dimension: str | DataFrame, output: str
+) -> DataFrame:
+    """Attach every matching row of a dimension, whose keys may repeat, to a feed's rows.
+
+    The dimension is a stored table, or a DataFrame from any source, such as JDBC or a loader.
+    """
+    if isinstance(dimension, str):
+        dimension = read_table(spark, dimension, KEY_DIMENSION)
+    else:
+        # Measuring and joining would otherwise each query the external store.
+        dimension = materialize(dimension.select(*KEY, "dim_value"), "dimension")
     rows = read_table(spark, feed, FEED).where("feed_key IS NOT NULL").drop("arrival_ms")
-    enriched = lookup_join(rows, read_table(spark, dimension, KEY_DIMENSION), KEY)
+    enriched = lookup_join(rows, dimension, KEY)
     return write_table(enriched.select("seq", *KEY, "amount", "dim_value"), output)
 
 

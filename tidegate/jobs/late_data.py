@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.operators.deadlines import classify_by_deadlines
 from tidegate.operators.messages import (
     EVENT_COLUMNS,
     LOG_ORDER,
@@ -27,7 +28,12 @@ from tidegate.sources.kafka import EARLIEST, Offsets
 from tidegate.sources.tables import ACTIONS, read_table
 from tidegate.storage import Folder, cached
 from tidegate.streaming.job import StreamJob, StreamOptions
-from tidegate.streaming.late_data import classify, classify_by_partition, emitted_panes
+from tidegate.streaming.late_data import (
+    classify,
+    classify_by_partition,
+    emitted_panes,
+    newest_panes,
+)
 from tidegate.streaming.log import subscribe
 from tidegate.streaming.ordered import MicroBatch, run_ordered
 
@@ -152,9 +158,7 @@ def upsert_window_counts(
     counts = job.upsert_table("counts", [*USER, *BOUNDS], version="pane")
 
     def step(batch: MicroBatch) -> None:
-        events = batch.keep(classify(batch, batch.rows, "event_ms", ["seq"], policy))
-        panes = emitted_panes(batch, events, USER, "event_ms", ["seq"], policy)
-        batch.emit(counts, panes.select(*USER, *BOUNDS, "event_count", "pane"))
+        batch.emit(counts, newest_panes(batch, batch.rows, USER, "event_ms", "seq", policy))
 
     run_ordered(job, job.read_ordered(actions, _USER_TIMES, ["seq"], TIMED), step, "event_ms")
     return counts.read()
@@ -177,9 +181,8 @@ def append_closed_windows(
     counts = job.append_table("counts")
 
     def step(batch: MicroBatch) -> None:
-        events = batch.keep(classify(batch, batch.rows, "event_ms", ["seq"], policy))
-        panes = emitted_panes(batch, events, USER, "event_ms", ["seq"], policy)
-        batch.emit(counts, panes.select(*USER, *BOUNDS, "event_count"))
+        panes = newest_panes(batch, batch.rows, USER, "event_ms", "seq", policy)
+        batch.emit(counts, panes.drop("pane"))
 
     stream = job.read_ordered(actions, _USER_TIMES, ["seq"], TIMED, mark_end=False)
     run_ordered(job, stream, step, "event_ms")
@@ -226,11 +229,10 @@ def repair_window_counts(
         )
 
     events = read_table(spark, actions, ACTIONS).where(TIMED)
-    classified = classify_lateness(events, "event_ms", ["seq"], policy)
+    rows = classify_by_deadlines(events, "event_ms", "seq", policy)
     diverted = F.col("lateness") == TOO_LATE
-    with cached(classified.select(*events.columns, "window_start", "lateness")) as rows:
-        live = {counts: counted(rows.where(~diverted), "0L"), too_late: rows.where(diverted)}
-        write_batch(spark, live, 0)
+    live = {counts: counted(rows.where(~diverted), "0L"), too_late: rows.where(diverted)}
+    write_batch(spark, live, 0)
     counts.write(counted(too_late.read(), "count(*)"), 1)
     outcome = "CASE recovered_count WHEN 0 THEN 'kept' WHEN event_count THEN 'inserted' END"
     return counts.read().withColumn("outcome", F.expr(f"coalesce({outcome}, 'updated')"))

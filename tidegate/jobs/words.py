@@ -13,6 +13,7 @@ from tidegate.operators.routing import (
     word_counts,
 )
 from tidegate.sinks.tables import write_outputs
+from tidegate.sources.files import read_text_lines
 from tidegate.sources.tables import DOCUMENTS, TEXT_LINES, read_table
 from tidegate.storage import cached
 from tidegate.streaming.job import StreamJob, StreamOptions
@@ -23,10 +24,19 @@ def _both_routes(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def count_words(
-    spark: SparkSession, lines: str, output: str, max_length: int = 5, pattern: str = ASCII_WORD
+    spark: SparkSession,
+    lines: str,
+    output: str,
+    max_length: int = 5,
+    pattern: str = ASCII_WORD,
+    text_files: bool = False,
 ) -> DataFrame:
-    """Count words into the table ``main``, and those over ``max_length`` into ``rejected``."""
-    with cached(word_counts(read_table(spark, lines, TEXT_LINES), "line_text", pattern)) as counts:
+    """Count words into the table ``main``, and those over ``max_length`` into ``rejected``.
+
+    ``lines`` is a table of lines, or with ``text_files`` a folder of plain text.
+    """
+    text = read_text_lines(spark, lines) if text_files else read_table(spark, lines, TEXT_LINES)
+    with cached(word_counts(text, "line_text", pattern)) as counts:
         return _both_routes(write_outputs(route_words(counts, max_length), output))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
+from tidegate.functions.time import shifted
 from tidegate.operators.scans import running_count, scan
 from tidegate.plans.joins import lookup_join
 from tidegate.storage import materialize
@@ -100,11 +101,12 @@ def replay_ranges(
     extents = occupied.groupBy(*PARTITION).agg(
         F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest")
     )
-    resolved = requests.join(extents, list(PARTITION), "left").selectExpr(
+    inclusive = requests.withColumn("last_wanted", shifted("stop_offset", -1))
+    resolved = inclusive.join(extents, list(PARTITION), "left").selectExpr(
         "range_id",
         *PARTITION,
         "if(start_offset BETWEEN lowest AND highest + 1, start_offset, lowest) AS read_from",
-        "least(stop_offset - 1, highest) AS read_to",
+        "least(last_wanted, highest) AS read_to",
     )
 
     wanted, parent = resolved.where("read_from <= read_to").withColumn("stretch", F.lit(0)), "0"

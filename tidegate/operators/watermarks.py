@@ -42,22 +42,19 @@ class LatenessPolicy:
 
     def closed(self, newest: str | int | None) -> Column:
         """Whether a row's window has closed by ``newest``, which is a column or a time."""
-        return _ended_by(newest, self.delay_ms)
+        return ended_by(newest, self.delay_ms)
 
     def expired(self, newest: str | int | None) -> Column:
         """Whether that window is also past its allowed lateness."""
-        return _ended_by(newest, self.delay_ms + self.lateness_ms)
+        return ended_by(newest, self.delay_ms + self.lateness_ms)
 
-    def verdict(self, newest: str) -> Column:
-        """The class of a row that arrives when event time has come to the column ``newest``."""
-        return (
-            F.when(self.expired(newest), TOO_LATE)
-            .when(self.closed(newest), LATE_ALLOWED)
-            .otherwise(ON_TIME)
-        )
 
+def verdict(closed: Column, expired: Column) -> Column:
+    """The class of a row, given whether its window had closed and had expired when it came."""
+    return F.when(expired, TOO_LATE).when(closed, LATE_ALLOWED).otherwise(ON_TIME)
 
-def _ended_by(newest: str | int | None, margin_ms: int) -> Column:
+
+def ended_by(newest: str | int | None, margin_ms: int) -> Column:
     """Whether ``window_end`` is at least ``margin_ms`` before ``newest``; never null."""
     if newest is None:
         return F.lit(False)
@@ -86,8 +83,9 @@ def with_newest_time(
 
 def judge_lateness(df: DataFrame, time: str, policy: LatenessPolicy) -> DataFrame:
     """Add the window's bounds, ``watermark_ms`` and ``lateness`` to rows with ``newest_ms``."""
+    lateness = verdict(policy.closed("newest_ms"), policy.expired("newest_ms"))
     return with_window(df, time, policy.window_ms).withColumns(
-        {"watermark_ms": policy.watermark("newest_ms"), "lateness": policy.verdict("newest_ms")}
+        {"watermark_ms": policy.watermark("newest_ms"), "lateness": lateness}
     )
 
 
@@ -119,32 +117,3 @@ def order_violations(df: DataFrame, time: str, order: Sequence[str], window_ms:
         .withColumn("dropped", LatenessPolicy(window_ms).closed("newest_ms"))
         .drop("window_end")
     )
-
-
-def sweep_policies(
-    df: DataFrame,
-    time: str,
-    order: Sequence[str],
-    window_ms: int,
-    delays_ms: Sequence[int],
-    latenesses_ms: Sequence[int],
-) -> DataFrame:
-    """Count the three classes under each pair of delay and lateness, all in one pass."""
-    outcomes = []
-    for delay_ms in delays_ms:
-        for lateness_ms in latenesses_ms:
-            policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
-            closed = f"count_if(overdue_ms >= {policy.delay_ms})"
-            expired = f"count_if(overdue_ms >= {policy.delay_ms + policy.lateness_ms})"
-            outcomes.append(
-                f"""struct({delay_ms}L AS delay_ms, {lateness_ms}L AS lateness_ms,
-                           count(*) - {closed} AS {ON_TIME},
-                           {closed} - {expired} AS {LATE_ALLOWED}, {expired} AS {TOO_LATE})"""
-            )
-    return (
-        with_newest_time(df, time, order)
-        .withColumn("window_end", window_end(time, window_ms))
-        .selectExpr("cast(newest_ms AS decimal(20)) - window_end AS overdue_ms")
-        .selectExpr(f"array({', '.join(outcomes)}) AS outcomes")
-        .selectExpr("inline(outcomes)")
-    )

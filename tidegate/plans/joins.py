@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -13,9 +13,18 @@ _SALT = "_salt"
 _FIELD_BYTES = 16
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
+
+
+def broadcast_rows(spark: SparkSession, fields: int) -> int:
+    """How many rows of that many numeric fields may be broadcast."""
+    return min(_broadcast_bytes(spark) // (_FIELD_BYTES * fields), 2**30)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` uncompressed and compare it with ``spark.tidegate.broadcastBytes``."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(64 * 2**20)))
+    limit = _broadcast_bytes(df.sparkSession)
     row_bytes = " + ".join(_field_bytes(field) for field in df.schema)
     return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 

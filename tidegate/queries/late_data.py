@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.jobs import late_data as jobs
 from tidegate.jobs.late_data import TIMED
-from tidegate.operators import partition_progress, watermarks
+from tidegate.operators import deadlines, partition_progress, watermarks
 from tidegate.operators.messages import decode_messages, usable
 from tidegate.operators.routing import present
 from tidegate.queries.sql_parts import MESSAGES, floor_to
@@ -172,7 +172,7 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each of ten settings of delay and lateness would update or lose."""
     events = load(spark, data_dir, "user_actions").where(TIMED)
     delays_ms, latenesses_ms = (0, 1000, 2000, 3000, 15_000), (0, 5000)
-    return watermarks.sweep_policies(events, "event_ms", ["seq"], 4000, delays_ms, latenesses_ms)
+    return deadlines.sweep_policies(events, "event_ms", "seq", 4000, delays_ms, latenesses_ms)
 
 
 WATERMARK_DELAY_SWEEP_SQL = f"""

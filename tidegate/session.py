@@ -16,6 +16,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": _FILE_SYSTEM_CHECKPOINTS,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "8g",
 }

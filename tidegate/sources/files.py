@@ -1,4 +1,4 @@
-"""CSV and JSON-lines folders under a declared schema."""
+"""Text, CSV and JSON-lines folders under a declared schema."""
 
 import uuid
 
@@ -35,6 +35,11 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _reader(spark, schema).json(path)
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read UTF-8 text files as rows of ``file_name`` and ``line_text``."""
+    return spark.read.text(path).selectExpr("_metadata.file_name", "value AS line_text")
+
+
 def _reader(spark: SparkSession, schema: str):
     reader = spark.read.schema(f"{schema}, {UNREADABLE} string")
     return reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)

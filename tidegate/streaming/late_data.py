@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.time import EARLIEST_MS
 from tidegate.operators.continuous_trigger import continuous_firings
+from tidegate.operators.deadlines import classify_by_deadlines
 from tidegate.operators.messages import LOG_ORDER
 from tidegate.operators.panes import window_panes, window_totals
 from tidegate.operators.partition_watermark import partition_progress, with_slowest_time
@@ -66,6 +67,28 @@ def emitted_panes(
     return window_panes(classified, keys, time, order, policy, earlier, closing, batch.size)
 
 
+def newest_panes(
+    batch: MicroBatch,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    seq: str,
+    policy: LatenessPolicy,
+) -> DataFrame:
+    """The newest pane of each closed window that this batch could still change.
+
+    This is all that an upsert needs, and it shuffles only partial counts. Without allowed lateness
+    every window comes exactly once.
+    """
+    classified = classify_by_deadlines(events, time, seq, policy, batch.newest_before)
+    totals = window_totals(classified, keys, batch.recall("windows"))
+    if batch.final:
+        return totals
+    totals = batch.keep(totals)
+    batch.carry("windows", totals.where(~policy.expired(batch.newest)))
+    return totals.where(policy.closed(batch.newest))
+
+
 def emitted_firings(
     batch: MicroBatch,
     events: DataFrame,
