@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, run_sql, write_rows
 from tidegate.jobs.feed_streams import join_by_wall_clock
 from tidegate.operators.messages import EVENT_COLUMNS
+from tidegate.operators.partition_progress import lag_quantiles
 from tidegate.operators.partitioning import BalancedPartitioner, heavy_keys
 from tidegate.queries import activity, distribution, joins, late_data, logs
 from tidegate.queries.sql_parts import MESSAGES, floor_to
@@ -104,6 +105,16 @@ def test_lag_quantiles_are_real_lags_near_their_rank(spark, awkward_dir):
             assert estimate in near
 
 
+def test_lag_quantiles_stay_accurate_for_many_huge_lags(spark):
+    n, huge = 300_000, 2**60 + 1
+    columns = ["'t' AS topic", "0L AS partition_id", "2 * id AS logged_ms", f"-{huge}L AS event_ms"]
+    events = spark.range(n, numPartitions=16).selectExpr(*columns)
+    found = lag_quantiles(events, {"median": 0.5, "tail": 0.99}).first()
+    for q, estimate in ((0.5, found.median), (0.99, found.tail)):
+        rank, odd = divmod(estimate - huge, 2)
+        assert not odd and abs(rank - q * n) <= 0.002 * n
+
+
 def test_active_users_are_estimated_for_every_minute(spark, awkward_dir):
     sql = f"""SELECT {floor_to("arrival_ms", 60_000)}, count(*), count(DISTINCT user_id)
               FROM user_actions WHERE user_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""

@@ -25,14 +25,14 @@ from tidegate.streaming.job import CATCH_UP, FOLLOW, StreamOptions
 
 FEEDS = ["left_feed", "right_feed"]
 LOG, USER_ACTIONS = ["behavior_log"], ["user_actions"]
-LAGGED = {"topic": "behavior_lagged"}
+LAGGED, SALTED = {"topic": "behavior_lagged"}, {"salts": 3}
 
 # Each job with its input tables, its further arguments and the SQL for its result.
 JOBS = {
     feed_streams.read_stored_sums: (FEEDS, {}, connected_sql.STORED_SUM_READS_SQL),
     feed_streams.alert_unanswered: (FEEDS, {}, connected_sql.EXPIRED_TIMERS_SQL),
-    feed_streams.join_streams_in_windows: (FEEDS, {}, joins_sql.WINDOW_PAIRS_SQL),
-    feed_streams.join_streams_in_interval: (FEEDS, {}, joins_sql.CLOSED_INTERVAL_PAIRS_SQL),
+    feed_streams.join_streams_in_windows: (FEEDS, SALTED, joins_sql.WINDOW_PAIRS_SQL),
+    feed_streams.join_streams_in_interval: (FEEDS, SALTED, joins_sql.CLOSED_INTERVAL_PAIRS_SQL),
     feed_streams.cogroup_streams: (FEEDS, {}, joins_sql.COGROUP_TOTALS_SQL),
     late_data.count_with_late_data: (LOG, LAGGED, late_sql.LATE_DATA_COUNTS_SQL),
     late_data.divert_too_late: (LOG, LAGGED, late_sql.TOO_LATE_EVENTS_SQL),

@@ -42,12 +42,13 @@ def join_streams_in_windows(
     output: str,
     window_ms: int = 20,
     delay_ms: int = 0,
+    salts: int = 1,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to ``pairs`` the rows of two streams that share a key and a tumbling window."""
-    job = StreamJob(spark, output, options, window_ms=window_ms)
+    job = StreamJob(spark, output, options, window_ms=window_ms, salts=salts)
     feeds = _feeds(job, left, right, mark_end=False).values()
-    pairs = window_join(*feeds, KEY, "arrival_ms", window_ms, delay_ms)
+    pairs = window_join(*feeds, KEY, "arrival_ms", window_ms, delay_ms, salts)
     pairs = pairs.select(*KEY, "window_start", *PAIR_COLUMNS)
     return job.append(pairs, "pairs", _INNER_JOIN_SETTINGS)
 
@@ -62,13 +63,14 @@ def join_streams_in_interval(
     include_lower: bool = True,
     include_upper: bool = True,
     delay_ms: int = 0,
+    salts: int = 1,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to ``pairs`` each left row with its key's right rows in an interval around it."""
     interval = Interval(lower_ms, upper_ms, include_lower, include_upper)
-    job = StreamJob(spark, output, options, interval=interval)
+    job = StreamJob(spark, output, options, interval=interval, salts=salts)
     feeds = _feeds(job, left, right, mark_end=False).values()
-    pairs = interval_join(*feeds, KEY, "arrival_ms", interval, delay_ms)
+    pairs = interval_join(*feeds, KEY, "arrival_ms", interval, delay_ms, salts)
     return job.append(pairs.select(*KEY, *PAIR_COLUMNS, "gap_ms"), "pairs", _INNER_JOIN_SETTINGS)
 
 
@@ -113,7 +115,9 @@ def join_by_wall_clock(
     matches, stamped = job.append_table("matches"), job.append_table("stamped")
 
     def step(batch: MicroBatch) -> None:
-        rows = stamp(batch.rows.where(present(*KEY)), batch.number, stamped)
+        # Taken file by file, one side would be stamped well before the other.
+        merged = batch.rows.where(present(*KEY)).repartitionByRange(*_ARRIVAL_ORDER)
+        rows = stamp(merged.sortWithinPartitions(*_ARRIVAL_ORDER), batch.number, stamped)
         found = join_on_stamps(batch, rows, KEY, "seq", match, all_pairs, clock_skew_ms)
         batch.emit(matches, found)
 

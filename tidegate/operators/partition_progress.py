@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
-from tidegate.functions.time import shifted, window_end, window_start
+from tidegate.functions.time import LATEST_MS, shifted, window_end, window_start
 from tidegate.operators.log_offsets import PARTITION
 from tidegate.operators.messages import LOG_ORDER
 from tidegate.operators.scans import following, running_max, scan
@@ -104,19 +104,17 @@ def skew_losses(events: DataFrame, policy: LatenessPolicy) -> DataFrame:
 
 
 def lag_quantiles(
-    events: DataFrame, quantiles: Mapping[str, float], rank_error: float = 0.0005
+    events: DataFrame, quantiles: Mapping[str, float], sketch_size: int = 4096
 ) -> DataFrame:
     """Per partition, named quantiles of how far event time lags behind the log's own time.
 
-    The sketches have a bounded size and merge before the shuffle. Each estimate is one of the
-    partition's lags, at a rank off by at most ``rank_error`` of its ``event_count``. The sketch
-    holds doubles, so a quantile beyond 2**53 ms is only the nearest double to such a lag.
+    The KLL sketches have a bounded size and merge before the shuffle. Each estimate is one of the
+    partition's lags. At the default size its rank is within 0.07% with 99% confidence.
     """
-    lag = F.expr("double(logged_ms) - double(event_ms)")
-    estimates = F.percentile_approx(lag, list(quantiles.values()), int(1 / rank_error))
-    named = [f"try_cast(lags[{i}] AS bigint) AS `{name}`" for i, name in enumerate(quantiles)]
-    return (
-        events.groupBy(*PARTITION)
-        .agg(F.expr("count(*) AS event_count"), estimates.alias("lags"))
-        .selectExpr(*PARTITION, "event_count", *named)
-    )
+    lag = F.expr(f"coalesce(try_subtract(logged_ms, event_ms), {LATEST_MS}L)")
+    sketch = F.kll_sketch_agg_bigint(lag, sketch_size)
+    estimates = [
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank)).alias(name)
+        for name, rank in quantiles.items()
+    ]
+    return events.groupBy(*PARTITION).agg(F.expr("count(*) AS event_count"), *estimates)

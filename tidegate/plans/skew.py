@@ -53,7 +53,7 @@ def task_share(df: DataFrame, rows: int) -> float:
     even_share = rows / int(conf.get("spark.sql.shuffle.partitions"))
     smallest = int(conf.get(MIN_TASK_ROWS_SETTING, "1000"))
     largest = max_task_rows(df.sparkSession)
-    return max(min(even_share, largest), smallest, rows * PIECES_PER_TASK / MAX_PIECES)
+    return max(min(even_share, largest), smallest)
 
 
 def hot_key_cuts(
@@ -64,7 +64,7 @@ def hot_key_cuts(
     ``rows`` is the size of ``df`` or an upper bound on it. About ``MAX_PIECES`` times
     ``SAMPLES_PER_PIECE`` short rows are collected at most, however large ``df`` is.
     """
-    share = task_share(df, rows)
+    share = max(task_share(df, rows), rows * PIECES_PER_TASK / MAX_PIECES)
     if rows <= share:
         return {}
     piece_rows = share / PIECES_PER_TASK

@@ -31,23 +31,28 @@ def stream_files(
 
 
 def replay(
-    table: DataFrame, order: Sequence[str], folder: Folder, batches: int, mark_end: bool = False
+    table: DataFrame,
+    order: Sequence[str],
+    folder: Folder,
+    batches: int,
+    max_files: int,
+    mark_end: bool = False,
 ) -> DataFrame:
     """``table`` as a stream whose micro-batches are consecutive stretches along ``order``.
 
     The table is sorted once into range files under ``folder``; a restarted job finds them there.
-    It comes in about ``batches`` micro-batches, or more if one would be too large for the cluster.
+    It comes in ``batches`` micro-batches, or in more if one would exceed ``max_files`` full files.
     With ``mark_end`` the stream has the column ``END_OF_INPUT``, true in one closing row of nulls,
     which tells stateful operators to flush.
     """
-    require_positive(batches=batches)
+    require_positive(batches=batches, max_files=max_files)
     spark = table.sparkSession
     rows, order = table, list(order)
     if mark_end:
         marker = spark.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_INPUT))
         rows = table.withColumn(END_OF_INPUT, F.lit(False))
         rows, order = rows.unionByName(marker, allowMissingColumns=True), [END_OF_INPUT, *order]
-    plan = folder.read_json(_PLAN) or _stage(rows, table.count(), order, folder, batches)
+    plan = folder.read_json(_PLAN) or _stage(rows, table.count(), order, folder, batches, max_files)
     return stream_files(spark, (folder / plan["files"]).path, rows.schema, plan["files_per_batch"])
 
 
@@ -58,10 +63,11 @@ def release(folder: Folder, delivered: int) -> None:
         folder.clear(plan["files"])
 
 
-def _stage(rows: DataFrame, size: int, order: Sequence[str], folder: Folder, batches: int) -> dict:
+def _stage(
+    rows: DataFrame, size: int, order: Sequence[str], folder: Folder, batches: int, max_files: int
+) -> dict:
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    width = min(max(size // (batches * _MIN_FILE_ROWS), 1), cores)
+    width = min(max(size // (batches * _MIN_FILE_ROWS), 1), max_files)
     ranges = max(batches * width, math.ceil(size / max_task_rows(spark)))
     name = folder.new_name("files-")
     files = folder / name

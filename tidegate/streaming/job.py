@@ -69,6 +69,7 @@ class StreamJob:
         self.folder = Folder(spark, output)
         self.options = options
         self._parameters = parameters
+        self._max_files = options.files_per_batch or spark.sparkContext.defaultParallelism
         self._inputs: list[str] = []
         self._replays: list[Folder] = []
 
@@ -77,7 +78,7 @@ class StreamJob:
 
         Only a replayed table with fewer files than the ``batches`` asked for is cut up first.
         """
-        files = self.options.files_per_batch or self.spark.sparkContext.defaultParallelism
+        files = self._max_files
         if self.options.mode == REPLAY and self.options.batches:
             table = read_table(self.spark, path, schema)
             files = min(files, len(table.inputFiles()) // self.options.batches)
@@ -107,7 +108,8 @@ class StreamJob:
         staging = self.folder / "_replay" / f"input-{len(self._inputs)}"
         self._inputs.append(f"a replay of {path}")
         self._replays.append(staging)
-        return replay(table, order, staging, self.options.batches or _REPLAY_BATCHES, mark_end)
+        batches = self.options.batches or _REPLAY_BATCHES
+        return replay(table, order, staging, batches, self._max_files, mark_end)
 
     def append_table(self, name: str) -> AppendTable:
         """The job's append-only result table of this name."""

@@ -1,6 +1,8 @@
 """Joins and co-groups of two live streams, on Spark's built-in stateful operators.
 
-State is dropped by the watermark of the slower stream, so either stream may run ahead.
+State is dropped by the watermark of the slower stream, so either stream may run ahead. A busy key
+is spread over tasks by time. If even its single bursts are too much for a task, give the joins
+``salts``: left rows are then split that many ways, and right rows are copied to each part.
 """
 
 from collections.abc import Sequence
@@ -8,12 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.arguments import require_positive
 from tidegate.operators.joins import Interval, interval_sides, window_sides, within_interval
 from tidegate.operators.routing import connect
 from tidegate.streaming.clock import CLOCK, with_clock
 from tidegate.streaming.windows import window_aggregate
 
 
+def _salted(left: DataFrame, right: DataFrame, salts: int) -> list[DataFrame]:
+    require_positive(salts=salts)
+    own = F.pmod(F.hash(*left.columns), F.lit(salts))
+    every = F.expr(f"explode(sequence(0, {salts - 1}))")
+    return [left.withColumn("_salt", own), right.withColumn("_salt", every)]
+
+
 def window_join(
     left: DataFrame,
     right: DataFrame,
@@ -21,12 +31,13 @@ def window_join(
     time: str,
     size_ms: int,
     delay_ms: int = 0,
+    salts: int = 1,
 ) -> DataFrame:
     """The batch operator's pairs; rows are kept until both streams have left their window."""
-    sides = window_sides(left, right, keys, time, size_ms)
+    sides = _salted(*window_sides(left, right, keys, time, size_ms), salts)
     whole_windows_ms = -(-delay_ms // size_ms) * size_ms
     first, second = [with_clock(side, "window_start", whole_windows_ms) for side in sides]
-    return first.join(second, [*keys, "window_start", CLOCK]).drop(CLOCK)
+    return first.join(second, [*keys, "window_start", "_salt", CLOCK]).drop("_salt", CLOCK)
 
 
 def interval_join(
@@ -36,10 +47,11 @@ def interval_join(
     time: str,
     interval: Interval,
     delay_ms: int = 0,
+    salts: int = 1,
 ) -> DataFrame:
     """The batch operator's pairs; rows are kept only while a partner can still come."""
-    first, second = interval_sides(left, right, keys, time, interval)
-    shared = {name: f"_right_{name}" for name in (*keys, "_cell")}
+    first, second = _salted(*interval_sides(left, right, keys, time, interval), salts)
+    shared = {name: f"_right_{name}" for name in (*keys, "_cell", "_salt")}
     first = with_clock(first, f"left_{time}", delay_ms, name="_left_clock")
     second = with_clock(second, f"right_{time}", delay_ms, name="_right_clock")
     conditions = [
@@ -48,7 +60,7 @@ def interval_join(
         f"_right_clock <= _left_clock + INTERVAL {interval.last} MILLISECONDS",
     ]
     pairs = first.join(second.withColumnsRenamed(shared), F.expr(" AND ".join(conditions)))
-    pairs = pairs.drop("_left_clock", "_right_clock", *shared.values())
+    pairs = pairs.drop("_left_clock", "_right_clock", "_salt", *shared.values())
     return within_interval(pairs, time, interval)
 
 
