@@ -17,7 +17,7 @@ from tidegate.operators.counters import Counters
 from tidegate.operators.deadlines import classify_by_deadlines, sweep_policies
 from tidegate.operators.joins import Interval, interval_unmatched
 from tidegate.operators.linking import linked_groups
-from tidegate.operators.panes import window_panes
+from tidegate.operators.panes import closing_watermarks, searched_closing_watermarks, window_panes
 from tidegate.operators.partition_watermark import covering_minimum
 from tidegate.operators.partitioning import replicate, route_to_partitions
 from tidegate.operators.routing import split_outputs
@@ -86,11 +86,12 @@ def test_deadlines_give_the_classes_of_the_watermark(spark, policy, broadcast_by
 
 @pytest.mark.concurrent
 @pytest.mark.parametrize("policy", POLICIES)
-def test_panes_equal_a_row_by_row_pass(spark, policy):
+@pytest.mark.parametrize("closings", [closing_watermarks, searched_closing_watermarks])
+def test_panes_equal_a_row_by_row_pass(spark, policy, closings):
     events = disordered_events()
     classified = classify_lateness(frame(spark, EVENTS, events), "event_ms", ["seq"], policy)
     stored = materialize(classified, "classified")
-    panes = window_panes(stored, ["user_id"], "event_ms", ["seq"], policy)
+    panes = window_panes(stored, ["user_id"], ["seq"], policy, closings(stored, "event_ms", policy))
     assert bag(panes) == bag(panes_row_by_row(events, policy))
 
 

@@ -82,6 +82,7 @@ STREAMING_QUERIES = {
     late_data.late_data_counts_job: late_data.LATE_DATA_COUNTS_SQL,
     late_data.too_late_side_output: late_data.TOO_LATE_EVENTS_SQL,
     late_data.stream_idle_aware_late_counts: late_data.IDLE_AWARE_LATE_COUNTS_SQL,
+    late_data.stream_idle_aware_panes: late_data.IDLE_AWARE_PANES_SQL,
     late_data.late_pane_upsert: late_data.NEWEST_PANES_SQL,
     late_data.stream_closed_window_counts: late_data.CLOSED_WINDOW_COUNTS_SQL,
     logs.offset_replay_counts_job: logs.OFFSET_REPLAY_COUNTS_SQL,

@@ -80,6 +80,11 @@ def test_a_salted_join_equals_the_plain_join(spark, how):
     assert bag(salted) == bag(facts.join(other, "key", how))
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(ValueError, match="same types"):
+        salted_join(spark.range(9), spark.range(9).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_lookup_beyond_the_limit_is_shuffled_with_its_hot_key_spread(spark):
     settings = {
         BROADCAST_BYTES_SETTING: "1000",
@@ -92,9 +97,9 @@ def test_a_lookup_beyond_the_limit_is_shuffled_with_its_hot_key_spread(spark):
     assert "Broadcast" in plan_of(lookup_join(facts, lookup.where("key < 9"), ["key"]))
 
     joined = lookup_join(facts, lookup, ["key"])
-    assert "Broadcast" not in plan_of(joined)
+    assert "Broadcast" not in plan_of(joined) and plan_of(joined).count("Exchange") == 2
     per_task = Counter(dict(joined.groupBy(F.spark_partition_id()).count().collect()))
-    assert per_task.total() == 80_000 and max(per_task.values()) < 30_000
+    assert per_task.total() == 80_000 and max(per_task.values()) < 12_000
 
 
 def test_the_broadcast_check_measures_long_values(spark):

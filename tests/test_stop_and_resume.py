@@ -41,7 +41,7 @@ JOBS = {
     late_data.append_closed_windows: (USER_ACTIONS, {}, late_sql.CLOSED_WINDOW_COUNTS_SQL),
     triggers.fire_continuously: (["key_ticks"], {}, triggers_sql.CONTINUOUS_FIRINGS_SQL),
     triggers.upsert_continuous_firings: (["key_ticks"], {}, triggers_sql.NEWEST_FIRINGS_SQL),
-    triggers.fire_count_triggers: (["right_feed"], {}, triggers_sql.COUNT_TRIGGER_VARIANTS_SQL),
+    triggers.emit_trigger_sums: (["right_feed"], {}, triggers_sql.COUNT_TRIGGER_VARIANTS_SQL),
     triggers.sum_number_stream: (["number_feed"], {}, triggers_sql.NUMBER_PAIR_SUMS_SQL),
     activity.roll_up_activity: (USER_ACTIONS, {}, activity_sql.ACTIVITY_ROLLUP_SQL),
     activity.close_visits: (USER_ACTIONS, {}, activity_sql.VISITS_SQL),
@@ -81,6 +81,14 @@ def test_a_stopped_job_resumes_to_the_full_result(spark, awkward_dir, new_folder
     assert bag(resumed) == bag(run_sql(awkward_dir, sql)[1])
 
 
+@pytest.mark.concurrent
+def test_panes_follow_the_slowest_partition_across_batches(spark, awkward_dir, new_folder):
+    paths = table_path(awkward_dir, "behavior_log"), str(new_folder())
+    arguments = {**LAGGED, "idle_ms": 20_000, "options": THREE_BATCHES}
+    panes = late_data.count_with_late_data(spark, *paths, **arguments)
+    assert_matches_sql(panes, awkward_dir, late_sql.IDLE_AWARE_PANES_SQL)
+
+
 @pytest.mark.concurrent
 def test_totals_and_their_row_counter_survive_a_stop(spark, awkward_dir, new_folder):
     inputs, output = list(feed_paths(awkward_dir)), str(new_folder())

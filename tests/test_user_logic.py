@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, bag, frame, run_sql, write_rows
-from tidegate.jobs.feeds import COMPLETE
+from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.jobs.ingest import load_key_dimension
 from tidegate.operators import callbacks
 from tidegate.operators.cogroup import apply_to_cogroups
@@ -29,8 +29,6 @@ from tidegate.streaming.python_handlers import STATE_SETTINGS, process_connected
 
 pytestmark = pytest.mark.concurrent
 
-KEY = ["feed_key"]
-
 
 def random_feed(seed=0, rows=200):
     rng = random.Random(seed)

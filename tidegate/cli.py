@@ -85,7 +85,7 @@ JOBS = (
     feed_streams.alert_unanswered,
     triggers.fire_continuously,
     triggers.upsert_continuous_firings,
-    triggers.fire_count_triggers,
+    triggers.emit_trigger_sums,
     triggers.emit_running_totals,
     triggers.sum_number_stream,
     triggers.replay_table,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.time import MINUTE_MS
-from tidegate.jobs.late_data import TIMED, USER
+from tidegate.jobs.common import ARRIVAL_ORDER, TIMED, USER
 from tidegate.operators.messages import EVENT_COLUMNS, decode_messages, quarantined, usable
 from tidegate.operators.routing import connect, present
 from tidegate.operators.windows import window_counts
@@ -23,12 +23,11 @@ from tidegate.streaming.windows import (
     window_aggregate,
 )
 
-_ARRIVAL_ORDER = ["arrival_ms", "seq"]
 _USER_ARRIVALS = "seq bigint, user_id bigint, action_name string, arrival_ms bigint"
 
 
 def _clocked_users(job: StreamJob, actions: str, delay_ms: int) -> DataFrame:
-    stream = job.read_ordered(actions, _USER_ARRIVALS, _ARRIVAL_ORDER, present(*USER))
+    stream = job.read_ordered(actions, _USER_ARRIVALS, ARRIVAL_ORDER, present(*USER))
     return with_clock(stream, "arrival_ms", delay_ms)
 
 
@@ -185,5 +184,5 @@ def drop_resent_events(
         batch.emit(events, passed)
         batch.emit(repeats, resent)
 
-    run_ordered(job, job.read_ordered(actions, ACTIONS, _ARRIVAL_ORDER), step, "arrival_ms")
+    run_ordered(job, job.read_ordered(actions, ACTIONS, ARRIVAL_ORDER), step, "arrival_ms")
     return events.read()

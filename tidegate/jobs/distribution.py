@@ -1,9 +1,9 @@
 """Jobs that place rows explicitly, and that count them in passing."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.jobs.feeds import KEY, read_feeds
+from tidegate.jobs.common import KEY, ROW_COUNTER, number_window_sums, read_feeds
 from tidegate.operators.count_windows import POSITION, cut_windows
 from tidegate.operators.counters import Counters, counter_table
 from tidegate.operators.partitioning import (
@@ -19,17 +19,6 @@ from tidegate.operators.scans import running_count, scan
 from tidegate.sinks.tables import drain, write_table
 from tidegate.sources.tables import FEED, NUMBERS, read_table
 
-ROW_COUNTER = "num-lines"
-
-
-def number_window_sums() -> list[Column]:
-    """For a count window of numbers: the ``seq`` of its first and its last row, and its total."""
-    return [
-        F.expr(f"min_by(seq, {POSITION}) AS first_seq"),
-        F.expr(f"max_by(seq, {POSITION}) AS last_seq"),
-        F.expr("sum(num) AS total"),
-    ]
-
 
 def sum_replicated_numbers(
     spark: SparkSession, numbers: str, output: str, replicas: int = 4, window_size: int = 2

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.time import MINUTE_MS, shifted
-from tidegate.jobs.distribution import ROW_COUNTER
-from tidegate.jobs.feeds import COMPLETE, KEY, PAIR_COLUMNS
+from tidegate.jobs.common import ARRIVAL_ORDER, COMPLETE, KEY, PAIR_COLUMNS, ROW_COUNTER
 from tidegate.operators.cogroup import SIDES
 from tidegate.operators.count_windows import POSITION
 from tidegate.operators.counters import counter_table
@@ -22,15 +21,13 @@ from tidegate.streaming.keyed_state import in_time_order, share_state
 from tidegate.streaming.ordered import MicroBatch, run_ordered
 from tidegate.streaming.wall_clock import join_on_stamps, stamp
 
-_ARRIVAL_ORDER = ["arrival_ms", "seq"]
-
-# An inner join emits nothing in a batch without data, and drops old state in the next one with.
+# An inner join needs no batches without data: they emit nothing, and any batch drops old state.
 _INNER_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def _feeds(job: StreamJob, left: str, right: str, mark_end: bool) -> dict[str, DataFrame]:
     return {
-        side: job.read_ordered(path, FEED, _ARRIVAL_ORDER, mark_end=mark_end)
+        side: job.read_ordered(path, FEED, ARRIVAL_ORDER, mark_end=mark_end)
         for side, path in zip(SIDES, (left, right))
     }
 
@@ -116,8 +113,8 @@ def join_by_wall_clock(
 
     def step(batch: MicroBatch) -> None:
         # Taken file by file, one side would be stamped well before the other.
-        merged = batch.rows.where(present(*KEY)).repartitionByRange(*_ARRIVAL_ORDER)
-        rows = stamp(merged.sortWithinPartitions(*_ARRIVAL_ORDER), batch.number, stamped)
+        merged = batch.rows.where(present(*KEY)).repartitionByRange(*ARRIVAL_ORDER)
+        rows = stamp(merged.sortWithinPartitions(*ARRIVAL_ORDER), batch.number, stamped)
         found = join_on_stamps(batch, rows, KEY, "seq", match, all_pairs, clock_skew_ms)
         batch.emit(matches, found)
 
@@ -178,7 +175,7 @@ def connect_streams(
         batch = in_time_order(batch, batch.rows.where(COMPLETE), "arrival_ms")
         sides = {side: batch.rows.where(F.col(ORIGIN) == side).drop(ORIGIN) for side in SIDES}
         for side, size in (window_sizes or {}).items():
-            sums = count_windows(batch, sides[side], KEY, _ARRIVAL_ORDER, size, figures, name=side)
+            sums = count_windows(batch, sides[side], KEY, ARRIVAL_ORDER, size, figures, name=side)
             sides[side] = batch.keep(sums)
         for name, rows in share_state(batch, connect(sides), logic).items():
             batch.emit(tables[name], rows)

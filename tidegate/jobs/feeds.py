@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.lists import joined
+from tidegate.jobs.common import COMPLETE, KEY, PAIR_COLUMNS, read_feeds
 from tidegate.operators.cogroup import cogroup_windows
 from tidegate.operators.count_windows import (
     Retention,
@@ -18,15 +19,6 @@ from tidegate.sinks.tables import write_outputs, write_table
 from tidegate.sources.tables import FEED, KEY_DIMENSION, read_table
 from tidegate.storage import materialize
 
-KEY = ["feed_key"]
-COMPLETE = "feed_key IS NOT NULL AND amount IS NOT NULL"
-PAIR_COLUMNS = ("left_seq", "right_seq", "left_amount", "right_amount")
-
-
-def read_feeds(spark: SparkSession, *paths: str) -> list[DataFrame]:
-    """The feeds at ``paths``, under their declared schema."""
-    return [read_table(spark, path, FEED) for path in paths]
-
 
 def join_in_windows(
     spark: SparkSession, left: str, right: str, output: str, window_ms: int = 20

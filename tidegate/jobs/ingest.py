@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.lists import joined, ordered_list
-from tidegate.jobs.feeds import COMPLETE, KEY
+from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.operators.routing import connect, present
 from tidegate.sinks.tables import write_outputs
 from tidegate.sources.files import UNREADABLE, read_csv, read_json_lines

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegate.jobs.common import TIMED, USER
 from tidegate.operators.deadlines import classify_by_deadlines
 from tidegate.operators.messages import (
     EVENT_COLUMNS,
@@ -11,7 +12,7 @@ from tidegate.operators.messages import (
     quarantined,
     usable,
 )
-from tidegate.operators.panes import window_panes
+from tidegate.operators.panes import closing_watermarks, window_panes
 from tidegate.operators.watermarks import (
     LATE_ALLOWED,
     ON_TIME,
@@ -32,14 +33,12 @@ from tidegate.streaming.late_data import (
     classify,
     classify_by_partition,
     emitted_panes,
+    emitted_panes_by_partition,
     newest_panes,
 )
 from tidegate.streaming.log import subscribe
 from tidegate.streaming.ordered import MicroBatch, run_ordered
 
-USER = ["user_id"]
-TIMED = "user_id IS NOT NULL AND event_ms IS NOT NULL"
-
 _USER_TIMES = "seq bigint, user_id bigint, event_ms bigint"
 _USABLE_TIME = "if(reason IS NULL, event_ms, NULL)"
 
@@ -63,21 +62,27 @@ def count_with_late_data(
     window_ms: int = 4000,
     delay_ms: int = 3000,
     lateness_ms: int = 5000,
+    idle_ms: int | None = None,
     start: Offsets = EARLIEST,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Count each user's events per window, emit again for late events and divert too-late ones.
 
     Appends every emission to ``panes``, which is returned, the events that came too late to
-    ``too_late``, and unusable messages to ``quarantine``.
+    ``too_late``, and unusable messages to ``quarantine``. The watermark follows the newest event.
+    Given ``idle_ms``, it follows the slowest partition that has not been silent for longer.
     """
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
-    job = StreamJob(spark, output, options, topic=topic, policy=policy)
+    job = StreamJob(spark, output, options, topic=topic, policy=policy, idle_ms=idle_ms)
     panes, too_late, quarantine = map(job.append_table, ("panes", "too_late", "quarantine"))
 
     def step(batch: MicroBatch) -> None:
-        events = batch.keep(classify(batch, usable(batch.rows), "event_ms", LOG_ORDER, policy))
-        batch.emit(panes, emitted_panes(batch, events, USER, "event_ms", LOG_ORDER, policy))
+        if idle_ms is None:
+            events = batch.keep(classify(batch, usable(batch.rows), "event_ms", LOG_ORDER, policy))
+            batch.emit(panes, emitted_panes(batch, events, USER, "event_ms", LOG_ORDER, policy))
+        else:
+            events = batch.keep(classify_by_partition(batch, usable(batch.rows), policy, idle_ms))
+            batch.emit(panes, emitted_panes_by_partition(batch, events, USER, policy))
         batch.emit(too_late, _too_late(events))
         batch.emit(quarantine, quarantined(batch.rows))
 
@@ -201,7 +206,8 @@ def backfill_panes(
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
     events = read_table(spark, actions, _USER_TIMES).where(TIMED)
     with cached(classify_lateness(events, "event_ms", ["seq"], policy)) as classified:
-        return write_table(window_panes(classified, USER, "event_ms", ["seq"], policy), output)
+        closings = closing_watermarks(classified, "event_ms", policy)
+        return write_table(window_panes(classified, USER, ["seq"], policy, closings), output)
 
 
 def repair_window_counts(

@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.lists import joined
-from tidegate.jobs.distribution import number_window_sums
-from tidegate.jobs.feeds import COMPLETE, KEY
+from tidegate.jobs.common import COMPLETE, KEY, number_window_sums
 from tidegate.operators.count_windows import Retention, TriggerSums
 from tidegate.operators.routing import present
 from tidegate.operators.windows import BOUNDS
 from tidegate.sources.tables import FEED, NUMBERS, TICKS
-from tidegate.streaming.count_windows import (
-    count_trigger_sums,
-    global_count_windows,
-    number_stream,
-)
+from tidegate.streaming.count_windows import count_trigger_sums, global_count_windows, number_stream
 from tidegate.streaming.job import StreamJob, StreamOptions
 from tidegate.streaming.late_data import emitted_firings
 from tidegate.streaming.ordered import MicroBatch, run_ordered
@@ -95,7 +90,7 @@ def emit_running_totals(
     return _append_firings(StreamJob(spark, output, options, sums=sums), feed, sums)
 
 
-def fire_count_triggers(
+def emit_trigger_sums(
     spark: SparkSession,
     feed: str,
     output: str,

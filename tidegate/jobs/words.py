@@ -5,13 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.text import ASCII_WORD
-from tidegate.operators.routing import (
-    MAIN_ROUTE,
-    REJECTED_ROUTE,
-    connect,
-    route_words,
-    word_counts,
-)
+from tidegate.operators.routing import MAIN_ROUTE, REJECTED_ROUTE, connect, route_words, word_counts
 from tidegate.sinks.tables import write_outputs
 from tidegate.sources.files import read_text_lines
 from tidegate.sources.tables import DOCUMENTS, TEXT_LINES, read_table

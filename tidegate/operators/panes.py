@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.time import shifted, window_end
-from tidegate.operators.scans import running_sum, scan_slices
+from tidegate.functions.time import shifted, window_end, window_start
+from tidegate.operators.scans import latest, running_sum, scan, scan_slices
 from tidegate.operators.watermarks import LATE_ALLOWED, ON_TIME, TOO_LATE, LatenessPolicy
 from tidegate.operators.windows import BOUNDS
 from tidegate.plans.slices import Slices
@@ -35,19 +35,19 @@ def window_totals(
 def window_panes(
     classified: DataFrame,
     keys: Sequence[str],
-    time: str,
     order: Sequence[str],
     policy: LatenessPolicy,
+    closings: DataFrame,
     earlier: DataFrame | None = None,
-    closing: Column | None = None,
+    due: Column | None = None,
     rows: int | None = None,
 ) -> DataFrame:
     """Every pane that the classified rows cause: ``pane``, ``event_count`` and ``watermark_ms``.
 
-    Pane 0 counts a window's on-time rows and carries the watermark that closed it, or null if the
-    input ended first. Each late row adds a cumulative pane with the watermark that it met.
+    Pane 0 counts a window's on-time rows and carries its watermark from ``closings``, or null if
+    the input ended first. Each late row adds a cumulative pane with the watermark that it met.
 
-    To continue previous input, pass its :func:`window_totals` as ``earlier``, and as ``closing``
+    To continue previous input, pass its :func:`window_totals` as ``earlier``, and as ``due``
     the condition for the windows whose pane 0 is due now. ``classified`` is read several times.
     """
     window = [*keys, *BOUNDS]
@@ -66,15 +66,15 @@ def window_panes(
         steps = slices.label(panes.unionByName(late, allowMissingColumns=True))
         sums = {"event_count": running_sum("event_count"), "pane": running_sum("pane")}
         panes = scan_slices(steps, slices, sums)
-    if closing is not None:
-        panes = panes.where(F.expr("met_ms IS NOT NULL") | closing)
-    return panes.join(_closing_watermarks(classified, time, policy), "window_end", "left").select(
+    if due is not None:
+        panes = panes.where(F.expr("met_ms IS NOT NULL") | due)
+    return panes.join(closings, "window_end", "left").select(
         *window, "pane", "event_count", F.expr("coalesce(met_ms, closed_ms) AS watermark_ms")
     )
 
 
-def _closing_watermarks(classified: DataFrame, time: str, policy: LatenessPolicy) -> DataFrame:
-    """For each ``window_end``, the watermark ``closed_ms`` that closed it.
+def closing_watermarks(classified: DataFrame, time: str, policy: LatenessPolicy) -> DataFrame:
+    """For each ``window_end``, the watermark ``closed_ms`` that closed it, if it follows ``time``.
 
     A row that moves event time forward can only close windows that were open and had begun before
     it. Those are at most ``delay_ms / window_ms + 2``, however far the clock jumps.
@@ -94,3 +94,25 @@ def _closing_watermarks(classified: DataFrame, time: str, policy: LatenessPolicy
         .groupBy("window_end")
         .agg(F.expr("min(closed_ms) AS closed_ms"))
     )
+
+
+def searched_closing_watermarks(
+    classified: DataFrame, reached: str, policy: LatenessPolicy, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`closing_watermarks`, for a watermark that follows the column ``reached``.
+
+    One step of it may close any number of windows, so each window searches for the first step at
+    or past its end. ``earlier`` has the windows that previous input left open.
+    """
+    steps = (
+        classified.where(f"(`{reached}` <= newest_ms) IS NOT TRUE")
+        .withColumn("passed", shifted(reached, -policy.delay_ms))
+        .select(window_start("passed", policy.window_ms), policy.watermark(reached))
+        .toDF("window_end", "closed_ms")
+    )
+    for windows in (classified, earlier):
+        if windows is not None:
+            steps = steps.unionByName(windows.select("window_end"), allowMissingColumns=True)
+    ends = steps.groupBy("window_end").agg(F.expr("min(closed_ms) AS closed_ms"))
+    backwards = ends.selectExpr("*", "~window_end AS backwards")
+    return scan(backwards, [], ["backwards"], {"closed_ms": latest("closed_ms")}).drop("backwards")

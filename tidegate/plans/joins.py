@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tidegate.plans.skew import hot_key_cuts, value_by_hash
+from tidegate.plans.skew import hot_key_cuts, key_hash, task_count, value_by_hash
 
 BROADCAST_BYTES_SETTING = "spark.tidegate.broadcastBytes"
 _SALT = "_salt"
@@ -51,15 +51,28 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    hot = hot_key_cuts(facts, keys, (), facts.count() if rows is None else rows)
+    if facts.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+    rows = facts.count() if rows is None else rows
+    hot = hot_key_cuts(facts, keys, (), rows)
     if not hot:
         return facts.join(other, list(keys), how)
 
+    tasks = task_count(facts, rows)
     hottest_first = sorted(hot, key=lambda group: -len(hot[group]))
-    salts = value_by_hash(keys, {group: len(hot[group]) + 1 for group in hottest_first}, F.lit(1))
-    spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    counts = {group: min(len(hot[group]) + 1, tasks) for group in hottest_first}
+    salts = value_by_hash(keys, counts, F.lit(1))
+
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        # A key's salts go to neighbouring tasks; hashing them would put several on the same one.
+        task = F.pmod(F.pmod(key_hash(keys), F.lit(tasks)) + F.col(_SALT), F.lit(tasks))
+        placed = side.withColumn(_SALT, salt).withColumn(_SALT, task.cast("int"))
+        return placed.repartitionById(tasks, F.col(_SALT))
+
+    spread = dealt(facts, F.pmod(F.hash(*facts.columns), salts))
+    copied = dealt(other, F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Spark's size estimate does not see the copies, so it must not choose to broadcast them.
+    return spread.join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(

@@ -4,6 +4,7 @@ The sample only decides how work is divided. Results never depend on it.
 """
 
 import json
+import math
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 
@@ -56,6 +57,11 @@ def task_share(df: DataFrame, rows: int) -> float:
     return max(min(even_share, largest), smallest)
 
 
+def task_count(df: DataFrame, rows: int) -> int:
+    """How many tasks ``rows`` rows should be spread over."""
+    return max(1, math.ceil(rows / task_share(df, rows)))
+
+
 def hot_key_cuts(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int
 ) -> dict[int, list[tuple]]:

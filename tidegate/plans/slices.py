@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.plans.skew import hash_is_in, hot_key_cuts, key_hash, task_share
+from tidegate.plans.skew import hash_is_in, hot_key_cuts, key_hash, task_count
 
 SLICE = "_slice"
 _HASH = "_key_hash"
@@ -40,7 +39,7 @@ class Slices:
         rows = df.count() if rows is None else rows
         hot = hot_key_cuts(df, keys, order, rows)
         cuts = _shortened([(group, *place) for group, places in hot.items() for place in places])
-        return cls(tuple(keys), tuple(order), cuts, math.ceil(rows / task_share(df, rows)))
+        return cls(tuple(keys), tuple(order), cuts, task_count(df, rows))
 
     @property
     def is_cut(self) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.time import MINUTE_MS, shifted
 from tidegate.jobs import activity as jobs
-from tidegate.jobs.late_data import TIMED
+from tidegate.jobs.common import TIMED
 from tidegate.operators.lag_risk import LagRiskModel
 from tidegate.operators.linking import linked_groups
 from tidegate.queries.sql_parts import MESSAGES, floor_to

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.time import MINUTE_MS, shifted
 from tidegate.jobs import feed_streams, feeds
-from tidegate.jobs.feeds import COMPLETE, KEY
+from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.operators.count_windows import count_windows
 from tidegate.operators.routing import connect, present
 from tidegate.operators.shared_state import Handler, SharedState

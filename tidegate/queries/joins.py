@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.time import MINUTE_MS, shifted, window_start
 from tidegate.jobs import feed_streams, feeds
-from tidegate.jobs.feeds import COMPLETE, KEY
+from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.operators import joins
 from tidegate.operators.cogroup import apply_to_cogroups
 from tidegate.operators.routing import connect, present

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.jobs import late_data as jobs
-from tidegate.jobs.late_data import TIMED
+from tidegate.jobs.common import TIMED
 from tidegate.operators import deadlines, partition_progress, watermarks
 from tidegate.operators.messages import decode_messages, usable
 from tidegate.operators.routing import present
@@ -45,7 +45,7 @@ def late_data_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.count_with_late_data(spark, log, output, LAGGED_TOPIC)
 
 
-_PANES = f"""{_CLASSES},
+_PANES = """
 on_time AS (
     SELECT user_id, window_start, window_end, count(*) AS event_count
     FROM classes WHERE lateness = 'on_time' GROUP BY ALL),
@@ -61,7 +61,7 @@ FROM on_time ASOF LEFT JOIN (SELECT DISTINCT watermark_after FROM classes)
 UNION ALL
 SELECT user_id, window_start, window_end, pane, event_count, watermark_ms
 FROM counted WHERE lateness = 'late_allowed'"""
-LATE_DATA_COUNTS_SQL = f"WITH {_LAGGED}, {_PANES}"
+LATE_DATA_COUNTS_SQL = f"WITH {_LAGGED}, {_CLASSES}, {_PANES}"
 
 
 def stored_event_panes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stored_event_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_panes(spark, actions, scratch_path(spark, "stored-event-panes"))
 
 
-STORED_EVENT_PANES_SQL = f"WITH {_ACTIONS}, {_PANES}"
+STORED_EVENT_PANES_SQL = f"WITH {_ACTIONS}, {_CLASSES}, {_PANES}"
 
 
 def too_late_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,7 @@ def stream_idle_aware_late_counts(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.count_by_slowest_partition(spark, log, output, LAGGED_TOPIC, idle_ms=IDLE_MS)
 
 
-IDLE_AWARE_LATE_COUNTS_SQL = f"""
-WITH {_LAGGED},
+_IDLE_AWARE_CLASSES = f"""{_LAGGED},
 progress AS (
     SELECT seq, logged_us, max(event_ms) OVER in_turn AS own_ms,
            lead(seq, 1, 9223372036854775807) OVER in_turn AS next_seq
@@ -103,14 +102,27 @@ slowest AS (
     FROM arrivals a JOIN progress p ON p.seq <= a.seq AND a.seq < p.next_seq
     WHERE a.logged_us - p.logged_us <= 20000000 GROUP BY a.seq),
 met AS (
-    SELECT user_id, {_WINDOW},
-           max(slowest_ms) OVER (ORDER BY seq {_EARLIER}) - 3001 AS watermark_ms
-    FROM arrivals JOIN slowest USING (seq))
+    SELECT seq, user_id, {_WINDOW},
+           max(slowest_ms) OVER (ORDER BY seq {_EARLIER}) - 3001 AS watermark_ms,
+           max(slowest_ms) OVER (ORDER BY seq) - 3001 AS watermark_after
+    FROM arrivals JOIN slowest USING (seq)),
+classes AS MATERIALIZED (SELECT *, {_VERDICT} FROM met)"""
+IDLE_AWARE_LATE_COUNTS_SQL = f"""
+WITH {_IDLE_AWARE_CLASSES}
 SELECT user_id, window_start, window_end,
        count(*) FILTER (lateness = 'on_time') AS on_time,
        count(*) FILTER (lateness = 'late_allowed') AS late_allowed,
        count(*) FILTER (lateness = 'too_late') AS too_late
-FROM (SELECT *, {_VERDICT} FROM met) GROUP BY ALL"""
+FROM classes GROUP BY ALL"""
+
+
+def stream_idle_aware_panes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pane of the window counts when the watermark follows the slowest active partition."""
+    log, output = table_path(data_dir, "behavior_log"), scratch_path(spark, "idle-aware-panes")
+    return jobs.count_with_late_data(spark, log, output, LAGGED_TOPIC, idle_ms=IDLE_MS)
+
+
+IDLE_AWARE_PANES_SQL = f"WITH {_IDLE_AWARE_CLASSES}, {_PANES}"
 
 
 def late_pane_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

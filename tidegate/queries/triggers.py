@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.lists import joined
 from tidegate.jobs import triggers as jobs
-from tidegate.jobs.feeds import COMPLETE, KEY, fire_count_trigger
+from tidegate.jobs.common import COMPLETE, KEY
+from tidegate.jobs.feeds import fire_count_trigger
 from tidegate.operators.continuous_trigger import continuous_firings
 from tidegate.operators.count_windows import (
     Retention,
@@ -140,7 +141,7 @@ GROUP BY ALL HAVING count(*) = 5"""
 def stream_count_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accumulating, purging and evicting sums every two rows of the streamed right feed."""
     feed = table_path(data_dir, "right_feed")
-    return jobs.fire_count_triggers(spark, feed, scratch_path(spark, "count-triggers"))
+    return jobs.emit_trigger_sums(spark, feed, scratch_path(spark, "count-triggers"))
 
 
 COUNT_TRIGGER_VARIANTS_SQL = f"""

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.lists import joined
 from tidegate.functions.time import MINUTE_MS, window_start
-from tidegate.jobs.feeds import COMPLETE, KEY
-from tidegate.jobs.late_data import TIMED, USER
+from tidegate.jobs.common import COMPLETE, KEY, TIMED, USER
 from tidegate.operators import windows
 from tidegate.operators.folds import MergeableAggregate, aggregate_mergeable, reduce_in_order
 from tidegate.operators.routing import present
@@ -122,7 +121,11 @@ def _book_in_turn(earlier: Column, later: Column) -> Column:
 
 
 def window_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per key and minute, the balance of adding the amounts in order, never dropping below 0."""
+    """Per key and minute, the balance of adding the amounts in order, never dropping below 0.
+
+    The rule ``max(balance + amount, 0)`` is stated on runs of bookings, which makes it associative,
+    so that a busy key's minute can be reduced on several tasks.
+    """
     amount = F.col("amount")
     booking = _bookings(rows=F.lit(1), balance=amount, change=amount, floor=F.lit(0))
     rows = _right_minutes(spark, data_dir)

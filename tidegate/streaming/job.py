@@ -73,17 +73,20 @@ class StreamJob:
         self._inputs: list[str] = []
         self._replays: list[Folder] = []
 
-    def read(self, path: str, schema: str, where: Column | str = "true") -> DataFrame:
+    def read(
+        self, path: str, schema: str, where: Column | str = "true", cut_by: Sequence[str] = ()
+    ) -> DataFrame:
         """A Parquet table as a stream for jobs that need no order: its files, without a copy.
 
-        Only a replayed table with fewer files than the ``batches`` asked for is cut up first.
+        Only a replayed table with fewer files than the ``batches`` asked for is cut up first, along
+        ``cut_by`` or its first column.
         """
         files = self._max_files
         if self.options.mode == REPLAY and self.options.batches:
             table = read_table(self.spark, path, schema)
             files = min(files, len(table.inputFiles()) // self.options.batches)
             if not files:
-                return self.replay(path, table.where(where), order=())
+                return self.replay(path, table.where(where), cut_by or table.columns[:1])
         require_columns(self.spark, path, schema)
         self._inputs.append(path)
         return stream_files(self.spark, path, schema, files).where(where)

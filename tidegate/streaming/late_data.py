@@ -5,6 +5,7 @@ events' time. Their results do not depend on where batches end.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,12 @@ from tidegate.functions.time import EARLIEST_MS
 from tidegate.operators.continuous_trigger import continuous_firings
 from tidegate.operators.deadlines import classify_by_deadlines
 from tidegate.operators.messages import LOG_ORDER
-from tidegate.operators.panes import window_panes, window_totals
+from tidegate.operators.panes import (
+    closing_watermarks,
+    searched_closing_watermarks,
+    window_panes,
+    window_totals,
+)
 from tidegate.operators.partition_watermark import partition_progress, with_slowest_time
 from tidegate.operators.scans import running_max, scan_slices
 from tidegate.operators.watermarks import ON_TIME, LatenessPolicy, judge_lateness, with_newest_time
@@ -36,7 +42,8 @@ def classify_by_partition(
 
     A partition silent for more than ``idle_ms`` no longer holds it back, and it never falls.
     """
-    earlier, reached = batch.recall("partitions"), F.lit(batch.marks.get("slowest_ms"))
+    batch.marks["slowest_before_ms"] = batch.marks.setdefault("slowest_ms", None)
+    earlier, reached = batch.recall("partitions"), F.lit(batch.marks["slowest_ms"])
     slices = Slices.of(events, [], LOG_ORDER, batch.size)
     swept = batch.keep(with_slowest_time(events, slices, idle_ms, earlier))
     if not batch.final:
@@ -46,7 +53,7 @@ def classify_by_partition(
     never_falling = {"newest_ms": running_max("slowest_ms", before=True)}
     timed = scan_slices(swept, slices, never_falling, dealt=True)
     timed = timed.withColumn("newest_ms", F.greatest("newest_ms", reached))
-    return judge_lateness(timed.drop(SLICE, "slowest_ms"), "event_ms", policy)
+    return judge_lateness(timed.drop(SLICE), "event_ms", policy)
 
 
 def emitted_panes(
@@ -57,14 +64,38 @@ def emitted_panes(
     order: Sequence[str],
     policy: LatenessPolicy,
 ) -> DataFrame:
-    """The panes that this batch causes. Only two counts are kept per window, until it expires."""
+    """The panes caused by this batch's events from :func:`classify`."""
+    closings = closing_watermarks(classified, time, policy)
+    return _panes(batch, classified, keys, order, policy, closings)
+
+
+def emitted_panes_by_partition(
+    batch: MicroBatch, classified: DataFrame, keys: Sequence[str], policy: LatenessPolicy
+) -> DataFrame:
+    """The panes caused by this batch's events from :func:`classify_by_partition`."""
+    earlier = batch.recall("windows")
+    closings = searched_closing_watermarks(classified, "slowest_ms", policy, earlier)
+    before, now = batch.marks["slowest_before_ms"], batch.marks["slowest_ms"]
+    paced = replace(batch, newest_before=before, newest=now)
+    return _panes(paced, classified, keys, LOG_ORDER, policy, closings)
+
+
+def _panes(
+    batch: MicroBatch,
+    classified: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    policy: LatenessPolicy,
+    closings: DataFrame,
+) -> DataFrame:
+    """Only two counts are kept per window, until it expires."""
     earlier = batch.recall("windows")
-    closing = ~policy.closed(batch.newest_before)
+    due = ~policy.closed(batch.newest_before)
     if not batch.final:
-        closing &= policy.closed(batch.newest)
+        due &= policy.closed(batch.newest)
         totals = window_totals(classified, keys, earlier)
         batch.carry("windows", totals.where(~policy.expired(batch.newest)))
-    return window_panes(classified, keys, time, order, policy, earlier, closing, batch.size)
+    return window_panes(classified, keys, order, policy, closings, earlier, due, batch.size)
 
 
 def newest_panes(

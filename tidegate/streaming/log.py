@@ -47,7 +47,7 @@ def subscribe(
 
     if ordered and job.options.mode == REPLAY:
         return job.replay(log, from_start(stored().where(where)), _ARRIVAL_ORDER, mark_end=True)
-    return from_start(job.read(log, LOG, in_topic & F.expr(where)))
+    return from_start(job.read(log, LOG, in_topic & F.expr(where), cut_by=_ARRIVAL_ORDER))
 
 
 def _backlog(stored: DataFrame, start: Offsets) -> DataFrame:
