@@ -1,6 +1,7 @@
 """Edge cases of single operators, and the shape of their plans."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ from tidegate.operators.routing import split_outputs
 from tidegate.operators.scans import running_count, scan
 from tidegate.operators.watermarks import LatenessPolicy, classify_lateness
 from tidegate.plans.joins import BROADCAST_BYTES_SETTING
-from tidegate.queries import windows
+from tidegate.queries import late_data, windows
 from tidegate.sinks.tables import drain
 from tidegate.sources.tables import FEED
 from tidegate.storage import materialize
@@ -200,6 +201,14 @@ def test_window_counts_prune_push_down_and_aggregate_before_the_shuffle(spark, a
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.concurrent
+def test_global_order_needs_neither_one_task_nor_python(spark, awkward_dir):
+    classes = late_data.row_watermark_classes(spark, awkward_dir)
+    assert "Python" not in plan_of(classes) and "Arrow" not in plan_of(classes)
+    tasks = Counter(row[-1] for row in classes.select("*", F.spark_partition_id()).collect())
+    assert len(tasks) == 8 and max(tasks.values()) < tasks.total() / 5
+
+
 @pytest.mark.concurrent
 def test_custom_aggregates_and_rankings_shrink_before_the_shuffle(spark, awkward_dir):
     assert "partial_min" in plan_of(windows.window_mergeable_stats(spark, awkward_dir))

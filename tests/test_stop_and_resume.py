@@ -1,5 +1,6 @@
 """Streaming jobs give the same result wherever batches end and however a run is interrupted."""
 
+import os
 import threading
 import time
 from dataclasses import replace
@@ -81,6 +82,23 @@ def test_a_stopped_job_resumes_to_the_full_result(spark, awkward_dir, new_folder
     assert bag(resumed) == bag(run_sql(awkward_dir, sql)[1])
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize("ahead", FEEDS)
+@pytest.mark.parametrize("job", [job for job, (tables, _, _) in JOBS.items() if tables == FEEDS])
+def test_either_live_stream_may_run_ahead(spark, awkward_dir, new_folder, job, ahead):
+    folder = new_folder()
+    for name in FEEDS:
+        _, rows = run_sql(awkward_dir, f"FROM {name} ORDER BY arrival_ms, seq")
+        rows.append((0, f"much later in {name}", 0, 10**9))
+        cut = len(rows) if name == ahead else len(rows) // 3
+        for age_s, part in ((20, rows[:cut]), (10, rows[cut:])):
+            file = write_rows(folder / name / f"{age_s}.parquet", FEED, part)
+            os.utime(file, (time.time() - age_s,) * 2)
+    paths = [str(folder / name) for name in (*FEEDS, "out")]
+    result = job(spark, *paths, options=replace(CATCHING_UP, files_per_batch=1))
+    assert_matches_sql(result, awkward_dir, JOBS[job][2])
+
+
 @pytest.mark.concurrent
 def test_panes_follow_the_slowest_partition_across_batches(spark, awkward_dir, new_folder):
     paths = table_path(awkward_dir, "behavior_log"), str(new_folder())

@@ -26,10 +26,7 @@ _INNER_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false
 
 
 def _feeds(job: StreamJob, left: str, right: str, mark_end: bool) -> dict[str, DataFrame]:
-    return {
-        side: job.read_ordered(path, FEED, ARRIVAL_ORDER, mark_end=mark_end)
-        for side, path in zip(SIDES, (left, right))
-    }
+    return job.read_together({"left": left, "right": right}, FEED, ARRIVAL_ORDER, mark_end)
 
 
 def join_streams_in_windows(

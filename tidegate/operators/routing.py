@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tidegate.functions.text import ASCII_WORD, tokens
 
 ORIGIN = "origin"
+
+# The two routes of a word count, and the mark in front of each word on the second.
 MAIN_ROUTE = "main"
 REJECTED_ROUTE = "rejected"
+REJECTED_PREFIX = "rejected: "
 
 
 def present(*names: str) -> Column:
@@ -56,6 +59,6 @@ def word_counts(df: DataFrame, text: str, pattern: str = ASCII_WORD) -> DataFram
 def route_words(counts: DataFrame, max_length: int) -> dict[str, DataFrame]:
     """Split word counts into the main output and a side output for longer, marked words."""
     outputs = split_outputs(counts, {MAIN_ROUTE: F.length("word") <= max_length}, REJECTED_ROUTE)
-    marked = F.concat(F.lit("rejected: "), "word")
+    marked = F.concat(F.lit(REJECTED_PREFIX), "word")
     outputs[REJECTED_ROUTE] = outputs[REJECTED_ROUTE].withColumn("word", marked)
     return outputs

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidegate.plans.skew import key_hash
 from tidegate.plans.slices import SLICE, Slices
 
 
@@ -127,13 +128,18 @@ def scan_slices(
 
 
 def _carried_into_slices(labelled: DataFrame, slices: Slices, scans: dict[str, Scan]) -> DataFrame:
-    """Per slice of a hot key, what each scan gives for the key's other slices."""
+    """Per slice of a hot key, what each scan gives for the key's other slices.
+
+    A key's few summaries are accumulated in one task, and without keys all of them are. Naming the
+    hash as a partition keeps Spark from warning about that in every micro-batch.
+    """
     place = F.struct(*slices.order)
+    summarized = [each.summarize(each.value, place).alias(name) for name, each in scans.items()]
     summaries = (
         labelled.where(slices.is_cut)
         .groupBy(*slices.keys, SLICE)
-        .agg(*[each.summarize(each.value, place).alias(name) for name, each in scans.items()])
+        .agg(F.min(key_hash(slices.keys)).alias("_hash"), *summarized)
     )
-    window = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    window = Window.partitionBy("_hash", *slices.keys).orderBy(SLICE)
     carried = [each.across(F.col(name), window).alias(name) for name, each in scans.items()]
     return summaries.select(F.struct(*slices.keys, SLICE, *carried).alias("_carried"))

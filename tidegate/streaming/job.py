@@ -9,9 +9,11 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidegate.arguments import require_positive
+from tidegate.operators.routing import ORIGIN, connect
 from tidegate.sinks.append import AppendTable
 from tidegate.sinks.tables import drain, write_batch
 from tidegate.sinks.upsert import UpsertTable
@@ -104,6 +106,21 @@ class StreamJob:
             return self.read(path, schema, where)
         return self.replay(path, read_table(self.spark, path, schema).where(where), order, mark_end)
 
+    def read_together(
+        self, paths: Mapping[str, str], schema: str, order: Sequence[str], mark_end: bool = True
+    ) -> dict[str, DataFrame]:
+        """Several tables as ordered streams, by name.
+
+        Replayed tables are cut at the same places. Cut separately, the sparser one would run ever
+        further ahead, and a job that combines them would have to keep all of its lead.
+        """
+        if self.options.mode != REPLAY:
+            return {name: self.read(path, schema) for name, path in paths.items()}
+        tables = {name: read_table(self.spark, path, schema) for name, path in paths.items()}
+        merged = self.replay(" and ".join(paths.values()), connect(tables), order, mark_end)
+        is_marker, origin = F.isnull(ORIGIN), F.col(ORIGIN)
+        return {name: merged.where(is_marker | (origin == name)).drop(ORIGIN) for name in paths}
+
     def replay(
         self, path: str, table: DataFrame, order: Sequence[str], mark_end: bool = False
     ) -> DataFrame:

@@ -5,9 +5,11 @@ between batches. Logic that needs the order across keys, or that must split a ho
 micro-batch as a table instead, and keeps its state in Parquet tables numbered by batch.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,34 @@ from tidegate.storage import Folder, cached
 from tidegate.streaming.job import StreamJob
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """Where a job stands after a batch: each input's newest time and end, and the step's marks."""
+
+    newest: list[int | None]
+    ended: list[bool]
+    marks: dict[str, int | None]
+
+    def advanced(self, newest: list[int | None], ended: list[bool]) -> _Progress:
+        return _Progress(
+            newest=[_largest(pair) for pair in zip(self.newest, newest)],
+            ended=[any(pair) for pair in zip(self.ended, ended)],
+            marks=dict(self.marks),
+        )
+
+    @property
+    def slowest(self) -> int | None:
+        """The time of the slowest input that is still running, if all of those have one."""
+        running = [time for time, ended in zip(self.newest, self.ended) if not ended]
+        if not running:
+            return _largest(self.newest)
+        return None if None in running else min(running)
+
+
+def _largest(times: Sequence[int | None]) -> int | None:
+    return max((time for time in times if time is not None), default=None)
+
+
 class _State:
     """A job's state tables, and one small record per finished batch."""
 
@@ -39,12 +69,13 @@ class _State:
             self._keyed[name] = UpsertTable(self._folder / name, keys, live=live)
         return self._keyed[name]
 
-    def record(self, batch: int) -> dict | None:
-        return self._records.read_json(f"{batch}.json")
+    def progress(self, batch: int) -> _Progress | None:
+        record = self._records.read_json(f"{batch}.json")
+        return None if record is None else _Progress(**record)
 
-    def finish(self, batch: int, record: dict) -> None:
+    def finish(self, batch: int, progress: _Progress) -> None:
         """Mark the batch as done, and remove what this run wrote that no retry can need."""
-        self._records.write_json(f"{batch}.json", record)
+        self._records.write_json(f"{batch}.json", asdict(progress))
         self._records.discard(f"{batch - 2}.json")
         for table in self._carried.values():
             table.discard_before(batch - 1)
@@ -113,35 +144,30 @@ def run_ordered(
     """
     state = _State(job.folder / "_state")
     is_marker = END_OF_INPUT if END_OF_INPUT in stream.columns else "false"
-    belongs = [f"{ORIGIN} = '{name}'" for name in inputs] or ["true"]
-    start = {"newest": [None] * len(belongs), "ended": [False] * len(belongs), "marks": {}}
+    of_input = [f"{ORIGIN} = '{name}'" for name in inputs] or ["true"]
+    times = ", ".join(f"max(if({own}, bigint({time}), NULL))" for own in of_input)
+    ends = ", ".join(f"count_if({own} AND {is_marker}) > 0" for own in of_input)
+    measures = [f"count_if(NOT {is_marker})", f"array({times})", f"array({ends})"]
+    start = _Progress([None] * len(of_input), [False] * len(of_input), {})
 
     def handle(rows: DataFrame, number: int) -> None:
-        if state.record(number) is not None:
+        if state.progress(number) is not None:
             return
-        before = state.record(number - 1) if number else start
+        before = state.progress(number - 1) if number else start
         if before is None:
             raise RuntimeError(f"the state under {job.folder.path} does not fit its checkpoint")
         with ExitStack() as caches:
             rows = caches.enter_context(cached(rows))
-            size, newest, ended = rows.selectExpr(
-                f"count_if(NOT {is_marker})",
-                f"array({', '.join(f'max(if({own}, bigint({time}), NULL))' for own in belongs)})",
-                f"array({', '.join(f'count_if({own} AND {is_marker}) > 0' for own in belongs)})",
-            ).collect()[0]
-            after = {
-                "newest": [_larger(*pair) for pair in zip(before["newest"], newest)],
-                "ended": [any(pair) for pair in zip(before["ended"], ended)],
-                "marks": dict(before["marks"]),
-            }
+            size, newest, ended = rows.selectExpr(*measures).first()
+            after = before.advanced(newest, ended)
             batch = MicroBatch(
                 number=number,
                 rows=rows.where(f"NOT {is_marker}").drop(END_OF_INPUT),
                 size=size,
-                final=all(after["ended"]),
-                newest_before=_slowest(before),
-                newest=_slowest(after),
-                marks=after["marks"],
+                final=all(after.ended),
+                newest_before=before.slowest,
+                newest=after.slowest,
+                marks=after.marks,
                 _state=state,
                 _caches=caches,
             )
@@ -150,15 +176,3 @@ def run_ordered(
         state.finish(number, after)
 
     job.run(stream, handle)
-
-
-def _larger(*times: int | None) -> int | None:
-    return max((time for time in times if time is not None), default=None)
-
-
-def _slowest(record: dict) -> int | None:
-    """The time of the slowest input that is still running, if all of those have one."""
-    running = [time for time, ended in zip(record["newest"], record["ended"]) if not ended]
-    if not running:
-        return _larger(*record["newest"])
-    return None if None in running else min(running)
