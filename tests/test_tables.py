@@ -64,6 +64,15 @@ def test_compaction_keeps_the_totals_and_bounds_the_history(spark, new_folder):
     assert bag(reopened.read()) == bag([("all", 7, 8), ("k0", 6, 12), ("k1", 7, 16)])
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, new_folder):
+    path = new_folder()
+    table = UpsertTable(Folder(spark, path), ["id"], compact_every=1)
+    for batch, keys in enumerate([20_000, 1, 1, 1]):
+        table.write(spark.range(keys, numPartitions=1).selectExpr("id", f"{batch} AS value"), batch)
+    assert len(list(path.glob("bases/batch=*"))) == 1
+    assert bag(table.read().groupBy("value").count()) == bag([(0, 19_999), (3, 1)])
+
+
 def test_rows_that_are_no_longer_live_are_deleted(spark, new_folder):
     table = UpsertTable(Folder(spark, new_folder()), ["key"], live="value > 0", compact_every=1)
     for batch, rows in enumerate([[("a", 0, 1), ("b", 0, 1)], [("a", 0, 0)], [("c", 0, 2)]]):

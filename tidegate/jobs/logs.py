@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.operators.log_offsets import (
+    LOWEST_OFFSET,
     PARTITION,
     assign_offsets,
     end_offsets,
@@ -205,7 +206,7 @@ def merge_new_offsets(
         return totals.read()
 
     previous = offsets.read([next_run - 1]) if next_run else None
-    offsets.write(_next_bounds(end_offsets(messages), previous, share), next_run)
+    offsets.write(_next_bounds(messages, previous, share), next_run)
     new = filter_offsets(messages, offsets.read([next_run]))
     figures = (
         usable(decode_messages(new, require=["user_id"]))
@@ -220,9 +221,12 @@ def merge_new_offsets(
     return totals.read()
 
 
-def _next_bounds(ends: DataFrame, previous: DataFrame | None, share: float) -> DataFrame:
-    start = "earliest_offset"
-    if previous is not None:
+def _next_bounds(messages: DataFrame, previous: DataFrame | None, share: float) -> DataFrame:
+    if previous is None:
+        ends, start = end_offsets(messages), "earliest_offset"
+    else:
+        consumed = previous.withColumn("start_offset", F.lit(LOWEST_OFFSET))
+        ends = end_offsets(filter_offsets(messages, consumed, inside=False))
         ends = ends.join(previous.drop("start_offset"), list(PARTITION), "full")
         start = "coalesce(stop_offset, earliest_offset)"
     unread = f"greatest(end_offset - {start}, 0)"

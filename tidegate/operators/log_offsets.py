@@ -12,6 +12,7 @@ from tidegate.plans.joins import lookup_join
 from tidegate.storage import materialize
 
 PARTITION = ("topic", "partition_id")
+LOWEST_OFFSET = -(2**63)
 
 # Replay requests descend through occupied stretches of 2**28, 2**18 and 2**8 offsets.
 _STRETCH_BITS = (28, 18, 8)

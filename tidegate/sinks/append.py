@@ -53,6 +53,10 @@ class AppendTable:
         self._schema = table.schema
         return table
 
+    def size(self, batches: Iterable[int]) -> int:
+        """The stored bytes of the given batches."""
+        return sum(self._folder.size(self._parts[batch]) for batch in batches)
+
     def discard_before(self, batch: int) -> None:
         """Remove the earlier batches that this object wrote. Those of other runs stay."""
         for old in [number for number in self._parts if number < batch]:

@@ -18,8 +18,9 @@ _RULES = "_rules.json"
 class UpsertTable:
     """A batch stores only the keys that it changes, and reading merges the changes.
 
-    Every ``compact_every`` batches the merged rows are stored as a new base, so neither writing
-    nor reading grows with the table's history. Applying a batch twice changes nothing.
+    Every ``compact_every`` batches the merged rows become a new base, provided that the changes
+    have grown to a quarter of the old one. So reading does not grow with the table's history, and
+    a large table is not rewritten for small changes. Applying a batch twice changes nothing.
 
     By default a key's row from the newest batch wins. With ``version``, the row with the largest
     value in that column wins, so an older result never replaces a newer one. With ``combine``, a
@@ -72,7 +73,7 @@ class UpsertTable:
         if self.last_batch is None and not self._folder.has(_RULES):
             self._folder.write_json(_RULES, self._rules)
         base, recent = self._parts(batch)
-        if len(recent) >= self._compact_every:
+        if self._needs_new_base(base, recent):
             self._bases.write(self._merged(self.history(batch)).where(self._live), recent[-1])
             # Plans made for this batch still read the previous base and the changes after it.
             self._bases.discard_before(base)
@@ -100,6 +101,11 @@ class UpsertTable:
         rows = self._bases.read([base])
         return rows.unionByName(self._changes.read(recent)) if recent else rows
 
+    def _needs_new_base(self, base: int, recent: list[int]) -> bool:
+        if not recent or len(recent) % self._compact_every:
+            return False
+        return base < 0 or 4 * self._changes.size(recent) >= self._bases.size([base])
+
     def _parts(self, before: int | None) -> tuple[int, list[int]]:
         """The last batch that the newest base covers (-1 if none), and the batches after it."""
         limit = float("inf") if before is None else before

@@ -54,6 +54,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def size(self, name: str) -> int:
+        """The bytes stored under an entry."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file, or ``None`` if there is no such file."""
         if not self.has(name):
