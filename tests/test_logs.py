@@ -61,6 +61,19 @@ def test_publishing_again_continues_each_partition(spark, new_folder):
     assert all(sorted(found) == list(range(len(found))) for _, _, found in offsets)
 
 
+@pytest.mark.concurrent
+def test_decoding_sets_bad_messages_aside_with_their_bytes(spark, new_folder):
+    folder = new_folder()
+    # The second payload is made up and broken on purpose.
+    payloads = [b'{"userId":1}', b"\xff{", None]
+    rows = [("t", 0, offset, LOGGED_AT, None, payload) for offset, payload in enumerate(payloads)]
+    events = logs.decode_log(spark, write_rows(folder / "log.parquet", LOG, rows), f"{folder}/out")
+    assert bag(events.select("msg_offset", "user_id")) == bag([(0, 1)])
+    quarantine = spark.read.parquet(f"{folder}/out/output=quarantine")
+    expected = [(1, b"\xff{", "malformed"), (2, None, "empty")]
+    assert bag(quarantine.select("msg_offset", "payload", "reason")) == bag(expected)
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize("partitions", [0, 3, 128, 200])
 def test_offset_filters_are_exact_for_few_and_many_partitions(spark, partitions):

@@ -110,6 +110,6 @@ def test_records_that_do_not_fit_the_schema_are_rejected_with_their_text(spark,
     (folder / "a.csv").write_bytes(b"seq,feed_key,amount,arrival_ms\r\n1,a,2,3\r\n2,a,x,3\r\n")
     (folder / "b.json").write_text('{"seq":1,"feed_key":"a","amount":2,"arrival_ms":3}\n{"seq":\n')
     ingest_feed_files(spark, f"{folder}/a.csv", f"{folder}/b.json", f"{folder}/out")
-    assert spark.read.parquet(f"{folder}/out/accepted").count() == 2
-    rejected = spark.read.parquet(f"{folder}/out/rejected").select(UNREADABLE).collect()
+    assert spark.read.parquet(f"{folder}/out/output=accepted").count() == 2
+    rejected = spark.read.parquet(f"{folder}/out/output=rejected").select(UNREADABLE).collect()
     assert {text.strip() for (text,) in rejected} == {"2,a,x,3", '{"seq":'}

@@ -6,33 +6,27 @@ from pyspark.sql import functions as F
 from tidegate.functions.lists import joined, ordered_list
 from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.operators.routing import connect, present
-from tidegate.sinks.tables import write_outputs
+from tidegate.sinks.tables import write_split
 from tidegate.sources.files import UNREADABLE, read_csv, read_json_lines
 from tidegate.sources.loaders import ShardLoader, load_shards
 from tidegate.sources.tables import FEED, KEY_DIMENSION
-from tidegate.storage import cached
 
 
 def ingest_feed_files(
     spark: SparkSession, left_csv: str, right_json: str, output: str
 ) -> DataFrame:
-    """Validate a CSV feed and a JSON-lines feed into the tables ``accepted`` and ``rejected``.
+    """Validate a CSV feed and a JSON-lines feed and store them as one typed table.
 
-    A row is accepted if it fits the schema and has a key and an amount. Returns both tables' rows.
+    Rows that fit the schema and have a key and an amount go to ``output=accepted``, the others to
+    ``output=rejected``. Returns the rows of both.
     """
     sides = {
         "left": read_csv(spark, left_csv, FEED),
         "right": read_json_lines(spark, right_json, FEED),
     }
-    accepted = F.expr(f"{COMPLETE} AND {UNREADABLE} IS NULL")
-    with cached(connect(sides, tag="side")) as rows:
-        outputs = {
-            "accepted": rows.where(accepted).drop(UNREADABLE),
-            "rejected": rows.where(~accepted),
-        }
-        tables = write_outputs(outputs, output)
-    return connect(tables, tag="verdict").selectExpr(
-        "side", "seq", *KEY, "amount", "arrival_ms", "verdict = 'accepted' AS accepted"
+    label = F.expr(f"if({COMPLETE} AND {UNREADABLE} IS NULL, 'accepted', 'rejected')")
+    return write_split(connect(sides, tag="side"), label, output).selectExpr(
+        "side", "seq", *KEY, "amount", "arrival_ms", "output = 'accepted' AS accepted"
     )
 
 

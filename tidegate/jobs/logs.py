@@ -23,12 +23,12 @@ from tidegate.operators.messages import (
 )
 from tidegate.operators.windows import BOUNDS, window_counts
 from tidegate.sinks.append import AppendTable
-from tidegate.sinks.tables import write_outputs, write_table
+from tidegate.sinks.tables import write_split, write_table
 from tidegate.sinks.upsert import UpsertTable
 from tidegate.sources import kafka
 from tidegate.sources.kafka import EARLIEST, LATEST, Offsets
 from tidegate.sources.tables import ACTIONS, LOG, REPLAY_RANGES, read_table
-from tidegate.storage import Folder, cached, materialize
+from tidegate.storage import Folder, materialize
 from tidegate.streaming.job import StreamJob, StreamOptions
 from tidegate.streaming.log import subscribe
 from tidegate.streaming.wall_clock import PROCESSED, stamp
@@ -67,11 +67,14 @@ def publish_events(
 
 
 def decode_log(spark: SparkSession, log: str, output: str) -> DataFrame:
-    """Decode a log into the table ``events``, setting bad messages aside in ``quarantine``."""
-    with cached(decode_messages(read_log(spark, log))) as decoded:
-        events = usable(decoded).select(*POSITION_COLUMNS, *EVENT_COLUMNS)
-        tables = write_outputs({"events": events, "quarantine": quarantined(decoded)}, output)
-    return tables["events"]
+    """Decode a log into typed events, setting bad messages aside with their bytes and the reason.
+
+    Writes the tables ``output=events``, which is returned, and ``output=quarantine``.
+    """
+    label = F.expr("if(reason IS NULL, 'events', 'quarantine')")
+    decoded = decode_messages(read_log(spark, log)).drop("logged_at", "logged_us")
+    written = write_split(decoded, label, output)
+    return written.where("output = 'events'").select(*POSITION_COLUMNS, *EVENT_COLUMNS)
 
 
 def quarantine_log(spark: SparkSession, log: str, output: str) -> DataFrame:

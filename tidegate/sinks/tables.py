@@ -6,7 +6,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidegate.sinks.append import AppendTable
 from tidegate.sinks.upsert import UpsertTable
@@ -27,6 +27,15 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, Da
     return dict(zip(outputs, _run_together(spark, writes)))
 
 
+def write_split(df: DataFrame, label: Column, folder: str) -> DataFrame:
+    """Write each row to the table ``folder/output=LABEL``, in one pass and without caching.
+
+    This suits rows that are too costly to compute twice and too many to keep. Returns the rows of
+    all those tables, with their label in ``output``.
+    """
+    return write_table(df.withColumn("output", label), folder, partition_by=["output"])
+
+
 def write_batch(
     spark: SparkSession, outputs: Mapping[AppendTable | UpsertTable, DataFrame], batch: int
 ) -> bool:
