@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, plan_of, session_with
 from tidegate.operators import scans
 from tidegate.plans.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join, salted_join
-from tidegate.plans.skew import MAX_TASK_ROWS_SETTING
+from tidegate.plans.skew import MAX_TASK_ROWS_SETTING, task_count
 from tidegate.plans.slices import SLICE, Slices
 
 pytestmark = pytest.mark.concurrent
@@ -65,6 +65,14 @@ def test_thousands_of_slices_follow_the_order(spark):
     assert numbered.selectExpr("count_if(place = id + 1)").first()[0] == 50_000
 
 
+@pytest.mark.parametrize(
+    ("rows", "tasks"), [(0, 1), (50_000, 8), (10**7, 100), (10**9, 5000), (10**12, 250_000)]
+)
+def test_the_number_of_tasks_follows_the_size_of_the_input(spark, rows, tasks):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "5000"})
+    assert task_count(session.range(1), rows) == tasks
+
+
 def test_without_hot_keys_a_scan_is_one_shuffle(spark):
     rows = spark.range(20_000).selectExpr("id % 1000 AS key", "id")
     plan = plan_of(scans.scan(rows, ["key"], ["id"], {"place": scans.running_count()}))

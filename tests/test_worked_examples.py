@@ -150,11 +150,12 @@ def test_offset_replay_reads_exactly_its_range(spark, new_folder):
 
 
 def test_long_words_take_the_side_output(spark, new_folder):
-    lines, output = new_folder(), str(new_folder())
+    lines, output = new_folder(), str(new_folder() / "out")
     (lines / "notes.txt").write_text("...Fives sixsix a\n\nA_1 SIXSIX a")
     words.count_words(spark, str(lines), output, text_files=True)
-    assert bag(spark.read.parquet(f"{output}/main")) == bag([("fives", 1), ("a", 2), ("a_1", 1)])
-    assert bag(spark.read.parquet(f"{output}/rejected")) == bag([("rejected: sixsix", 2)])
+    main, rejected = [spark.read.parquet(f"{output}/route={name}") for name in ("main", "rejected")]
+    assert bag(main) == bag([("fives", 1), ("a", 2), ("a_1", 1)])
+    assert bag(rejected) == bag([("rejected: sixsix", 2)])
 
 
 def test_replicas_are_counted_and_summed_in_pairs(spark, new_folder):

@@ -9,4 +9,7 @@ ASCII_WORD = "[a-z0-9_]+"
 
 def tokens(text: Column | str, pattern: str = ASCII_WORD) -> Column:
     """All matches of ``pattern`` in the lower-cased text, in order; null for null text."""
+    # Spark lower-cases in the executor's locale, and Turkish treats these two letters differently.
+    for capital in "Iİ":
+        text = F.replace(text, F.lit(capital), F.lit(capital.lower()))
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)

@@ -5,18 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.text import ASCII_WORD
-from tidegate.operators.routing import MAIN_ROUTE, REJECTED_ROUTE, connect, route_words, word_counts
-from tidegate.sinks.tables import write_outputs
+from tidegate.operators.routing import (
+    MAIN_ROUTE,
+    REJECTED_ROUTE,
+    route_words,
+    union_all,
+    word_counts,
+)
+from tidegate.sinks.tables import write_table
 from tidegate.sources.files import read_text_lines
 from tidegate.sources.tables import DOCUMENTS, TEXT_LINES, read_table
-from tidegate.storage import cached
 from tidegate.streaming.job import StreamJob, StreamOptions
 
 
-def _both_routes(tables: dict[str, DataFrame]) -> DataFrame:
-    return connect(tables, tag="route").select("route", "word", "occurrences")
-
-
 def count_words(
     spark: SparkSession,
     lines: str,
@@ -25,13 +26,13 @@ def count_words(
     pattern: str = ASCII_WORD,
     text_files: bool = False,
 ) -> DataFrame:
-    """Count words into the table ``main``, and those over ``max_length`` into ``rejected``.
+    """Count words into ``route=main``, and those over ``max_length`` into ``route=rejected``.
 
     ``lines`` is a table of lines, or with ``text_files`` a folder of plain text.
     """
     text = read_text_lines(spark, lines) if text_files else read_table(spark, lines, TEXT_LINES)
-    with cached(word_counts(text, "line_text", pattern)) as counts:
-        return _both_routes(write_outputs(route_words(counts, max_length), output))
+    routed = route_words(word_counts(text, "line_text", pattern), max_length)
+    return write_table(routed, output, partition_by=["route"]).select(*routed.columns)
 
 
 def keep_word_counts(
@@ -46,9 +47,9 @@ def keep_word_counts(
     job = StreamJob(spark, output, options, max_length=max_length, pattern=pattern)
     tables = {route: job.upsert_table(route, ["word"]) for route in (MAIN_ROUTE, REJECTED_ROUTE)}
 
-    def routed(route: str, changed: DataFrame) -> DataFrame:
-        return route_words(changed, max_length)[route]
+    def on_route(route: str, changed: DataFrame) -> DataFrame:
+        return changed.where(changed["route"] == route)
 
-    counts = word_counts(job.read(documents, DOCUMENTS), "text", pattern)
-    job.fan_out(counts, {tables[route]: partial(routed, route) for route in tables}, "update")
-    return _both_routes({route: table.read() for route, table in tables.items()})
+    counts = route_words(word_counts(job.read(documents, DOCUMENTS), "text", pattern), max_length)
+    job.fan_out(counts, {tables[route]: partial(on_route, route) for route in tables}, "update")
+    return union_all(*[table.read() for table in tables.values()])

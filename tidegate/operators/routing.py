@@ -56,9 +56,11 @@ def word_counts(df: DataFrame, text: str, pattern: str = ASCII_WORD) -> DataFram
     return words.groupBy("word").agg(F.expr("count(*) AS occurrences"))
 
 
-def route_words(counts: DataFrame, max_length: int) -> dict[str, DataFrame]:
-    """Split word counts into the main output and a side output for longer, marked words."""
-    outputs = split_outputs(counts, {MAIN_ROUTE: F.length("word") <= max_length}, REJECTED_ROUTE)
-    marked = F.concat(F.lit(REJECTED_PREFIX), "word")
-    outputs[REJECTED_ROUTE] = outputs[REJECTED_ROUTE].withColumn("word", marked)
-    return outputs
+def route_words(counts: DataFrame, max_length: int) -> DataFrame:
+    """Give word counts their ``route``: the main one, or a side output for longer, marked words."""
+    fits = F.length("word") <= max_length
+    return counts.select(
+        F.when(fits, MAIN_ROUTE).otherwise(REJECTED_ROUTE).alias("route"),
+        F.concat(F.when(fits, "").otherwise(REJECTED_PREFIX), "word").alias("word"),
+        "occurrences",
+    )

@@ -20,6 +20,11 @@ PIECES_PER_TASK = 4
 SAMPLES_PER_PIECE = 12
 MAX_PIECES = 32_768
 
+# A small input, such as a micro-batch on a large cluster, gets more than a few tasks only if each
+# of them has a worthwhile number of rows.
+_FEW_TASKS = 8
+_WORTHWHILE_ROWS = 100_000
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A 64-bit hash of the key. Without keys, all rows are one group."""
@@ -52,9 +57,9 @@ def task_share(df: DataFrame, rows: int) -> float:
     """How many of ``rows`` rows one task of a shuffle should get at most."""
     conf = df.sparkSession.conf
     even_share = rows / int(conf.get("spark.sql.shuffle.partitions"))
+    share = max(even_share, min(rows / _FEW_TASKS, _WORTHWHILE_ROWS))
     smallest = int(conf.get(MIN_TASK_ROWS_SETTING, "1000"))
-    largest = max_task_rows(df.sparkSession)
-    return max(min(even_share, largest), smallest)
+    return max(min(share, max_task_rows(df.sparkSession)), smallest)
 
 
 def task_count(df: DataFrame, rows: int) -> int:
