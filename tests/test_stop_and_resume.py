@@ -1,6 +1,7 @@
 """Streaming jobs give the same result wherever batches end and however a run is interrupted."""
 
 import os
+import shutil
 import threading
 import time
 from dataclasses import replace
@@ -168,6 +169,16 @@ def test_a_finished_job_adds_nothing_and_refuses_another_definition(spark, new_f
             triggers.sum_number_stream(spark, numbers, str(folder / "out"), **change)
 
 
+@pytest.mark.concurrent
+def test_tables_without_their_checkpoint_are_not_resumed(spark, new_folder):
+    folder = new_folder()
+    numbers = write_rows(folder / "numbers.parquet", NUMBERS, [(1, 1)])
+    triggers.sum_number_stream(spark, numbers, f"{folder}/out", options=CATCHING_UP)
+    shutil.copytree(folder / "out", folder / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        triggers.sum_number_stream(spark, numbers, f"{folder}/copy", options=CATCHING_UP)
+
+
 @pytest.mark.concurrent
 def test_an_empty_input_gives_an_empty_result(spark, new_folder):
     folder = new_folder()

@@ -80,6 +80,10 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another run")
         self._made_here.add(name)
 
+    def make(self, name: str) -> None:
+        """Create a sub-folder unless it exists."""
+        self._files.mkdirs(self._child(name))
+
     def new_name(self, prefix: str) -> str:
         """An unused name for a sub-folder that the caller is about to write."""
         name = f"{prefix}{uuid.uuid4().hex[:12]}"
@@ -102,7 +106,7 @@ class Folder:
     def clear(self, name: str) -> None:
         """Like :meth:`discard` for a sub-folder, but leave it there, empty."""
         if self.discard(name):
-            self._files.mkdirs(self._child(name))
+            self.make(name)
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -28,6 +28,7 @@ FOLLOW = "follow"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _REPLAY_BATCHES = 2
 _NEVER_AGAIN = "100000 days"
+_CHECKPOINT = "_checkpoint"
 _DEFINITION = "_job.json"
 
 _log = logging.getLogger(__name__)
@@ -182,7 +183,7 @@ class StreamJob:
         idempotent. ``settings`` are Spark settings for this query alone.
         """
         self._require_same_definition()
-        checkpoint, handled, last = self.folder / "_checkpoint", 0, -1
+        checkpoint, handled, last = self.folder / _CHECKPOINT, 0, -1
 
         def on_batch(rows: DataFrame, number: int) -> None:
             nonlocal handled, last
@@ -223,9 +224,13 @@ class StreamJob:
         text = json.dumps({"inputs": self._inputs, **self._parameters}, default=asdict)
         definition, first = json.loads(text), self.folder.read_json(_DEFINITION)
         if first is None:
+            self.folder.make(_CHECKPOINT)
             self.folder.write_json(_DEFINITION, definition)
         elif first != definition:
             raise ValueError(f"{self.folder.path} belongs to a job with {first}, not {definition}")
+        elif not self.folder.has(_CHECKPOINT):
+            # Batches would be numbered from 0 again, and the tables would skip them as known.
+            raise ValueError(f"{self.folder.path} has lost its checkpoint; use a new output path")
 
     def _start(self, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they are set only that long."""
