@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.plans.joins import lookup_join
-from tidegate.storage import materialize
+from tidegate.plans.skew import max_task_rows
+from tidegate.storage import Scratch, materialize
 
 _LINKS = "child bigint, parent bigint"
 _BATCHES_AT_ONCE = 100
+_LINKS_PER_TASK = 500_000
 
 
 def linked_groups(df: DataFrame, member: str, shared: str) -> DataFrame:
@@ -27,19 +29,41 @@ def linked_groups(df: DataFrame, member: str, shared: str) -> DataFrame:
     member. Each member is tied only to the smallest member of a value, so no pairs are formed.
     """
     uses = df.select(F.col(member).cast("bigint").alias("child"), F.col(shared).alias("value"))
-    uses = materialize(uses.where("child IS NOT NULL").distinct(), "shared-values")
-    linking = uses.where("value IS NOT NULL")
-    owners = linking.groupBy("value").agg(F.expr("min(child) AS parent"))
-    links = _settle(lookup_join(linking, owners, ["value"]))
-    while not _all_point_at_roots(links):
-        links = _settle(_small_star(_settle(_large_star(links))))
+    with Scratch(df.sparkSession, "linking") as scratch:
+        uses = scratch.table(uses.where("child IS NOT NULL").distinct())
+        linking = uses.where("value IS NOT NULL")
+        owners = linking.groupBy("value").agg(F.expr("min(child) AS parent"))
+        links = link_to_roots(lookup_join(linking, owners, ["value"]), scratch)
 
-    members = uses.select("child").distinct().join(links, "child", "left")
-    grouped = members.selectExpr(f"child AS `{member}`", "coalesce(parent, child) AS group_id")
-    sizes = links.groupBy(F.expr("parent AS group_id")).agg(F.expr("count(*) AS others"))
-    return lookup_join(grouped, sizes, ["group_id"], "left").select(
-        member, "group_id", F.expr("coalesce(others, 0) + 1 AS group_size")
-    )
+        members = uses.select("child").distinct().join(links, "child", "left")
+        grouped = members.selectExpr(f"child AS `{member}`", "coalesce(parent, child) AS group_id")
+        sizes = links.groupBy(F.expr("parent AS group_id")).agg(F.expr("count(*) AS others"))
+        sized = lookup_join(grouped, sizes, ["group_id"], "left").select(
+            member, "group_id", F.expr("coalesce(others, 0) + 1 AS group_size")
+        )
+        return materialize(sized, "linked-groups")
+
+
+def link_to_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Turn any links between a ``child`` and a ``parent`` into one star per connected group.
+
+    Each node but a group's smallest comes out once as ``child``, with that one as ``parent``.
+    """
+    ordered = ["greatest(child, parent) AS child", "least(child, parent) AS parent"]
+    current = scratch.table(links.where("child <> parent").selectExpr(*ordered))
+    tasks = 1 + current.count() // min(_LINKS_PER_TASK, max_task_rows(links.sparkSession))
+
+    def settled(changed: DataFrame) -> DataFrame:
+        spread = changed.select("child", "parent").repartitionById(tasks, F.hash("child", "parent"))
+        stored = scratch.table(spread.mapInArrow(_shorten_chains, _LINKS))
+        scratch.release(current)
+        return stored
+
+    current = settled(current)
+    while not _all_point_at_roots(current):
+        current = settled(_large_star(current))
+        current = settled(_small_star(current))
+    return current
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -56,12 +80,6 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    """Drop loops and repeats, shorten the chains that one task sees, and store the result."""
-    distinct = links.select("child", "parent").where("child <> parent").distinct()
-    return materialize(distinct.mapInArrow(_shorten_chains, _LINKS), "links")
-
-
 def _all_point_at_roots(links: DataFrame) -> bool:
     """Whether every child has a single link and is nobody's parent."""
     ends = links.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")

@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Folder:
     """A folder that every executor can reach, with the few file operations that jobs need."""
@@ -138,6 +140,50 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one computation. Leaving the ``with`` block removes them.
+
+    A table replaces the shuffles that led to it, so Spark is told to free those once it is written.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Folder(spark, scratch_path(spark, label))
+        self._tables: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._tables.values())
+
+    def table(self, df: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+        """Like :func:`materialize`, with ``options`` for the Parquet writer."""
+        name = self._folder.new_name("table-")
+        path = (self._folder / name).path
+        with _setting(df.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            df.write.options(**(options or {})).parquet(path)
+        self._tables[name] = df.sparkSession.read.schema(df.schema).parquet(path)
+        return self._tables[name]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`table` returned and that nothing will read again."""
+        for name, table in list(self._tables.items()):
+            if any(table is each for each in tables):
+                self._folder.discard(name)
+                del self._tables[name]
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors while several outputs read it. Lost parts are recomputed."""
