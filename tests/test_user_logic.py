@@ -11,11 +11,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, frame, run_sql, write_rows
+from tests.support import assert_matches_sql, bag, frame, plan_of, run_sql, write_rows
 from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.jobs.ingest import load_key_dimension
 from tidegate.operators import callbacks
-from tidegate.operators.cogroup import apply_to_cogroups
+from tidegate.operators.cogroup import apply_by_rank, apply_to_cogroups
 from tidegate.operators.folds import reduce_in_order
 from tidegate.operators.routing import connect
 from tidegate.operators.shared_state import TIMER, Handler, SharedState
@@ -56,15 +56,39 @@ def test_a_window_function_sees_key_bounds_and_sorted_rows(spark):
 def test_an_ordered_reduction_keeps_its_order_across_chunks(spark):
     rows = random_feed()
     text = F.col("amount").cast("string")
-    reduced = reduce_in_order(frame(spark, FEED, rows[::-1]), KEY, ["seq"], text, F.concat, 3)
+    feed = frame(spark, FEED, rows[::-1])
+    reduced = reduce_in_order(feed, KEY, ["seq"], text, F.concat, merge=F.concat, chunk_rows=3)
     expected = [(key, "".join(map(str, each))) for key, each in amounts_by_key(rows).items()]
     assert bag(reduced) == bag(expected)
 
 
-def test_large_cogroups_are_handed_over_in_aligned_pages(spark, awkward_dir):
+def test_a_rule_that_is_not_associative_is_folded_exactly_on_a_large_key(spark):
+    def floored(balance, amount):
+        return F.greatest(balance + amount, F.lit(0))
+
+    rows, amount = spark.range(200_000).withColumn("key", F.lit(1)), F.expr("id * id % 23 - 8")
+    folded = reduce_in_order(rows, ["key"], ["id"], amount, floored)
+    amounts = (i * i % 23 - 8 for i in range(200_000))
+    assert folded.collect() == [(1, reduce(lambda a, b: max(a + b, 0), amounts))]
+
+
+def test_logic_sees_whole_cogroups_of_any_size(spark):
+    def product(lefts, rights):
+        def with_rights(one):
+            return F.transform(rights, lambda other: F.struct(one["id"] * 2 + other["id"]))
+
+        return F.flatten(F.transform(lefts, with_rights))
+
+    sides = [spark.range(size).selectExpr("id", "1 AS key", "0L AS at") for size in (70_000, 2)]
+    pairs = apply_to_cogroups(*sides, ["key"], "at", 20, ["id"], product)
+    assert pairs.distinct().count() == 140_000
+
+
+def test_logic_by_rank_collects_no_group(spark, awkward_dir):
     left, right = load_feeds(spark, awkward_dir)
-    pairs = apply_to_cogroups(left, right, KEY, "arrival_ms", 20, ["seq"], pair_by_rank, 2)
+    pairs = apply_by_rank(left, right, KEY, "arrival_ms", 20, ["seq"], pair_by_rank)
     assert_matches_sql(pairs, awkward_dir, RANK_PAIRS_SQL)
+    assert "collect_list" not in plan_of(pairs)
 
 
 def test_a_python_fold_may_use_any_rule(spark):
@@ -80,7 +104,7 @@ def test_a_python_fold_may_use_any_rule(spark):
 def test_a_python_aggregator_merges_partial_results(spark):
     median = callbacks.Aggregator(
         create=list,
-        add=lambda so_far, amount: [*so_far, amount],
+        add=lambda so_far, amounts: so_far + amounts.to_pylist(),
         merge=lambda one, other: one + other,
         result=statistics.median_low,
     )

@@ -52,7 +52,7 @@ def cogroup_in_windows(
     Writes the lists to ``groups``, which is returned, and their products to ``pairs``.
     """
     feeds = read_feeds(spark, left, right)
-    groups = cogroup_windows(*feeds, KEY, "arrival_ms", window_ms, ["seq"]).select(
+    groups = cogroup_windows(*feeds, KEY, "arrival_ms", window_ms, ["seq"], ["amount"]).select(
         *KEY,
         "window_start",
         joined(F.col("left_rows.amount")).alias("left_amounts"),

@@ -22,7 +22,7 @@ from tidegate.operators.windows import BOUNDS, with_window
 from tidegate.storage import materialize
 
 _ROWS_PER_BATCH = 10_000
-_ROWS_PER_PARTIAL = 500_000
+_BATCHES_PER_PARTIAL = 50
 
 
 def process_rows(
@@ -96,10 +96,13 @@ def fold_in_order(
 
 @dataclass(frozen=True)
 class Aggregator:
-    """An incremental aggregate whose accumulator is any Python value that can be pickled."""
+    """An incremental aggregate whose accumulator is any Python value that can be pickled.
+
+    ``add`` gets an Arrow array with many of a key's values at once.
+    """
 
     create: Callable[[], Any]
-    add: Callable[[Any, Any], Any]
+    add: Callable[[Any, pa.Array], Any]
     merge: Callable[[Any, Any], Any]
     result: Callable[[Any], Any]
 
@@ -112,13 +115,13 @@ def aggregate(
     schema = _keys_and(values, "binary")
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _keyed_values(batches)
-        while stretch := list(islice(rows, _ROWS_PER_PARTIAL)):
-            partials = {}
-            for key, item in stretch:
-                so_far = partials[key] if key in partials else aggregator.create()
-                partials[key] = aggregator.add(so_far, item)
-            yield from _batches(((*k, pickle.dumps(v)) for k, v in partials.items()), schema)
+        while stretch := list(islice(batches, _BATCHES_PER_PARTIAL)):
+            table = pa.Table.from_batches(stretch)
+            groups = table.group_by(list(keys), use_threads=False).aggregate([(value, "list")])
+            lists = groups[f"{value}_list"]
+            partials = (aggregator.add(aggregator.create(), each.values) for each in lists)
+            pickled = pa.array(map(pickle.dumps, partials), pa.binary())
+            yield from groups.select(keys).append_column("result", pickled).to_batches()
 
     def finish(partials: Iterator[bytes]) -> Any:
         return aggregator.result(reduce(aggregator.merge, map(pickle.loads, partials)))

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.arguments import require_positive
 from tidegate.functions.lists import ordered_list
 from tidegate.functions.time import window_start
 from tidegate.operators.routing import ORIGIN, connect, present
@@ -21,13 +20,19 @@ def cogroup_windows(
     time: str,
     size_ms: int,
     order: Sequence[str],
+    values: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key and ``window_start``, with the arrays ``left_rows`` and ``right_rows``.
 
-    Each array holds a side's whole group, sorted by ``order``, and may be empty.
+    Each array holds a side's whole group, sorted by ``order``, and may be empty. Name the
+    ``values`` that are needed to keep it small; by default it holds all columns but the keys.
     """
-    rows = _side_by_side(left, right, keys, time, size_ms, order)
-    return rows.groupBy(*keys, "window_start").agg(*_groups(order))
+    rows = _side_by_side(left, right, keys, time, size_ms, order, values)
+    groups = [
+        ordered_list(f"{side}_row", order, F.expr(f"{ORIGIN} = '{side}'")).alias(f"{side}_rows")
+        for side in SIDES
+    ]
+    return rows.groupBy(*keys, "window_start").agg(*groups)
 
 
 def apply_to_cogroups(
@@ -37,25 +42,38 @@ def apply_to_cogroups(
     time: str,
     size_ms: int,
     order: Sequence[str],
-    logic: Callable[[Column, Column, Column], Column],
-    page_rows: int = 65_536,
+    logic: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Emit the array of structs that ``logic(left_rows, right_rows, skipped)`` gives per group.
+    """Emit the array of structs that ``logic(left_rows, right_rows)`` gives for whole groups.
 
-    A group with more than ``page_rows`` rows on a side is handed over in aligned pages, on several
-    tasks: both arrays then start after their side's first ``skipped`` rows.
+    One task holds both groups. Logic that goes rank by rank scales with :func:`apply_by_rank`.
+    """
+    groups = cogroup_windows(left, right, keys, time, size_ms, order)
+    emitted = logic(F.col("left_rows"), F.col("right_rows"))
+    return groups.select(*keys, "window_start", F.inline(emitted))
+
+
+def apply_by_rank(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size_ms: int,
+    order: Sequence[str],
+    logic: Callable[[Column, Column, Column], Sequence[Column]],
+) -> DataFrame:
+    """Emit ``logic(rank, left_row, right_row)`` for both groups' first rows, second rows and so on.
+
+    A side that is empty or has run out gives null. No group is ever collected.
     """
-    require_positive(page_rows=page_rows)
     group = [*keys, "window_start"]
     counts = {f"_{side}s": running_sum(F.expr(f"int({ORIGIN} = '{side}')")) for side in SIDES}
-    skipped = f"(if({ORIGIN} = 'left', _lefts, _rights) - 1) div {page_rows} * {page_rows}"
-    pages = (
+    ranks = (
         scan(_side_by_side(left, right, keys, time, size_ms, order), group, order, counts)
-        .groupBy(*group, F.expr(f"{skipped} AS skipped"))
-        .agg(*_groups(order))
+        .groupBy(*group, F.expr(f"if({ORIGIN} = 'left', _lefts, _rights) AS _rank"))
+        .agg(*[F.any_value(f"{side}_row", True).alias(f"{side}_row") for side in SIDES])
     )
-    emitted = logic(F.col("left_rows"), F.col("right_rows"), F.col("skipped"))
-    return pages.select(*group, F.inline(emitted))
+    return ranks.select(*group, *logic(F.col("_rank"), F.col("left_row"), F.col("right_row")))
 
 
 def _side_by_side(
@@ -65,17 +83,11 @@ def _side_by_side(
     time: str,
     size_ms: int,
     order: Sequence[str],
+    values: Sequence[str] = (),
 ) -> DataFrame:
     def packed(df: DataFrame, side: str) -> DataFrame:
-        row = F.struct(*[name for name in df.columns if name not in keys]).alias(f"{side}_row")
+        row = F.struct(*(values or [name for name in df.columns if name not in keys]))
         start = window_start(time, size_ms).alias("window_start")
-        return df.where(present(*keys, time)).select(*keys, start, *order, row)
+        return df.where(present(*keys, time)).select(*keys, start, *order, row.alias(f"{side}_row"))
 
     return connect({"left": packed(left, "left"), "right": packed(right, "right")})
-
-
-def _groups(order: Sequence[str]) -> list[Column]:
-    return [
-        ordered_list(f"{side}_row", order, F.expr(f"{ORIGIN} = '{side}'")).alias(f"{side}_rows")
-        for side in SIDES
-    ]

@@ -14,6 +14,7 @@ from tidegate.functions.lists import ordered_list
 from tidegate.plans.slices import SLICE, Slices
 
 Fields = Mapping[str, Column]
+Rule = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -47,27 +48,29 @@ def reduce_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     value: Column,
-    rule: Callable[[Column, Column], Column],
+    rule: Rule,
+    merge: Rule | None = None,
     chunk_rows: int = 65_536,
 ) -> DataFrame:
-    """Reduce each key's values along ``order`` with ``rule(earlier, later)``, into ``reduced``.
+    """Fold each key's values along ``order`` with any ``rule(so_far, value)``, into ``reduced``.
 
-    The rule may depend on the order but must be associative. A key's rows are reduced in chunks
-    on many tasks, and the chunks' results are then reduced in order, so a key may be of any size.
+    The fold starts from the first value, and one task holds all values of a key. To split keys of
+    any size, also give ``merge(earlier, later)``, which unites the folds of two consecutive runs;
+    for an associative rule it is the rule itself. Runs then have at most ``chunk_rows`` rows.
     """
     require_positive(chunk_rows=chunk_rows)
+    values = df.withColumn("reduced", value)
+    if merge is None:
+        return _folded(values, keys, order, rule)
+    position = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
+    labelled = Slices.of(df, keys, order).label(values)
+    chunked = labelled.withColumn("_chunk", F.ceil(position / chunk_rows))
+    runs = _folded(chunked, [*keys, SLICE, "_chunk"], order, rule)
+    return _folded(runs, keys, [SLICE, "_chunk"], merge)
 
-    def reduce_groups(rows: DataFrame, by: Sequence[str], along: Sequence[str]) -> DataFrame:
-        lists = rows.groupBy(*by).agg(ordered_list("reduced", along).alias("items"))
-        rest = F.expr("slice(items, 2, size(items))")
-        reduced = F.reduce(rest, F.expr("items[0]"), lambda earlier, later: rule(earlier, later))
-        return lists.select(*by, reduced.alias("reduced"))
 
-    position = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    chunked = (
-        Slices.of(df, keys, order)
-        .label(df)
-        .withColumns({"_chunk": F.ceil(position / chunk_rows), "reduced": value})
-    )
-    chunks = reduce_groups(chunked, [*keys, SLICE, "_chunk"], order)
-    return reduce_groups(chunks, keys, [SLICE, "_chunk"])
+def _folded(rows: DataFrame, by: Sequence[str], along: Sequence[str], rule: Rule) -> DataFrame:
+    lists = rows.groupBy(*by).agg(ordered_list("reduced", along).alias("items"))
+    rest = F.expr("slice(items, 2, size(items))")
+    reduced = F.reduce(rest, F.expr("get(items, 0)"), lambda so_far, item: rule(so_far, item))
+    return lists.select(*by, reduced.alias("reduced"))

@@ -9,7 +9,7 @@ from tidegate.functions.time import MINUTE_MS, shifted, window_start
 from tidegate.jobs import feed_streams, feeds
 from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.operators import joins
-from tidegate.operators.cogroup import apply_to_cogroups
+from tidegate.operators.cogroup import apply_by_rank
 from tidegate.operators.routing import connect, present
 from tidegate.operators.windows import window_aggregate
 from tidegate.queries.sql_parts import BOTH_FEEDS, floor_to
@@ -226,25 +226,17 @@ SELECT feed_key, window_start,
 FROM windowed GROUP BY ALL"""
 
 
-def pair_by_rank(left_rows: Column, right_rows: Column, skipped: Column) -> Column:
+def pair_by_rank(rank: Column, left_row: Column, right_row: Column) -> list[Column]:
     """Co-group logic that matches the sides one to one and keeps the longer side's leftovers."""
-    return F.transform(
-        F.arrays_zip(left_rows.alias("left"), right_rows.alias("right")),
-        lambda pair, index: F.struct(
-            (skipped + index + 1).alias("pair_no"),
-            *[
-                pair[side][name].alias(f"{side}_{name}")
-                for side in ("left", "right")
-                for name in ("seq", "amount")
-            ],
-        ),
-    )
+    sides = {"left": left_row, "right": right_row}
+    fields = product(sides, ("seq", "amount"))
+    return [rank.alias("pair_no"), *(sides[side][f].alias(f"{side}_{f}") for side, f in fields)]
 
 
 def cogroup_rank_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and 20 ms, the first left row with the first right row, and so on."""
     left, right = load_feeds(spark, data_dir)
-    return apply_to_cogroups(left, right, KEY, "arrival_ms", 20, ["seq"], pair_by_rank)
+    return apply_by_rank(left, right, KEY, "arrival_ms", 20, ["seq"], pair_by_rank)
 
 
 RANK_PAIRS_SQL = f"""

@@ -111,6 +111,16 @@ def _bookings(rows: Column, balance: Column, change: Column, floor: Column) -> C
     return F.struct(rows, balance, change, floor).cast(fields)
 
 
+def _book(run: Column, booking: Column) -> Column:
+    amount = booking["change"]
+    return _bookings(
+        rows=run["rows"] + 1,
+        balance=F.greatest(run["balance"] + amount, F.lit(0)),
+        change=run["change"] + amount,
+        floor=F.greatest(run["floor"] + amount, F.lit(0)),
+    )
+
+
 def _book_in_turn(earlier: Column, later: Column) -> Column:
     return _bookings(
         rows=earlier["rows"] + later["rows"],
@@ -123,13 +133,13 @@ def _book_in_turn(earlier: Column, later: Column) -> Column:
 def window_ordered_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key and minute, the balance of adding the amounts in order, never dropping below 0.
 
-    The rule ``max(balance + amount, 0)`` is stated on runs of bookings, which makes it associative,
-    so that a busy key's minute can be reduced on several tasks.
+    The rule ``max(balance + amount, 0)`` comes with a second one that merges runs of bookings, so
+    that a busy key's minute can be folded on several tasks.
     """
     amount = F.col("amount")
     booking = _bookings(rows=F.lit(1), balance=amount, change=amount, floor=F.lit(0))
     rows = _right_minutes(spark, data_dir)
-    return reduce_in_order(rows, _KEY_MINUTE, ["seq"], booking, _book_in_turn).selectExpr(
+    return reduce_in_order(rows, _KEY_MINUTE, ["seq"], booking, _book, _book_in_turn).selectExpr(
         *_KEY_MINUTE, "reduced.rows AS row_count", "reduced.balance AS balance"
     )
 
