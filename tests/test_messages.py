@@ -62,6 +62,20 @@ def test_edge_cases(spark):
     assert_decoded_like_python(spark, EDGE_CASES)
 
 
+def test_ignored_fields_may_be_of_any_size(spark):
+    fields = [
+        b'"x":' + b"[" * 5000 + b"]" * 5000,
+        b'"x":' + b'{"a":' * 1200 + b"1" + b"}" * 1200,
+        b'"x":1' + b"0" * 1500,
+        b'"x":0.' + b"3" * 1500,
+        b'"' + b"n\\u00e9" * 60_000 + b'" :1',
+    ]
+    whole = [b'{%s,"userId":7}' % field for field in fields]
+    broken = [whole[0].replace(b"]", b"}", 1), whole[-1].replace(b'" :', b'\\q":')]
+    found = [(row[0], row[-1]) for row in decoded(spark, whole + broken)]
+    assert found == [(None, 7)] * 5 + [("malformed", None)] * 2
+
+
 def test_truncated_and_mutated_payloads(spark):
     rng = random.Random(0)
     payloads = [whole[:end] for whole in (COMPACT, SPACED) for end in range(len(whole) + 1)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, run_sql, write_rows
 from tidegate.jobs.feed_streams import join_by_wall_clock
+from tidegate.operators.lag_risk import LagRiskModel
 from tidegate.operators.messages import EVENT_COLUMNS
 from tidegate.operators.partition_progress import lag_quantiles
 from tidegate.operators.partitioning import BalancedPartitioner, heavy_keys
@@ -195,3 +196,10 @@ def test_the_risk_model_does_well_on_later_traffic(spark, new_folder, events):
 
     smoothed = error(lambda row: (slow[row.user_id] + 5 * share) / (seen[row.user_id] + 5))
     assert error(lambda row: row.risk) <= smoothed + 1e-9 < error(lambda row: share)
+
+
+@pytest.mark.parametrize("events", [200, 20_000])
+def test_the_prior_weight_is_tuned_only_on_request(spark, events):
+    rows = spark.range(events).selectExpr("id % 10 AS key", "id % 2 = 0 AS slow")
+    assert LagRiskModel.fit(rows, "key", "slow").prior_weight == 5
+    assert LagRiskModel.fit(rows, "key", "slow", prior_weight=None).prior_weight == 1

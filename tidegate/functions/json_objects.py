@@ -21,7 +21,10 @@ Fields = Mapping[str, tuple[str, str]]
 
 _COMPACT_VALUE = {STRING: r'("[^"\\\x00-\x1f]*+)"', INTEGER: r"(0|-?[1-9][0-9]*+)"}
 _ANY_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_LONG_NAME = rf'("){_VALID_CHARACTER}{{1000,}}+(")(?=[ \t\r\n]*+:)'
 _STRICT_OPTIONS = {
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
@@ -74,9 +77,11 @@ def _parse_tagged(text: Column, fields: Fields) -> Column:
     """The general path: parse the text with every string, names included, tagged by a quote.
 
     The object is parsed as the first item of an array whose second item has an untagged name,
-    which no text can contain. Reaching that item proves that nothing follows the object.
+    which no text can contain. Reaching that item proves that nothing follows the object. The
+    parser's limit on the length of names cannot be lifted, so very long ones are emptied first.
     """
-    tagged = F.regexp_replace(text, _ANY_STRING, r'"\\"$1')
+    shortened = F.regexp_replace(text, f"{_LONG_NAME}|({_ANY_STRING})", "$1$2$3")
+    tagged = F.regexp_replace(shortened, _ANY_STRING, r'"\\"$1')
     document = F.concat(F.lit('{"items":['), tagged, F.lit(',{"last":true}]}'))
     members = ", ".join(f'`"{name}`: string' for name in fields)
     schema = f"items array<struct<{members}, last: boolean>>, corrupt string"

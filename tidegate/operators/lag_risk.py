@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.arguments import require_positive
 from tidegate.plans.joins import lookup_join
 from tidegate.storage import materialize
 
 _PRIOR_WEIGHTS = (1, 2, 5, 10, 20, 50)
-_DEFAULT_PRIOR_WEIGHT = 5
-_ROWS_TO_TUNE = 5000
 
 
 @dataclass(frozen=True)
@@ -29,18 +28,21 @@ class LagRiskModel:
     prior_weight: int
 
     @classmethod
-    def fit(cls, training: DataFrame, key: str, slow: str) -> LagRiskModel:
+    def fit(
+        cls, training: DataFrame, key: str, slow: str, prior_weight: int | None = 5
+    ) -> LagRiskModel:
         """Learn from rows with the boolean column ``slow``.
 
-        Given enough rows, the prior weight is the one with the least leave-one-out squared error,
+        A ``prior_weight`` of ``None`` picks the one with the least leave-one-out squared error,
         which follows from the per-key counts alone.
         """
+        require_positive(prior_weight=prior_weight)
         counts = [F.expr("count(*) AS _seen"), F.expr(f"count_if(`{slow}`) AS _slow")]
         history = materialize(training.groupBy(key).agg(*counts), "lag-history")
         seen, slow_rows = history.selectExpr("sum(_seen)", "sum(_slow)").first()
         share = slow_rows / seen if seen else 0.0
-        if (seen or 0) < _ROWS_TO_TUNE:
-            return cls(key, history, share, _DEFAULT_PRIOR_WEIGHT)
+        if prior_weight:
+            return cls(key, history, share, prior_weight)
 
         def error(weight: int) -> str:
             prior, rest = f"double({weight * share!r})", f"(_seen - 1 + {weight})"

@@ -22,15 +22,17 @@ REPLICA = "replica"
 _HEAVY_SHARE = 0.0005
 _BUCKETS = 4096
 
+_MIN_LANES = 2
+
 
 def route_to_partitions(
     df: DataFrame, rule: Column, partitions: int, lanes: int | None = None
 ) -> DataFrame:
     """Move each row to exactly the partition that ``rule`` names, and add ``partition_no``.
 
-    ``partition_no`` is read back from the task that received the row. A partition too large for
-    one task is served by ``lanes`` neighbouring tasks; by default as many as the input's size
-    needs. A rule that gives null or a number outside ``[0, partitions)`` fails the job.
+    A partition is a group of ``lanes`` neighbouring tasks that write one folder: by default several
+    at any size, so equal keys share a partition but not a task. ``partition_no`` is read back from
+    the task that received the row. A rule that gives null or no partition's number fails the job.
     """
     require_positive(partitions=partitions, lanes=lanes)
     if lanes is None:
@@ -44,8 +46,8 @@ def route_to_partitions(
 
 
 def lanes_for(df: DataFrame, partition_rows: int) -> int:
-    """How many tasks a partition of that many rows needs."""
-    return max(1, math.ceil(partition_rows / max_task_rows(df.sparkSession)))
+    """How many tasks serve a partition of that many rows."""
+    return max(_MIN_LANES, math.ceil(partition_rows / max_task_rows(df.sparkSession)))
 
 
 def replicate(df: DataFrame, replicas: int) -> DataFrame:
