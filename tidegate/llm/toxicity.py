@@ -102,7 +102,11 @@ class HitFinder:
         weights[quoted] *= self._context.quoted
         weights[reported] *= self._context.reported
         weights[addressed & ~quoted & ~reported] *= self._context.addressed
-        forms = terms[hits].astype(np.int64) * _DISTANCES + edits[hits]
+
+        # No ordinary word has digits or symbols in it, so such a misspelling is the term itself.
+        signs = np.union1d(masked, np.flatnonzero(codes - ord("0") < 10))
+        is_plain = np.searchsorted(signs, starts[hits]) == np.searchsorted(signs, ends[hits])
+        forms = terms[hits].astype(np.int64) * _DISTANCES + edits[hits] * is_plain
         return Hits(np.diff(word_bounds), text_of, forms, weights)
 
 
@@ -236,8 +240,8 @@ def _sample_hits(
 def _trust(hits: Hits, toxic: np.ndarray, terms: int, seeds: int) -> tuple[np.ndarray, np.ndarray]:
     """How far each form lifts the share of toxic documents, from 0 (not at all) to 1 (to all).
 
-    A rare form leans on the others of its distance and origin. The second result is the trust for
-    each hit if its own document is left out, which is what an unseen document would meet.
+    A rare form leans on the other rare ones of its distance and origin. The second result is each
+    hit's trust if its own document is left out, which is what an unseen document would meet.
     """
     base, size = (toxic.sum() + 1) / (len(toxic) + 2), terms * _DISTANCES
     labels = toxic[hits.text_of]
@@ -245,7 +249,9 @@ def _trust(hits: Hits, toxic: np.ndarray, terms: int, seeds: int) -> tuple[np.nd
     distances = np.arange(size) % _DISTANCES
     pools = distances + _DISTANCES * (np.arange(size) >= seeds * _DISTANCES)
     prior = base + (1 - base) * _PRIOR_TRUST[distances]
-    pooled = (np.bincount(pools, bad)[pools] + 2 * prior) / (np.bincount(pools, seen)[pools] + 2)
+    rarity = 1 / np.maximum(seen, 1) ** 2
+    pool_bad, pool_seen = (np.bincount(pools, each * rarity)[pools] for each in (bad, seen))
+    pooled = (pool_bad + 2 * prior) / (pool_seen + 2)
     share = (bad + 2 * pooled) / (seen + 2)
     without = ((bad + 2 * pooled)[hits.forms] - labels) / (seen[hits.forms] + 1)
     return tuple(np.maximum(each - base, 0) / (1 - base) for each in (share, without))
