@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tidegate.plans.skew import MIN_TASK_ROWS_SETTING
+from tidegate.plans.skew import MIN_TASK_ROWS_SETTING, UNSAMPLED_ROWS_SETTING
 from tidegate.session import local_session
 
 _OUTCOME = pytest.StashKey[Future]()
@@ -24,6 +24,7 @@ def spark():
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         MIN_TASK_ROWS_SETTING: "4",
+        UNSAMPLED_ROWS_SETTING: "0",
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.driver.extraJavaOptions": quick_start,
     }

@@ -69,3 +69,20 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def metric(df: DataFrame, node_name: str, name: str) -> int:
+    """A metric of the collected ``df``, added up over the plan's nodes of one kind."""
+    total, waiting, seen = 0, [df._jdf.queryExecution().executedPlan()], set()
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.id() not in seen:
+            seen.add(node.id())
+            waiting += [node.children().apply(at) for at in range(node.children().size())]
+            if node.nodeName().startswith(node_name):
+                total += node.metrics().apply(name).value()
+    return total

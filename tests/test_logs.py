@@ -1,6 +1,8 @@
 """Subscribing to, publishing to and incrementally reading a log."""
 
 import json
+import threading
+import time
 from datetime import UTC, datetime
 
 import pytest
@@ -11,7 +13,7 @@ from tidegate.operators.log_offsets import filter_offsets
 from tidegate.sinks.upsert import UpsertTable
 from tidegate.sources import kafka
 from tidegate.sources.tables import ACTIONS, LOG, load
-from tidegate.streaming.job import CATCH_UP, StreamOptions
+from tidegate.streaming.job import CATCH_UP, FOLLOW, StreamOptions
 
 BOUNDS = "topic string, partition_id bigint, start_offset bigint, stop_offset bigint"
 CATCHING_UP = StreamOptions(mode=CATCH_UP)
@@ -47,6 +49,64 @@ def test_a_given_offset_out_of_range_means_the_earliest(spark, new_folder):
     assert consumed(spark, folder, {0: 6, 1: 7, 2: 8}) == bag(expected)
 
 
+def counted(spark, folder, start, stop, options=StreamOptions()):
+    paths = f"{folder}/log", f"{folder}/out"
+    counts = logs.count_log_windows(spark, *paths, "t", start, stop, options=options)
+    return counts.selectExpr("sum(event_count)").first()[0]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    ("start", "stop", "messages"), [({0: 7, 1: 99}, {0: 9, 2: 6}, 2 + 5 + 1), (99, 7, 3 * 2)]
+)
+def test_bounds_hold_per_partition_and_bad_starts_reset(spark, new_folder, start, stop, messages):
+    folder = new_folder()
+    arrive(folder / "log", *[(partition, at) for partition in range(3) for at in range(5, 10)])
+    assert counted(spark, folder, start, stop) == messages
+    with pytest.raises(ValueError, match="belongs to a job"):
+        counted(spark, folder, start, 8)
+
+
+@pytest.mark.concurrent
+def test_following_a_log_ends_when_every_partition_has_reached_its_stop(spark, new_folder):
+    folder = new_folder()
+    arrive(folder / "log", (0, 0), (0, 1), (0, 2), (1, 0))
+    arrive(folder / "later", (1, 1), (1, 5))
+
+    def deliver_once_the_first_batch_is_done():
+        while not (folder / "out/_checkpoint/commits/0").exists():
+            time.sleep(0.05)
+        (folder / "log/1.parquet").hardlink_to(folder / "later/0.parquet")
+
+    threading.Thread(target=deliver_once_the_first_batch_is_done, daemon=True).start()
+    assert counted(spark, folder, 0, {0: 2, 1: 3}, StreamOptions(mode=FOLLOW)) == 4
+
+
+@pytest.mark.concurrent
+def test_a_relay_from_the_latest_offsets_delivers_each_event_once(spark, new_folder):
+    folder = new_folder()
+    arrive(folder / "log", (0, 0))
+    rows = [(seq, 100 + seq, *[None] * 5, seq) for seq in range(20)]
+    paths = write_rows(folder / "actions.parquet", ACTIONS, rows), f"{folder}/log", f"{folder}/out"
+    for _ in range(2):
+        received = logs.relay_events(spark, *paths, "t", "latest")
+        assert bag(received.select("user_id")) == bag(row[1:2] for row in rows)
+
+
+def test_a_replay_of_a_topic_asks_the_brokers_for_its_bounds(spark, tmp_path, monkeypatch):
+    asked = []
+
+    def read_topic(session, *arguments):
+        asked.append(kafka.reader_options(*arguments))
+        return frame(session, LOG, [("t", 0, 3, LOGGED_AT, None, b'{"userId":1}')])
+
+    monkeypatch.setattr(kafka, "read_topic", read_topic)
+    counts = logs.count_log_windows(spark, "kafka://a:9092", str(tmp_path), "t", {0: 3}, {0: 4})
+    assert counts.first().event_count == 1
+    bounds = [(each["startingOffsets"], each["endingOffsets"]) for each in asked]
+    assert bounds == [('{"t": {"0": 3}}', '{"t": {"0": 4}}')]
+
+
 @pytest.mark.concurrent
 def test_publishing_again_continues_each_partition(spark, new_folder):
     folder = new_folder()
@@ -113,13 +173,14 @@ def test_a_failed_merge_is_repeated_over_the_same_offsets(spark, tmp_path, monke
 def test_kafka_options_for_a_bounded_read():
     options = kafka.reader_options("kafka://a:9092,b:9092", "t", {0: 0, 1: 7}, {0: 500, 1: 500})
     assert options["kafka.bootstrap.servers"] == "a:9092,b:9092"
-    assert options["subscribe"] == "t" and options["failOnDataLoss"] == "false"
+    assert options["subscribe"] == "t" and options["failOnDataLoss"] == "true"
     assert json.loads(options["startingOffsets"]) == {"t": {"0": 0, "1": 7}}
     assert json.loads(options["endingOffsets"]) == {"t": {"0": 500, "1": 500}}
 
 
 def test_kafka_options_for_all_topics():
-    options = kafka.reader_options("kafka://a:9092", None, kafka.LATEST)
+    options = kafka.reader_options("kafka://a:9092", None, kafka.LATEST, skip_lost=True)
+    assert options["failOnDataLoss"] == "false"
     assert options["startingOffsets"] == "latest" and "endingOffsets" not in options
     assert "subscribePattern" in options
     with pytest.raises(ValueError, match="need a topic"):

@@ -4,6 +4,7 @@ import json
 import random
 import time
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,37 +60,50 @@ def test_wall_clock_windows_lie_in_the_run_and_hold_every_message(spark, awkward
     assert per_user == dict(run_sql(awkward_dir, sql)[1])
 
 
-def test_the_wall_clock_join_answers_every_keyed_left_row(spark, awkward_dir):
-    matches = joins.wall_clock_stream_join(spark, awkward_dir)
-    keyed = load(spark, awkward_dir, "left_feed").where("feed_key IS NOT NULL")
-    assert bag(matches.select("left_seq")) == bag(keyed.select("seq"))
-
-
-@pytest.mark.parametrize(("window_ms", "all_pairs"), [(None, False), (None, True), (7000, False)])
-def test_wall_clock_matches_follow_from_the_stored_stamps(
-    spark, awkward_dir, new_folder, window_ms, all_pairs
-):
-    output = str(new_folder())
-    arguments = (*feed_paths(awkward_dir), output, window_ms, -9000, 2, all_pairs)
-    matches = join_by_wall_clock(spark, *arguments)
-    stamped = spark.read.parquet(f"{output}/stamped").collect()
-
-    def partners(left):
-        def near(at):
-            if window_ms:
-                return at // window_ms == left.processed_ms // window_ms
-            return -9000 <= at - left.processed_ms <= 2
-
-        rights = [r for r in stamped if r.origin == "right" and r.feed_key == left.feed_key]
-        return sorted((r.processed_ms, r.seq) for r in rights if near(r.processed_ms))
-
-    found = {row.seq: partners(row) for row in stamped if row.origin == "left"}
-    if all_pairs:
-        expected = [(seq, right) for seq, rights in found.items() for _, right in rights]
-        assert bag(matches.select("left_seq", "right_seq")) == bag(expected)
-    else:
-        expected = [(seq, len(r), r[-1][1] if r else None) for seq, r in found.items()]
-        assert bag(matches.select("seq", "partner_count", "partner.seq")) == bag(expected)
+def pairs_by_stamps(lefts, rights, window_ms, lower_ms):
+    """The matching pairs of rows given as (key, seq, stamp)."""
+
+    def near(left_ms, right_ms):
+        if window_ms:
+            return left_ms // window_ms == right_ms // window_ms
+        return lower_ms <= right_ms - left_ms <= 2
+
+    candidates = product(lefts, rights)
+    return bag((a[1], b[1]) for a, b in candidates if a[0] == b[0] and near(a[2], b[2]))
+
+
+@pytest.mark.parametrize(
+    ("query", "window_ms"),
+    [(joins.wall_clock_stream_join, None), (joins.wall_clock_window_join, 20)],
+)
+def test_the_wall_clock_joins_give_every_pair_of_their_stamps(spark, awkward_dir, query, window_ms):
+    pairs = query(spark, awkward_dir).collect()
+    lefts = {(row.feed_key, row.left_seq, row.left_processed_ms) for row in pairs}
+    rights = {(row.feed_key, row.right_seq, row.right_processed_ms) for row in pairs}
+    found = bag((row.left_seq, row.right_seq) for row in pairs)
+    assert found == pairs_by_stamps(lefts, rights, window_ms, -20) and len(found) > len(lefts)
+
+
+@pytest.mark.parametrize("window_ms", [None, 7000])
+def test_wall_clock_matches_follow_from_all_stamps(spark, awkward_dir, new_folder, window_ms):
+    output, feeds = str(new_folder()), feed_paths(awkward_dir)
+    matches = join_by_wall_clock(spark, *feeds, output, window_ms, -9000, 2, keep_stamps=True)
+    stamped = spark.read.parquet(f"{output}/stamped")
+    sides = [
+        stamped.where(F.col("origin") == side).select("feed_key", "seq", "processed_ms").collect()
+        for side in ("left", "right")
+    ]
+    assert sum(map(len, sides)) == spark.read.parquet(*feeds).where("feed_key IS NOT NULL").count()
+    assert bag(matches.select("left_seq", "right_seq")) == pairs_by_stamps(*sides, window_ms, -9000)
+
+
+def test_a_backlog_is_paced_and_old_stamps_are_discarded(spark, awkward_dir, new_folder):
+    output = new_folder()
+    join_by_wall_clock(spark, *feed_paths(awkward_dir), str(output), rows_per_second=200)
+    (stamped,) = output.glob("stamped/batch=*")
+    figures = "count(*)", "max(processed_ms) - min(processed_ms)"
+    rows, span_ms = spark.read.parquet(str(stamped)).selectExpr(*figures).first()
+    assert span_ms >= 0.8 * 1000 * rows / 200
 
 
 def test_lag_quantiles_are_real_lags_near_their_rank(spark, awkward_dir):

@@ -6,6 +6,7 @@ from tests.support import assert_matches_sql
 from tidegate.queries import (
     activity,
     connected,
+    disorder,
     distribution,
     joins,
     late_data,
@@ -93,6 +94,13 @@ STREAMING_QUERIES = {
     triggers.continuous_trigger_job: triggers.CONTINUOUS_FIRINGS_SQL,
     triggers.stream_early_firings: triggers.STREAMED_EARLY_FIRINGS_SQL,
     triggers.continuous_trigger_upsert: triggers.NEWEST_FIRINGS_SQL,
+    disorder.late_pane_aggregates_job: disorder.LAG_PANES_SQL,
+    disorder.late_data_join_job: disorder.VIEWS_BEFORE_PURCHASES_SQL,
+    disorder.event_time_reorder_job: disorder.REORDERED_EVENTS_SQL,
+    logs.partition_bounds_counts_job: logs.BOUNDED_LOG_COUNTS_SQL,
+    connected.stream_state_feedback: connected.BOOKED_BALANCES_SQL,
+    triggers.stream_count_trigger_reduce: triggers.PEAK_ROWS_SQL,
+    triggers.stream_continuous_trigger_aggregate: triggers.FIRED_STATISTICS_SQL,
     words.stream_word_count_routes: words.DOCUMENT_WORD_COUNTS_SQL,
 }
 

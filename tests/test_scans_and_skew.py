@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, plan_of, session_with
+from tests.support import bag, frame, metric, plan_of, session_with
 from tidegate.operators import scans
+from tidegate.operators.count_windows import count_windows
+from tidegate.operators.joins import Interval, interval_join, window_join
 from tidegate.plans.joins import BROADCAST_BYTES_SETTING, fits_broadcast, lookup_join, salted_join
-from tidegate.plans.skew import MAX_TASK_ROWS_SETTING, task_count
+from tidegate.plans.skew import MAX_TASK_ROWS_SETTING, UNSAMPLED_ROWS_SETTING, task_count
 from tidegate.plans.slices import SLICE, Slices
+from tidegate.streaming.joins import measure_bursts
 
 pytestmark = pytest.mark.concurrent
 
@@ -115,3 +118,39 @@ def test_the_broadcast_check_measures_long_values(spark):
     assert fits_broadcast(one_row.selectExpr("'short' AS text", "array(1) AS items"))
     assert not fits_broadcast(one_row.selectExpr("repeat('x', 2000) AS text"))
     assert not fits_broadcast(one_row.selectExpr("sequence(1, 500) AS items"))
+
+
+def test_a_small_keyed_input_is_not_sampled(spark):
+    session = session_with(spark, {UNSAMPLED_ROWS_SETTING: "5000"})
+    small, large = (session.range(size).withColumn("key", F.lit(1)) for size in (5000, 5001))
+    assert [Slices.of(rows, ["key"], ["id"]).is_split for rows in (small, large)] == [False, True]
+
+
+def bursting(spark, burst):
+    """30,000 rows with keys of their own, and a burst of one key in one millisecond."""
+    return spark.range(-burst, 30_000).selectExpr("greatest(id, -1) AS key", "0L AS at", "id")
+
+
+@pytest.mark.parametrize(("join", "match"), [(window_join, 20), (interval_join, Interval(0, 2))])
+@pytest.mark.parametrize(("lefts", "rights"), [(2000, 2000), (1, 60_000), (60_000, 3)])
+def test_time_joins_are_split_by_the_pairs_that_they_make(spark, join, match, lefts, rights):
+    pairs = join(bursting(spark, lefts), bursting(spark, rights), ["key"], "at", match)
+    per_task = Counter(dict(pairs.groupBy(F.spark_partition_id()).count().collect()))
+    assert per_task.total() == lefts * rights + 30_000
+    assert max(per_task.values()) < 2 * per_task.total() / 8
+
+
+def test_only_bursting_keys_get_a_grid_for_stream_joins(spark):
+    grids = measure_bursts(bursting(spark, 900), bursting(spark, 900), ["key"], "at", 20)
+    ((_, rows, columns),) = grids.shapes
+    assert grids.columns == ["key"] and min(rows, columns) >= 5
+
+
+@pytest.mark.parametrize(("size", "every"), [(2, 2), (1, 3), (5, 2)])
+def test_count_windows_of_a_hot_key_shuffle_the_rows_once(spark, size, every):
+    rows = spark.range(30_000).selectExpr("if(id < 10_000, -1, id % 500) AS key", "id")
+    windows = count_windows(rows, ["key"], ["id"], size, [F.sum("id")], every)
+    hot = {number: total for key, number, total in windows.collect() if key == -1}
+    ends = range(every, 10_001, every)
+    assert hot == {end // every: sum(range(max(end - size, 0), end)) for end in ends}
+    assert 30_000 <= metric(windows, "Exchange", "shuffleRecordsWritten") < 31_000

@@ -11,14 +11,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, bag, run_sql, write_rows
-from tidegate.jobs import activity, feed_streams, late_data, logs, triggers, words
+from tidegate.jobs import activity, disorder, feed_streams, late_data, logs, triggers, words
 from tidegate.queries import activity as activity_sql
 from tidegate.queries import connected as connected_sql
+from tidegate.queries import disorder as disorder_sql
 from tidegate.queries import joins as joins_sql
 from tidegate.queries import late_data as late_sql
 from tidegate.queries import logs as logs_sql
 from tidegate.queries import triggers as triggers_sql
 from tidegate.queries import words as words_sql
+from tidegate.queries.sql_parts import numbered_feed
+from tidegate.queries.windows import AMOUNT_STATISTICS
 from tidegate.sinks.append import AppendTable
 from tidegate.sinks.upsert import UpsertTable
 from tidegate.sources.tables import ACTIONS, FEED, NUMBERS, TICKS, feed_paths, table_path
@@ -55,6 +58,29 @@ JOBS = {
         activity_sql.ENRICHED_ACTIONS_SQL,
     ),
     logs.count_log_windows: (LOG, {}, logs_sql.LOG_WINDOW_COUNTS_SQL),
+    logs.count_log_ranges: ([*LOG, "replay_ranges"], {}, logs_sql.BOUNDED_LOG_COUNTS_SQL),
+    disorder.reorder_events: (
+        USER_ACTIONS,
+        {},
+        disorder_sql.REORDERED_EVENTS_SQL.replace("name, event_ms,", "name, event_ms, arrival_ms,"),
+    ),
+    disorder_sql.lag_panes: (USER_ACTIONS, {}, disorder_sql.LAG_PANES_SQL),
+    disorder_sql.views_before_purchases: (
+        USER_ACTIONS,
+        {},
+        disorder_sql.VIEWS_BEFORE_PURCHASES_SQL,
+    ),
+    connected_sql.book_against_balances: (FEEDS, {}, connected_sql.BOOKED_BALANCES_SQL),
+    triggers.aggregate_continuously: (
+        ["right_feed"],
+        {"aggregate": AMOUNT_STATISTICS, "value": "amount"},
+        triggers_sql.FIRED_STATISTICS_SQL.replace("max(amount)", "min(amount), max(amount)"),
+    ),
+    triggers.emit_running_totals: (
+        ["left_feed"],
+        {},
+        f"SELECT feed_key, n, seq, running FROM {numbered_feed('left_feed')}",
+    ),
     words.keep_word_counts: (["documents"], {}, words_sql.DOCUMENT_WORD_COUNTS_SQL),
 }
 THREE_BATCHES = StreamOptions(batches=3)
@@ -270,11 +296,14 @@ def test_a_visit_is_emitted_as_soon_as_time_has_moved_past_it(spark, new_folder)
     assert bag(visits) == bag([(1, 0, 60_000, 2, 0)])
 
 
-def test_a_replay_keeps_its_order_where_file_times_cannot_be_set(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(Folder, "set_modified", lambda *_: False)
+def test_a_replay_keeps_its_order_whatever_the_times_of_its_files(spark, tmp_path):
     rows = [(seq, 0) for seq in reversed(range(48_000))]
     numbers = write_rows(tmp_path / "numbers.parquet", NUMBERS, rows)
-    delivered = triggers.replay_table(spark, numbers, f"{tmp_path}/out", ["seq"], THREE_BATCHES)
+    arguments = (spark, numbers, f"{tmp_path}/an output", ["seq"])
+    triggers.replay_table(*arguments, replace(THREE_BATCHES, stop_after=1))
+    for age_s, file in enumerate(sorted(tmp_path.glob("*/_replay/**/part-*"))):
+        os.utime(file, (time.time() - age_s,) * 2)
+    delivered = triggers.replay_table(*arguments, THREE_BATCHES)
     checks = ["count(*)", "count_if(delivery_no = seq + 1)", "count(DISTINCT batch_no)"]
     assert delivered.selectExpr(*checks).first() == (48_000, 48_000, 3)
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import bag, frame, write_rows
+from tests.support import bag, frame, metric, write_rows
 from tidegate import storage
 from tidegate.jobs.ingest import ingest_feed_files
 from tidegate.jobs.late_data import repair_window_counts
@@ -81,6 +81,24 @@ def test_rows_that_are_no_longer_live_are_deleted(spark, new_folder):
     assert table.history().where("key = 'a'").isEmpty()
 
 
+def test_one_key_reads_a_small_share_of_a_large_bucketed_table(spark, new_folder):
+    table = UpsertTable(Folder(spark, new_folder()), ["id"], compact_every=1, bucketed=True)
+    for batch in range(2):
+        table.write(spark.range(200_000, numPartitions=2).withColumn("value", F.lit(batch)), batch)
+    wanted = table.read(only=spark.range(77, 78))
+    assert bag(wanted) == bag([(77, 1)])
+    assert 0 < metric(wanted, "Scan parquet", "numOutputRows") <= 4000
+
+
+def test_scratch_tables_are_freed_when_their_computation_ends(spark):
+    with storage.Scratch(spark, "numbers") as scratch:
+        first, second = scratch.table(spark.range(3)), scratch.table(spark.range(4))
+        files = [Folder(spark, table.inputFiles()[0]) for table in (first, second)]
+        scratch.release(first, spark.range(1))
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_repeating_the_repair_changes_nothing(spark, awkward_dir, new_folder):
     arguments = (spark, table_path(awkward_dir, "user_actions"), str(new_folder()))
     assert bag(repair_window_counts(*arguments)) == bag(repair_window_counts(*arguments))

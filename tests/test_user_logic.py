@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, bag, frame, plan_of, run_sql, write_rows
 from tidegate.jobs.common import COMPLETE, KEY
 from tidegate.jobs.ingest import load_key_dimension
+from tidegate.jobs.triggers import reduce_on_count_trigger
 from tidegate.operators import callbacks
 from tidegate.operators.cogroup import apply_by_rank, apply_to_cogroups
 from tidegate.operators.folds import reduce_in_order
@@ -101,6 +102,39 @@ def test_a_python_fold_may_use_any_rule(spark):
     assert bag(folded) == bag((key, reduce(rule, a)) for key, a in amounts_by_key(rows).items())
 
 
+def _halve_and_subtract(so_far, row):
+    return {**row, "amount": abs(so_far["amount"]) // 2 - row["amount"]}
+
+
+def _add_amounts(so_far, row):
+    return {**row, "amount": so_far["amount"] + row["amount"]}
+
+
+@pytest.mark.parametrize(
+    ("rule", "settings", "reach"),
+    [
+        (_halve_and_subtract, {}, 1000),
+        (_halve_and_subtract, {"purge": True}, 3),
+        (_halve_and_subtract, {"keep_last": 5}, 5),
+        (_add_amounts, {"merge": _add_amounts}, 1000),
+    ],
+)
+def test_a_count_trigger_folds_with_any_rule_across_a_restart(
+    spark, new_folder, rule, settings, reach
+):
+    folder, rows = new_folder(), [row for row in random_feed() if row[1] is not None]
+    paths = write_rows(folder / "feed.parquet", FEED, rows), f"{folder}/out"
+    for stop_after in (1, None):
+        options = StreamOptions(stop_after=stop_after)
+        fired = reduce_on_count_trigger(spark, *paths, rule, every=3, **settings, options=options)
+    expected = [
+        (key, end // 3, reduce(rule, [{"amount": a} for a in amounts[:end][-reach:]])["amount"])
+        for key, amounts in amounts_by_key(rows).items()
+        for end in range(3, len(amounts) + 1, 3)
+    ]
+    assert bag(fired.select(*KEY, "firing", "reduced.amount")) == bag(expected)
+
+
 def test_a_python_aggregator_merges_partial_results(spark):
     median = callbacks.Aggregator(
         create=list,

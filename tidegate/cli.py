@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegate import queries
 from tidegate.jobs import (
     activity,
+    disorder,
     distribution,
     feed_streams,
     feeds,
@@ -60,12 +61,15 @@ JOBS = (
     late_data.append_closed_windows,
     late_data.backfill_panes,
     late_data.repair_window_counts,
+    disorder.reorder_events,
+    disorder.join_late_streams,
     logs.publish_events,
     logs.relay_events,
     logs.consume_log,
     logs.decode_log,
     logs.quarantine_log,
     logs.count_log_windows,
+    logs.count_log_ranges,
     logs.count_by_wall_clock,
     logs.serve_replay_requests,
     logs.merge_new_offsets,
@@ -110,9 +114,11 @@ JOBS = (
 
 
 def offsets(text: str) -> Offsets:
-    """Read ``earliest``, ``latest``, or offsets per partition such as ``0=120,1=75``."""
+    """Read ``earliest``, ``latest``, one offset, or offsets per partition: ``0=120,1=75``."""
     if text in (EARLIEST, LATEST):
         return text
+    if "=" not in text:
+        return int(text)
     return {int(partition): int(at) for partition, at in (x.split("=") for x in text.split(","))}
 
 
@@ -162,9 +168,9 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
 def _reading(annotation: typing.Any) -> dict:
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if annotation == Offsets:
+    if annotation in (Offsets, Offsets | None):
         return {"type": offsets}
-    if annotation == list[str]:
+    if annotation in (list[str], Sequence[str]):
         return {"nargs": "+"}
     if isinstance(annotation, types.UnionType):
         return {"type": typing.get_args(annotation)[0]}

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.time import MINUTE_MS
+from tidegate.functions.time import MINUTE_MS, shifted, window_end
 from tidegate.jobs.common import ARRIVAL_ORDER, TIMED, USER
 from tidegate.operators.messages import EVENT_COLUMNS, decode_messages, quarantined, usable
 from tidegate.operators.routing import connect, present
 from tidegate.operators.windows import window_counts
 from tidegate.plans.joins import fits_broadcast, salted_join
 from tidegate.sources.tables import ACTIONS, ITEM_DIMENSION, read_table
-from tidegate.streaming.clock import with_clock
-from tidegate.streaming.job import StreamJob, StreamOptions
+from tidegate.streaming.clock import append_on_clock, on_the_dial, with_clock
+from tidegate.streaming.job import REPLAY, StreamJob, StreamOptions
 from tidegate.streaming.keyed_state import split_repeats
 from tidegate.streaming.log import subscribe
 from tidegate.streaming.ordered import MicroBatch, run_ordered
@@ -20,15 +20,15 @@ from tidegate.streaming.windows import (
     distinct_estimate,
     roll_up_counts,
     sessions,
+    stored_sessions,
     window_aggregate,
 )
 
 _USER_ARRIVALS = "seq bigint, user_id bigint, action_name string, arrival_ms bigint"
 
 
-def _clocked_users(job: StreamJob, actions: str, delay_ms: int) -> DataFrame:
-    stream = job.read_ordered(actions, _USER_ARRIVALS, ARRIVAL_ORDER, present(*USER))
-    return with_clock(stream, "arrival_ms", delay_ms)
+def _arrivals(job: StreamJob, actions: str) -> dict[str, DataFrame]:
+    return {"actions": job.read_ordered(actions, _USER_ARRIVALS, ARRIVAL_ORDER, present(*USER))}
 
 
 def fan_out_actions(
@@ -125,11 +125,16 @@ def roll_up_activity(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Count per user in short windows, and append each period's totals and peak to ``periods``."""
-    job = StreamJob(spark, output, options, window_ms=window_ms, period_ms=period_ms)
-    events = _clocked_users(job, actions, delay_ms)
-    periods = roll_up_counts(events, "user_id", window_ms, period_ms)
+    job = StreamJob(spark, output, options, sizes_ms=[window_ms, period_ms], delay_ms=delay_ms)
     names = {"key_windows": "user_windows", "peak_key": "peak_user_id"}
-    return job.append(periods.withColumnsRenamed(names), "periods")
+
+    def periods(events: DataFrame) -> DataFrame:
+        clocked = with_clock(events, "arrival_ms", delay_ms)
+        counts = roll_up_counts(clocked, "user_id", "arrival_ms", window_ms, period_ms)
+        return counts.withColumnsRenamed(names)
+
+    expiry = window_end("arrival_ms", window_ms)
+    return append_on_clock(job, "periods", _arrivals(job, actions), periods, "arrival_ms", expiry)
 
 
 def estimate_active_users(
@@ -141,11 +146,16 @@ def estimate_active_users(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append each window's number of events and estimated number of users to ``windows``."""
-    job = StreamJob(spark, output, options, window_ms=window_ms)
+    job = StreamJob(spark, output, options, window_ms=window_ms, delay_ms=delay_ms)
     users = distinct_estimate("user_id").alias("user_estimate")
     aggregates = [F.expr("count(*) AS event_count"), users]
-    windows = window_aggregate(_clocked_users(job, actions, delay_ms), [], window_ms, aggregates)
-    return job.append(windows, "windows")
+
+    def windows(events: DataFrame) -> DataFrame:
+        clocked = with_clock(events, "arrival_ms", delay_ms)
+        return window_aggregate(clocked, [], "arrival_ms", window_ms, aggregates)
+
+    expiry = window_end("arrival_ms", window_ms)
+    return append_on_clock(job, "windows", _arrivals(job, actions), windows, "arrival_ms", expiry)
 
 
 def close_visits(
@@ -156,16 +166,30 @@ def close_visits(
     delay_ms: int = 0,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append a summary to ``visits`` whenever a user has been silent for over ``silence_ms``."""
-    job = StreamJob(spark, output, options, silence_ms=silence_ms)
+    """Append a summary to ``visits`` whenever a user has been silent for over ``silence_ms``.
+
+    A replay puts visits over 2000 years from 1970 into ``far_visits``, and returns both tables.
+    """
+    job = StreamJob(spark, output, options, silence_ms=silence_ms, delay_ms=delay_ms)
     summary = [
         F.expr("min(arrival_ms) AS first_ms"),
         F.expr("max(arrival_ms) AS last_ms"),
         F.expr("count(*) AS event_count"),
         F.expr("count_if(action_name = 'purchase') AS purchase_count"),
     ]
-    visits = sessions(_clocked_users(job, actions, delay_ms), USER, silence_ms, summary)
-    return job.append(visits, "visits", SESSION_SETTINGS)
+    near = on_the_dial("arrival_ms")
+
+    def visits(events: DataFrame) -> DataFrame:
+        return sessions(with_clock(events, "arrival_ms", delay_ms, near), USER, silence_ms, summary)
+
+    inputs, expiry = _arrivals(job, actions), shifted("arrival_ms", silence_ms + 1)
+    if options.mode != REPLAY:
+        return append_on_clock(job, "visits", inputs, visits, "arrival_ms", expiry)
+    closed = job.append(visits(*inputs.values()), "visits", SESSION_SETTINGS)
+    far = read_table(spark, actions, _USER_ARRIVALS).where(present(*USER)).where(f"NOT {near}")
+    far_visits = job.append_table("far_visits")
+    far_visits.write(stored_sessions(far, USER, "arrival_ms", silence_ms, summary), 0)
+    return closed.unionByName(far_visits.read())
 
 
 def drop_resent_events(

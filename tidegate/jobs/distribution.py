@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.jobs.common import KEY, ROW_COUNTER, number_window_sums, read_feeds
-from tidegate.operators.count_windows import POSITION, cut_windows
+from tidegate.operators.count_windows import cut_windows, shift_positions, with_positions
 from tidegate.operators.counters import Counters, counter_table
 from tidegate.operators.partitioning import (
     PARTITION_NO,
@@ -15,7 +15,6 @@ from tidegate.operators.partitioning import (
     route_to_partitions,
 )
 from tidegate.operators.routing import present, union_all
-from tidegate.operators.scans import running_count, scan
 from tidegate.sinks.tables import drain, write_table
 from tidegate.sources.tables import FEED, NUMBERS, read_table
 
@@ -27,8 +26,8 @@ def sum_replicated_numbers(
     rows = read_table(spark, numbers, NUMBERS).where(present("num"))
     size = rows.count()
     # All replicas have the same order, so the rows are sorted once and copied afterwards.
-    copies = replicate(scan(rows, [], ["seq"], {POSITION: running_count()}, size), replicas)
-    copies = copies.withColumn(POSITION, F.expr(f"{REPLICA} * {size}L + {POSITION}"))
+    copies = replicate(with_positions(rows, [], ["seq"], size), replicas)
+    copies = shift_positions(copies, F.expr(f"{REPLICA} * {size}L"))
     return write_table(cut_windows(copies, [], window_size, number_window_sums()), output)
 
 

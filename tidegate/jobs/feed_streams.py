@@ -1,34 +1,48 @@
 """Jobs over two live feeds: joins, co-groups, totals, and keyed state shared between them."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegate.functions.time import MINUTE_MS, shifted
-from tidegate.jobs.common import ARRIVAL_ORDER, COMPLETE, KEY, PAIR_COLUMNS, ROW_COUNTER
+from tidegate.functions.time import MINUTE_MS, shifted, window_end, window_start
+from tidegate.jobs.common import ARRIVAL_ORDER, COMPLETE, KEY, PAIR_COLUMNS, ROW_COUNTER, read_feeds
 from tidegate.operators.cogroup import SIDES
 from tidegate.operators.count_windows import POSITION
 from tidegate.operators.counters import counter_table
 from tidegate.operators.joins import Interval
+from tidegate.operators.keyed_process import KeyedProcess, Step, by_origin
 from tidegate.operators.routing import ORIGIN, connect, present, require_same_schema, union_all
 from tidegate.operators.shared_state import TIMER, Handler, SharedState
+from tidegate.plans.grids import Grids
 from tidegate.sources.tables import FEED
+from tidegate.streaming.clock import append_on_clock
 from tidegate.streaming.count_windows import count_windows
 from tidegate.streaming.job import StreamJob, StreamOptions
-from tidegate.streaming.joins import interval_join, window_cogroup, window_join
-from tidegate.streaming.keyed_state import in_time_order, share_state
+from tidegate.streaming.joins import interval_join, measure_bursts, window_cogroup, window_join
+from tidegate.streaming.keyed_state import in_time_order, run_process, share_state
 from tidegate.streaming.ordered import MicroBatch, run_ordered
-from tidegate.streaming.wall_clock import join_on_stamps, stamp
+from tidegate.streaming.wall_clock import join_on_stamps, paced, stamp
 
 # An inner join needs no batches without data: they emit nothing, and any batch drops old state.
-_INNER_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_GRIDS = "_grids.json"
 
 
 def _feeds(job: StreamJob, left: str, right: str, mark_end: bool) -> dict[str, DataFrame]:
     return job.read_together({"left": left, "right": right}, FEED, ARRIVAL_ORDER, mark_end)
 
 
+def _grids(job: StreamJob, left: str, right: str, cell_ms: int) -> Grids:
+    """Measured before the first start and then kept, because the join's state is laid out by it."""
+    if not job.folder.has(_GRIDS):
+        measured = measure_bursts(*read_feeds(job.spark, left, right), KEY, "arrival_ms", cell_ms)
+        job.folder.write_json(_GRIDS, asdict(measured))
+    return Grids(**job.folder.read_json(_GRIDS))
+
+
 def join_streams_in_windows(
     spark: SparkSession,
     left: str,
@@ -40,11 +54,15 @@ def join_streams_in_windows(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to ``pairs`` the rows of two streams that share a key and a tumbling window."""
-    job = StreamJob(spark, output, options, window_ms=window_ms, salts=salts)
-    feeds = _feeds(job, left, right, mark_end=False).values()
-    pairs = window_join(*feeds, KEY, "arrival_ms", window_ms, delay_ms, salts)
-    pairs = pairs.select(*KEY, "window_start", *PAIR_COLUMNS)
-    return job.append(pairs, "pairs", _INNER_JOIN_SETTINGS)
+    job = StreamJob(spark, output, options, window_ms=window_ms, delay_ms=delay_ms, salts=salts)
+    feeds, grids = _feeds(job, left, right, mark_end=False), _grids(job, left, right, window_ms)
+
+    def pairs(*sides: DataFrame) -> DataFrame:
+        joined = window_join(*sides, KEY, "arrival_ms", window_ms, delay_ms, salts, grids)
+        return joined.select(*KEY, "window_start", *PAIR_COLUMNS)
+
+    expiry = window_start("arrival_ms", window_ms)
+    return append_on_clock(job, "pairs", feeds, pairs, "arrival_ms", expiry, _JOIN_SETTINGS)
 
 
 def join_streams_in_interval(
@@ -62,10 +80,16 @@ def join_streams_in_interval(
 ) -> DataFrame:
     """Append to ``pairs`` each left row with its key's right rows in an interval around it."""
     interval = Interval(lower_ms, upper_ms, include_lower, include_upper)
-    job = StreamJob(spark, output, options, interval=interval, salts=salts)
-    feeds = _feeds(job, left, right, mark_end=False).values()
-    pairs = interval_join(*feeds, KEY, "arrival_ms", interval, delay_ms, salts)
-    return job.append(pairs.select(*KEY, *PAIR_COLUMNS, "gap_ms"), "pairs", _INNER_JOIN_SETTINGS)
+    job = StreamJob(spark, output, options, interval=interval, delay_ms=delay_ms, salts=salts)
+    feeds = _feeds(job, left, right, mark_end=False)
+    grids = _grids(job, left, right, interval.cell_ms)
+
+    def pairs(*sides: DataFrame) -> DataFrame:
+        joined = interval_join(*sides, KEY, "arrival_ms", interval, delay_ms, salts, grids)
+        return joined.select(*KEY, *PAIR_COLUMNS, "gap_ms")
+
+    expiry = F.col("arrival_ms")
+    return append_on_clock(job, "pairs", feeds, pairs, "arrival_ms", expiry, _JOIN_SETTINGS)
 
 
 def cogroup_streams(
@@ -78,13 +102,16 @@ def cogroup_streams(
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Append to ``groups`` each side's count and total per key and window, one-sided ones too."""
-    job = StreamJob(spark, output, options, window_ms=window_ms)
+    job = StreamJob(spark, output, options, window_ms=window_ms, delay_ms=delay_ms)
     counts = [f"count_if({ORIGIN} = '{side}') AS {side}_count" for side in SIDES]
     totals = [f"sum(if({ORIGIN} = '{side}', nvl(amount, 0), 0)) AS {side}_total" for side in SIDES]
     aggregates = [F.expr(text) for text in (*counts, *totals)]
-    feeds = _feeds(job, left, right, mark_end=True).values()
-    groups = window_cogroup(*feeds, KEY, "arrival_ms", window_ms, aggregates, delay_ms)
-    return job.append(groups, "groups")
+
+    def groups(*sides: DataFrame) -> DataFrame:
+        return window_cogroup(*sides, KEY, "arrival_ms", window_ms, aggregates, delay_ms)
+
+    feeds, expiry = _feeds(job, left, right, mark_end=True), window_end("arrival_ms", window_ms)
+    return append_on_clock(job, "groups", feeds, groups, "arrival_ms", expiry)
 
 
 def join_by_wall_clock(
@@ -95,25 +122,27 @@ def join_by_wall_clock(
     window_ms: int | None = None,
     lower_ms: int = -20,
     upper_ms: int = 2,
-    all_pairs: bool = False,
+    rows_per_second: int = 100_000,
     clock_skew_ms: int = 100,
+    keep_stamps: bool = False,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Join two streams on the real clock as their rows are processed, into ``matches``.
+    """Append to ``matches`` every pair of two streams' rows that are processed at nearly one time.
 
-    Rows match in tumbling windows if ``window_ms`` is given, else in the closed interval. The
-    result has one row per left row with its number of partners and the newest, or ``all_pairs``.
+    Rows match in tumbling windows of the real clock if ``window_ms`` is given, else in the closed
+    interval. Each row's partners grow with the speed, so a backlog is paced to ``rows_per_second``.
+    With ``keep_stamps``, all rows stay in the table ``stamped`` for audits.
     """
     match = Interval(lower_ms, upper_ms) if window_ms is None else window_ms
-    job = StreamJob(spark, output, options, match=match, all_pairs=all_pairs)
+    job = StreamJob(spark, output, options, match=match, clock_skew_ms=clock_skew_ms)
     matches, stamped = job.append_table("matches"), job.append_table("stamped")
 
     def step(batch: MicroBatch) -> None:
-        # Taken file by file, one side would be stamped well before the other.
-        merged = batch.rows.where(present(*KEY)).repartitionByRange(*ARRIVAL_ORDER)
-        rows = stamp(merged.sortWithinPartitions(*ARRIVAL_ORDER), batch.number, stamped)
-        found = join_on_stamps(batch, rows, KEY, "seq", match, all_pairs, clock_skew_ms)
-        batch.emit(matches, found)
+        released = paced(batch.rows.where(present(*KEY)), ARRIVAL_ORDER, rows_per_second)
+        rows = stamp(released, batch.number, stamped)
+        batch.emit(matches, join_on_stamps(batch, rows, KEY, match, clock_skew_ms))
+        if not keep_stamps:
+            stamped.discard_before(batch.number)
 
     run_ordered(job, connect(_feeds(job, left, right, mark_end=True)), step, inputs=SIDES)
     return matches.read()
@@ -151,15 +180,17 @@ def connect_streams(
     on_timer: Handler = Handler(),
     window_sizes: Mapping[str, int] | None = None,
     options: StreamOptions = StreamOptions(),
+    **parameters,
 ) -> dict[str, DataFrame]:
     """Run user handlers for ``left`` rows, ``right`` rows and timers over a value shared per key.
 
     A side named in ``window_sizes`` is first summed in count windows of that size, and its handler
     sees each window's ``total`` at the window's last row. What the handlers emit is appended to
-    the tables ``left``, ``right`` and ``timer``, which are returned by those names.
+    the tables ``left``, ``right`` and ``timer``, which are returned by those names. Pass the values
+    that the handlers were built from as ``parameters``, so that the job resumes only with the same.
     """
     logic = SharedState(KEY, "arrival_ms", "seq", handlers, on_timer)
-    job = StreamJob(spark, output, options, window_sizes=dict(window_sizes or {}))
+    job = StreamJob(spark, output, options, window_sizes=dict(window_sizes or {}), **parameters)
     emitting = [name for name, handler in {**handlers, TIMER: on_timer}.items() if handler.emit]
     tables = {name: job.append_table(name) for name in emitting}
     figures = [
@@ -181,6 +212,37 @@ def connect_streams(
     return {name: table.read() for name, table in tables.items()}
 
 
+def process_streams(
+    spark: SparkSession,
+    left: str,
+    right: str,
+    output: str,
+    handlers: Mapping[str, Step],
+    schema: str,
+    initial: Any = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Run Python handlers for ``left`` and ``right`` rows that read and replace a key's state.
+
+    Rows are taken by arrival time, then in the order of ``handlers``, then by ``seq``. What they
+    emit, rows of ``schema``, is appended to ``results`` with its key. Each row's outcome depends on
+    the one before, so a key's share of a micro-batch runs on one task.
+    """
+    if sorted(handlers) != sorted(SIDES):
+        raise ValueError(f"give one handler for each of {SIDES}")
+    process = KeyedProcess(by_origin(handlers), schema, initial)
+    job = StreamJob(spark, output, options, turns=list(handlers), schema=schema)
+    results, turn = job.append_table("results"), F.array_position(F.lit([*handlers]), F.col(ORIGIN))
+
+    def step(batch: MicroBatch) -> None:
+        rows = batch.rows.where(COMPLETE).withColumn("turn", turn)
+        batch = in_time_order(batch, rows, "arrival_ms")
+        batch.emit(results, run_process(batch, KEY, ["arrival_ms", "turn", "seq"], process))
+
+    run_ordered(job, connect(_feeds(job, left, right, mark_end=True)), step, "arrival_ms", SIDES)
+    return results.read()
+
+
 def read_stored_sums(
     spark: SparkSession,
     left: str,
@@ -202,7 +264,10 @@ def read_stored_sums(
         "left": Handler(emit=[*own, *stored], cancel_timer=True),
     }
     on_timer, sizes = Handler(clear=True), {"right": window_size}
-    return connect_streams(spark, left, right, output, handlers, on_timer, sizes, options)["left"]
+    tables = connect_streams(
+        spark, left, right, output, handlers, on_timer, sizes, options, timeout_ms=timeout_ms
+    )
+    return tables["left"]
 
 
 def alert_unanswered(
@@ -221,4 +286,7 @@ def alert_unanswered(
     }
     alert = [F.expr("stored.seq AS right_seq"), *KEY, F.expr("stored.amount AS right_amount")]
     on_timer = Handler(emit=[*alert, "deadline_ms"], clear=True)
-    return connect_streams(spark, left, right, output, handlers, on_timer, options=options)[TIMER]
+    tables = connect_streams(
+        spark, left, right, output, handlers, on_timer, options=options, timeout_ms=timeout_ms
+    )
+    return tables[TIMER]

@@ -157,13 +157,14 @@ def upsert_window_counts(
     lateness_ms: int = 5000,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep the table ``counts`` at the newest pane of every user and window."""
+    """Keep the table ``counts`` at each user and window's newest pane; divert to ``late``."""
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
     job = StreamJob(spark, output, options, policy=policy)
     counts = job.upsert_table("counts", [*USER, *BOUNDS], version="pane")
+    late = job.append_table("late")
 
     def step(batch: MicroBatch) -> None:
-        batch.emit(counts, newest_panes(batch, batch.rows, USER, "event_ms", "seq", policy))
+        batch.emit(counts, newest_panes(batch, batch.rows, USER, "event_ms", "seq", policy, late))
 
     run_ordered(job, job.read_ordered(actions, _USER_TIMES, ["seq"], TIMED), step, "event_ms")
     return counts.read()
@@ -179,14 +180,14 @@ def append_closed_windows(
 ) -> DataFrame:
     """Append each user's count to ``counts`` once, when the watermark closes its window.
 
-    Later rows for that window are dropped. Windows that are still open are never flushed.
+    Later rows for that window go to ``late``. Windows that are still open are never flushed.
     """
     policy = LatenessPolicy(window_ms, delay_ms)
     job = StreamJob(spark, output, options, policy=policy)
-    counts = job.append_table("counts")
+    counts, late = job.append_table("counts"), job.append_table("late")
 
     def step(batch: MicroBatch) -> None:
-        panes = newest_panes(batch, batch.rows, USER, "event_ms", "seq", policy)
+        panes = newest_panes(batch, batch.rows, USER, "event_ms", "seq", policy, late)
         batch.emit(counts, panes.drop("pane"))
 
     stream = job.read_ordered(actions, _USER_TIMES, ["seq"], TIMED, mark_end=False)
@@ -225,6 +226,7 @@ def repair_window_counts(
     """
     policy = LatenessPolicy(window_ms, delay_ms, lateness_ms)
     folder, window = Folder(spark, output), [*USER, "window_start"]
+    folder.claim(actions=actions, policy=policy)
     sums = {"event_count": "sum", "recovered_count": "sum"}
     counts = UpsertTable(folder / "counts", window, combine=sums)
     too_late = AppendTable(folder / "too_late")

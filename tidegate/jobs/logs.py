@@ -3,6 +3,8 @@
 A ``log`` is a Parquet table with the columns of ``tables.LOG``, or a ``kafka://`` location.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +30,13 @@ from tidegate.sinks.upsert import UpsertTable
 from tidegate.sources import kafka
 from tidegate.sources.kafka import EARLIEST, LATEST, Offsets
 from tidegate.sources.tables import ACTIONS, LOG, REPLAY_RANGES, read_table
-from tidegate.storage import Folder, materialize
-from tidegate.streaming.job import StreamJob, StreamOptions
-from tidegate.streaming.log import subscribe
+from tidegate.storage import Folder, Scratch, materialize
+from tidegate.streaming.job import CATCH_UP, FOLLOW, StreamJob, StreamOptions
+from tidegate.streaming.log import subscribe, subscribe_to_ranges
 from tidegate.streaming.wall_clock import PROCESSED, stamp
 
 POSITION_COLUMNS = (*PARTITION, "msg_offset", "logged_ms")
+_PUBLISHED = "_published.json"
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame:
@@ -90,17 +93,16 @@ def serve_replay_requests(spark: SparkSession, log: str, requests: str, output:
         return decode_messages(raw, keep_raw=True).select(*raw.columns, "user_id")
 
     ranges = read_table(spark, requests, REPLAY_RANGES)
-    starts, messages = replay_ranges(read_log(spark, log), ranges, with_user)
-    summaries = (
-        write_table(messages, output)
-        .groupBy("range_id")
-        .agg(
-            F.expr("max(msg_offset) AS last_offset"),
-            F.expr("count(*) AS message_count"),
-            F.expr("count(DISTINCT user_id) AS user_count"),
-        )
-    )
-    return starts.join(summaries, "range_id", "left").fillna(0, ["message_count", "user_count"])
+    figures = [
+        F.expr("max(msg_offset) AS last_offset"),
+        F.expr("count(*) AS message_count"),
+        F.expr("count(DISTINCT user_id) AS user_count"),
+    ]
+    with Scratch(spark, "replay-requests") as scratch:
+        starts, messages = replay_ranges(read_log(spark, log), ranges, scratch, with_user)
+        summaries = write_table(messages, output).groupBy("range_id").agg(*figures)
+        answers = materialize(starts.join(summaries, "range_id", "left"), "replay-summaries")
+    return answers.fillna(0, ["message_count", "user_count"])
 
 
 def consume_log(
@@ -126,9 +128,21 @@ def relay_events(
     start: Offsets = EARLIEST,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Publish behaviour events to a topic, then consume that topic from ``start``."""
-    publish_events(spark, actions, log, topic)
-    return consume_log(spark, log, output, topic, start, options)
+    """Subscribe to a topic at ``start``, publish behaviour events to it, and consume it.
+
+    The events are published in the first run only, unless that run fails while publishing.
+    """
+    if not kafka.is_kafka(log) and not Folder(spark, log).exists():
+        spark.createDataFrame([], LOG).limit(0).write.parquet(log)
+    folder, catching_up = Folder(spark, output), replace(options, mode=CATCH_UP)
+    if not folder.has(_PUBLISHED):
+        consume_log(spark, log, output, topic, start, replace(catching_up, stop_after=None))
+        publish_events(spark, actions, log, topic)
+        folder.write_json(_PUBLISHED, actions)
+    elif folder.read_json(_PUBLISHED) != actions:
+        raise ValueError(f"{output} belongs to a job that relays {folder.read_json(_PUBLISHED)}")
+    live = options if options.mode == FOLLOW else catching_up
+    return consume_log(spark, log, output, topic, start, live)
 
 
 def count_log_windows(
@@ -136,29 +150,45 @@ def count_log_windows(
     log: str,
     output: str,
     topic: str | None = None,
-    start_offset: int | None = None,
-    stop_offset: int | None = None,
+    start_offset: Offsets = EARLIEST,
+    stop_offset: Offsets | None = None,
     window_ms: int = 50,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Count each user's messages in windows of the log's own time, into the table ``counts``.
 
-    Only offsets in ``[start_offset, stop_offset)`` of every partition are read, so a bounded run
-    is repeatable. No message is late. Unusable ones go to ``quarantine``.
+    Only offsets in ``[start_offset, stop_offset)`` are read, given for all partitions or for each.
+    A start out of range means the earliest, and the job ends when all stops are reached. No message
+    is late. Unusable ones go to ``quarantine``.
     """
-    in_range = "true"
-    if start_offset is not None:
-        in_range += f" AND msg_offset >= {start_offset}L"
-    if stop_offset is not None:
-        in_range += f" AND msg_offset < {stop_offset}L"
-    job = StreamJob(spark, output, options, topic=topic, offsets=in_range, window_ms=window_ms)
+    job = StreamJob(spark, output, options, topic=topic, window_ms=window_ms)
+    return _count_windows(job, subscribe(job, log, topic, start_offset, stop_offset), window_ms)
+
+
+def count_log_ranges(
+    spark: SparkSession,
+    log: str,
+    ranges: str,
+    output: str,
+    window_ms: int = 50,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Like :func:`count_log_windows`, with each partition's start and stop taken from a table.
+
+    Several ``ranges`` of one partition are read as one, from the first start to the last stop.
+    """
+    job = StreamJob(spark, output, options, ranges=ranges, window_ms=window_ms)
+    stream = subscribe_to_ranges(job, log, read_table(spark, ranges, REPLAY_RANGES))
+    return _count_windows(job, stream, window_ms)
+
+
+def _count_windows(job: StreamJob, stream: DataFrame, window_ms: int) -> DataFrame:
     keys = ["topic", "user_id"]
     counts = job.upsert_table("counts", [*keys, *BOUNDS], combine={"event_count": "sum"})
 
     def added(messages: DataFrame) -> DataFrame:
         return window_counts(usable(messages), keys, "logged_ms", window_ms)
 
-    stream = subscribe(job, log, topic, where=in_range)
     outputs = {counts: added, job.append_table("quarantine"): quarantined}
     job.fan_out(decode_messages(stream, require=["user_id"]), outputs)
     return counts.read()

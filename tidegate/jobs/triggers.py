@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegate.functions.lists import joined
-from tidegate.jobs.common import COMPLETE, KEY, number_window_sums
+from tidegate.jobs.common import ARRIVAL_ORDER, COMPLETE, KEY, number_window_sums
 from tidegate.operators.count_windows import Retention, TriggerSums
+from tidegate.operators.folds import MergeableAggregate
+from tidegate.operators.keyed_process import RowRule, count_trigger
 from tidegate.operators.routing import present
 from tidegate.operators.windows import BOUNDS
 from tidegate.sources.tables import FEED, NUMBERS, TICKS
+from tidegate.streaming.aggregates import aggregated_firings
 from tidegate.streaming.count_windows import count_trigger_sums, global_count_windows, number_stream
 from tidegate.streaming.job import StreamJob, StreamOptions
+from tidegate.streaming.keyed_state import run_process
 from tidegate.streaming.late_data import emitted_firings
 from tidegate.streaming.ordered import MicroBatch, run_ordered
 
@@ -20,8 +24,10 @@ from tidegate.streaming.ordered import MicroBatch, run_ordered
 def _on_firings(
     job: StreamJob, ticks: str, trigger: dict, deliver: Callable[[MicroBatch, DataFrame], None]
 ) -> None:
+    late = job.append_table("late")
+
     def step(batch: MicroBatch) -> None:
-        fired = emitted_firings(batch, batch.rows, KEY, "event_ms", ["seq"], **trigger)
+        fired = emitted_firings(batch, batch.rows, KEY, "event_ms", "seq", late, **trigger)
         deliver(batch, fired.withColumn("times", joined(F.col("times"))))
 
     stream = job.read_ordered(ticks, TICKS, ["seq"], present(*KEY, "event_ms"))
@@ -39,7 +45,8 @@ def fire_continuously(
 ) -> DataFrame:
     """List each key's times per window, and append the list to ``firings`` for every interval.
 
-    With ``early``, a firing does not wait for its window to be complete.
+    With ``early``, a firing does not wait for its window to be complete. Rows for a window that
+    has closed go to ``late``.
     """
     trigger = {"window_ms": window_ms, "interval_ms": interval_ms, "early": early}
     job = StreamJob(spark, output, options, **trigger)
@@ -72,6 +79,62 @@ def upsert_continuous_firings(
     return windows.read()
 
 
+def aggregate_continuously(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    aggregate: MergeableAggregate,
+    value: str,
+    window_ms: int = 5,
+    interval_ms: int = 2,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Append ``aggregate`` of ``value`` to ``firings`` at every interval of each key's windows.
+
+    ``value`` is a SQL expression. A firing covers the rows up to its time, and comes as soon as
+    time has passed it. Rows that lie behind an earlier micro-batch go to ``late``.
+    """
+    job = StreamJob(spark, output, options, window_ms=window_ms, interval_ms=interval_ms)
+    job.define(accumulator=list(aggregate.create()), value=value)
+    firings, late = job.append_table("firings"), job.append_table("late")
+    trigger = (KEY, "arrival_ms", window_ms, interval_ms, aggregate, F.expr(value))
+
+    def step(batch: MicroBatch) -> None:
+        is_late = (F.col("arrival_ms") < F.lit(batch.newest_before)).eqNullSafe(True)
+        batch.emit(firings, aggregated_firings(batch, batch.rows.where(~is_late), *trigger))
+        batch.emit(late, batch.rows.where(is_late))
+
+    run_ordered(job, job.read_ordered(feed, FEED, ARRIVAL_ORDER, COMPLETE), step, "arrival_ms")
+    return firings.read()
+
+
+def reduce_on_count_trigger(
+    spark: SparkSession,
+    feed: str,
+    output: str,
+    rule: RowRule,
+    merge: RowRule | None = None,
+    every: int = 2,
+    purge: bool = False,
+    keep_last: int | None = None,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """After every ``every``-th row of a key, append the fold of its rows to ``firings``.
+
+    ``rule`` turns two rows, as dicts, into one. See :func:`count_trigger` for ``merge``.
+    """
+    retention = Retention(purge, keep_last)
+    process = count_trigger(rule, every, retention, FEED, merge)
+    job = StreamJob(spark, output, options, every=every, retention=retention)
+    firings = job.append_table("firings")
+
+    def step(batch: MicroBatch) -> None:
+        batch.emit(firings, run_process(batch, KEY, ["seq"], process))
+
+    run_ordered(job, job.read_ordered(feed, FEED, ["seq"], COMPLETE), step)
+    return firings.read()
+
+
 def _append_firings(job: StreamJob, feed: str, sums: TriggerSums) -> DataFrame:
     firings = job.append_table("firings")
 

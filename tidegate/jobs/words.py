@@ -1,7 +1,5 @@
 """Word counts with a side output for long words, over stored text and over a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegate.functions.text import ASCII_WORD
@@ -12,9 +10,10 @@ from tidegate.operators.routing import (
     union_all,
     word_counts,
 )
-from tidegate.sinks.tables import write_table
+from tidegate.sinks.tables import write_batch, write_table
 from tidegate.sources.files import read_text_lines
 from tidegate.sources.tables import DOCUMENTS, TEXT_LINES, read_table
+from tidegate.storage import cached
 from tidegate.streaming.job import StreamJob, StreamOptions
 
 
@@ -45,11 +44,13 @@ def keep_word_counts(
 ) -> DataFrame:
     """Keep the tables ``main`` and ``rejected`` of word counts current over a document stream."""
     job = StreamJob(spark, output, options, max_length=max_length, pattern=pattern)
-    tables = {route: job.upsert_table(route, ["word"]) for route in (MAIN_ROUTE, REJECTED_ROUTE)}
+    routes, sums = (MAIN_ROUTE, REJECTED_ROUTE), {"occurrences": "sum"}
+    tables = {route: job.upsert_table(route, ["route", "word"], combine=sums) for route in routes}
 
-    def on_route(route: str, changed: DataFrame) -> DataFrame:
-        return changed.where(changed["route"] == route)
+    def add_counts(texts: DataFrame, number: int) -> None:
+        with cached(route_words(word_counts(texts, "text", pattern), max_length)) as counts:
+            added = {tables[route]: counts.where(counts["route"] == route) for route in routes}
+            write_batch(spark, added, number)
 
-    counts = route_words(word_counts(job.read(documents, DOCUMENTS), "text", pattern), max_length)
-    job.fan_out(counts, {tables[route]: partial(on_route, route) for route in tables}, "update")
+    job.run(job.read(documents, DOCUMENTS), add_counts)
     return union_all(*[table.read() for table in tables.values()])

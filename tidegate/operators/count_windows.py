@@ -7,12 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
-from tidegate.operators.scans import running_count, running_sum, scan
+from tidegate.operators.scans import (
+    Scan,
+    rows_before_slice,
+    running_count,
+    running_sum,
+    scan_slices,
+)
+from tidegate.plans.slices import SLICE, Slices
 
 POSITION = "_position"
 RUNNING_TOTAL = "_running_total"
 _AGE = "_age"
 
+# In a hot key, the positions just before a row's slice and at its end.
+_BEFORE, _THROUGH = "_before_slice", "_through_slice"
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -48,8 +58,29 @@ def count_windows(
     By default ``every`` is ``size``, which gives consecutive windows. ``window_no`` counts from 1
     per key, and leftover rows never fire. With no keys the whole input is one sequence.
     """
-    numbered = scan(df, keys, order, {POSITION: running_count()})
-    return cut_windows(numbered, keys, size, aggregates, every)
+    return cut_windows(with_positions(df, keys, order), keys, size, aggregates, every)
+
+
+def with_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows: int | None = None,
+    **scans: Scan,
+) -> DataFrame:
+    """Add each row's ``POSITION`` in its key, and further ``scans``, for :func:`cut_windows`."""
+    slices, scans = Slices.of(df, keys, order, rows), {POSITION: running_count(), **scans}
+    if slices.is_split:
+        scans |= {_BEFORE: rows_before_slice(), _THROUGH: rows_before_slice(and_within=True)}
+    return scan_slices(slices.label(df), slices, scans)
+
+
+def shift_positions(numbered: DataFrame, by: Column) -> DataFrame:
+    """Move rows from :func:`with_positions` further back in their sequence."""
+    moved = {POSITION: F.col(POSITION)}
+    if _THROUGH in numbered.columns:
+        moved |= {_BEFORE: F.zeroifnull(_BEFORE), _THROUGH: F.col(_THROUGH)}
+    return numbered.withColumns({name: column + by for name, column in moved.items()})
 
 
 def cut_windows(
@@ -63,22 +94,33 @@ def cut_windows(
     """:func:`count_windows` on rows that already have their ``POSITION``.
 
     Rows for which the SQL condition ``may_fire`` is false can be in a window but do not fire one.
+    Rows from :func:`with_positions` are aggregated where they are, and only the few windows that
+    cross the edge of a slice are shuffled again.
     """
     every = size if every is None else every
     require_positive(size=size, every=every)
     first = f"({POSITION} + {every - 1}) div {every}"
     last = f"({POSITION} + {size - 1}) div {every}"
     window_no = first if size <= every else f"explode(sequence({first}, {last}))"
-    return (
+    members = (
         numbered.withColumn("window_no", F.expr(window_no))
         .withColumn(_AGE, F.expr(f"window_no * {every} - {POSITION}"))
         .where(f"{_AGE} < {size}")
-        .groupBy(*keys, "window_no")
-        .agg(*aggregates, F.expr(f"bool_or({_AGE} = 0 AND ({may_fire})) AS _fired"))
-        .where("_fired")
-        .drop("_fired")
     )
 
+    def fired(rows: DataFrame, *within: str) -> DataFrame:
+        is_full = F.expr(f"bool_or({_AGE} = 0 AND ({may_fire})) AS _fired")
+        windows = rows.groupBy(*keys, *within, "window_no").agg(*aggregates, is_full)
+        return windows.where("_fired").drop("_fired", *within)
+
+    if _THROUGH not in numbered.columns:
+        return fired(members)
+    if size == 1:
+        return fired(members, SLICE)
+    start, end = f"greatest(window_no * {every} - {size}, 0)", f"window_no * {every}"
+    crosses = F.expr(f"({start} < {_BEFORE} OR {end} > {_THROUGH}) IS TRUE")
+    return fired(members.where(~crosses), SLICE).union(fired(members.where(crosses)))
+
 
 @dataclass(frozen=True)
 class TriggerSums:
@@ -110,7 +152,6 @@ def count_trigger_sums(
     df: DataFrame, keys: Sequence[str], seq: str, sums: TriggerSums
 ) -> DataFrame:
     """One row per key and ``firing``, taking each key's rows in the order of ``seq``."""
-    scans = {POSITION: running_count(), RUNNING_TOTAL: running_sum(sums.value)}
-    numbered = scan(df, keys, [seq], scans)
+    numbered = with_positions(df, keys, [seq], **{RUNNING_TOTAL: running_sum(sums.value)})
     fired = cut_windows(numbered, keys, sums.size, sums.aggregates(seq), sums.every)
     return fired.withColumnRenamed("window_no", "firing")

@@ -6,7 +6,7 @@ See :mod:`tidegate.operators.callbacks` for the same with plain Python functions
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
@@ -22,7 +22,7 @@ class MergeableAggregate:
     """An incremental aggregate whose accumulator is a set of named columns.
 
     ``create`` gives the empty accumulator and ``add`` puts one value into it. ``merge`` gives, for
-    each field, the aggregate that unites any number of accumulators. ``result`` reads one out.
+    each field, the one aggregate function that unites accumulators. ``result`` reads one out.
     """
 
     create: Callable[[], Fields]
@@ -30,8 +30,13 @@ class MergeableAggregate:
     merge: Callable[[Fields], Fields]
     result: Callable[[Fields], Fields]
 
+    def stored(self) -> Fields:
+        """The accumulator of a row that holds its fields as columns."""
+        return {name: F.col(name) for name in self.create()}
 
-def _named(fields: Fields) -> list[Column]:
+
+def named(fields: Fields) -> list[Column]:
+    """The fields as a list of columns under their names."""
     return [column.alias(name) for name, column in fields.items()]
 
 
@@ -40,7 +45,27 @@ def aggregate_mergeable(
 ) -> DataFrame:
     """Run ``aggregate`` per key. Each task merges its accumulators before the shuffle."""
     merged = aggregate.merge(aggregate.add(aggregate.create(), value))
-    return df.groupBy(*keys).agg(*_named(aggregate.result(merged)))
+    return df.groupBy(*keys).agg(*named(aggregate.result(merged)))
+
+
+def running_merge(df: DataFrame, slices: Slices, merge: Fields) -> DataFrame:
+    """Replace each row's accumulator by the ``merge`` of all up to it, per key and in order.
+
+    A hot key's slices start from one extra row, which merges the slices before them.
+    """
+
+    def so_far(window: WindowSpec, last: int) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, last)
+        return {name: column.over(frame) for name, column in merge.items()}
+
+    rows = slices.label(df).withColumn("_given", F.lit(True))
+    if slices.is_split:
+        in_turn = Window.partitionBy(*slices.keys).orderBy(SLICE)
+        summaries = rows.where(slices.is_cut).groupBy(*slices.keys, SLICE).agg(*named(merge))
+        starts = summaries.withColumns({**so_far(in_turn, -1), "_turn": F.rank().over(in_turn)})
+        rows = rows.unionByName(starts.where("_turn > 1").drop("_turn"), allowMissingColumns=True)
+    in_slice = Window.partitionBy(*slices.keys, SLICE).orderBy("_given", *slices.order)
+    return slices.deal(rows).withColumns(so_far(in_slice, 0)).where("_given").drop(SLICE, "_given")
 
 
 def reduce_in_order(

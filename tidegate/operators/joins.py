@@ -1,7 +1,7 @@
 """Joins on a key and on time: in the same tumbling window, or within an interval.
 
 Time is always part of the equi-join key, so a busy key is spread over tasks and is never compared
-with itself in full.
+with itself in full. Bursts that would still make too many pairs for one task are split further.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tidegate.functions.time import shifted, window_start
 from tidegate.operators.routing import connect, present
 from tidegate.operators.scans import latest, running_sum, scan
+from tidegate.plans.grids import grid_join
 from tidegate.plans.joins import lookup_join, salted_join
+from tidegate.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def window_join(
 
     Gives the keys, ``window_start`` and the other columns prefixed ``left_`` and ``right_``.
     """
-    return salted_join(*window_sides(left, right, keys, time, size_ms), [*keys, "window_start"])
+    return grid_join(*window_sides(left, right, keys, time, size_ms), [*keys, "window_start"])
 
 
 def interval_sides(
@@ -105,7 +107,7 @@ def interval_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, interval: Interval
 ) -> DataFrame:
     """The inner join on the keys where ``gap_ms``, right time minus left, lies in ``interval``."""
-    candidates = salted_join(*interval_sides(left, right, keys, time, interval), [*keys, "_cell"])
+    candidates = grid_join(*interval_sides(left, right, keys, time, interval), [*keys, "_cell"])
     return within_interval(candidates, time, interval)
 
 
@@ -145,7 +147,8 @@ def _without_partner(
     )
     reach = {"_from": shifted(time, interval.first), "_to": shifted(time, interval.last)}
     probes = rows.where(keyed).withColumns(reach).withColumn("_cell", window_start("_from", width))
-    known = others.where(keyed).select(*keys).distinct().withColumn("_known", F.lit(True))
+    known = materialize(others.where(keyed).select(*keys).distinct(), "known-keys")
+    known = known.withColumn("_known", F.lit(True))
     matched = "_tail BETWEEN _from AND _to OR _head BETWEEN _from AND _to"
     alone = salted_join(probes, edges, [*keys, "_cell"], "left").where(f"({matched}) IS NOT TRUE")
     explained = lookup_join(alone.select(*rows.columns), known, keys, "left").select(

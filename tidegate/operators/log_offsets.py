@@ -9,10 +9,11 @@ from tidegate.arguments import require_positive
 from tidegate.functions.time import shifted
 from tidegate.operators.scans import running_count, scan
 from tidegate.plans.joins import lookup_join
-from tidegate.storage import materialize
+from tidegate.storage import Scratch, materialize
 
 PARTITION = ("topic", "partition_id")
 LOWEST_OFFSET = -(2**63)
+HIGHEST_OFFSET = 2**63 - 1
 
 # Replay requests descend through occupied stretches of 2**28, 2**18 and 2**8 offsets.
 _STRETCH_BITS = (28, 18, 8)
@@ -26,6 +27,20 @@ def end_offsets(log: DataFrame) -> DataFrame:
     )
 
 
+def united_bounds(requests: DataFrame, ends: DataFrame) -> DataFrame:
+    """Per partition of the :func:`end_offsets`, the range that spans all its ``requests``.
+
+    A ``start_offset`` that is null or out of range is first reset to the earliest, and a null
+    ``stop_offset`` means no stop. Partitions without requests are left out.
+    """
+    held = "start_offset BETWEEN earliest_offset AND end_offset"
+    by_partition = requests.join(ends, list(PARTITION)).groupBy(*PARTITION)
+    return by_partition.agg(
+        F.expr(f"min(if({held}, start_offset, earliest_offset)) AS start_offset"),
+        F.expr(f"max(coalesce(stop_offset, {HIGHEST_OFFSET}L)) AS stop_offset"),
+    )
+
+
 def audit_offsets(log: DataFrame) -> DataFrame:
     """Per partition: its offset range, missing offsets and gaps, time range and volume.
 
@@ -82,6 +97,7 @@ def filter_offsets(log: DataFrame, bounds: DataFrame, inside: bool = True) -> Da
 def replay_ranges(
     log: DataFrame,
     requests: DataFrame,
+    scratch: Scratch,
     prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
 ) -> tuple[DataFrame, DataFrame]:
     """Serve requests for ``[start_offset, stop_offset)`` of a partition, which may overlap.
@@ -93,11 +109,10 @@ def replay_ranges(
     """
     finest = _STRETCH_BITS[-1]
     blocked = log.withColumn("stretch", F.expr(f"shiftright(msg_offset, {finest})"))
-    occupied = materialize(
+    occupied = scratch.table(
         blocked.groupBy(*PARTITION, "stretch").agg(
             F.expr("min(msg_offset) AS lowest"), F.expr("max(msg_offset) AS highest")
-        ),
-        "occupied-offsets",
+        )
     )
     extents = occupied.groupBy(*PARTITION).agg(
         F.expr("min(lowest) AS lowest"), F.expr("max(highest) AS highest")
@@ -123,7 +138,7 @@ def replay_ranges(
         )
         parent = f"shiftright(lowest, {bits})"
 
-    wanted, stretch = materialize(wanted, "wanted-offsets"), [*PARTITION, "stretch"]
+    wanted, stretch = scratch.table(wanted), [*PARTITION, "stretch"]
     # A fixed number of tasks, as the output of overlapping requests can far exceed the input.
     tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     messages = (

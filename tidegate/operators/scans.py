@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidegate.plans.joins import fits_broadcast, has_fixed_size
 from tidegate.plans.skew import key_hash
 from tidegate.plans.slices import SLICE, Slices
 
@@ -55,6 +56,17 @@ def running_count() -> Scan:
     return running_sum(F.lit(1))
 
 
+def rows_before_slice(and_within: bool = False) -> Scan:
+    """How many rows of a key lie in earlier slices, or also in a row's own. Null if it is uncut."""
+    return Scan(
+        F.lit(1),
+        over=lambda column, window: F.lit(None),
+        summarize=lambda column, place: F.count(column),
+        across=lambda column, window: F.sum(column).over(_so_far(window, before=not and_within)),
+        combine=lambda own, carried: carried,
+    )
+
+
 def running_max(value: Column | str, before: bool = False) -> Scan:
     """The largest ``value`` so far; with ``before``, among the earlier rows only."""
     return Scan(
@@ -115,11 +127,14 @@ def scan_slices(
     scanned = (labelled if dealt else slices.deal(labelled)).withColumns(
         {name: each.over(each.value, window) for name, each in scans.items()}
     )
-    if not slices.cuts:
+    if not slices.is_split:
         return scanned
 
-    # There is one summary per slice, so the limit on the number of cuts bounds this broadcast.
-    carried = F.broadcast(_carried_into_slices(labelled, slices, scans))
+    # There is one summary per slice, so the limit on cuts bounds numbers. The rest is measured.
+    carried = _carried_into_slices(labelled, slices, scans)
+    summary = carried.schema["_carried"].dataType
+    if all(has_fixed_size(summary[name].dataType) for name in scans) or fits_broadcast(carried):
+        carried = F.broadcast(carried)
     same_slice = " AND ".join(f"`{name}` <=> _carried.`{name}`" for name in (SLICE, *slices.keys))
     finished = {
         name: each.combine(F.col(name), F.col(f"_carried.`{name}`")) for name, each in scans.items()

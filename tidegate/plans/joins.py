@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructField, StructType
 
 from tidegate.plans.skew import hot_key_cuts, key_hash, task_count, value_by_hash
 
@@ -29,6 +29,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
+def has_fixed_size(kind: DataType) -> bool:
+    """Whether a count of rows of this type bounds their bytes."""
+    if isinstance(kind, StructType):
+        return all(has_fixed_size(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType) and not isinstance(kind, (StringType, BinaryType))
+
+
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"{_FIELD_BYTES}L + coalesce(octet_length(`{field.name}`), 0)"
@@ -37,6 +44,12 @@ def _field_bytes(field: StructField) -> str:
     return f"{_FIELD_BYTES}L * (1 + coalesce(octet_length(to_json(`{field.name}`)), 0))"
 
 
+def require_same_key_types(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    """Raise if equal keys of the two sides could have different hashes."""
+    if one.select(*keys).dtypes != other.select(*keys).dtypes:
+        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
@@ -51,8 +64,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
-    if facts.select(*keys).dtypes != other.select(*keys).dtypes:
-        raise ValueError(f"the keys {list(keys)} must have the same types on both sides")
+    require_same_key_types(facts, other, keys)
     rows = facts.count() if rows is None else rows
     hot = hot_key_cuts(facts, keys, (), rows)
     if not hot:

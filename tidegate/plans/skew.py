@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 MIN_TASK_ROWS_SETTING = "spark.tidegate.minTaskRows"
 MAX_TASK_ROWS_SETTING = "spark.tidegate.maxTaskRows"
+UNSAMPLED_ROWS_SETTING = "spark.tidegate.unsampledRows"
 
 # A hot key is divided into pieces of a quarter of a task's share, so that their uneven sizes
 # average out. Each piece is represented by this many sampled rows.
@@ -53,6 +54,11 @@ def max_task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_TASK_ROWS_SETTING, "4000000"))
 
 
+def _unsampled_rows(spark: SparkSession) -> int:
+    """Up to this size, one task is done with any key sooner than a sampling job could find it."""
+    return min(int(spark.conf.get(UNSAMPLED_ROWS_SETTING, "100000")), max_task_rows(spark))
+
+
 def task_share(df: DataFrame, rows: int) -> float:
     """How many of ``rows`` rows one task of a shuffle should get at most."""
     conf = df.sparkSession.conf
@@ -76,7 +82,7 @@ def hot_key_cuts(
     ``SAMPLES_PER_PIECE`` short rows are collected at most, however large ``df`` is.
     """
     share = max(task_share(df, rows), rows * PIECES_PER_TASK / MAX_PIECES)
-    if rows <= share:
+    if rows <= share or keys and rows <= _unsampled_rows(df.sparkSession):
         return {}
     piece_rows = share / PIECES_PER_TASK
     fraction = min(1.0, SAMPLES_PER_PIECE / piece_rows)

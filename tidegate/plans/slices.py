@@ -20,13 +20,20 @@ class Slices:
     """Where the rows of hot keys are cut. Within a key, slice numbers never fall along ``order``.
 
     Other keys stay whole. Without keys the whole input is one hot key. The ``order`` columns are
-    integers, and a cut is a key's hash followed by values for the first few of them.
+    integers, and a cut is a key's hash followed by values for the first few of them. Rows that
+    are ``numbered_by`` a column of their slices need no cuts.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: tuple[tuple[int, ...], ...]
     tasks: int
+    numbered_by: str | None = None
+
+    @classmethod
+    def whole(cls, keys: Sequence[str], order: Sequence[str]) -> Slices:
+        """No key is cut."""
+        return cls(tuple(keys), tuple(order), (), 1)
 
     @classmethod
     def of(
@@ -41,9 +48,16 @@ class Slices:
         cuts = _shortened([(group, *place) for group, places in hot.items() for place in places])
         return cls(tuple(keys), tuple(order), cuts, task_count(df, rows))
 
+    @property
+    def is_split(self) -> bool:
+        """Whether any key has several slices."""
+        return bool(self.cuts or self.numbered_by)
+
     @property
     def is_cut(self) -> Column:
         """Whether a row belongs to a key that has cuts."""
+        if self.numbered_by:
+            return F.lit(True)
         return hash_is_in(self.keys, {cut[0] for cut in self.cuts})
 
     def label(self, df: DataFrame) -> DataFrame:
@@ -53,7 +67,7 @@ class Slices:
         generated code. It depends on values alone, so recomputed tasks agree with the first.
         """
         if not self.cuts:
-            return df.withColumn(SLICE, F.lit(0))
+            return df.withColumn(SLICE, F.col(self.numbered_by) if self.numbered_by else F.lit(0))
         labelled = df.withColumns({_HASH: key_hash(self.keys), SLICE: F.lit(0)})
         first = 1 if self.cuts[0][0] == self.cuts[-1][0] else 0
         for level in reversed(range(len(self.cuts).bit_length())):
@@ -68,7 +82,7 @@ class Slices:
 
     def deal(self, labelled: DataFrame) -> DataFrame:
         """Hand slices to tasks in turn, which loads them more evenly than hashing does."""
-        return labelled.repartitionById(self.tasks, F.col(SLICE)) if self.cuts else labelled
+        return labelled.repartitionById(self.tasks, F.col(SLICE)) if self.is_split else labelled
 
 
 def _shortened(cuts: list[tuple[int, ...]]) -> tuple[tuple[int, ...], ...]:

@@ -13,6 +13,7 @@ from tidegate.operators.windows import window_aggregate
 from tidegate.queries.sql_parts import BOTH_FEEDS, floor_to, numbered_feed
 from tidegate.sources.tables import feed_paths, load, load_feeds
 from tidegate.storage import scratch_path
+from tidegate.streaming.job import StreamOptions
 
 _COMPLETE_FEEDS = f"{BOTH_FEEDS}, complete AS (SELECT * FROM both_feeds WHERE {COMPLETE})"
 _IN_TURN = "PARTITION BY feed_key ORDER BY arrival_ms, side DESC, seq"
@@ -160,3 +161,47 @@ WITH {_COMPLETE_FEEDS}
 SELECT seq AS right_seq, feed_key, amount AS right_amount, arrival_ms + 60000 AS deadline_ms
 FROM complete
 QUALIFY side = 'right' AND coalesce(lead(arrival_ms) OVER ({_IN_TURN}) > deadline_ms, true)"""
+
+
+def _credit(balance: int, row: dict) -> tuple[int, list[tuple]]:
+    balance += row["amount"]
+    return balance, [("input2", row["seq"], row["amount"], True, balance)]
+
+
+def _debit(balance: int, row: dict) -> tuple[int, list[tuple]]:
+    accepted = row["amount"] <= balance
+    balance -= row["amount"] if accepted else 0
+    return balance, [("input", row["seq"], row["amount"], accepted, balance)]
+
+
+def book_against_balances(
+    spark: SparkSession,
+    left: str,
+    right: str,
+    output: str,
+    options: StreamOptions = StreamOptions(),
+) -> DataFrame:
+    """Book right rows as credits and left rows as debits, refusing those that are not covered."""
+    schema = "origin string, seq bigint, amount int, accepted boolean, balance bigint"
+    handlers = {"right": _credit, "left": _debit}
+    booked = feed_streams.process_streams(spark, left, right, output, handlers, schema, 0, options)
+    return booked.select("origin", "seq", *KEY, "amount", "accepted", "balance")
+
+
+def stream_state_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed credit and debit, whether its key's balance covered it, and the new balance."""
+    return book_against_balances(spark, *feed_paths(data_dir), scratch_path(spark, "balances"))
+
+
+BOOKED_BALANCES_SQL = f"""
+WITH RECURSIVE {_COMPLETE_FEEDS},
+turns AS MATERIALIZED (SELECT *, row_number() OVER ({_IN_TURN}) AS turn FROM complete),
+booked AS (
+    SELECT DISTINCT feed_key, 0::BIGINT AS turn, true AS accepted, 0::BIGINT AS balance FROM turns
+    UNION ALL
+    SELECT t.feed_key, t.turn, side = 'right' OR amount <= balance,
+           balance + CASE WHEN side = 'right' THEN amount
+                          WHEN amount <= balance THEN -amount::BIGINT ELSE 0 END
+    FROM booked b JOIN turns t ON t.feed_key = b.feed_key AND t.turn = b.turn + 1)
+SELECT if(side = 'left', 'input', 'input2') AS origin, seq, feed_key, amount, accepted, balance
+FROM turns JOIN booked USING (feed_key, turn)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegate.functions.time import MINUTE_MS, shifted, window_start
 from tidegate.jobs import feed_streams, feeds
-from tidegate.jobs.common import COMPLETE, KEY
+from tidegate.jobs.common import COMPLETE, KEY, PAIR_COLUMNS
 from tidegate.operators import joins
 from tidegate.operators.cogroup import apply_by_rank
 from tidegate.operators.routing import connect, present
@@ -65,22 +65,24 @@ def stream_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 CLOSED_INTERVAL_PAIRS_SQL = _interval_pairs_sql(-20, 2)
 
 
+def _stamped_pairs(spark: SparkSession, data_dir: str, window_ms: int | None) -> DataFrame:
+    output = scratch_path(spark, "wall-clock-matches")
+    pairs = feed_streams.join_by_wall_clock(spark, *feed_paths(data_dir), output, window_ms)
+    return pairs.select(*KEY, *PAIR_COLUMNS, "left_processed_ms", "right_processed_ms")
+
+
 def wall_clock_stream_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each left row with its key's right rows processed from 20 ms before to 2 ms after it.
+    """Every pair whose right row is processed from 20 ms before to 2 ms after the left one.
 
-    Gives their number and the newest of them; the matches differ from run to run.
+    The stamps come with the pairs, which differ from run to run.
     """
-    output = scratch_path(spark, "wall-clock-matches")
-    return feed_streams.join_by_wall_clock(spark, *feed_paths(data_dir), output).selectExpr(
-        *KEY,
-        "seq AS left_seq",
-        "amount AS left_amount",
-        "processed_ms AS left_processed_ms",
-        "partner_count",
-        "partner.seq AS right_seq",
-        "partner.amount AS right_amount",
-        "partner.processed_ms AS right_processed_ms",
-    )
+    return _stamped_pairs(spark, data_dir, window_ms=None)
+
+
+def wall_clock_window_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of rows with one key that are processed in the same 20 ms of the real clock."""
+    pairs = _stamped_pairs(spark, data_dir, window_ms=20)
+    return pairs.withColumn("window_start", window_start("left_processed_ms", 20))
 
 
 def interval_join_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,26 @@ WHERE topic = '{STEADY_TOPIC}' AND msg_offset >= 0 AND msg_offset < 500 AND user
 GROUP BY ALL"""
 
 
+def partition_bounds_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per topic, user and 50 ms, within the span of each partition's replay requests."""
+    ranges, output = table_path(data_dir, "replay_ranges"), scratch_path(spark, "bounded-counts")
+    return jobs.count_log_ranges(spark, _log(data_dir), ranges, output)
+
+
+BOUNDED_LOG_COUNTS_SQL = f"""
+WITH {MESSAGES},
+extents AS (
+    SELECT topic, partition_id, min(msg_offset) AS lowest, max(msg_offset) AS highest
+    FROM messages GROUP BY ALL),
+bounds AS (
+    SELECT topic, partition_id, max(coalesce(stop_offset, highest + 1)) AS stop,
+           min(if(start_offset BETWEEN lowest AND highest + 1, start_offset, lowest)) AS start
+    FROM replay_ranges JOIN extents USING (topic, partition_id) GROUP BY ALL)
+SELECT topic, user_id, {_WINDOW}, count(*) AS event_count
+FROM messages JOIN bounds USING (topic, partition_id)
+WHERE msg_offset >= start AND msg_offset < stop AND user_id IS NOT NULL GROUP BY ALL"""
+
+
 def restart_resume_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per topic, user and 50 ms, from a job that is stopped midway and started again."""
     log, output = _log(data_dir), scratch_path(spark, "resumed-counts")

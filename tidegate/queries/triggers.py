@@ -18,6 +18,7 @@ from tidegate.operators.routing import present
 from tidegate.operators.scans import running_sum, scan
 from tidegate.operators.windows import BOUNDS
 from tidegate.queries.sql_parts import floor_to, numbered_feed
+from tidegate.queries.windows import AMOUNT_STATISTICS
 from tidegate.sources.tables import load, table_path
 from tidegate.storage import scratch_path
 
@@ -232,3 +233,46 @@ def table_backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks as a consumer of their ordered replay receives them."""
     ticks = table_path(data_dir, "key_ticks")
     return jobs.replay_table(spark, ticks, scratch_path(spark, "backfill"), order=["seq"])
+
+
+def _larger_amount(so_far: dict, row: dict) -> dict:
+    return row if row["amount"] >= so_far["amount"] else so_far
+
+
+def stream_count_trigger_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After every second streamed row of a key, its row with the largest amount so far."""
+    feed, output = table_path(data_dir, "left_feed"), scratch_path(spark, "peak-rows")
+    fired = jobs.reduce_on_count_trigger(spark, feed, output, _larger_amount, merge=_larger_amount)
+    peak = [f"reduced.{name} AS peak_{name}" for name in ("seq", "amount", "arrival_ms")]
+    return fired.selectExpr(*KEY, "firing", "fired.seq AS fired_seq", *peak)
+
+
+PEAK_ROWS_SQL = f"""
+SELECT feed_key, n // 2 AS firing, seq AS fired_seq, peak.seq AS peak_seq,
+       peak.amount AS peak_amount, peak.arrival_ms AS peak_arrival_ms
+FROM (SELECT *, max(struct_pack(amount, seq, arrival_ms)) OVER (
+                    PARTITION BY feed_key ORDER BY seq) AS peak
+      FROM {numbered_feed("left_feed")})
+WHERE n % 2 = 0"""
+
+
+def stream_continuous_trigger_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 2 ms of a key's 5 ms windows, statistics of the amounts streamed in until then."""
+    feed, output = table_path(data_dir, "right_feed"), scratch_path(spark, "fired-statistics")
+    fired = jobs.aggregate_continuously(spark, feed, output, AMOUNT_STATISTICS, "amount")
+    return fired.drop("smallest")
+
+
+FIRED_STATISTICS_SQL = f"""
+WITH windowed AS (
+    SELECT *, {floor_to("arrival_ms", 5)} AS window_start FROM right_feed WHERE {COMPLETE}),
+moments AS (
+    SELECT feed_key, window_start, min(arrival_ms) AS opened,
+           unnest(range(window_start, window_start + 5)) AS firing_ms
+    FROM windowed GROUP BY feed_key, window_start)
+SELECT feed_key, window_start, window_start + 5 AS window_end, firing_ms, count(*) AS row_count,
+       sum(amount)::BIGINT AS total, max(amount) AS largest, sum(amount)::DOUBLE / count(*) AS mean
+FROM moments JOIN windowed USING (feed_key, window_start)
+WHERE (firing_ms % 2 = 0 AND firing_ms > opened OR firing_ms = window_start + 4)
+  AND arrival_ms <= firing_ms
+GROUP BY feed_key, window_start, firing_ms"""

@@ -1,6 +1,6 @@
 """A Parquet table that takes each numbered batch exactly once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +17,13 @@ class AppendTable:
     """One sub-folder per batch, filled by one writer at a time.
 
     Every attempt writes to a new sub-folder, which counts once Spark has marked it ``_SUCCESS``.
-    So a retried batch neither repeats rows nor has to delete anything.
+    So a retried batch neither repeats rows nor has to delete anything. ``options`` go to Parquet.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, options: Mapping[str, str] | None = None):
         self.path = folder.path
         self._folder = folder
+        self._options = {**(options or {}), _MARK_SUCCESS: "true"}
         self._schema = None
         finished = [marker.split("/")[0] for marker in folder.glob("batch=*/_SUCCESS")]
         self._parts = {int(name.removeprefix("batch=").split("_")[0]): name for name in finished}
@@ -38,7 +39,7 @@ class AppendTable:
         if batch in self._parts:
             return False
         name = self._folder.new_name(f"batch={batch:010d}_")
-        df.write.option(_MARK_SUCCESS, "true").parquet((self._folder / name).path)
+        df.write.options(**self._options).parquet((self._folder / name).path)
         self._parts[batch] = name
         return True
 

@@ -14,6 +14,10 @@ from tidegate.storage import Folder
 _BATCH = "_batch"
 _RULES = "_rules.json"
 
+_BUCKET = "_bucket"
+_MAX_PUSHED_BUCKETS = 10_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class UpsertTable:
     """A batch stores only the keys that it changes, and reading merges the changes.
@@ -26,6 +30,8 @@ class UpsertTable:
     value in that column wins, so an older result never replaces a newer one. With ``combine``, a
     map from column to ``sum``, ``min`` or ``max``, a key's rows are combined instead. Rows that
     fail the SQL condition ``live`` are deleted.
+
+    A ``bucketed`` table is sorted by a hash of its keys, so reading a few keys skips most of it.
     """
 
     def __init__(
@@ -36,6 +42,7 @@ class UpsertTable:
         combine: Mapping[str, str] | None = None,
         live: str = "true",
         compact_every: int = 16,
+        bucketed: bool = False,
     ):
         require_positive(compact_every=compact_every)
         if version and combine:
@@ -46,9 +53,10 @@ class UpsertTable:
         self._combine = combine
         self._live = live
         self._rules = {"keys": self._keys, "version": version, "combine": combine, "live": live}
+        self._rules["bucketed"] = self._bucketed = bucketed
         self._compact_every = compact_every
-        self._changes = AppendTable(folder / "changes")
-        self._bases = AppendTable(folder / "bases")
+        self._changes = AppendTable(folder / "changes", _SMALL_PAGES if bucketed else None)
+        self._bases = AppendTable(folder / "bases", _SMALL_PAGES if bucketed else None)
 
     @classmethod
     def open(cls, folder: Folder) -> UpsertTable:
@@ -74,24 +82,40 @@ class UpsertTable:
             self._folder.write_json(_RULES, self._rules)
         base, recent = self._parts(batch)
         if self._needs_new_base(base, recent):
-            self._bases.write(self._merged(self.history(batch)).where(self._live), recent[-1])
+            merged = self._merged(self.history(batch)).where(self._live)
+            if self._bucketed:
+                merged = merged.repartitionByRange(_BUCKET).sortWithinPartitions(_BUCKET)
+            self._bases.write(merged, recent[-1])
             # Plans made for this batch still read the previous base and the changes after it.
             self._bases.discard_before(base)
             self._changes.discard_before(base)
         changes = df.withColumn(_BATCH, F.expr(f"{batch}L"))
-        return self._changes.write(self._merged(changes) if self._version else changes, batch)
+        if self._version:
+            changes = self._merged(changes)
+        if self._bucketed:
+            changes = changes.withColumn(_BUCKET, F.hash(*self._keys)).sortWithinPartitions(_BUCKET)
+        return self._changes.write(changes, batch)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally as they were ``before`` a batch, or ``only`` some keys'."""
         rows = self.history(before)
         if only is not None:
+            rows = self._in_buckets_of(only, rows) if self._bucketed else rows
             wanted = only.selectExpr(*[f"`{key}` AS `_only_{key}`" for key in self._keys])
             same_key = " AND ".join(f"`{key}` <=> `_only_{key}`" for key in self._keys)
             rows = rows.join(wanted.distinct(), F.expr(same_key), "left_semi")
         base, recent = self._parts(before)
         if base >= 0 or len(recent) > 1:
             rows = self._merged(rows)
-        return rows.where(self._live).drop(_BATCH)
+        return rows.where(self._live).drop(_BATCH, _BUCKET)
+
+    def _in_buckets_of(self, only: DataFrame, rows: DataFrame) -> DataFrame:
+        """Push the keys' buckets down to the files, unless they are so many that all are read."""
+        keys = [F.col(key).cast(rows.schema[key].dataType) for key in self._keys]
+        buckets = only.select(F.hash(*keys)).distinct().head(_MAX_PUSHED_BUCKETS + 1)
+        if len(buckets) > _MAX_PUSHED_BUCKETS:
+            return rows
+        return rows.where(f"{_BUCKET} IN ({', '.join(str(row[0]) for row in buckets) or 'NULL'})")
 
     def history(self, before: int | None = None) -> DataFrame:
         """The stored rows without merging, superseded ones included. Filters reach the files."""
@@ -114,10 +138,11 @@ class UpsertTable:
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         rank = f"struct(`{self._version}`, {_BATCH})" if self._version else _BATCH
-        values = [name for name in rows.columns if name not in (*self._keys, _BATCH)]
+        keys = [name for name in rows.columns if name in (*self._keys, _BUCKET)]
+        values = [name for name in rows.columns if name not in (*keys, _BATCH)]
         if self._combine:
             merged = [f"{self._combine[name]}(`{name}`) AS `{name}`" for name in values]
         else:
             merged = [f"max_by(`{name}`, {rank}) AS `{name}`" for name in values]
         aggregates = [F.expr(text) for text in (*merged, f"max({_BATCH}) AS {_BATCH}")]
-        return rows.groupBy(*self._keys).agg(*aggregates).select(*rows.columns)
+        return rows.groupBy(*keys).agg(*aggregates).select(*rows.columns)

@@ -13,8 +13,8 @@ SCHEME = "kafka://"
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# Either ``EARLIEST``, ``LATEST`` or an offset for each partition of a topic.
-Offsets = str | Mapping[int, int]
+# ``EARLIEST``, ``LATEST``, one offset for all partitions, or one for each partition of a topic.
+Offsets = str | int | Mapping[int, int]
 
 
 def is_kafka(location: str) -> bool:
@@ -22,24 +22,38 @@ def is_kafka(location: str) -> bool:
     return location.startswith(SCHEME)
 
 
+def per_partition(offsets: int | Mapping[int, int]) -> Mapping[int, int]:
+    """The offsets, provided that they name their partitions, as the connector demands."""
+    if isinstance(offsets, int):
+        raise ValueError("Kafka needs an offset for each partition, such as 0=120,1=75")
+    return offsets
+
+
 def reader_options(
-    location: str, topic: str | None, start: Offsets = EARLIEST, stop: Offsets | None = None
+    location: str,
+    topic: str | None,
+    start: Offsets = EARLIEST,
+    stop: Offsets | None = None,
+    skip_lost: bool = False,
 ) -> dict[str, str]:
-    """Connector options for one topic, or for all. A start that is out of range is not an error."""
+    """Connector options for one topic, or for all.
+
+    Offsets that are out of range are an error. With ``skip_lost``, reading goes on at the earliest.
+    """
 
     def spelled(offsets: Offsets) -> str:
         if isinstance(offsets, str):
             return offsets
         if topic is None:
             raise ValueError("offsets per partition need a topic")
-        return json.dumps({topic: {str(partition): at for partition, at in offsets.items()}})
+        return json.dumps({topic: dict(per_partition(offsets))})
 
     return {
         "kafka.bootstrap.servers": location.removeprefix(SCHEME),
         **({"subscribePattern": ".*"} if topic is None else {"subscribe": topic}),
         "startingOffsets": spelled(start),
         **({} if stop is None else {"endingOffsets": spelled(stop)}),
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(not skip_lost).lower(),
     }
 
 
@@ -56,19 +70,30 @@ def as_log(records: DataFrame) -> DataFrame:
 
 
 def read_topic(
-    spark: SparkSession, location: str, topic: str | None, start: Offsets, stop: Offsets
+    spark: SparkSession,
+    location: str,
+    topic: str | None,
+    start: Offsets,
+    stop: Offsets,
+    skip_lost: bool = False,
 ) -> DataFrame:
     """The messages in ``[start, stop)`` of each partition, as a table."""
-    options = reader_options(location, topic, start, stop)
+    options = reader_options(location, topic, start, stop, skip_lost)
     return as_log(spark.read.format("kafka").options(**options).load())
 
 
 def stream_topic(
-    spark: SparkSession, location: str, topic: str | None, start: Offsets, batch_messages: int
+    spark: SparkSession,
+    location: str,
+    topic: str | None,
+    start: Offsets,
+    batch_messages: int,
+    skip_lost: bool = False,
 ) -> DataFrame:
     """The messages from ``start`` on, as a stream with at most ``batch_messages`` per batch."""
-    options = {**reader_options(location, topic, start), "maxOffsetsPerTrigger": batch_messages}
-    return as_log(spark.readStream.format("kafka").options(**options).load())
+    options = reader_options(location, topic, start, skip_lost=skip_lost)
+    reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
+    return as_log(reader.options(**options).load())
 
 
 def send(messages: DataFrame, location: str, topic: str) -> None:

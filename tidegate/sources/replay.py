@@ -1,7 +1,7 @@
 """Stored tables as finite streams, for backfilling streaming jobs."""
 
+import json
 import math
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +13,22 @@ from tidegate.plans.skew import max_task_rows
 from tidegate.storage import Folder
 
 END_OF_INPUT = "_end_of_input"
+RANGE = "_range"
 _MIN_FILE_ROWS = 8000
 _ONE_FILE_PER_TASK = ("maxRecordsPerFile", 0)
 _PLAN = "plan.json"
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None
 ) -> DataFrame:
     """A Parquet file or folder as a stream, oldest files first. Files added later are picked up."""
     require_positive(files_per_batch=files_per_batch)
     if Folder(spark, path).is_file():
         # Spark streams only folders and patterns, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
 def replay(
@@ -37,13 +38,15 @@ def replay(
     batches: int,
     max_files: int,
     mark_end: bool = False,
+    mark_ranges: bool = False,
 ) -> DataFrame:
     """``table`` as a stream whose micro-batches are consecutive stretches along ``order``.
 
     The table is sorted once into range files under ``folder``; a restarted job finds them there.
     It comes in ``batches`` micro-batches, or in more if one would exceed ``max_files`` full files.
     With ``mark_end`` the stream has the column ``END_OF_INPUT``, true in one closing row of nulls,
-    which tells stateful operators to flush.
+    which tells stateful operators to flush. With ``mark_ranges``, the column ``RANGE`` numbers the
+    files, which spares ordered work from cutting the rows into slices again.
     """
     require_positive(batches=batches, max_files=max_files)
     spark = table.sparkSession
@@ -53,7 +56,8 @@ def replay(
         rows = table.withColumn(END_OF_INPUT, F.lit(False))
         rows, order = rows.unionByName(marker, allowMissingColumns=True), [END_OF_INPUT, *order]
     plan = folder.read_json(_PLAN) or _stage(rows, table.count(), order, folder, batches, max_files)
-    return stream_files(spark, (folder / plan["files"]).path, rows.schema, plan["files_per_batch"])
+    schema = (rows.withColumn(RANGE, F.lit(0)) if mark_ranges else rows).schema
+    return stream_files(spark, (folder / plan["files"]).path, schema, plan["files_per_batch"])
 
 
 def release(folder: Folder, delivered: int) -> None:
@@ -72,27 +76,27 @@ def _stage(
     name = folder.new_name("files-")
     files = folder / name
     rows = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    rows = rows.withColumn(RANGE, F.spark_partition_id())
     rows.write.option(*_ONE_FILE_PER_TASK).parquet(files.path)
-
-    # The file source takes files by modification time, so those times must follow the ranges.
-    parts = sorted(files.glob("part-*"), key=lambda part: int(part.split("-")[1]))
-    files_per_batch = min(width, max(len(parts) // batches, 1))
-    seconds = enumerate(parts, start=int(time.time()) - len(parts))
-    if not all(files.set_modified(part, second * 1000) for second, part in seconds):
-        unstamped, name = name, folder.new_name("files-")
-        _copy_batch_by_batch(files, parts, files_per_batch, folder / name)
-        folder.discard(unstamped)
-    plan = {"files": name, "file_count": len(parts), "files_per_batch": files_per_batch}
+    file_count = _write_manifest(files)
+    files_per_batch = min(width, max(file_count // batches, 1))
+    plan = {"files": name, "file_count": file_count, "files_per_batch": files_per_batch}
     folder.write_json(_PLAN, plan)
     return plan
 
 
-def _copy_batch_by_batch(source: Folder, parts: list[str], per_batch: int, target: Folder) -> None:
-    """Where times cannot be set, get them in order by writing each batch's files a second apart."""
-    for start in range(0, len(parts), per_batch):
-        names = parts[start : start + per_batch]
-        rows = source.spark.read.parquet(*[(source / name).path for name in names])
-        own_file = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-        copies = rows.repartitionById(len(names), own_file.cast("int"))
-        copies.write.option(*_ONE_FILE_PER_TASK).mode("append").parquet(target.path)
-        time.sleep(1)
+def _write_manifest(files: Folder) -> int:
+    """List the files in the form in which Spark's file sink does, and say how many there are.
+
+    The file source takes files by modification time, and believes such a list. Numbering the files
+    there orders them on any file system, without touching one of them.
+    """
+    sizes = files.sizes("part-*")
+    in_order = sorted(sizes, key=lambda path: int(path.rpartition("/")[2].split("-")[1]))
+    fixed = {"isDir": False, "blockReplication": 1, "blockSize": 2**27, "action": "add"}
+    entries = [
+        json.dumps({"path": path, "size": sizes[path], "modificationTime": place, **fixed})
+        for place, path in enumerate(in_order, 1)
+    ]
+    (files / "_spark_metadata").write_text("0", "\n".join(["v1", *entries]))
+    return len(entries)

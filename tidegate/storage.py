@@ -7,11 +7,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_JOB = "_job.json"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,22 +62,45 @@ class Folder:
         """The bytes stored under an entry."""
         return self._files.getContentSummary(self._child(name)).getLength()
 
-    def read_json(self, name: str) -> Any:
-        """The content of a small JSON file, or ``None`` if there is no such file."""
-        if not self.has(name):
-            return None
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The full location and the bytes of each file that matches, from a single listing."""
+        found = self._files.globStatus(self._child(pattern)) or []
+        return {item.getPath().toUri().toString(): item.getLen() for item in found}
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._child(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def read_json(self, name: str) -> Any:
+        """The content of a small JSON file, or ``None`` if there is no such file."""
+        return json.loads(self.read_text(name)) if self.has(name) else None
+
     def write_json(self, name: str, content: Any) -> None:
-        """Publish a small new JSON file; readers see all of it or nothing."""
+        """Publish a small new JSON file."""
+        self.write_text(name, json.dumps(content))
+
+    def claim(self, **parameters) -> bool:
+        """Record what the job that writes here is run with, and say whether this is its first run.
+
+        Stored results and state mean nothing under other parameters, so those are refused.
+        """
+        given, first = json.loads(json.dumps(parameters, default=asdict)), self.read_json(_JOB)
+        if first is None:
+            self.write_json(_JOB, given)
+        elif first != given:
+            raise ValueError(f"{self.path} belongs to a job with {first}, not {given}")
+        return first is None
+
+    def write_text(self, name: str, text: str) -> None:
+        """Publish a small new file; readers see all of it or nothing."""
         draft = self._child(f".{name}.{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._child(name)):
@@ -92,12 +117,6 @@ class Folder:
         self._made_here.add(name)
         return name
 
-    def set_modified(self, name: str, epoch_ms: int) -> bool:
-        """Set a file's modification time. Says whether that worked; object stores ignore it."""
-        file = self._child(name)
-        self._files.setTimes(file, epoch_ms, -1)
-        return self._files.getFileStatus(file).getModificationTime() == epoch_ms
-
     def discard(self, name: str) -> bool:
         """Remove an entry if this very object made it, and say whether it did."""
         if name not in self._made_here:

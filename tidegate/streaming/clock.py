@@ -1,10 +1,14 @@
 """Spark's own watermark on epoch-millisecond columns, for its built-in stateful operators."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_non_negative, require_positive
+from tidegate.operators.routing import connect
 from tidegate.sources.replay import END_OF_INPUT
+from tidegate.streaming.job import REPLAY, StreamJob
 
 CLOCK = "_clock"
 
@@ -14,24 +18,29 @@ AHEAD_MS = 730_485 * 86_400_000
 _END_MS = 2 * AHEAD_MS
 
 
+def on_the_dial(time: str) -> str:
+    """SQL for whether the clock can show a time, which it can within 2000 years of 1970."""
+    return f"(`{time}` > -{AHEAD_MS}L AND `{time}` < {AHEAD_MS}L)"
+
+
 def with_clock(
     stream: DataFrame, time: str, delay_ms: int = 0, where: str = "true", name: str = CLOCK
 ) -> DataFrame:
     """The rows that meet ``where``, with a watermarked timestamp that follows ``time``.
 
-    Rows may be up to ``delay_ms`` out of order. The closing row of a replay moves the watermark
-    past all times, which flushes the operators downstream, and is then dropped. Filter through
-    ``where``, since Spark would apply a later filter first and lose that row.
+    Rows may be up to ``delay_ms`` out of order. The clock stops at the ends of its dial, so group
+    and join by ``time`` as well. The closing row of a replay moves the watermark past all times,
+    which flushes the operators downstream, and is then dropped. Filter through ``where``, since
+    Spark would apply a later filter first and lose that row.
     """
     require_non_negative(delay_ms=delay_ms)
     is_marker = END_OF_INPUT if END_OF_INPUT in stream.columns else "false"
-    reading = f"""CASE WHEN {is_marker} THEN {_END_MS}L
-                       WHEN `{time}` > -{AHEAD_MS}L AND `{time}` < {AHEAD_MS}L THEN `{time}`
-                       ELSE raise_error('{time} must be within 2000 years of 1970') END"""
-    # The extra millisecond keeps rows that tie with the newest time of an earlier batch.
+    shown = f"least(greatest(`{time}`, {1 - AHEAD_MS}L), {AHEAD_MS - 1}L)"
+    reading = f"timestamp_millis(if({is_marker}, {_END_MS}L, {shown}) + {AHEAD_MS}L)"
     return (
         stream.where(f"{is_marker} OR (`{time}` IS NOT NULL AND ({where}))")
-        .withColumn(name, F.expr(f"timestamp_millis({reading} + {AHEAD_MS}L)"))
+        .withColumn(name, F.expr(reading))
+        # The extra millisecond keeps rows that tie with the newest time of an earlier batch.
         .withWatermark(name, f"{delay_ms + 1} milliseconds")
         .where(f"{name} < timestamp_millis({_END_MS + AHEAD_MS}L)")
         .drop(END_OF_INPUT)
@@ -45,6 +54,33 @@ def clock_window(clock: str, size_ms: int) -> Column:
     return F.window(clock, f"{size_ms} milliseconds", startTime=offset)
 
 
-def epoch_ms(clock: str) -> Column:
-    """A reading of the clock, such as ``window.start``, as the time that it stands for."""
-    return F.expr(f"unix_millis({clock}) - {AHEAD_MS}L")
+def append_on_clock(
+    job: StreamJob,
+    name: str,
+    inputs: Mapping[str, DataFrame],
+    operator: Callable[..., DataFrame],
+    time: str,
+    expiry: Column,
+    settings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run ``operator(*inputs)`` into the table ``name``, and keep the rows that it cannot use.
+
+    Spark silently drops a row once its watermark has reached the row's ``expiry``, such as the end
+    of its window. In a live job these rows go to the table ``late``, with their ``origin``. So do
+    those whose ``time`` is off the dial, before they can throw the watermark off. A replay is in
+    order, and has no late rows.
+    """
+    if job.options.mode == REPLAY:
+        return job.append(operator(*inputs.values()), name, settings)
+    results = operator(*(stream.where(on_the_dial(time)) for stream in inputs.values()))
+    parts = {"result": results, "input": connect(inputs)}
+    both = connect({part: df.select(F.struct("*").alias(part)) for part, df in parts.items()})
+    table, late = job.append_table(name), job.append_table("late")
+
+    def split(rows: DataFrame, number: int) -> dict:
+        found, arrived = (rows.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in parts)
+        dropped = expiry <= job.late_watermark_ms(number) - AHEAD_MS
+        return {table: found, late: arrived.where(dropped | ~F.expr(on_the_dial(time)))}
+
+    job.run_outputs(both, split, settings)
+    return table.read()

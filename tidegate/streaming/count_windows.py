@@ -22,6 +22,14 @@ def number_stream(batch: MicroBatch, rows: DataFrame, order: Sequence[str], name
     return numbered.withColumn(name, F.col(name) + before)
 
 
+def number_by_key(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
+    """Add the column ``name``: each row's place among its key's rows, from 1 without gaps."""
+    numbered = _number_by_key(batch, rows, keys, order, 1, {}, name)
+    return numbered.where(_FRESH).drop(_FRESH).withColumnRenamed(POSITION, name)
+
+
 def global_count_windows(
     batch: MicroBatch,
     rows: DataFrame,

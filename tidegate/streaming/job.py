@@ -6,7 +6,8 @@ import threading
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ FOLLOW = "follow"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _REPLAY_BATCHES = 2
+_END_CHECK_SECONDS = 5
 _NEVER_AGAIN = "100000 days"
 _CHECKPOINT = "_checkpoint"
-_DEFINITION = "_job.json"
 
 _log = logging.getLogger(__name__)
 _starting = threading.Lock()
@@ -44,14 +45,17 @@ class StreamOptions:
     what has arrived and keep open windows for the next run, or ``follow`` to do so without end.
 
     ``batches`` asks for a replay in at least that many micro-batches. A folder is read at most
-    ``files_per_batch`` files at a time, by default one per core. ``stop_after`` stops the job after
-    that many micro-batches; running it again resumes it.
+    ``files_per_batch`` files at a time. The default is one per core, but a job that needs order
+    takes all that has arrived, since files may overlap in time. ``stop_after`` stops the job after
+    that many micro-batches; running it again resumes it. Offsets that a broker no longer holds
+    fail the job, unless it is told to ``skip_lost_offsets``.
     """
 
     mode: str = REPLAY
     batches: int | None = None
     files_per_batch: int | None = None
     stop_after: int | None = None
+    skip_lost_offsets: bool = False
 
     def __post_init__(self):
         if self.mode not in (REPLAY, CATCH_UP, FOLLOW):
@@ -75,6 +79,21 @@ class StreamJob:
         self._max_files = options.files_per_batch or spark.sparkContext.defaultParallelism
         self._inputs: list[str] = []
         self._replays: list[Folder] = []
+        self._has_ended: Callable[[], bool] | None = None
+
+    def define(self, **parameters) -> None:
+        """Add to the values that shape the job's results."""
+        self._parameters |= parameters
+
+    def end_when(self, has_ended: Callable[[], bool]) -> None:
+        """Let a job that follows its input finish once all that it waits for has arrived."""
+        self._has_ended = has_ended
+
+    def read_live(self, path: str, schema: str) -> DataFrame:
+        """A growing Parquet table as a stream in which a batch holds all that has arrived."""
+        require_columns(self.spark, path, schema)
+        self._inputs.append(path)
+        return stream_files(self.spark, path, schema, self.options.files_per_batch)
 
     def read(
         self, path: str, schema: str, where: Column | str = "true", cut_by: Sequence[str] = ()
@@ -104,33 +123,45 @@ class StreamJob:
     ) -> DataFrame:
         """A Parquet table as a stream along ``order``. A live folder is taken as it arrives."""
         if self.options.mode != REPLAY:
-            return self.read(path, schema, where)
+            return self.read_live(path, schema).where(where)
         return self.replay(path, read_table(self.spark, path, schema).where(where), order, mark_end)
 
     def read_together(
-        self, paths: Mapping[str, str], schema: str, order: Sequence[str], mark_end: bool = True
+        self,
+        paths: Mapping[str, str],
+        schema: str,
+        order: Sequence[str],
+        mark_end: bool = True,
+        where: Mapping[str, Column] | None = None,
     ) -> dict[str, DataFrame]:
-        """Several tables as ordered streams, by name.
+        """Several tables as ordered streams, by name, each with the rows that meet its ``where``.
 
         Replayed tables are cut at the same places. Cut separately, the sparser one would run ever
         further ahead, and a job that combines them would have to keep all of its lead.
         """
+        read = partial(read_table, self.spark) if self.options.mode == REPLAY else self.read_live
+        wanted = dict.fromkeys(paths, "true") | dict(where or {})
+        tables = {name: read(path, schema).where(wanted[name]) for name, path in paths.items()}
         if self.options.mode != REPLAY:
-            return {name: self.read(path, schema) for name, path in paths.items()}
-        tables = {name: read_table(self.spark, path, schema) for name, path in paths.items()}
+            return tables
         merged = self.replay(" and ".join(paths.values()), connect(tables), order, mark_end)
         is_marker, origin = F.isnull(ORIGIN), F.col(ORIGIN)
         return {name: merged.where(is_marker | (origin == name)).drop(ORIGIN) for name in paths}
 
     def replay(
-        self, path: str, table: DataFrame, order: Sequence[str], mark_end: bool = False
+        self,
+        path: str,
+        table: DataFrame,
+        order: Sequence[str],
+        mark_end: bool = False,
+        mark_ranges: bool = False,
     ) -> DataFrame:
         """``table``, which was read from ``path``, as a finite stream along ``order``."""
         staging = self.folder / "_replay" / f"input-{len(self._inputs)}"
         self._inputs.append(f"a replay of {path}")
         self._replays.append(staging)
         batches = self.options.batches or _REPLAY_BATCHES
-        return replay(table, order, staging, batches, self._max_files, mark_end)
+        return replay(table, order, staging, batches, self._max_files, mark_end, mark_ranges)
 
     def append_table(self, name: str) -> AppendTable:
         """The job's append-only result table of this name."""
@@ -158,23 +189,36 @@ class StreamJob:
         self,
         stream: DataFrame,
         outputs: Mapping[AppendTable | UpsertTable, Callable[[DataFrame], DataFrame]],
-        output_mode: str = "append",
     ) -> None:
         """Compute each micro-batch once, and write to every table what its function makes of it."""
+        self.run_outputs(stream, lambda rows, _: {table: f(rows) for table, f in outputs.items()})
+
+    def run_outputs(
+        self,
+        stream: DataFrame,
+        split: Callable[[DataFrame, int], Mapping[AppendTable | UpsertTable, DataFrame]],
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Compute each micro-batch once, and write what ``split(rows, number)`` gives per table."""
 
         def write(rows: DataFrame, number: int) -> None:
             with cached(rows):
-                batches = {table: select(rows) for table, select in outputs.items()}
-                if not write_batch(self.spark, batches, number):
+                if not write_batch(self.spark, split(rows, number), number):
                     drain(rows)
 
-        self.run(stream, write, output_mode)
+        self.run(stream, write, settings)
+
+    def late_watermark_ms(self, number: int) -> int:
+        """The watermark by which Spark drops rows in a batch: that of the batch before."""
+        if number == 0:
+            return 0
+        record = (self.folder / _CHECKPOINT).read_text(f"offsets/{number - 1}")
+        return json.loads(record.splitlines()[1])["batchWatermarkMs"]
 
     def run(
         self,
         stream: DataFrame,
         handle: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
         settings: Mapping[str, str] | None = None,
     ) -> None:
         """Call ``handle(rows, number)`` for each micro-batch, from where the last run stopped.
@@ -192,13 +236,18 @@ class StreamJob:
             handled, last = handled + 1, number
             _log.info("%s: batch %d took %.1f s", self.folder.path, last, time.monotonic() - began)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        writer = stream.writeStream.foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", checkpoint.path)
         endless = self.options.mode == FOLLOW
         if self.options.stop_after is None:
             writer = writer if endless else writer.trigger(availableNow=True)
             with self._running(writer, settings) as query:
-                query.awaitTermination()
+                if endless and self._has_ended:
+                    while not (self._has_ended() or query.awaitTermination(_END_CHECK_SECONDS)):
+                        continue
+                    query.processAllAvailable()
+                else:
+                    query.awaitTermination()
         while handled < (self.options.stop_after or 0):
             # With the next trigger far away, a query commits one batch and can be stopped at rest.
             with self._running(writer.trigger(processingTime=_NEVER_AGAIN), settings) as query:
@@ -220,15 +269,10 @@ class StreamJob:
             query.stop()
 
     def _require_same_definition(self) -> None:
-        """Stored state means nothing under other parameters, and other files would count anew."""
-        text = json.dumps({"inputs": self._inputs, **self._parameters}, default=asdict)
-        definition, first = json.loads(text), self.folder.read_json(_DEFINITION)
-        if first is None:
+        has_checkpoint = self.folder.has(_CHECKPOINT)
+        if self.folder.claim(inputs=self._inputs, **self._parameters):
             self.folder.make(_CHECKPOINT)
-            self.folder.write_json(_DEFINITION, definition)
-        elif first != definition:
-            raise ValueError(f"{self.folder.path} belongs to a job with {first}, not {definition}")
-        elif not self.folder.has(_CHECKPOINT):
+        elif not has_checkpoint:
             # Batches would be numbered from 0 again, and the tables would skip them as known.
             raise ValueError(f"{self.folder.path} has lost its checkpoint; use a new output path")
 

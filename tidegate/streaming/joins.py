@@ -1,8 +1,8 @@
 """Joins and co-groups of two live streams, on Spark's built-in stateful operators.
 
 State is dropped by the watermark of the slower stream, so either stream may run ahead. A busy key
-is spread over tasks by time. If even its single bursts are too much for a task, give the joins
-``salts``: left rows are then split that many ways, and right rows are copied to each part.
+is spread over tasks by time, and its dense bursts by the ``grids`` that it is given. If keys that
+have none yet may burst later, ``salts`` splits every key's left rows that many ways.
 """
 
 from collections.abc import Sequence
@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 from tidegate.arguments import require_positive
 from tidegate.operators.joins import Interval, interval_sides, window_sides, within_interval
 from tidegate.operators.routing import connect
+from tidegate.plans.grids import SLOT, Grids
 from tidegate.streaming.clock import CLOCK, with_clock
 from tidegate.streaming.windows import window_aggregate
 
+NO_GRIDS = Grids([], [], 1)
 
-def _salted(left: DataFrame, right: DataFrame, salts: int) -> list[DataFrame]:
-    require_positive(salts=salts)
-    own = F.pmod(F.hash(*left.columns), F.lit(salts))
-    every = F.expr(f"explode(sequence(0, {salts - 1}))")
-    return [left.withColumn("_salt", own), right.withColumn("_salt", every)]
+
+def measure_bursts(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, cell_ms: int
+) -> Grids:
+    """Grids for the keys that have dense stretches of ``cell_ms`` in stored traffic."""
+    sides = window_sides(left, right, keys, time, cell_ms)
+    return Grids.measure(*sides, [*keys, "window_start"], by=keys)
 
 
 def window_join(
@@ -32,12 +36,14 @@ def window_join(
     size_ms: int,
     delay_ms: int = 0,
     salts: int = 1,
+    grids: Grids = NO_GRIDS,
 ) -> DataFrame:
     """The batch operator's pairs; rows are kept until both streams have left their window."""
-    sides = _salted(*window_sides(left, right, keys, time, size_ms), salts)
+    require_positive(salts=salts)
+    sides = grids.spread(*window_sides(left, right, keys, time, size_ms), salts)
     whole_windows_ms = -(-delay_ms // size_ms) * size_ms
     first, second = [with_clock(side, "window_start", whole_windows_ms) for side in sides]
-    return first.join(second, [*keys, "window_start", "_salt", CLOCK]).drop("_salt", CLOCK)
+    return first.join(second, [*keys, "window_start", SLOT, CLOCK]).drop(SLOT, CLOCK)
 
 
 def interval_join(
@@ -48,19 +54,22 @@ def interval_join(
     interval: Interval,
     delay_ms: int = 0,
     salts: int = 1,
+    grids: Grids = NO_GRIDS,
 ) -> DataFrame:
     """The batch operator's pairs; rows are kept only while a partner can still come."""
-    first, second = _salted(*interval_sides(left, right, keys, time, interval), salts)
-    shared = {name: f"_right_{name}" for name in (*keys, "_cell", "_salt")}
+    require_positive(salts=salts)
+    first, second = grids.spread(*interval_sides(left, right, keys, time, interval), salts)
+    shared = {name: f"_right_{name}" for name in (*keys, "_cell", SLOT)}
     first = with_clock(first, f"left_{time}", delay_ms, name="_left_clock")
     second = with_clock(second, f"right_{time}", delay_ms, name="_right_clock")
+    # Two clocks that have stopped show no gap, so the range on them must include 0.
     conditions = [
         *[f"`{name}` = `{other}`" for name, other in shared.items()],
-        f"_right_clock >= _left_clock + INTERVAL {interval.first} MILLISECONDS",
-        f"_right_clock <= _left_clock + INTERVAL {interval.last} MILLISECONDS",
+        f"_right_clock >= _left_clock + INTERVAL {min(interval.first, 0)} MILLISECONDS",
+        f"_right_clock <= _left_clock + INTERVAL {max(interval.last, 0)} MILLISECONDS",
     ]
     pairs = first.join(second.withColumnsRenamed(shared), F.expr(" AND ".join(conditions)))
-    pairs = pairs.drop("_left_clock", "_right_clock", "_salt", *shared.values())
+    pairs = pairs.drop("_left_clock", "_right_clock", SLOT, *shared.values())
     return within_interval(pairs, time, interval)
 
 
@@ -80,4 +89,4 @@ def window_cogroup(
     keyed = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
     sides = {"left": left, "right": right}
     both = connect({name: with_clock(df, time, delay_ms, keyed) for name, df in sides.items()})
-    return window_aggregate(both, keys, size_ms, aggregates)
+    return window_aggregate(both, keys, time, size_ms, aggregates)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidegate.arguments import require_non_negative
 from tidegate.functions.time import EARLIEST_MS, shifted
+from tidegate.operators.keyed_process import KeyedProcess, emitted, final_states
 from tidegate.operators.scans import running_max, scan_slices
 from tidegate.operators.shared_state import SharedState
 from tidegate.plans.slices import Slices
@@ -40,19 +41,34 @@ def share_state(batch: MicroBatch, rows: DataFrame, logic: SharedState) -> dict[
     live = "stored IS NOT NULL OR deadline_ms IS NOT NULL"
     state = batch.keyed_state("shared", logic.keys, live)
     until_ms = None if batch.final else _reached(batch.newest)
-    earlier = None
+    is_due = F.lit(True) if batch.final else F.col("deadline_ms") < until_ms
+    earlier, timers = None, batch.recall("timers")
     if batch.number:
-        due = state.history(batch.number).where(f"deadline_ms >= {_reached(batch.newest_before)}L")
-        if until_ms is not None:
-            due = due.where(f"deadline_ms < {until_ms}L")
-        met = rows.select(*logic.keys).union(due.select(*logic.keys))
+        met = rows.select(*logic.keys).union(timers.where(is_due).select(*logic.keys))
         earlier = state.read(before=batch.number, only=met)
     trace = batch.keep(logic.trace(rows, earlier, until_ms, batch.size))
     if not batch.final:
-        batch.emit(state, logic.remaining(trace))
+        remaining = logic.remaining(trace)
+        batch.emit(state, remaining)
+        # A cancelled or moved timer stays here until it is due, and then wakes its key in vain.
+        pending = batch.with_recalled("timers", remaining.drop("stored")).where(~is_due).distinct()
+        batch.carry("timers", pending.sortWithinPartitions("deadline_ms"))
     return logic.outputs(trace)
 
 
+def run_process(
+    batch: MicroBatch, keys: Sequence[str], order: Sequence[str], process: KeyedProcess
+) -> DataFrame:
+    """What ``process`` emits for a batch's rows. Only their keys' states are read and written."""
+    state = batch.keyed_state("process", keys)
+    earlier = state.read(before=batch.number, only=batch.rows) if batch.number else None
+    trace = process.trace(batch.rows, keys, order, earlier, batch.size)
+    if not batch.final:
+        trace = batch.keep(trace)
+        batch.emit(state, final_states(trace, keys))
+    return emitted(trace, keys)
+
+
 def split_repeats(
     batch: MicroBatch, identity: Sequence[str], time: str, seq: str, timeout_ms: int
 ) -> tuple[DataFrame, DataFrame]:

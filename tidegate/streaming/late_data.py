@@ -22,8 +22,11 @@ from tidegate.operators.panes import (
 )
 from tidegate.operators.partition_watermark import partition_progress, with_slowest_time
 from tidegate.operators.scans import running_max, scan_slices
-from tidegate.operators.watermarks import ON_TIME, LatenessPolicy, judge_lateness, with_newest_time
+from tidegate.operators.watermarks import ON_TIME, TOO_LATE, LatenessPolicy, judge_lateness
+from tidegate.plans.skew import task_count
 from tidegate.plans.slices import SLICE, Slices
+from tidegate.sinks.append import AppendTable
+from tidegate.sources.replay import RANGE
 from tidegate.streaming.ordered import MicroBatch
 
 
@@ -31,8 +34,13 @@ def classify(
     batch: MicroBatch, events: DataFrame, time: str, order: Sequence[str], policy: LatenessPolicy
 ) -> DataFrame:
     """Judge each event by the watermark of all events before it, in this and earlier batches."""
-    timed = with_newest_time(events, time, order, start=batch.newest_before, rows=batch.size)
-    return judge_lateness(timed, time, policy)
+    if RANGE in events.columns:
+        slices = Slices((), tuple(order), (), task_count(events, batch.size), numbered_by=RANGE)
+    else:
+        slices = Slices.of(events, [], order, batch.size)
+    timed = scan_slices(slices.label(events), slices, {"newest_ms": running_max(time, before=True)})
+    timed = timed.withColumn("newest_ms", F.greatest("newest_ms", F.lit(batch.newest_before)))
+    return judge_lateness(timed.drop(SLICE, RANGE), time, policy)
 
 
 def classify_by_partition(
@@ -105,13 +113,15 @@ def newest_panes(
     time: str,
     seq: str,
     policy: LatenessPolicy,
+    late: AppendTable,
 ) -> DataFrame:
     """The newest pane of each closed window that this batch could still change.
 
     This is all that an upsert needs, and it shuffles only partial counts. Without allowed lateness
-    every window comes exactly once.
+    every window comes exactly once. Events that are too late go to ``late``.
     """
     classified = classify_by_deadlines(events, time, seq, policy, batch.newest_before)
+    batch.emit(late, classified.where(f"lateness = '{TOO_LATE}'")[events.columns])
     totals = window_totals(classified, keys, batch.recall("windows"))
     if batch.final:
         return totals
@@ -125,20 +135,27 @@ def emitted_firings(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
-    order: Sequence[str],
+    seq: str,
+    late: AppendTable,
     window_ms: int,
     interval_ms: int,
     early: bool = False,
 ) -> DataFrame:
     """The firings of continuously triggered windows that this batch causes.
 
-    The watermark has no delay, and rows for a closed window are dropped. By default every firing
+    The watermark has no delay, and rows for a closed window go to ``late``. By default every firing
     holds its window's complete list, so all are emitted when the window closes. With ``early``,
     each is emitted when the watermark reaches it, and holds the rows received until then.
     """
     policy = LatenessPolicy(window_ms)
-    kept = classify(batch, events, time, order, policy).where(f"lateness = '{ON_TIME}'")
-    kept = kept.select(*keys, time, *order, "window_end", "newest_ms")
+    order, needed = [seq], [*keys, time, seq, "window_end"]
+    if early:
+        classified = batch.keep(classify(batch, events, time, order, policy))
+        needed.append("newest_ms")
+    else:
+        classified = classify_by_deadlines(events, time, seq, policy, batch.newest_before)
+    batch.emit(late, classified.where(f"lateness <> '{ON_TIME}'")[events.columns])
+    kept = classified.where(f"lateness = '{ON_TIME}'")[needed]
     rows = batch.with_recalled("open_windows", kept.withColumn("_unfired", F.lit(EARLIEST_MS)))
     is_due = F.expr("firing_ms >= _unfired")
     if not batch.final:

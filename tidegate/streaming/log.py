@@ -1,9 +1,11 @@
 """Subscribing to a message log, which is a Parquet folder or a Kafka cluster."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.operators.log_offsets import PARTITION, end_offsets, filter_offsets
+from tidegate.operators.log_offsets import PARTITION, end_offsets, filter_offsets, united_bounds
 from tidegate.plans.skew import max_task_rows
 from tidegate.sources import kafka
 from tidegate.sources.kafka import EARLIEST, LATEST, Offsets
@@ -18,50 +20,114 @@ def subscribe(
     log: str,
     topic: str | None = None,
     start: Offsets = EARLIEST,
-    where: str = "true",
+    stop: Offsets | None = None,
     ordered: bool = False,
 ) -> DataFrame:
-    """The messages of one topic, or of all, that meet ``where``, as a stream from ``start``.
+    """The messages of one topic, or of all, as a stream from ``start`` up to before ``stop``.
 
     ``start`` is settled when the job first subscribes; after a stop it goes on from what it has
-    consumed. A given offset that a partition does not hold means its earliest. With ``ordered``, a
-    replayed log comes in the order in which it was written, and its end is marked.
+    consumed. A start that a partition does not hold means its earliest. A job that follows the log
+    ends once every partition has reached its stop. With ``ordered``, a replayed log comes in the
+    order in which it was written, and its end is marked.
+    """
+    if isinstance(start, str) and start not in (EARLIEST, LATEST) or isinstance(stop, str):
+        raise ValueError(f"start must be {EARLIEST}, {LATEST} or offsets, and stop must be offsets")
+    job.define(start=start, stop=stop)
+    source = (_Brokers if kafka.is_kafka(log) else _Files)(job, log, topic)
+    if stop is not None:
+        job.end_when(lambda: source.has_reached(stop))
+    if job.options.mode == REPLAY and (ordered or kafka.is_kafka(log)):
+        return job.replay(log, source.table(start, stop), _ARRIVAL_ORDER, ordered, ordered)
+    return source.stream(start, stop, ordered)
+
+
+def subscribe_to_ranges(job: StreamJob, log: str, requests: DataFrame) -> DataFrame:
+    """A Parquet log as one bounded stream, within the :func:`united_bounds` of ``requests``.
+
+    The bounds are settled when the job first subscribes.
     """
-    if isinstance(start, str) and start not in (EARLIEST, LATEST):
-        raise ValueError(f"start must be {EARLIEST}, {LATEST} or offsets, got {start!r}")
-    if kafka.is_kafka(log):
-        batch_messages = max_task_rows(job.spark) * job.spark.sparkContext.defaultParallelism
-        return kafka.stream_topic(job.spark, log, topic, start, batch_messages).where(where)
+    stored, settled = _Files(job, log, None).stored, job.append_table("_bounds")
+    settled.write(united_bounds(requests, end_offsets(stored())), 0)
+    bounds = settled.read()
+
+    def has_reached() -> bool:
+        ends = bounds.join(end_offsets(stored()), list(PARTITION))
+        return ends.where("end_offset < stop_offset").isEmpty()
+
+    job.end_when(has_reached)
+    return filter_offsets(job.read(log, LOG, cut_by=_ARRIVAL_ORDER), bounds)
+
+
+class _Files:
+    """A log in Parquet files. Offsets become filters, by which Parquet skips row groups."""
 
-    in_topic = F.lit(True) if topic is None else F.col("topic") == topic
+    def __init__(self, job: StreamJob, path: str, topic: str | None):
+        self._job, self._path = job, path
+        self._in_topic = F.lit(True) if topic is None else F.col("topic") == topic
 
-    def stored() -> DataFrame:
-        return read_table(job.spark, log, LOG).where(in_topic)
+    def stored(self) -> DataFrame:
+        return read_table(self._job.spark, self._path, LOG).where(self._in_topic)
 
-    def from_start(messages: DataFrame) -> DataFrame:
+    def table(self, start: Offsets, stop: Offsets | None) -> DataFrame:
+        return self._from(start, self.stored().where(_before(stop)))
+
+    def stream(self, start: Offsets, stop: Offsets | None, ordered: bool) -> DataFrame:
+        wanted = self._in_topic & _before(stop)
+        if ordered:
+            return self._from(start, self._job.read_live(self._path, LOG).where(wanted))
+        return self._from(start, self._job.read(self._path, LOG, wanted, _ARRIVAL_ORDER))
+
+    def has_reached(self, stop: Offsets) -> bool:
+        reached = F.coalesce(F.col("end_offset") >= _own_offset(stop), F.lit(False))
+        return bool(end_offsets(self.stored()).select(F.bool_and(reached)).first()[0])
+
+    def _from(self, start: Offsets, messages: DataFrame) -> DataFrame:
         if start == EARLIEST:
             return messages
-        backlog = job.append_table("_backlog")
-        backlog.write(_backlog(stored(), start), 0)
+        if start == 0:
+            # Logs count from 0, so this start is beyond no partition's end.
+            return messages.where("msg_offset >= 0")
+        first = F.col("end_offset") if start == LATEST else _own_offset(start)
+        held = F.when(first.between(F.col("earliest_offset"), F.col("end_offset")), first)
+        skipped = end_offsets(self.stored()).withColumns(
+            {"start_offset": F.col("earliest_offset"), "stop_offset": held}
+        )
+        backlog = self._job.append_table("_backlog")
+        backlog.write(skipped, 0)
         return filter_offsets(messages, backlog.read(), inside=False)
 
-    if ordered and job.options.mode == REPLAY:
-        return job.replay(log, from_start(stored().where(where)), _ARRIVAL_ORDER, mark_end=True)
-    return from_start(job.read(log, LOG, in_topic & F.expr(where), cut_by=_ARRIVAL_ORDER))
+
+class _Brokers:
+    """A log in Kafka. Offsets become options of the connector, which seeks to them."""
+
+    def __init__(self, job: StreamJob, location: str, topic: str | None):
+        self._where, self._lenient = (job.spark, location, topic), job.options.skip_lost_offsets
+        self._batch_messages = max_task_rows(job.spark) * job.spark.sparkContext.defaultParallelism
+
+    def table(self, start: Offsets, stop: Offsets | None) -> DataFrame:
+        end = LATEST if stop is None else stop
+        return kafka.read_topic(*self._where, start, end, self._lenient)
+
+    def stream(self, start: Offsets, stop: Offsets | None, ordered: bool) -> DataFrame:
+        messages = kafka.stream_topic(*self._where, start, self._batch_messages, self._lenient)
+        return messages.where(_before(stop))
+
+    def has_reached(self, stop: Offsets) -> bool:
+        last = {partition: max(at - 1, 0) for partition, at in kafka.per_partition(stop).items()}
+        tails = kafka.read_topic(*self._where, last, LATEST, skip_lost=True)
+        return tails.select("partition_id").distinct().count() == len(last)
 
 
-def _backlog(stored: DataFrame, start: Offsets) -> DataFrame:
-    """Per partition, the range of offsets that lies before ``start``."""
-    return end_offsets(stored).select(
-        *PARTITION,
-        F.col("earliest_offset").alias("start_offset"),
-        _first_wanted(start).alias("stop_offset"),
-    )
+def _own_offset(offsets: int | Mapping[int, int]) -> Column:
+    """The offset given for a row's partition, or null if there is none."""
+    if isinstance(offsets, int):
+        return F.lit(offsets)
+    entries = ", ".join(f"{int(partition)}L, {int(at)}L" for partition, at in offsets.items())
+    return F.expr(f"cast(map({entries}) AS map<bigint, bigint>)[partition_id]")
 
 
-def _first_wanted(start: Offsets) -> Column:
-    if start == LATEST:
-        return F.col("end_offset")
-    entries = ", ".join(f"{int(partition)}L, {int(at)}L" for partition, at in start.items())
-    given = f"cast(map({entries}) AS map<bigint, bigint>)[partition_id]"
-    return F.expr(f"if({given} BETWEEN earliest_offset AND end_offset, {given}, earliest_offset)")
+def _before(stop: int | Mapping[int, int] | None) -> Column:
+    if isinstance(stop, int):
+        return F.col("msg_offset") < stop
+    limits = [f"(partition_id <> {int(p)} OR msg_offset < {int(stop[p])})" for p in stop or ()]
+    return F.expr(" AND ".join(["true", *limits]))

@@ -66,7 +66,7 @@ class _State:
 
     def keyed(self, name: str, keys: Sequence[str], live: str) -> UpsertTable:
         if name not in self._keyed:
-            self._keyed[name] = UpsertTable(self._folder / name, keys, live=live)
+            self._keyed[name] = UpsertTable(self._folder / name, keys, live=live, bucketed=True)
         return self._keyed[name]
 
     def progress(self, batch: int) -> _Progress | None:
@@ -86,7 +86,8 @@ class MicroBatch:
     """One micro-batch, as a step sees it.
 
     ``size`` is the number of ``rows``, and ``final`` says that the input ends with them. ``newest``
-    is the time to which all inputs have come, with this batch, and ``newest_before`` without it.
+    is the time to which all inputs have come, with this batch, and ``newest_before`` without it;
+    ``each_newest_before`` has the latter for every input on its own.
     ``marks`` holds a few numbers that a step may change and finds again in the next batch.
     """
 
@@ -96,6 +97,7 @@ class MicroBatch:
     final: bool
     newest_before: int | None
     newest: int | None
+    each_newest_before: list[int | None]
     marks: dict[str, int | None]
     _state: _State
     _caches: ExitStack
@@ -167,6 +169,7 @@ def run_ordered(
                 final=all(after.ended),
                 newest_before=before.slowest,
                 newest=after.slowest,
+                each_newest_before=before.newest,
                 marks=after.marks,
                 _state=state,
                 _caches=caches,

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.functions.time import shifted, wall_clock_ms, window_end, window_start
-from tidegate.operators.joins import Interval, interval_join, interval_summary, window_join
+from tidegate.arguments import require_positive
+from tidegate.functions.time import shifted, wall_clock_ms, window_end
+from tidegate.operators.joins import Interval, interval_join, window_join
 from tidegate.operators.routing import ORIGIN
 from tidegate.sinks.append import AppendTable
 from tidegate.streaming.ordered import MicroBatch
@@ -14,6 +15,21 @@ from tidegate.streaming.ordered import MicroBatch
 PROCESSED = "processed_ms"
 
 
+def paced(rows: DataFrame, order: Sequence[str], rows_per_second: int) -> DataFrame:
+    """All rows, each task's in ``order``, released no faster than ``rows_per_second`` in all.
+
+    Read at full speed, a backlog of hours falls into a few milliseconds of the real clock, where
+    nearly all rows of a key meet each other.
+    """
+    require_positive(rows_per_second=rows_per_second)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    pause_ms = -(-1000 * tasks // rows_per_second)
+    burst = rows_per_second * pause_ms // (1000 * tasks)
+    pause = f"reflect('java.lang.Thread', 'sleep', {pause_ms}L) IS NOT NULL"
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    return ordered.where(f"monotonically_increasing_id() % {burst} > 0 OR {pause}")
+
+
 def stamp(rows: DataFrame, number: int, stamped: AppendTable) -> DataFrame:
     """A micro-batch with ``processed_ms``, stored first so that retries see the same stamps."""
     stamped.write(rows.withColumn(PROCESSED, wall_clock_ms()), number)
@@ -24,24 +40,19 @@ def join_on_stamps(
     batch: MicroBatch,
     connected: DataFrame,
     keys: Sequence[str],
-    seq: str,
     match: Interval | int,
-    all_pairs: bool,
     clock_skew_ms: int,
 ) -> DataFrame:
-    """Join the stamped rows of two origins within an interval, or a window of ``match`` ms.
+    """Every pair of stamped rows of two origins within an interval, or a window of ``match`` ms.
 
     A left row is joined once the clock, less ``clock_skew_ms`` for differences between machines,
-    has left its range. It then gives one row with its ``partner_count`` and newest ``partner``, or
-    with ``all_pairs`` one row per partner. Pairs grow with the square of the processing speed, so
-    they suit live traffic but not a backlog that is read at full speed.
+    has left its range.
     """
     if isinstance(match, Interval):
-        earliest, latest = shifted(PROCESSED, match.first), shifted(PROCESSED, match.last)
-        reach_ms, pairs = max(match.cell_ms, -match.first), interval_join
+        latest, pairs = shifted(PROCESSED, match.last), interval_join
+        reach_ms = max(match.cell_ms, -match.first)
     else:
-        earliest, latest = window_start(PROCESSED, match), window_end(PROCESSED, match) - 1
-        reach_ms, pairs = match, window_join
+        latest, pairs, reach_ms = window_end(PROCESSED, match) - 1, window_join, match
 
     rows = batch.with_recalled("unsettled", connected)
     is_left = F.col(ORIGIN) == "left"
@@ -51,6 +62,4 @@ def join_on_stamps(
         needed = F.when(is_left, latest >= now).otherwise(F.col(PROCESSED) >= now - reach_ms)
         batch.carry("unsettled", rows.where(needed))
         left = left.where(latest < now)
-    if all_pairs:
-        return pairs(left, right, keys, PROCESSED, match)
-    return interval_summary(left, right, keys, PROCESSED, seq, earliest, latest)
+    return pairs(left, right, keys, PROCESSED, match)

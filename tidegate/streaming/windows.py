@@ -6,22 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_non_negative
-from tidegate.streaming.clock import CLOCK, clock_window, epoch_ms
+from tidegate.functions.time import window_start
+from tidegate.streaming.clock import AHEAD_MS, CLOCK, clock_window
 
-# Merging sessions inside each input task keeps a busy key from being shuffled row by row.
+# Merging sessions inside each input task keeps a busy key from being shuffled row by row. It
+# suits ordered input only, as a late row may then be saved by whichever rows share its task.
 SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 def window_aggregate(
-    clocked: DataFrame, keys: Sequence[str], size_ms: int, aggregates: Sequence[Column]
+    clocked: DataFrame, keys: Sequence[str], time: str, size_ms: int, aggregates: Sequence[Column]
 ) -> DataFrame:
     """One row per key and tumbling window, with its ``window_start``."""
-    windows = clocked.groupBy(*keys, clock_window(CLOCK, size_ms)).agg(*aggregates)
-    start = epoch_ms("window.start")
-    return windows.withColumn("window", start).withColumnRenamed("window", "window_start")
+    start = window_start(time, size_ms).alias("window_start")
+    windows = clocked.groupBy(*keys, start, clock_window(CLOCK, size_ms))
+    return windows.agg(*aggregates).drop("window")
 
 
-def roll_up_counts(clocked: DataFrame, key: str, size_ms: int, period_ms: int) -> DataFrame:
+def roll_up_counts(
+    clocked: DataFrame, key: str, time: str, size_ms: int, period_ms: int
+) -> DataFrame:
     """Count rows per key in short windows, then sum those counts up over all keys per period.
 
     Gives ``period_start``, the number of ``key_windows``, their ``event_count``, and the
@@ -31,29 +35,42 @@ def roll_up_counts(clocked: DataFrame, key: str, size_ms: int, period_ms: int) -
     if period_ms % size_ms:
         raise ValueError(f"period_ms {period_ms} is not a multiple of size_ms {size_ms}")
     return (
-        clocked.groupBy(key, short)
+        clocked.groupBy(key, window_start(time, size_ms).alias("window_start"), short)
         .agg(F.expr("count(*) AS events"))
-        .groupBy(period)
+        .groupBy(window_start("window_start", period_ms).alias("period_start"), period)
         .agg(
             F.expr("count(*) AS key_windows"),
             F.expr("sum(events) AS event_count"),
             F.expr("max(events) AS peak_count"),
             F.expr(f"min(struct(-events, `{key}`)).`{key}` AS peak_key"),
         )
-        .withColumn("window", epoch_ms("window.start"))
-        .withColumnRenamed("window", "period_start")
+        .drop("window")
     )
 
 
 def sessions(
     clocked: DataFrame, keys: Sequence[str], gap_ms: int, aggregates: Sequence[Column]
 ) -> DataFrame:
-    """One row per run of a key's rows at most ``gap_ms`` apart; see ``SESSION_SETTINGS``."""
+    """One row per run of a key's rows at most ``gap_ms`` apart; see ``SESSION_SETTINGS``.
+
+    Gaps are read off the clock, so give it only times that are on the dial.
+    """
     require_non_negative(gap_ms=gap_ms)
     session = F.session_window(CLOCK, f"{gap_ms * 1000 + 1} microseconds")
     return clocked.groupBy(*keys, session).agg(*aggregates).drop("session_window")
 
 
+def stored_sessions(
+    df: DataFrame, keys: Sequence[str], time: str, gap_ms: int, aggregates: Sequence[Column]
+) -> DataFrame:
+    """:func:`sessions` of a table with any times. They end with each 4000-year turn of the dial."""
+    turn_ms, ahead = 2 * AHEAD_MS, f"(cast(`{time}` AS decimal(20)) + {AHEAD_MS})"
+    reading = f"pmod({ahead}, {turn_ms})"
+    turns = {"_turn": f"{ahead} - {reading}", CLOCK: f"timestamp_millis(bigint({reading}))"}
+    clocked = df.withColumns({name: F.expr(text) for name, text in turns.items()})
+    return sessions(clocked, [*keys, "_turn"], gap_ms, aggregates).drop("_turn")
+
+
 def distinct_estimate(column: str, precision_bits: int = 14) -> Column:
     """An aggregate for the number of distinct values, in a sketch of ``2**precision_bits`` bytes.
 
