@@ -148,7 +148,7 @@ def test_only_bursting_keys_get_a_grid_for_stream_joins(spark):
 
 @pytest.mark.parametrize(("size", "every"), [(2, 2), (1, 3), (5, 2)])
 def test_count_windows_of_a_hot_key_shuffle_the_rows_once(spark, size, every):
-    rows = spark.range(30_000).selectExpr("if(id < 10_000, -1, id % 500) AS key", "id")
+    rows = spark.range(30_000).selectExpr("if(id < 10000, -1, id % 500) AS key", "id")
     windows = count_windows(rows, ["key"], ["id"], size, [F.sum("id")], every)
     hot = {number: total for key, number, total in windows.collect() if key == -1}
     ends = range(every, 10_001, every)

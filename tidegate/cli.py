@@ -4,7 +4,6 @@ import argparse
 import importlib
 import inspect
 import logging
-import os
 import pkgutil
 import re
 import types
@@ -27,7 +26,7 @@ from tidegate.jobs import (
     triggers,
     words,
 )
-from tidegate.session import local_session
+from tidegate.session import command_session
 from tidegate.sinks.append import NothingWritten
 from tidegate.sinks.tables import write_table
 from tidegate.sources.kafka import EARLIEST, LATEST, Offsets
@@ -196,7 +195,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log.setLevel(logging.INFO)
     try:
         arguments = job_arguments(parsed.job, parsed)
-        result = parsed.job(_session(), **arguments)
+        result = parsed.job(command_session(), **arguments)
     except NothingWritten:
         log.info("no input has arrived yet")
     except (ValueError, AnalysisException) as error:
@@ -204,9 +203,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         if parsed.show:
             result.show(parsed.show, truncate=False)
-
-
-def _session() -> SparkSession:
-    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    return local_session()

@@ -1,5 +1,7 @@
 """Spark sessions for running the library on one machine."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 _FILE_SYSTEM_CHECKPOINTS = (
@@ -27,3 +29,10 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
     merged = {"spark.sql.shuffle.partitions": "8", **_LOCAL_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tidegate")
     return builder.config(map=merged).getOrCreate()
+
+
+def command_session() -> SparkSession:
+    """The session for a command: that of ``spark-submit`` if it started us, else a local one."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session()
