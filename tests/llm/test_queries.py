@@ -11,6 +11,7 @@ from tests.llm import models
 from tests.llm.corpora import DOCS, documents, edited, odd_rows, prose
 from tests.support import assert_matches_sql, bag, run_sql, write_rows
 from tidegate.llm import queries
+from tidegate.llm.__main__ import main
 from tidegate.storage import materialize
 
 pytestmark = pytest.mark.concurrent
@@ -55,10 +56,11 @@ def test_kept_bytes_match_the_model(spark, sample_dir):
     )
 
 
-def test_contamination_matches_the_model(spark, sample_dir):
-    ids, texts = sample_texts(sample_dir)
+def test_contamination_from_the_command_line_matches_the_model(spark, sample_dir, new_folder):
+    (ids, texts), output = sample_texts(sample_dir), str(new_folder() / "flagged")
+    main(["benchmark-contamination", sample_dir, output])
     expected = models.containments(texts, run_sql(sample_dir, "FROM benchmark")[1])
-    found = queries.benchmark_contamination(spark, sample_dir).select("doc_id", "matches")
+    found = spark.read.parquet(output).select("doc_id", "matches")
     assert bag(found) == bag(zip(ids, expected))
 
 
