@@ -60,7 +60,7 @@ def test_the_accuracies_of_rules_are_recovered_without_labels(spark):
     signals = frame(spark, schema, [ballot(rng.random() < 0.7) for _ in range(20_000)])
     model = fit_label_model(signals, [Rule(name, f"NOT {name}", name) for name in accuracies])
     assert model.accuracies() == pytest.approx(accuracies, abs=0.02)
-    assert model.good_share == pytest.approx(0.7, abs=0.02)
+    assert model.shares[0] == pytest.approx(0.7, abs=0.02)
     rates = "avg(int(kept = good))", "avg(int((size(objections) = 0) = good))"
     by_posterior, by_all_must_pass = model.judge(signals).selectExpr(*rates).first()
     assert by_posterior > 0.93 and by_all_must_pass < 0.6

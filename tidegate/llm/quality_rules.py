@@ -3,8 +3,13 @@
 Expectation-maximisation (Dawid and Skene, 1979) estimates from the votes on all documents how each
 rule behaves on good and on bad ones. It needs no labels. A document is then judged by its posterior
 probability of being good, so a rule that often objects to good documents counts for little.
+
+Bad documents are not all alike: spam that repeats itself may be free of markup. So each *defect* is
+a hidden class of its own. With one class for all, the estimate settles on whichever defect trips
+the most rules, and takes the others for good.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import bounds_of, owners, ranges, totals
-from tidegate.llm.columns import with_text_columns
+from tidegate.llm.columns import unused_name, with_text_columns
 from tidegate.llm.texts import Spans, Texts, occurrences, shingles
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
@@ -24,7 +29,7 @@ MAX_RULES = 12
 _SIGNALS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, n_lines bigint, n_distinct_words bigint, n_letters bigint, "
-    "n_capitals bigint, n_sentence_ends bigint"
+    "n_capitals bigint, n_sentence_ends bigint, n_odd_words bigint"
 )
 _SYMBOLS = "#*$%&|<>"
 _REPEAT_WINDOW = 5
@@ -32,33 +37,38 @@ _REPEAT_WINDOW = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes bad or good where these SQL conditions hold, bad first, and abstains elsewhere."""
+    """Votes bad or good where these SQL conditions hold, bad first, and abstains elsewhere.
+
+    Rules that look for the same ``defect`` bear each other out, so give each defect several.
+    """
 
     name: str
     bad_if: str
     good_if: str
+    defect: str = "junk"
 
     def vote(self) -> Column:
         """``BAD``, ``ABSTAIN`` or ``GOOD``. A condition that is null does not hold."""
         return F.when(F.expr(self.bad_if), BAD).when(F.expr(self.good_if), GOOD).otherwise(ABSTAIN)
 
 
-def _ratio_rule(name: str, part: str, whole: str, bad: str, good: str) -> Rule:
+def _ratio(defect: str, name: str, part: str, whole: str, bad: str, good: str) -> Rule:
     ratio = f"try_divide({part}, {whole})"
-    return Rule(name, f"{ratio} {bad}", f"{ratio} {good}")
+    return Rule(name, f"{ratio} {bad}", f"{ratio} {good}", defect)
 
 
 # Rules of thumb for prose in scripts that put spaces between words.
 STANDARD_RULES = (
-    Rule("length", "n_words < 10", "n_words >= 20"),
-    _ratio_rule("word_length", "word_chars", "n_words", "NOT BETWEEN 3 AND 12", "BETWEEN 4 AND 10"),
-    _ratio_rule("symbols", "n_symbols", "n_words", "> 0.1", "< 0.02"),
-    _ratio_rule("letters", "n_letters", "word_chars", "< 0.7", "> 0.85"),
-    _ratio_rule("capitals", "n_capitals", "n_letters", "> 0.3", "< 0.1"),
-    _ratio_rule("sentences", "n_sentence_ends", "n_words", "> 0.5", "BETWEEN 0.02 AND 0.25"),
-    _ratio_rule("repeated_lines", "n_dup_lines", "n_lines", "> 0.3", "< 0.1"),
-    _ratio_rule("repeated_phrases", "n_repeat_words", "n_words", "> 0.2", "< 0.05"),
-    _ratio_rule("vocabulary", "n_distinct_words", "pow(n_words, 0.8)", "< 0.5", "> 1"),
+    _ratio("markup", "symbols", "n_symbols", "n_words", "> 0.1", "< 0.02"),
+    _ratio("markup", "odd_words", "n_odd_words", "n_words", "> 0.3", "< 0.1"),
+    _ratio("markup", "letters", "n_letters", "word_chars", "< 0.7", "> 0.85"),
+    _ratio("markup", "word_length", "word_chars", "n_words", "NOT BETWEEN 3 AND 12", "<= 10"),
+    _ratio("shouting", "capitals", "n_capitals", "n_letters", "> 0.3", "< 0.1"),
+    _ratio("shouting", "sentences", "n_sentence_ends", "n_words", "> 0.5", "BETWEEN 0.02 AND 0.25"),
+    _ratio("filler", "repeated_lines", "n_dup_lines", "n_lines", "> 0.3", "< 0.1"),
+    _ratio("filler", "repeated_phrases", "n_repeat_words", "n_words", "> 0.2", "< 0.05"),
+    _ratio("filler", "vocabulary", "n_distinct_words", "pow(n_words, 0.8)", "< 0.5", "> 1"),
+    Rule("length", "n_words < 10", "n_words >= 20", "filler"),
 )
 
 
@@ -67,8 +77,9 @@ def with_text_signals(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts code points in words. ``n_lines`` counts lines with a word, and
     ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words in five-word
-    windows that the text holds more than once. Characters beyond ASCII count as letters. Rows are
-    handled one by one, so ids and repeats do not matter, and other columns are passed on.
+    windows that the text holds more than once. ``n_odd_words`` have no letter among their last two
+    characters, where all beyond ASCII count as letters. Rows are handled one by one, so ids and
+    repeats do not matter, and other columns are passed on.
     """
     return with_text_columns(docs, _SIGNALS, lambda: _signals)
 
@@ -77,6 +88,8 @@ def _signals(texts: Texts) -> dict[str, np.ndarray]:
     words = texts.words()
     word_hashes, text_of_word = texts.hashes(words), owners(words.counts)
     lines = _lines_with_words(texts, words)
+    letters = texts.letters()
+    is_odd = ~(letters[words.ends - 1] | letters[np.maximum(words.ends - 2, words.starts)])
     continuations = texts.count(texts.between("\x80", "\xbf"))
     return {
         "n_words": words.counts,
@@ -86,9 +99,10 @@ def _signals(texts: Texts) -> dict[str, np.ndarray]:
         "n_repeat_words": totals(text_of_word, _in_repeats(word_hashes, words.counts), len(texts)),
         "n_lines": lines.counts,
         "n_distinct_words": _distinct_counts(word_hashes, words.counts),
-        "n_letters": texts.count(texts.letters()) - continuations,
+        "n_letters": texts.count(letters) - continuations,
         "n_capitals": texts.count(texts.between("A", "Z")),
         "n_sentence_ends": totals(text_of_word, texts.among(".!?")[words.ends - 1], len(texts)),
+        "n_odd_words": totals(text_of_word, is_odd, len(texts)),
     }
 
 
@@ -116,33 +130,38 @@ def _in_repeats(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and ``likelihoods[is_good, rule, vote]``."""
+    """The ``shares`` of the classes, and ``likelihoods[class, rule, vote]``. Class 0 is good.
+
+    Likelihoods are given that the rule votes. An abstention says nothing, and has the factor 1.
+    """
 
     rules: tuple[Rule, ...]
-    good_share: float
+    shares: np.ndarray
     likelihoods: np.ndarray
 
     def accuracies(self) -> dict[str, float]:
         """For each rule, the estimated probability that it is right when it votes."""
-        bad, good = map(np.multiply, self.likelihoods, (1 - self.good_share, self.good_share))
+        good, *defective = self.likelihoods * self.shares[:, None, None]
+        bad = sum(defective)
         right, wrong = bad[:, BAD] + good[:, GOOD], bad[:, GOOD] + good[:, BAD]
         return {rule.name: float(each) for rule, each in zip(self.rules, right / (right + wrong))}
 
     def judge(self, signals: DataFrame, min_probability: float = 0.5) -> DataFrame:
         """Add ``p_good``, the verdict ``kept``, and the ``objections``: the rules that vote bad."""
-        weights = np.log(self.likelihoods[1] / self.likelihoods[0]).tolist()
-        log_odds = F.lit(float(np.log(self.good_share / (1 - self.good_share))))
-        for rule, by_vote in zip(self.rules, weights):
-            log_odds += F.lit(by_vote)[rule.vote()]
-        p_good = 1 / (1 + F.exp(-log_odds))
-        objections = [F.when(rule.vote() == BAD, rule.name) for rule in self.rules]
-        return signals.withColumns(
-            {
-                "p_good": p_good,
-                "kept": p_good >= min_probability,
-                "objections": F.array_compact(F.array(*objections)),
-            }
-        )
+        votes = {unused_name(): rule.vote() for rule in self.rules}
+        odds_against = F.lit(0.0)
+        for share, likelihoods in zip(self.shares[1:], self.likelihoods[1:]):
+            ratios = (likelihoods / self.likelihoods[0]).tolist()
+            factors = (F.lit(by_vote)[F.col(vote)] for vote, by_vote in zip(votes, ratios))
+            odds_against += math.prod(factors, start=F.lit(float(share / self.shares[0])))
+        p_good = 1 / (1 + odds_against)
+        objections = [F.when(F.col(vote) == BAD, r.name) for vote, r in zip(votes, self.rules)]
+        results = {
+            "p_good": p_good,
+            "kept": p_good >= min_probability,
+            "objections": F.array_compact(F.array(*objections)),
+        }
+        return signals.withColumns(votes).withColumns(results).drop(*votes)
 
 
 def fit_label_model(
@@ -150,9 +169,9 @@ def fit_label_model(
 ) -> LabelModel:
     """Estimate the rules' behaviour from their votes on every row of ``signals``.
 
-    Spark counts the rows with each pattern of votes, which is all that the estimate needs. It
-    starts from the all-must-pass verdict. Repeated rows count separately. A prior of a few votes
-    says that rules are more often right than wrong, and is the whole model if there are no rows.
+    Spark counts the rows with each pattern of votes, which is all that the estimate needs.
+    Repeated rows count separately. A prior of a few votes says that rules are more often right than
+    wrong, and is the whole model if there are no rows.
     """
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules, not {len(rules)}")
@@ -160,27 +179,32 @@ def fit_label_model(
     patterns = signals.groupBy(*ballots).count().toArrow()
     patterns = patterns.sort_by([(name, "ascending") for name in patterns.column_names])
     *columns, counts = (column.to_numpy() for column in patterns)
-    votes = np.array(columns)
+    return _estimated(tuple(rules), np.array(columns), counts, max_iterations)
+
 
-    p_good = 0.99 * 0.01 ** (votes == BAD).sum(axis=0)
+def _estimated(
+    rules: tuple[Rule, ...], votes: np.ndarray, counts: np.ndarray, max_iterations: int = 200
+) -> LabelModel:
+    defects = dict.fromkeys(rule.defect for rule in rules)
+    looks_for = np.array([[rule.defect == each for rule in rules] for each in (None, *defects)])
+    prior_votes = np.where(looks_for[:, :, None], [2.5, 0, 0.5], [0.1, 0, 2.9])
+    prior_rows = np.array([len(defects)] + [1] * len(defects))
+
+    # At first, each objection speaks strongly for its rule's defect.
+    beliefs = 100.0 ** (looks_for @ (votes == BAD).astype(int) - 1)
+    beliefs[0] = 1
+    beliefs /= beliefs.sum(axis=0)
     for _ in range(max_iterations):
-        model = _maximised(tuple(rules), votes, counts, p_good)
-        p_good, before = _expected(model, votes), p_good
-        if np.allclose(p_good, before, rtol=0, atol=1e-9):
+        members = beliefs * counts
+        rows = prior_rows + members.sum(axis=1)
+        seen = prior_votes + [[np.bincount(own, each, 3) for own in votes] for each in members]
+        likelihoods = seen / seen[:, :, [BAD, GOOD]].sum(axis=2, keepdims=True)
+        likelihoods[:, :, ABSTAIN] = 1
+        model = LabelModel(rules, rows / rows.sum(), likelihoods)
+
+        of_votes = np.take_along_axis(model.likelihoods, votes[None], axis=2).prod(axis=1)
+        joint, before = model.shares[:, None] * of_votes, beliefs
+        beliefs = joint / joint.sum(axis=0)
+        if np.allclose(beliefs, before, rtol=0, atol=1e-9):
             break
     return model
-
-
-def _maximised(
-    rules: tuple[Rule, ...], votes: np.ndarray, counts: np.ndarray, p_good: np.ndarray
-) -> LabelModel:
-    prior_votes = np.array([[[2.0, 1.0, 1.0]], [[0.1, 1.0, 2.9]]])
-    members = counts * (1 - p_good), counts * p_good
-    seen = prior_votes + [[np.bincount(column, each, 3) for column in votes] for each in members]
-    good_share = (members[1].sum() + 1) / (counts.sum() + 2)
-    return LabelModel(rules, float(good_share), seen / seen.sum(axis=2, keepdims=True))
-
-
-def _expected(model: LabelModel, votes: np.ndarray) -> np.ndarray:
-    bad, good = (np.take_along_axis(each, votes, 1).prod(axis=0) for each in model.likelihoods)
-    return model.good_share * good / (model.good_share * good + (1 - model.good_share) * bad)
