@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.llm.arrays import changes, slices_by_weight
+from tidegate.llm.arrays import bounds_of, changes, ranges, slices_by_weight
 
 BLOCKS = "kind string, part bigint, origin bigint, size bigint, data binary"
 
@@ -37,6 +37,10 @@ BLOCK_FILES = {
 
 _ROW_BYTES = 64
 
+# The more shards there are, the smaller the blocks. Small ones are plain rows of 64-bit numbers,
+# which are made and read without a loop, so the cost never exceeds that of a Spark row per key.
+_ROWS_TO_COMPRESS = 64
+
 
 def shard_count(docs: DataFrame, chunk_bytes: int) -> int:
     """Enough shards for each to get about one chunk's worth of keys, and for all cores."""
@@ -66,29 +70,47 @@ def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[tupl
 
 
 def pack(kind: str, origin: int, parts: np.ndarray | int, *columns: np.ndarray) -> pa.Table:
-    """Blocks that take rows of numbers from ``origin`` to one part, or to their sorted ``parts``."""
-    size = len(columns[0])
-    parts = np.broadcast_to(parts, size)
+    """Blocks that take rows of numbers from ``origin`` to one part, or to sorted ``parts``."""
+    columns = [c.view(np.int64) if c.itemsize == 8 else c.astype(np.int64) for c in columns]
+    parts = np.broadcast_to(parts, len(columns[0]))
     starts = np.flatnonzero(changes(parts))
-    ends = np.append(starts, size)[1:]
-    planes = [_byte_planes(column) for column in columns]
-    widths, stacked = bytes(map(len, planes)), np.concatenate(planes)
-    compress = zstandard.ZstdCompressor(1).compress
-    data = [compress(widths + stacked[:, start:end].tobytes()) for start, end in zip(starts, ends)]
+    sizes = np.diff(starts, append=len(parts))
+    is_plain = sizes < _ROWS_TO_COMPRESS
+    data = [
+        _plain(columns, starts[is_plain], sizes[is_plain]),
+        _compressed(columns, starts[~is_plain], sizes[~is_plain]),
+    ]
+    listed = np.argsort(~is_plain, kind="stable")
     return pa.table(
         {
-            "kind": pa.array([kind] * len(data), pa.string()),
-            "part": parts[starts].astype(np.int64),
-            "origin": np.full(len(data), origin, np.int64),
-            "size": ends - starts,
-            "data": pa.array(data, pa.binary()),
+            "kind": pa.repeat(kind, len(starts)),
+            "part": parts[starts[listed]].astype(np.int64),
+            "origin": np.full(len(starts), origin, np.int64),
+            "size": sizes[listed],
+            "data": pa.concat_arrays(data),
         }
     )
 
 
+def _plain(columns: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    chosen = ranges(starts, sizes)
+    rows = np.column_stack([column[chosen] for column in columns])
+    offsets = (bounds_of(sizes) * 8 * len(columns)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
+def _compressed(columns: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    planes = [_byte_planes(column) for column in columns]
+    widths, stacked = bytes(map(len, planes)), np.concatenate(planes)
+    compress = zstandard.ZstdCompressor(1).compress
+    blocks = (stacked[:, start : start + size] for start, size in zip(starts, sizes))
+    return pa.array([compress(widths + block.tobytes()) for block in blocks], pa.binary())
+
+
 def _byte_planes(column: np.ndarray) -> np.ndarray:
     """All lowest bytes, then all second bytes, and so on, as far as any value needs them."""
-    values = np.ascontiguousarray(column if column.itemsize == 8 else column.astype(np.int64))
+    values = np.ascontiguousarray(column)
     width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T)
 
@@ -106,16 +128,23 @@ class Inbox:
     def rows(self, kind: str, width: int) -> np.ndarray:
         """The ``width`` columns of all blocks of a kind, by origin, as signed 64-bit integers."""
         blocks = self._of(kind)
-        sizes = blocks["size"].to_pylist()
-        values, start = np.zeros((width, sum(sizes), 8), np.uint8), 0
-        for size, data in zip(sizes, blocks["data"]):
-            raw = np.frombuffer(zstandard.decompress(data.as_buffer()), np.uint8)
-            planes = iter(raw[width:].reshape(-1, size))
-            for column, plane_count in zip(values, raw[:width]):
+        sizes = blocks["size"].to_numpy()
+        is_plain, starts = sizes < _ROWS_TO_COMPRESS, bounds_of(sizes)
+        values = np.zeros((width, starts[-1]), np.int64)
+        if is_plain.any():
+            plain = blocks["data"].combine_chunks().filter(is_plain).buffers()[2]
+            places = ranges(starts[:-1][is_plain], sizes[is_plain])
+            numbers = np.frombuffer(plain, np.int64, len(places) * width)
+            values[:, places] = numbers.reshape(-1, width).T
+
+        by_byte = values.view(np.uint8).reshape(width, starts[-1], 8)
+        for block in np.flatnonzero(~is_plain):
+            raw = np.frombuffer(zstandard.decompress(blocks["data"][block].as_buffer()), np.uint8)
+            planes = iter(raw[width:].reshape(-1, sizes[block]))
+            for column, plane_count in zip(by_byte, raw[:width]):
                 for byte in range(plane_count):
-                    column[start : start + size, byte] = next(planes)
-            start += size
-        return values.view(np.int64)[:, :, 0]
+                    column[starts[block] : starts[block + 1], byte] = next(planes)
+        return values
 
     def origins(self, kind: str) -> np.ndarray:
         """Where each row of a kind came from, which is where its answer goes."""
