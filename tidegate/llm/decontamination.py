@@ -6,12 +6,12 @@ each partition a document is cut into windows no longer than its items, which re
 on the similarity. An item and a document are candidates if any window shares one of the item's
 min-hashes, and every candidate is verified by exact containment in the whole document.
 
-The items are broadcast in blocks of bounded size, and the documents are never shuffled.
+The items are broadcast in blocks of bounded size, and each block takes one scan of the documents.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,17 @@ from tidegate.llm.arrays import (
     slices_by_weight,
     totals,
 )
-from tidegate.llm.columns import text_bytes, unused_name, with_text_columns
+from tidegate.llm.columns import (
+    IDENTITY,
+    attach,
+    identity,
+    text_bytes,
+    unused_name,
+    with_text_columns,
+)
 from tidegate.llm.prefix_sums import with_sum_before
 from tidegate.llm.texts import Texts, shingles
-from tidegate.storage import Scratch
+from tidegate.storage import Scratch, materialize
 
 _MATCHES = "array<struct<item_id: bigint, containment: double>>"
 
@@ -69,35 +76,45 @@ def flag_contamination(
     # minimum of its window at least half of the time, as the window is no larger than the item.
     permutations = math.ceil(math.log(miss_rate) / math.log(1 - min_containment / 2))
 
-    names = []
-    for block in _item_blocks(items, block_bytes):
-        index = ContainmentIndex(block, shingle_words, permutations, min_containment)
-        names.append(unused_name())
-        docs = index.search(docs, names[-1])
-    found = reduce(F.concat, map(F.col, names), F.array().cast(_MATCHES))
+    index = partial(ContainmentIndex, shingle_words, permutations, min_containment)
+    rows = items.select(F.col("item_id").cast("bigint"), text_bytes().alias("text"))
+    rows = rows.withColumn("size", F.length("text").cast("bigint") + _ITEM_OVERHEAD_BYTES)
+    volume, name = rows.agg(F.sum("size")).first()[0] or 0, unused_name()
+    if 0 < volume <= block_bytes:
+        searched = index(rows.toArrow()).search(docs, name)
+    else:
+        searched = _in_passes(docs, map(index, _blocks(rows, volume, block_bytes)), name)
+    found = F.coalesce(name, F.array().cast(_MATCHES))
     results = {
         "contaminated": F.size(found) > 0,
         "containment": F.coalesce(F.array_max(found["containment"]), F.lit(0.0)),
         "matches": F.sort_array(F.array_distinct(found)),
     }
-    return docs.withColumns(results).drop(*names)
+    return searched.withColumns(results).drop(name)
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items, about ``block_bytes`` of text at a time."""
-    rows = items.select(F.col("item_id").cast("bigint"), text_bytes().alias("text"))
-    size = F.length("text").cast("bigint") + _ITEM_OVERHEAD_BYTES
-    blocks = math.ceil((rows.agg(F.sum(size)).first()[0] or 0) / block_bytes)
-    if blocks == 1:
-        yield rows.toArrow()
-    elif blocks:
-        with Scratch(items.sparkSession, "benchmark") as scratch:
-            placed = with_sum_before(rows, ["item_id", F.xxhash64("text")], size, "at", scratch)
-            placed = scratch.table(placed)
-            for start in range(0, blocks * block_bytes, block_bytes):
-                block = placed.where(F.col("at").between(start, start + block_bytes - 1)).toArrow()
-                if block.num_rows:
-                    yield block
+def _blocks(items: DataFrame, volume: int, block_bytes: int) -> Iterator[pa.Table]:
+    """The items, about ``block_bytes`` of their ``volume`` at a time."""
+    with Scratch(items.sparkSession, "benchmark") as scratch:
+        order = ["item_id", F.xxhash64("text")]
+        placed = scratch.table(with_sum_before(items, order, F.col("size"), "at", scratch))
+        for start in range(0, volume, block_bytes):
+            block = placed.where(F.col("at").between(start, start + block_bytes - 1)).toArrow()
+            if block.num_rows:
+                yield block
+
+
+def _in_passes(docs: DataFrame, indexes: Iterator["ContainmentIndex"], name: str) -> DataFrame:
+    """Scan the documents once per index, so that a task holds only one index at a time."""
+    texts = docs.select("doc_id", "text")
+    found = texts.select(*identity(), F.array().cast(_MATCHES).alias("found")).limit(0)
+    with Scratch(docs.sparkSession, "decontamination") as scratch:
+        for index in indexes:
+            matching = index.search(texts, "found").where(F.size("found") > 0)
+            found = found.union(scratch.table(matching.select(*identity(), "found")))
+        united = found.groupBy(*IDENTITY).agg(F.flatten(F.collect_set("found")).alias("found"))
+        joined, own = attach(docs, materialize(united, "benchmark-matches"))
+    return joined.withColumn(name, F.col(own)["found"]).drop(own)
 
 
 def _word_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +125,7 @@ def _word_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 class ContainmentIndex:
     """One block of items: their shingle sets, and their min-hashes by size partition."""
 
-    def __init__(self, items: pa.Table, width: int, permutations: int, min_containment: float):
+    def __init__(self, width: int, permutations: int, min_containment: float, items: pa.Table):
         self._width, self._min_containment = width, min_containment
         self._item_ids = items["item_id"].combine_chunks()
         found = [_word_shingles(piece, width) for piece in Texts.pieces(items["text"])]
