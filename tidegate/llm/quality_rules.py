@@ -53,8 +53,9 @@ class Rule:
 
 
 def _ratio(defect: str, name: str, part: str, whole: str, bad: str, good: str) -> Rule:
+    """A rule on a ratio. A handful of words is too little for it to speak in a text's favour."""
     ratio = f"try_divide({part}, {whole})"
-    return Rule(name, f"{ratio} {bad}", f"{ratio} {good}", defect)
+    return Rule(name, f"{ratio} {bad}", f"{ratio} {good} AND n_words >= 10", defect)
 
 
 # Rules of thumb for prose in scripts that put spaces between words.
