@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, bag, run_sql, write_rows
+from tests.support import assert_matches_sql, bag, run_sql, session_with, write_rows
 from tidegate.jobs import activity, disorder, feed_streams, late_data, logs, triggers, words
+from tidegate.plans.joins import BROADCAST_BYTES_SETTING
 from tidegate.queries import activity as activity_sql
 from tidegate.queries import connected as connected_sql
 from tidegate.queries import disorder as disorder_sql
@@ -134,6 +135,14 @@ def test_panes_follow_the_slowest_partition_across_batches(spark, awkward_dir, n
     assert_matches_sql(panes, awkward_dir, late_sql.IDLE_AWARE_PANES_SQL)
 
 
+@pytest.mark.concurrent
+def test_a_dimension_too_large_to_broadcast_enriches_alike(spark, awkward_dir, new_folder):
+    tables, _, sql = JOBS[activity.enrich_actions]
+    paths = [*[table_path(awkward_dir, name) for name in tables], str(new_folder())]
+    enriched = activity.enrich_actions(session_with(spark, {BROADCAST_BYTES_SETTING: "0"}), *paths)
+    assert_matches_sql(enriched, awkward_dir, sql)
+
+
 @pytest.mark.concurrent
 def test_totals_and_their_row_counter_survive_a_stop(spark, awkward_dir, new_folder):
     inputs, output = list(feed_paths(awkward_dir)), str(new_folder())

@@ -93,7 +93,7 @@ def aggregate_with_late_data(
     """Append ``aggregate`` of ``value`` to ``panes`` as a window closes, and for each late event.
 
     ``value`` is a SQL expression. ``distinct_counts`` maps further result columns to the columns
-    whose distinct values they count. Events that come after the allowed lateness go to ``too_late``.
+    whose distinct values they count. Events past the allowed lateness go to ``too_late``.
     """
     policy, distinct = LatenessPolicy(window_ms, delay_ms, lateness_ms), dict(distinct_counts or {})
     job = StreamJob(spark, output, options, key=key, policy=policy, distinct_counts=distinct)

@@ -79,7 +79,10 @@ class _Files:
 
     def has_reached(self, stop: Offsets) -> bool:
         reached = F.coalesce(F.col("end_offset") >= _own_offset(stop), F.lit(False))
-        return bool(end_offsets(self.stored()).select(F.bool_and(reached)).first()[0])
+        awaited = [] if isinstance(stop, int) else [each for each in stop if stop[each] > 0]
+        begun = F.count_distinct(F.when(F.col("partition_id").isin(awaited), F.col("partition_id")))
+        ended = F.bool_and(reached) & (begun == len(awaited))
+        return bool(end_offsets(self.stored()).select(ended).first()[0])
 
     def _from(self, start: Offsets, messages: DataFrame) -> DataFrame:
         if start == EARLIEST:
