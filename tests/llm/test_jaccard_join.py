@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from tests.llm import models
 from tests.llm.corpora import documents, edited, odd_rows, prose, vocabulary
 from tests.support import bag
-from tidegate.llm.jaccard_join import keep_first_of_groups, similar_groups
+from tidegate.llm.jaccard_join import keep_first_of_groups, similar_groups, similar_pairs
 from tidegate.llm.shingle_sets import cheapest_levels
 
 pytestmark = pytest.mark.concurrent
@@ -65,6 +66,24 @@ def test_odd_rows_and_keeping_one_row_per_group(spark):
     assert (ids.total(), ids[1001], ids[1002], ids[-2], ids[-1]) == (count, 1, 2, 1, 0)
 
 
+def test_pairs_and_link_counts_equal_a_comparison_of_all_documents(spark):
+    rng = random.Random(3)
+    template = prose(rng, 150)
+    texts = [None, "", template, template, *(edited(rng, template, 4) for _ in range(60))]
+    pairs, members = similar_pairs(documents(spark, list(enumerate(texts))))
+    set_of = dict(members.select("doc_id", "set_id").collect())
+    sets = [models.shingles(models.words(models.lower(text))) for text in texts]
+    links = {
+        (one, other): len(a & b) / len(a | b)
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if a and 5 * len(a & b) >= 4 * len(a | b)
+    }
+    between_sets = {(*sorted(map(set_of.get, ids)), j) for ids, j in links.items() if j < 1}
+    assert bag(pairs) == bag(between_sets) and len(between_sets) > 100
+    counts = Counter(doc_id for ids in links for doc_id in ids)
+    assert bag(members.select("doc_id", "n_links")) == bag((i, counts[i]) for i in set_of)
+
+
 def test_no_rows(spark):
     assert_matches_model(spark, [])
 

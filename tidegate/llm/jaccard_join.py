@@ -1,13 +1,13 @@
-"""An exact Jaccard self-join on word shingles, by adaptive prefixes, that gives linked groups.
+"""An exact Jaccard self-join on word shingles, by adaptive prefixes, as groups or as pairs.
 
 Two similar sets share one of their rarest few shingles. Following Wang, Li and Feng, "Can We Beat
 the Prefix Filtering?" (2012), each document lengthens its prefix while that lowers its estimated
 cost, and then asks for correspondingly more shared prefix tokens before a pair is verified.
 
-Groups of copies are never expanded into all pairs. Equal sets are joined as one. The holders of
-each prefix token are first compared with a single pivot, which unites most near copies. The full
-prefix join then runs only between documents that are still in different groups, so no link is lost
-that would change a group.
+Equal sets are joined as one, so copies never make pairs. To find groups, the holders of each prefix
+token are first compared with a single pivot, which unites most near copies. The full prefix join
+then runs only between documents that are still in different groups, so no link is lost that would
+change a group.
 """
 
 from fractions import Fraction
@@ -15,10 +15,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegate.arguments import require_positive
 from tidegate.llm.columns import IDENTITY, attach, nullable_id, one_of_equal_rows, plain_id
 from tidegate.llm.shingle_sets import PrefixRule, shingle_sets
 from tidegate.operators.linking import link_to_roots
+from tidegate.plans.grids import grid_join
 from tidegate.plans.joins import lookup_join, salted_join
 from tidegate.storage import Scratch, materialize
 
@@ -43,21 +43,63 @@ def similar_groups(
     their ids are equal, and repeated rows are copies. A group of null ids has a null id. Other
     columns are ignored, and no rows give no rows.
     """
-    require_positive(shingle_words=shingle_words, max_level=max_level, chunk_bytes=chunk_bytes)
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
-    rule = PrefixRule(Fraction(threshold).limit_denominator(10**6), max_level)
+    rule = PrefixRule.of(threshold, max_level)
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         sets = shingle_sets(docs, shingle_words, rule, chunk_bytes, scratch)
-        probing = sets.where("prefix > 0")
-        firsts = scratch.table(probing.groupBy("content").agg(F.min("node").alias("node")))
-        distinct_sets = scratch.table(probing.join(firsts, "node", "semi"))
+        firsts, distinct_sets = _distinct(sets, scratch)
         roots = _linked_sets(distinct_sets, rule.threshold, scratch)
         groups = _with_group(firsts, roots).select("content", "group")
         members = lookup_join(sets.drop("shared"), scratch.table(groups), ["content"], "left")
         return materialize(_described(scratch.table(members), scratch), "similar-groups")
 
 
+def similar_pairs(
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    max_level: int = 4,
+    chunk_bytes: int = 12 * 2**20,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different shingle sets, and which documents have each set.
+
+    The first result has ``left_set``, ``right_set`` and their ``jaccard``. The second has each
+    ``doc_id`` with its ``set_id``, and its ``n_links`` to other documents, copies included. Rows
+    are treated as in :func:`similar_groups`. Prefer that where thousands of texts are nearly equal,
+    since here their links are the result, and grow with the square of their number.
+    """
+    rule = PrefixRule.of(threshold, max_level)
+    with Scratch(docs.sparkSession, "jaccard-pairs") as scratch:
+        sets = shingle_sets(docs, shingle_words, rule, chunk_bytes, scratch)
+        firsts, distinct_sets = _distinct(sets, scratch)
+        entries = _prefix_entries(distinct_sets, rule.threshold)
+        others = entries.select("token", F.struct(*_ENTRY).alias("other"))
+        met = grid_join(entries, others, ["token"]).where("node < other.node")
+        links = _verified(scratch.table(_candidates(met)), distinct_sets, rule.threshold)
+        pairs = links.selectExpr("parent AS left_set", "child AS right_set", "jaccard")
+        pairs = materialize(pairs, "similar-pairs")
+        return pairs, materialize(_memberships(sets, firsts, pairs, scratch), "set-members")
+
+
+def _distinct(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Of the sets that may have links: each content's first node and copies, and those nodes."""
+    probing = sets.where("prefix > 0")
+    figures = F.min("node").alias("node"), F.count("*").alias("copies")
+    firsts = scratch.table(probing.groupBy("content").agg(*figures))
+    return firsts, scratch.table(probing.join(firsts, "node", "semi"))
+
+
+def _memberships(sets: DataFrame, firsts: DataFrame, pairs: DataFrame, space: Scratch) -> DataFrame:
+    both_ways = pairs.selectExpr("stack(2, left_set, right_set, right_set, left_set) AS (to, node)")
+    reached = lookup_join(both_ways, firsts, ["node"]).groupBy(F.col("to").alias("node"))
+    linked = firsts.join(reached.agg(F.sum("copies").alias("similar")), "node", "left")
+    linked = linked.selectExpr("content", "node AS first", "copies - 1 + nvl(similar, 0) AS links")
+    return lookup_join(sets.drop("shared"), space.table(linked), ["content"], "left").select(
+        nullable_id("id").alias("doc_id"),
+        F.coalesce("first", "node").alias("set_id"),
+        F.zeroifnull("links").alias("n_links"),
+    )
+
+
 def _linked_sets(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Links from each set that is similar to another to the first node of its group."""
     entries = _prefix_entries(sets, threshold)
@@ -70,7 +112,7 @@ def _linked_sets(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Data
 
     grouped = scratch.table(_with_group(entries.drop("other"), roots))
     candidates = scratch.table(_candidates(_across_groups(grouped, scratch)))
-    further = scratch.table(_verified(candidates, sets, threshold))
+    further = scratch.table(_verified(candidates, sets, threshold).drop("jaccard"))
     return roots if further.isEmpty() else link_to_roots(roots.union(further), scratch)
 
 
@@ -144,7 +186,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     common = F.size(F.array_intersect("child_set.shared", "parent_set.shared")).cast("bigint")
     sizes = F.col("child_set.size") + F.col("parent_set.size")
     part, whole = threshold.numerator, threshold.denominator
-    return loaded.where(common * (part + whole) >= sizes * part).select("child", "parent")
+    similar = loaded.where(common * (part + whole) >= sizes * part)
+    return similar.select("child", "parent", (common / (sizes - common)).alias("jaccard"))
 
 
 def _described(members: DataFrame, scratch: Scratch) -> DataFrame:

@@ -116,16 +116,20 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade ``docs`` 0 (junk), 1 (well written but toxic) or 2 (good), and select 1 and above."""
+def graded(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Grade ``docs`` 0 (junk), 1 (well written but toxic) or 2 (good), and select 1 and above.
+
+    The model learns from the labelled documents of the data folder.
+    """
+    rated, labels = (read(docs.sparkSession, data_dir, name) for name in ("documents", "labels"))
     grade = F.expr("CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN 2 - toxic END AS grade")
-    model = fit_ordinal_model(docs, labels.select("doc_id", grade), grades=3)
+    model = fit_ordinal_model(rated, labels.select("doc_id", grade), grades=3)
     return model.grade(docs, min_grade=1)
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, and whether it is likely good enough to keep."""
-    docs = graded(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    docs = graded(read(spark, data_dir, "documents"), data_dir)
     return docs.selectExpr("doc_id", "expected_grade", "p_selected AS p_kept", "selected AS kept")
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegate.arguments import require_positive
 from tidegate.llm.arrays import bounds_of, changes, distinct, list_array, mix, owners, totals
 from tidegate.llm.blocks import (
     BLOCK_FILES,
@@ -43,6 +44,14 @@ class PrefixRule:
     threshold: Fraction
     max_level: int
 
+    @classmethod
+    def of(cls, threshold: float, max_level: int) -> "PrefixRule":
+        """The rule for a threshold, taken as an exact fraction so that ties count as similar."""
+        require_positive(max_level=max_level)
+        if not 0.001 <= threshold <= 1:
+            raise ValueError(f"threshold must lie between 0.001 and 1, got {threshold}")
+        return cls(Fraction(threshold).limit_denominator(10**6), max_level)
+
 
 def shingle_sets(
     docs: DataFrame, words: int, rule: PrefixRule, chunk_bytes: int, scratch: Scratch
@@ -54,6 +63,7 @@ def shingle_sets(
     ``level`` of them in its own prefix, or its own level if that is lower. Documents with too many
     shingles of their own to be similar to any other have a ``prefix`` of 0 and list nothing.
     """
+    require_positive(words=words, chunk_bytes=chunk_bytes)
     shards = shard_count(docs, chunk_bytes)
     texts = docs.select(*identity(), text_bytes().alias("text"))
     read = texts.mapInArrow(partial(_read_chunks, words, shards, chunk_bytes), BLOCKS)
