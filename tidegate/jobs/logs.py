@@ -3,6 +3,7 @@
 A ``log`` is a Parquet table with the columns of ``tables.LOG``, or a ``kafka://`` location.
 """
 
+from contextlib import suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from tidegate.operators.messages import (
     usable,
 )
 from tidegate.operators.windows import BOUNDS, window_counts
-from tidegate.sinks.append import AppendTable
+from tidegate.sinks.append import AppendTable, NothingWritten
 from tidegate.sinks.tables import write_split, write_table
 from tidegate.sinks.upsert import UpsertTable
 from tidegate.sources import kafka
@@ -136,7 +137,8 @@ def relay_events(
         spark.createDataFrame([], LOG).limit(0).write.parquet(log)
     folder, catching_up = Folder(spark, output), replace(options, mode=CATCH_UP)
     if not folder.has(_PUBLISHED):
-        consume_log(spark, log, output, topic, start, replace(catching_up, stop_after=None))
+        with suppress(NothingWritten):
+            consume_log(spark, log, output, topic, start, replace(catching_up, stop_after=None))
         publish_events(spark, actions, log, topic)
         folder.write_json(_PUBLISHED, actions)
     elif folder.read_json(_PUBLISHED) != actions:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
-from tidegate.functions.lists import ordered_list
 from tidegate.functions.time import window_end, window_start
 
 BOUNDS = ("window_start", "window_end")
@@ -56,8 +55,9 @@ def process_windows(
     A window is held in memory as one array, so select the needed columns first. Where the result
     is smaller than the window, prefer :func:`window_aggregate` or ``folds.reduce_in_order``.
     """
-    row = F.struct(*[name for name in df.columns if name not in keys])
-    windows = window_aggregate(df, keys, time, size_ms, [ordered_list(row, order).alias("_rows")])
+    row = F.struct(*order, *[name for name in df.columns if name not in (*keys, *order)])
+    rows = F.sort_array(F.collect_list(row)).alias("_rows")
+    windows = window_aggregate(df, keys, time, size_ms, [rows])
     view = WindowView(F.struct(*keys), F.col("window_start"), F.col("window_end"), F.col("_rows"))
     return windows.select(*keys, *BOUNDS, *logic(view))
 
