@@ -12,6 +12,9 @@ import numpy as np
 from tidegate.llm.arrays import GOLDEN, changes, distinct, mix, owners, ranges
 from tidegate.llm.texts import Texts
 
+# Pieces stay under 1024 bytes. From there on, Thue-Morse strings collide in polynomial hashes.
+MAX_WINDOW = 512
+
 
 class Pieces(NamedTuple):
     """Pieces of a batch's bytes. ``shifts`` are their first columns when aligned on the anchors."""

@@ -8,7 +8,7 @@ the repeats. A key with too many pieces is split by cutting them finer, which lo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm import column_bwt
-from tidegate.llm.anchors import Cutter, Pieces
+from tidegate.llm.anchors import MAX_WINDOW, Cutter, Pieces
 from tidegate.llm.arrays import changes
 from tidegate.llm.blocks import BLOCK_FILES
 from tidegate.llm.columns import IDENTITY, attach, identity, text_bytes
@@ -49,8 +49,8 @@ def remove_repeated_substrings(
     Null, empty and short texts lose nothing. Ids may be null or equal; repeated rows are copies of
     each other. Other columns are passed on, and no rows give no rows.
     """
-    if not 1 <= min_bytes <= 512 or max_collection < 2:
-        raise ValueError("min_bytes must lie between 1 and 512, and max_collection be at least 2")
+    if not 1 <= min_bytes <= MAX_WINDOW or max_collection < 2:
+        raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW}, and max_collection at least 2")
     texts = docs.select(*identity(), text_bytes().alias("text"))
     with Scratch(docs.sparkSession, "substring-dedup") as scratch:
         found = _repeated_spans(texts, min_bytes, max_collection, scratch)
@@ -98,11 +98,18 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy(*IDENTITY).agg(
         F.expr("sort_array(collect_set(struct(start, length, shift, key, sharing))) AS wanted")
     )
-    pieces = """inline(transform(wanted, each -> struct(
-        each.start, each.length, each.shift, each.key, each.sharing,
-        substring(text, each.start + 1, each.length)
-    ))) AS (start, length, shift, key, sharing, text)"""
-    return texts.join(wanted.hint("merge"), IDENTITY).selectExpr(*IDENTITY, pieces)
+
+    def piece(data: Column, place: Column) -> Column:
+        cut = data.substr(place["start"] + 1, place["length"])
+        return place.withField("text", cut)
+
+    pieces = _bound(F.col("text"), lambda data: F.transform("wanted", lambda at: piece(data, at)))
+    return texts.join(wanted.hint("merge"), IDENTITY).select(*IDENTITY, F.inline(pieces))
+
+
+def _bound(data: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(data)`` with the bytes in a variable. As a column they are copied on every use."""
+    return F.transform(F.array(data), function)[0]
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +218,6 @@ def _without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "n_bytes": F.length(text_bytes()).cast("bigint"),
         "n_removed": F.aggregate(removed["length"], F.lit(0), lambda a, b: a + b).cast("bigint"),
         "removed_spans": removed,
-        # The array binds the bytes to a variable, so that they are not copied for each span.
-        "kept_bytes": F.transform(F.array(text_bytes()), kept)[0],
+        "kept_bytes": _bound(text_bytes(), kept),
     }
     return joined.withColumns(results).drop(found)
