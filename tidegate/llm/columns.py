@@ -55,15 +55,15 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def attach(docs: DataFrame, results: DataFrame) -> tuple[DataFrame, str]:
-    """Left-join stored ``results``, one row per ``IDENTITY`` at most, as one struct column.
+def attach(docs: DataFrame, results: DataFrame, sparse: bool = True) -> tuple[DataFrame, str]:
+    """Left-join ``results``, one row per ``IDENTITY`` at most, as one struct column.
 
-    Gives the joined rows and that column's name. Texts are shuffled only if the results are
-    measured to be too large to broadcast.
+    Gives the joined rows and that column's name. ``sparse`` results, which only some documents
+    have, are broadcast if they are measured to fit. Otherwise the texts are shuffled.
     """
     name = unused_name()
     packed = results.select(F.struct(*results.columns).alias(name))
-    if fits_broadcast(results):
+    if sparse and fits_broadcast(results):
         packed = F.broadcast(packed)
     same = [column == F.col(name)[key] for key, column in zip(IDENTITY, identity())]
     return docs.join(packed, same, "left"), name

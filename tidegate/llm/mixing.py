@@ -120,7 +120,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     grouped = plan.where("taken > 0").groupBy(plain_id(), "digest", "source", "size")
     shares = grouped.agg(F.sum("taken").alias("taken"), F.count("*").alias("rows"))
     by_source = F.collect_list(F.struct("source", "size", "taken", "rows")).alias("by_source")
-    joined, name = attach(docs, materialize(shares.groupBy(*IDENTITY).agg(by_source), "mix-shares"))
+    joined, name = attach(docs, shares.groupBy(*IDENTITY).agg(by_source), sparse=False)
 
     source, own = F.col("source").cast("string"), F.col(name)
     mine = F.get(F.filter(own["by_source"], lambda each: each["source"].eqNullSafe(source)), 0)
