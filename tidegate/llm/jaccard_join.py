@@ -85,7 +85,7 @@ def _distinct(sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     probing = sets.where("prefix > 0")
     figures = F.min("node").alias("node"), F.count("*").alias("copies")
     firsts = scratch.table(probing.groupBy("content").agg(*figures))
-    return firsts, scratch.table(probing.join(firsts, "node", "semi"))
+    return firsts, scratch.table(lookup_join(probing, firsts.select("node"), ["node"]))
 
 
 def _memberships(sets: DataFrame, firsts: DataFrame, pairs: DataFrame, space: Scratch) -> DataFrame:
