@@ -41,7 +41,8 @@ def _field_bytes(field: StructField) -> str:
         return f"{_FIELD_BYTES}L + coalesce(octet_length(`{field.name}`), 0)"
     if isinstance(field.dataType, AtomicType):
         return f"{_FIELD_BYTES}L"
-    return f"{_FIELD_BYTES}L * (1 + coalesce(octet_length(to_json(`{field.name}`)), 0))"
+    # In a nested value, eight bytes take at least two characters of JSON.
+    return f"{_FIELD_BYTES}L + 4L * coalesce(octet_length(to_json(`{field.name}`)), 0)"
 
 
 def require_same_key_types(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
