@@ -46,7 +46,7 @@ def test_outliers_and_a_high_minimum_do_not_widen_a_block():
 def test_encoding_word_by_word_equals_encoding_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file())
     encoder = WordEncoder(tokenizer.to_str())
-    parts = st.sampled_from([" ", "\n", "\x01", "\x1c", "́", "Σ", "'s", "<|endoftext|>", "ab"])
+    parts = st.sampled_from([*" \n\x01\x1c.,Jj\u030c", "́", "Σ", "'s", "<|endoftext|>", "ab"])
 
     @settings(deadline=None)
     @given(st.lists(st.lists(parts | st.text(max_size=3)).map("".join), min_size=1))

@@ -40,7 +40,7 @@ def write_tokens(
     end_id: int,
     word_by_word: bool = False,
     percentile: float = 90,
-    file_text_bytes: int = 48 * 2**20,
+    file_text_bytes: int = 96 * 2**20,
 ) -> None:
     """Encode each text, append ``end_id``, and write all ids by ascending ``doc_id`` to ``path``.
 

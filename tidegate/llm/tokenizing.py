@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidegate.llm.arrays import bounds_of, list_array, ranges
-from tidegate.llm.texts import Texts
+from tidegate.llm.texts import Spans, Texts
 
 _SEPARATOR = b" \x01 "
 _WORDS_PER_CALL = 256
 _REMEMBERED_WORDS = 1_000_000
 
+# A text, and its plain form. A tokenizer that encodes both alike can be given plain words.
+_PROBE = b"The end. Of, Zyx, qa. It's a.", b"the end . of , zyx , qa . it's a ."
+
 
 class TextEncoder:
     """Encodes every text as a whole, which suits any tokenizer."""
@@ -48,6 +51,8 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._separator = self._encode_each([_SEPARATOR]).values.to_pylist()
+        written, plain = self._encode_each(list(_PROBE)).to_pylist()
+        self._split = _plain_words if written == plain else lambda texts: (texts, texts.words())
         self._forget()
 
     def _forget(self) -> None:
@@ -58,8 +63,7 @@ class WordEncoder(TextEncoder):
     def encode(self, column: pa.ChunkedArray) -> Iterator[pa.ListArray]:
         if len(self._hashes) > _REMEMBERED_WORDS:
             self._forget()
-        pieces = list(Texts.pieces(column))
-        words = [piece.words() for piece in pieces]
+        pieces, words = zip(*map(self._split, Texts.pieces(column)))
         hashes = [piece.hashes(spans) for piece, spans in zip(pieces, words)]
 
         # Entries are numbered in order of first appearance, so known words keep their numbers.
@@ -98,3 +102,17 @@ class WordEncoder(TextEncoder):
             return np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
         apart = self._encode_each(words)
         return np.diff(apart.offsets.to_numpy()), apart.values.to_numpy()
+
+
+def _plain_words(texts: Texts) -> tuple[Texts, Spans]:
+    """Fewer distinct words: without a leading capital, and apart from a closing comma or stop.
+
+    Both are touched only next to a small ASCII letter, so no accent or special token is affected.
+    """
+    (starts, ends, _), data, small = texts.words(), texts.data.copy(), texts.between("a", "z")
+    data[starts[texts.between("A", "Z")[starts] & small[starts + 1]]] += ord("a") - ord("A")
+    closed = np.flatnonzero(texts.among(",.")[ends - 1] & small[ends - 2])
+    marks = ends[closed] - 1
+    starts, ends = np.insert(starts, closed + 1, marks), np.insert(ends, closed, marks)
+    counts = np.diff(np.searchsorted(starts, texts.bounds))
+    return Texts(data, texts.bounds), Spans(starts, ends, counts)
