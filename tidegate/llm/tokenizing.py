@@ -1,7 +1,7 @@
 """Turning batches of texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,10 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._separator = self._encode_each([_SEPARATOR]).values.to_pylist()
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith(suffix)]] = True
         written, plain = self._encode_each(list(_PROBE)).to_pylist()
         self._split = _plain_words if written == plain else lambda texts: (texts, texts.words())
         self._forget()
@@ -87,12 +91,27 @@ class WordEncoder(TextEncoder):
             yield list_array(per_text, self._ids[ranges(starts[numbers], lengths)])
 
     def _learn(self, words: list[bytes]) -> None:
-        groups = [
-            self._encode_together(words[start : start + _WORDS_PER_CALL])
-            for start in range(0, len(words), _WORDS_PER_CALL)
-        ]
-        self._lengths = np.concatenate([self._lengths, *(lengths for lengths, _ in groups)])
-        self._ids = np.concatenate([self._ids, *(ids for _, ids in groups)])
+        is_letters = np.array([word.decode(errors="replace").isalpha() for word in words], bool)
+        kinds = {self._encode_letters: is_letters, self._encode_together: ~is_letters}
+        groups = [(self._lengths[:0], self._ids[:0])]
+        for encode, chosen in kinds.items():
+            alike = compress(words, chosen.tolist())
+            while some := list(islice(alike, _WORDS_PER_CALL)):
+                groups.append(encode(some))
+        lengths, ids = map(np.concatenate, zip(*groups))
+        places = np.argsort(np.argsort(~is_letters, kind="stable"))
+        self._ids = np.append(self._ids, ids[ranges(bounds_of(lengths)[places], lengths[places])])
+        self._lengths = np.append(self._lengths, lengths[places])
+
+    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters need no separator if the vocabulary marks exactly one end in each."""
+        if not self._ends_word.any():
+            return self._encode_together(words)
+        ids = self._encode_each([b" ".join(words)]).values.to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids])
+        if len(ends) != len(words):
+            return self._encode_together(words)
+        return np.diff(ends, prepend=-1), ids
 
     def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """One call for many words, unless the id that separates them also occurs inside one."""
