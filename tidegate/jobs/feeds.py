@@ -15,7 +15,7 @@ from tidegate.operators.count_windows import (
 from tidegate.operators.joins import Interval, interval_join, window_join
 from tidegate.operators.routing import connect, require_same_schema, union_all
 from tidegate.plans.joins import lookup_join
-from tidegate.sinks.tables import write_outputs, write_table
+from tidegate.sinks.tables import run_together, write_table
 from tidegate.sources.tables import FEED, KEY_DIMENSION, read_table
 from tidegate.storage import materialize
 
@@ -59,10 +59,13 @@ def cogroup_in_windows(
         joined(F.col("right_rows.amount")).alias("right_amounts"),
         F.expr("bigint(size(left_rows)) * size(right_rows) AS pair_count"),
     )
-    # A join spreads a large group's product over tasks, which unpacking its lists would not.
-    pairs = window_join(*feeds, KEY, "arrival_ms", window_ms)
-    outputs = {"groups": groups, "pairs": pairs.select(*KEY, "left_amount", "right_amount")}
-    return write_outputs(outputs, output)["groups"]
+
+    def write_pairs() -> DataFrame:
+        # A join spreads a large group's product over tasks, which unpacking its lists would not.
+        pairs = window_join(*feeds, KEY, "arrival_ms", window_ms)
+        return write_table(pairs.select(*KEY, "left_amount", "right_amount"), f"{output}/pairs")
+
+    return run_together(spark, [lambda: write_table(groups, f"{output}/groups"), write_pairs])[0]
 
 
 def enrich_feed(

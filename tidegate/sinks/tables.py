@@ -24,7 +24,7 @@ def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> dict[str, Da
     """Write each labelled output as the table ``folder/label`` and return the tables."""
     writes = [partial(write_table, df, f"{folder}/{label}") for label, df in outputs.items()]
     spark = next(iter(outputs.values())).sparkSession
-    return dict(zip(outputs, _run_together(spark, writes)))
+    return dict(zip(outputs, run_together(spark, writes)))
 
 
 def write_split(df: DataFrame, label: Column, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def write_batch(
 ) -> bool:
     """Write one numbered batch to each table that lacks it. Says whether any table did."""
     writes = [partial(table.write, df, batch) for table, df in outputs.items()]
-    return any(_run_together(spark, writes))
+    return any(run_together(spark, writes))
 
 
 def drain(df: DataFrame) -> None:
@@ -49,7 +49,7 @@ def drain(df: DataFrame) -> None:
     df.write.format("noop").mode("append").save()
 
 
-def _run_together(spark: SparkSession, writes: Sequence[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, writes: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent writes as concurrent Spark jobs, which are cancelled with their caller's."""
     if len(writes) <= 1:
         return [write() for write in writes]
