@@ -8,6 +8,10 @@ _FILE_SYSTEM_CHECKPOINTS = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
+# Jobs want throughput, not short pauses. Starting with room for rows and generated classes spares
+# the full collections by which the JVM would otherwise grow.
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m"
+
 # On one machine, planning and small checkpoint files cost more than the data does. These settings
 # trim that overhead; none of them changes a result.
 _LOCAL_SETTINGS = {
@@ -21,6 +25,7 @@ _LOCAL_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
 }
 
 
