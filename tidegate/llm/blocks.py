@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.llm.arrays import bounds_of, changes, ranges, slices_by_weight
+from tidegate.llm.memory import release_memory
 
 BLOCKS = "kind string, part bigint, origin bigint, size bigint, data binary"
 
@@ -175,7 +176,9 @@ def for_each_part(
     """Group blocks by part, dealing the parts to tasks in turn, and apply ``step`` to each."""
 
     def apply(blocks: pa.Table) -> pa.Table:
-        return pa.concat_tables(step(Inbox(blocks["part"][0].as_py(), blocks)))
+        result = pa.concat_tables(step(Inbox(blocks["part"][0].as_py(), blocks)))
+        release_memory()
+        return result
 
     turn = F.expr(f"int(pmod((part & 4294967295) + shiftright(part, 32) * 7919, {tasks}))")
     dealt = reduce(DataFrame.unionByName, inputs).withColumn("task", turn)

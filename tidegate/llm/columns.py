@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tidegate.llm.memory import release_memory
 from tidegate.llm.texts import Texts
 from tidegate.plans.joins import fits_broadcast
 
@@ -88,6 +89,7 @@ def with_text_columns(docs: DataFrame, schema: str, start: Callable[[], TextFunc
             for found in map(function, Texts.pieces(batch)):
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     # Spark would copy a deterministic function into each filter on its result, and run it twice.
     column = F.arrow_udf(compute, struct).asNondeterministic()(text_bytes())

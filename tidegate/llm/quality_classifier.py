@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidegate.llm.arrays import bounds_of, changes, list_array, mix, owners
 from tidegate.llm.columns import with_text_columns
 from tidegate.llm.fitting import labelled_sample, minimise, sigmoid
+from tidegate.llm.memory import releasing
 from tidegate.llm.texts import Spans, Texts, occurrences
 
 _EXAMPLES = "id bigint, label int, features array<int>, values array<float>"
@@ -86,7 +87,7 @@ def fit_ordinal_model(
 
     valid = ratings.where(F.col("grade").between(0, grades - 1))
     sample = labelled_sample(docs, valid, "grade", max_docs)
-    examples = sample.mapInArrow(to_examples, _EXAMPLES).toArrow().sort_by("id")
+    examples = sample.mapInArrow(releasing(to_examples), _EXAMPLES).toArrow().sort_by("id")
     return _fit(examples, grades, size, penalty)
 
 

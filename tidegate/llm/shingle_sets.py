@@ -28,6 +28,7 @@ from tidegate.llm.blocks import (
     shard_of,
 )
 from tidegate.llm.columns import IDENTITY, identity, text_bytes
+from tidegate.llm.memory import releasing
 from tidegate.llm.texts import Texts, shingles
 from tidegate.storage import Scratch
 
@@ -66,7 +67,7 @@ def shingle_sets(
     require_positive(words=words, chunk_bytes=chunk_bytes)
     shards = shard_count(docs, chunk_bytes)
     texts = docs.select(*identity(), text_bytes().alias("text"))
-    read = texts.mapInArrow(partial(_read_chunks, words, shards, chunk_bytes), BLOCKS)
+    read = texts.mapInArrow(releasing(partial(_read_chunks, words, shards, chunk_bytes)), BLOCKS)
     read = scratch.table(read, BLOCK_FILES)
     counted = scratch.table(for_each_part([of_kind(read, "asked")], shards, _count), BLOCK_FILES)
     inputs = [of_kind(read, "docs", "holders", "holder counts"), counted]

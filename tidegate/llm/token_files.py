@@ -22,6 +22,7 @@ from tidegate.llm import pfor
 from tidegate.llm.arrays import bounds_of
 from tidegate.llm.blocks import BLOCK_FILES, chunks, shard_count
 from tidegate.llm.columns import text_bytes
+from tidegate.llm.memory import releasing
 from tidegate.llm.prefix_sums import with_sum_before
 from tidegate.llm.tokenizing import TextEncoder, WordEncoder
 from tidegate.plans.joins import lookup_join
@@ -30,7 +31,7 @@ from tidegate.storage import Scratch
 _SEGMENTS = "segment bigint, size bigint, doc_ids array<bigint>, lengths array<int>, data binary"
 _INDEX = "segment bigint, size bigint, start bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-_CHUNK_BYTES = 2**23
+_CHUNK_BYTES = 2**22
 
 
 def write_tokens(
@@ -70,7 +71,7 @@ def write_tokens(
     ranged = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(
         shard_count(docs, file_text_bytes), *order
     )
-    segments = ranged.sortWithinPartitions(*order).mapInArrow(to_segments, _SEGMENTS)
+    segments = ranged.sortWithinPartitions(*order).mapInArrow(releasing(to_segments), _SEGMENTS)
     segments.write.options(**BLOCK_FILES).parquet(f"{path}/segments")
     definition.destroy()
 

@@ -1,5 +1,6 @@
 """Turning batches of texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator
 from itertools import chain, compress, islice
 
@@ -23,6 +24,8 @@ class TextEncoder:
     """Encodes every text as a whole, which suits any tokenizer."""
 
     def __init__(self, definition: str):
+        # A task has one core, and each thread of the library's pool would keep its own memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
