@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -66,14 +66,19 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return text
 
 
-def without_repeated_lines(texts: list[str | None], run: int) -> list[str | None]:
+def without_repeated_lines(
+    texts: list[str | None], run: int, min_words: int = 50
+) -> list[str | None]:
     """The texts, in order, without the runs of lines that came before."""
     seen, results = set(), []
     for text in texts:
         lines, removed = (text or "").split("\n"), set()
         filled = [(at, line.strip(" \t\v\f\r")) for at, line in enumerate(lines) if words(line)]
-        for start in range(len(filled) - run + 1):
-            places, content = zip(*filled[start : start + run])
+        for start, size in product(range(len(filled)), range(1, run + 1)):
+            places, content = zip(*filled[start : start + size])
+            counts = size in (run, len(filled)) or len(words(" ".join(content))) >= min_words
+            if len(content) < size or not counts:
+                continue
             if content in seen:
                 removed.update(range(places[0], places[-1] + 1))
             seen.add(content)

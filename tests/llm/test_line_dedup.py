@@ -5,8 +5,9 @@ import random
 import pytest
 
 from tests.llm import models
-from tests.llm.corpora import documents, odd_rows
-from tests.support import bag, plan_of
+from tests.llm.corpora import DOCS, documents, odd_rows, vocabulary
+from tests.support import assert_matches_sql, bag, plan_of, write_rows
+from tidegate.llm import queries
 from tidegate.llm.line_dedup import remove_repeated_lines
 
 pytestmark = pytest.mark.concurrent
@@ -31,6 +32,51 @@ def test_a_match_is_extended_both_ways_and_its_first_occurrence_stays(spark):
     )
 
 
+def paragraphs(*sizes: int) -> list[str]:
+    rng = random.Random(3)
+    return [" ".join(vocabulary(rng, size)) for size in sizes]
+
+
+def test_copies_of_one_or_two_lines_are_emptied(spark):
+    (long,) = paragraphs(2000)
+    texts = [long, f"{long} more\n\nend", "a", "a\nb"]
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(texts * 2))))
+    assert bag(cleaned.select("doc_id", "text")) == bag(enumerate([*texts, "", "", "", ""]))
+
+
+def test_one_or_two_lines_go_once_they_have_enough_words(spark, new_folder):
+    p50, p49, p25, other25, p24 = paragraphs(50, 49, 25, 25, 24)
+    first = "\n".join(["title", p50, "end", p49, "tail", p25, other25, p24])
+    cases = [
+        (first, first),
+        (f"a\n{p50}\nb", "a\nb"),
+        (f"c\ntitle\n\n {p50}\nd", "c\nd"),
+        (f"e\ntitle\n\n{p50}\n\nend\nf", "e\nf"),
+        (f"g\n{p49}\nh", f"g\n{p49}\nh"),
+        (f"i\n{p49}\ntail", "i"),
+        (f"{p25}\n{other25}\nj", "j"),
+        (f"k\n{other25}\n{p24}", f"k\n{other25}\n{p24}"),
+        (f"{p49} l\n{p49} l", f"{p49} l"),
+        (p50, ""),
+        ("title", "title"),
+    ]
+    (texts, expected), folder = zip(*cases), new_folder()
+    write_rows(folder / "documents.parquet", DOCS, enumerate(texts))
+    found = queries.repeated_line_runs(spark, str(folder))
+    assert bag(found.select("doc_id", "text")) == bag(enumerate(expected))
+    assert_matches_sql(found, str(folder), queries.DEDUPLICATED_LINES_SQL)
+
+
+@pytest.mark.parametrize("min_run", [2, 3, 5])
+def test_paragraphs_of_all_sizes_equal_a_sequential_pass(spark, min_run):
+    rng = random.Random(min_run)
+    lines = paragraphs(0, 0, 0, 1, 2, 7, 12, 13, 13, 24, 25, 26, 49, 50, 120)
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(300)]
+    cleaned = remove_repeated_lines(documents(spark, list(enumerate(texts))), min_run)
+    expected = enumerate(models.without_repeated_lines(texts, min_run))
+    assert bag(cleaned.select("doc_id", "text")) == bag(expected)
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     once = list(dict.fromkeys(rows))

@@ -2,15 +2,18 @@
 
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest line hash of every window of
 ``min_run`` lines, so two equal runs of that length always share a fingerprint at the same place.
+Shorter runs are reached by fingerprinting every long line, and every document below that length.
 Positions with an equal fingerprint are extended both ways, and compared with the earliest position
 that extends alike. No pairs of positions are formed, however often a line occurs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegate.arguments import require_positive
-from tidegate.llm.columns import IDENTITY, attach, identity, unused_name
+from tidegate.llm.columns import IDENTITY, SPACE, attach, identity, unused_name
 from tidegate.plans.joins import lookup_join
 from tidegate.storage import Scratch, materialize
 
@@ -18,8 +21,11 @@ _PADDING = " \t\v\f\r"
 _RUNS = "array<struct<first: int, last: int>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """``docs`` without the runs of at least ``min_run`` lines that also start somewhere earlier.
+def remove_repeated_lines(docs: DataFrame, min_run: int = 3, min_words: int = 50) -> DataFrame:
+    """``docs`` without the runs of lines that also start somewhere earlier.
+
+    A run counts if it has at least ``min_run`` lines or at least ``min_words`` words. A document
+    with just the lines of an earlier one loses them however short it is.
 
     Earlier means in a document with a smaller id, or further up in the same one, and is judged on
     the input. Lines are compared without the white space around them. Blank lines are skipped when
@@ -30,12 +36,12 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     text. Rows equal in id and text are one document, and get the same result. Other columns are
     passed on, and no rows give no rows.
     """
-    require_positive(min_run=min_run)
+    require_positive(min_run=min_run, min_words=min_words)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        positions = scratch.table(_fingerprints(docs, min_run))
+        positions = scratch.table(_fingerprints(docs, min_run, min_words))
         shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
         matches = lookup_join(positions, scratch.table(shared), ["fingerprint"])
-        windows = scratch.table(_extended(matches, min_run))
+        windows = scratch.table(_extended(matches, min_run, min_words))
 
         place = F.struct(*IDENTITY, "first")
         earliest = windows.groupBy("content").agg(
@@ -47,42 +53,56 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     return _without_runs(docs, runs)
 
 
-def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
-    """One row per window minimum, with the lines around it that a match can be extended over."""
+def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """One row per chosen line, with the lines around it that a match can be extended over."""
+
+    def described(line: Column, index: Column) -> Column:
+        # Words beyond min_words decide nothing, so the split stops there.
+        words = F.size(F.split(line, f"{SPACE}+", min_words)).alias("words")
+        fields = words, F.xxhash64(line).alias("hash"), (index + 1).alias("number")
+        return F.when(line != "", F.struct(*fields))
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    numbered = F.transform(
-        trimmed,
-        lambda line, index: F.when(
-            line != "", F.struct(F.xxhash64(line).alias("hash"), (index + 1).alias("number"))
-        ),
-    )
-    lines = docs.select(*identity(), F.array_compact(numbered).alias("lines"))
+    filled = F.array_compact(F.transform(trimmed, described))
+    lines = docs.select(*identity(), filled.alias("lines"))
 
     window = f"slice(lines, start, {min_run}).hash"
-    minima = f"""array_distinct(transform(
+    minima = f"""transform(
         sequence(1, size(lines) - {min_run - 1}),
-        start -> int(start - 1 + array_position({window}, array_min({window})))))"""
+        start -> int(start - 1 + array_position({window}, array_min({window}))))"""
+    # Fewer than min_run lines reach min_words only if one of them has this many.
+    enough = math.ceil(min_words / max(min_run - 1, 1))
+    every = "transform(lines, (line, index) -> index + 1)"
+    long = f"filter({every}, at -> element_at(lines, at).words >= {enough})"
+    chosen = f"if(size(lines) < {min_run}, {every}, array_union({minima}, {long}))"
     reach = f"greatest(at - {min_run - 1}, 1)"
-    selected = f"""transform({minima}, at -> named_struct(
+    selected = f"""transform({chosen}, at -> named_struct(
         'fingerprint', element_at(lines, at).hash,
         'around', slice(lines, {reach}, at + {min_run} - {reach})))"""
-    return lines.selectExpr(*IDENTITY, f"inline(if(size(lines) >= {min_run}, {selected}, null))")
+    return lines.selectExpr(*IDENTITY, f"inline({selected})")
 
 
-def _extended(matches: DataFrame, min_run: int) -> DataFrame:
-    """Every way to extend a position to ``min_run`` lines, some to the left and the rest right."""
-    extensions = f"""transform(sequence(1, size(around) - {min_run - 1}), start -> named_struct(
-        'content', xxhash64(slice(around, start, {min_run}).hash),
-        'first', element_at(around, start).number,
-        'last', element_at(around, start + {min_run - 1}).number,
-        'minimum', array_min(slice(around, start, {min_run}).hash)))"""
-    windows = matches.selectExpr(*IDENTITY, "fingerprint", f"inline({extensions})")
-    # A window with a smaller hash in it is reached from that fingerprint instead.
-    return windows.where("minimum = fingerprint").drop("minimum", "fingerprint")
+def _extended(matches: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Every way to extend a position, left and right, to a run of up to ``min_run`` that counts."""
+    runs = f"""flatten(transform(sequence(1, least(size(around), {min_run})), n ->
+        transform(sequence(1, size(around) - n + 1), start -> slice(around, start, n))))"""
+    # A full window is reached from its smallest hash, and a shorter one from its longest line.
+    # A shorter one fills ``around`` only if it is the whole document.
+    counts = f"""if(size(run) = {min_run}, array_min(run.hash) = fingerprint,
+        array_max(run).hash = fingerprint AND (size(run) = size(around)
+            OR aggregate(run, 0L, (total, line) -> total + line.words) >= {min_words}))"""
+    extensions = f"""transform(filter({runs}, run -> {counts}), run -> named_struct(
+        'content', xxhash64(run.hash),
+        'first', element_at(run, 1).number,
+        'last', element_at(run, -1).number))"""
+    return matches.selectExpr(*IDENTITY, f"inline({extensions})")
 
 
 def _merged(windows: DataFrame) -> DataFrame:
-    """Per document, its windows united into maximal ``runs``."""
+    """Per document, its windows united into maximal ``runs``.
+
+    Comparing neighbours is enough: a window inside another is also listed up to the other's end.
+    """
     listed = windows.groupBy(*IDENTITY).agg(
         F.expr("sort_array(collect_list(struct(first, last))) AS found")
     )

@@ -134,24 +134,30 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
-    cleaned = remove_repeated_lines(read(spark, data_dir, "documents"), min_run=3)
+    """Each document without what occurred earlier: runs of 3 lines or 50 words, or all of it."""
+    cleaned = remove_repeated_lines(read(spark, data_dir, "documents"), min_run=3, min_words=50)
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
-DEDUPLICATED_LINES_SQL = """
+DEDUPLICATED_LINES_SQL = r"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')),
 filled AS (
-    SELECT doc_id, number, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content
+    SELECT doc_id, number, trim(line, concat(' ', chr(9), chr(11), chr(12), chr(13))) AS content,
+        len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words
     FROM lines WHERE content <> ''),
-runs AS (
-    SELECT doc_id, number AS head, max(number) OVER three AS tail, list(content) OVER three AS run
+ahead AS (
+    SELECT doc_id, list(number) OVER three AS numbers, list(content) OVER three AS contents,
+        list(words) OVER three AS sizes, count(*) OVER (PARTITION BY doc_id) AS n_filled
     FROM filled
     WINDOW three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
+runs AS (
+    SELECT doc_id, numbers[1] AS head, numbers[n] AS tail, contents[1:n] AS run
+    FROM ahead, range(1, 4) AS lengths(n)
+    WHERE n <= len(numbers) AND (n = 3 OR n = n_filled OR list_sum(sizes[1:n]) >= 50)),
 later AS (
-    SELECT * FROM runs WHERE len(run) = 3
+    SELECT * FROM runs
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, head) > 1),
 judged AS (
     SELECT *, EXISTS (
