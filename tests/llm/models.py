@@ -90,14 +90,22 @@ def without_repeated_lines(
 def containments(texts: list[str | None], items: list[tuple], least: float = 0.8) -> list[list]:
     """For each text, the sorted (item id, containment) of the items that it contains."""
 
-    def shingle_set(text: str | None) -> set[tuple]:
-        return shingles(re.findall(r"[a-z0-9\x80-\U0010ffff]+", lower(text)))
-
-    wanted = [(item_id, each) for item_id, text in items if (each := shingle_set(text))]
-    shares = (
-        {(item_id, len(each & held) / len(each)) for item_id, each in wanted}
-        for held in map(shingle_set, texts)
-    )
+    def tokens(text: str | None) -> list[str]:
+        return re.findall(r"[a-z0-9\x80-\U0010ffff]+", lower(text))
+
+    def share(item: list[str], own: set, text: list[str], held: set, known: set) -> float:
+        size, by_shingles = len(item), len(own & held) / len(own)
+        if by_shingles >= least or sum(word not in known for word in item) > 1:
+            return by_shingles
+        lengths, usable = (size - 1, size, size + 1), set(item)
+        passages = (text[at : at + length] for at in range(len(text)) for length in lengths)
+        close = (each for each in passages if len(set(each) - usable) <= 1)
+        edits = min((edit_distance(item, each) for each in close), default=2)
+        return (size - edits) / size if edits <= 1 else by_shingles
+
+    wanted = [(key, each, shingles(each)) for key, text in items if (each := tokens(text))]
+    searched = ((each, shingles(each), set(each)) for each in map(tokens, texts))
+    shares = ({(key, share(item, own, *text)) for key, item, own in wanted} for text in searched)
     return [sorted(match for match in found if match[1] >= least) for found in shares]
 
 

@@ -39,6 +39,42 @@ def test_items_of_all_sizes_whole_edited_and_scattered(spark, block_bytes):
     assert 20 < flagged < 37
 
 
+def matches_of(spark, texts: list[str], items: list[str], **options) -> list[list[tuple]]:
+    docs = documents(spark, list(enumerate(texts)))
+    flagged = flag_contamination(docs, frame(spark, ITEMS, enumerate(items)), **options)
+    return [row.matches for row in sorted(flagged.select("doc_id", "matches").collect())]
+
+
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    texts = ["x x x A, x x x", "b c x x x x x", "x x x d e f g", "x d e x g c b", "x b", "c x"]
+    found = matches_of(spark, texts, ["a", "b c", "d e f g"])
+    assert found == [[(0, 1.0)], [(1, 1.0)], [(2, 1.0)], [], [], []]
+
+
+@pytest.mark.parametrize("size", [5, 9, 15, 28, 29])
+def test_one_edit_anywhere_does_not_hide_an_item(spark, size):
+    item = [f"w{at}" for at in range(size)]
+    edits = [(["new"], 1), (["new"], 0), ([], 1)]
+    leaks = [item[:at] + put + item[at + cut :] for at in range(size) for put, cut in edits]
+    texts = [" ".join(around + leak + around) for leak in leaks for around in ([], ["x"] * 9)]
+    *found, of_half = matches_of(spark, [*texts, " ".join(item[: size // 2 + 1])], [" ".join(item)])
+    assert all(len(matches) == 1 and matches[0].containment >= 0.8 for matches in found)
+    assert of_half == []
+
+
+def test_an_edit_counts_against_the_containment(spark):
+    texts, items = ["x a b c d x f g h i x"], ["a b c d e f g h i"]
+    assert matches_of(spark, texts, items) == [[(0, 8 / 9)]]
+    assert matches_of(spark, texts, items, min_containment=0.9) == [[]]
+
+
+def test_short_items_of_few_distinct_words_match_the_model(spark):
+    rng = random.Random(4)
+    items = [" ".join(rng.choices("abc", k=size)) for size in [*range(1, 13)] * 2]
+    texts = [" ".join(rng.choices("abc", k=rng.randint(0, 25))) for _ in range(60)]
+    assert assert_matches_model(spark, list(enumerate(texts)), list(enumerate(items))) > 50
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows()
     items = [(1, None), (2, ""), (3, "One!"), (4, rows[-2][1]), (4, rows[-2][1]), (5, rows[5][1])]

@@ -121,6 +121,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, new_folder):
     assert sorted(row.doc_id for row in stored) == sorted(row.doc_id for row in mixed)
 
 
+def test_the_pipeline_drops_leaks_of_short_items(spark, new_folder):
+    folder, items = new_folder(), [(1, "a b c"), (2, "d e f g h i j k l")]
+    write_rows(folder / "benchmark.parquet", "item_id bigint, text string", items)
+    texts = ["x x a b c x x", "x d e f g x i j k l x", "x a b x d e f g x"]
+    docs = documents(spark, [(*row, None, None, None) for row in enumerate(texts)], TABLE)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(folder))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_the_pipeline_runs_end_to_end(spark, new_folder):
     folder = new_folder()
     planted_tables(folder)

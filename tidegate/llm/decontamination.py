@@ -6,6 +6,9 @@ each partition a document is cut into windows no longer than its items, which re
 on the similarity. An item and a document are candidates if any window shares one of the item's
 min-hashes, and every candidate is verified by exact containment in the whole document.
 
+Shingles cannot find an item that is shorter than one, or that loses too many of them to one edit.
+Such items are also searched word by word, in the same scan; see :mod:`tidegate.llm.short_items`.
+
 The items are broadcast in blocks of bounded size, and each block takes one scan of the documents.
 """
 
@@ -39,6 +42,7 @@ from tidegate.llm.columns import (
     with_text_columns,
 )
 from tidegate.llm.prefix_sums import with_sum_before
+from tidegate.llm.short_items import ShortItemIndex
 from tidegate.llm.texts import Texts, shingles
 from tidegate.storage import Scratch, materialize
 
@@ -65,9 +69,13 @@ def flag_contamination(
     and digits, with A to Z in lower case. No match is false. One is missed with a probability of at
     most ``miss_rate`` if its shingles are scattered, and far less if they stand together.
 
-    Null and empty texts match nothing, on either side. An item shorter than a shingle matches only
-    documents of exactly its words. A repeated item is listed once, and matches are sorted by id.
-    Documents are handled one by one and keep their other columns. Without items none is flagged.
+    Failing that, it matches an item whose n words stand in it in a row, however few they are, with
+    containment 1. With one word changed, added or dropped, the containment is (n - 1) / n, which
+    must reach ``min_containment`` too. No match of these two kinds is missed.
+
+    Null and empty texts match nothing, on either side. A repeated item is listed once, and matches
+    are sorted by id. Documents are handled one by one and keep their other columns. Without items
+    none is flagged.
     """
     require_positive(shingle_words=shingle_words, block_bytes=block_bytes)
     if not (0 < min_containment <= 1 and 0 < miss_rate < 1):
@@ -117,9 +125,9 @@ def _in_passes(docs: DataFrame, indexes: Iterator["ContainmentIndex"], name: str
     return joined.withColumn(name, F.col(own)["found"]).drop(own)
 
 
-def _word_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     words = texts.runs(texts.letters() | texts.between("0", "9"))
-    return shingles(texts.lower().hashes(words), words.counts, width)
+    return texts.lower().hashes(words), words.counts
 
 
 class ContainmentIndex:
@@ -128,8 +136,9 @@ class ContainmentIndex:
     def __init__(self, width: int, permutations: int, min_containment: float, items: pa.Table):
         self._width, self._min_containment = width, min_containment
         self._item_ids = items["item_id"].combine_chunks()
-        found = [_word_shingles(piece, width) for piece in Texts.pieces(items["text"])]
-        hashes, counts = map(np.concatenate, zip(*found))
+        found = [_word_hashes(piece) for piece in Texts.pieces(items["text"])]
+        words, n_words = map(np.concatenate, zip(*found))
+        hashes, counts = shingles(words, n_words, width)
         item_of = owners(counts)
         hashes = hashes[np.lexsort((hashes, item_of))]
         first = changes(item_of, hashes)
@@ -150,6 +159,9 @@ class ContainmentIndex:
             self._partitions.append((_WINDOWS[place], keys[order], members[order]))
             self._may_be_key[keys & _FILTER_MASK] = True
 
+        fragile = filled[(self._sizes[filled] - width) / self._sizes[filled] < min_containment]
+        self._short_items = ShortItemIndex(words, n_words, fragile, width, min_containment)
+
     def search(self, docs: DataFrame, name: str) -> DataFrame:
         """Add the column ``name`` with each document's matches. Spark broadcasts the index."""
         return with_text_columns(
@@ -158,13 +170,19 @@ class ContainmentIndex:
 
     def matches(self, texts: Texts) -> pa.ListArray:
         """For each text, the items that it contains."""
-        hashes, counts = _word_shingles(texts, self._width)
+        words, n_words = _word_hashes(texts)
+        hashes, counts = shingles(words, n_words, self._width)
         text_of, item_of = self._candidates(hashes, counts)
         containment = self._shared(hashes, counts, text_of, item_of) / self._sizes[item_of]
         hit = containment >= self._min_containment
-        fields = [self._item_ids.take(item_of[hit]), pa.array(containment[hit])]
+        by_shingles = text_of[hit] << 32 | item_of[hit], containment[hit]
+        by_words = self._short_items.matches(words, n_words)
+        pairs, containment = map(np.concatenate, zip(by_shingles, by_words))
+        pairs, first = np.unique(pairs, return_index=True)
+        text_of, item_of = np.divmod(pairs, 2**32)
+        fields = [self._item_ids.take(item_of), pa.array(containment[first])]
         found = pa.StructArray.from_arrays(fields, ["item_id", "containment"])
-        return list_array(np.bincount(text_of[hit], minlength=len(texts)), found)
+        return list_array(np.bincount(text_of, minlength=len(texts)), found)
 
     def _candidates(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and an item that agree on the min-hash of some window."""
