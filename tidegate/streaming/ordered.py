@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -127,6 +127,16 @@ class MicroBatch:
         recalled = self.recall(name)
         return df if recalled is None else df.unionByName(recalled)
 
+    def complete_previous(self, rest: Callable[[MicroBatch], None]) -> None:
+        """Run work that the previous batch put off, and write its outputs at once.
+
+        ``rest`` recalls, carries and emits under that batch's number, so a retry repeats no rows.
+        It must read its input from a table: ``rows``, their size and times are still this batch's.
+        """
+        previous = replace(self, number=self.number - 1, final=False, outputs={})
+        rest(previous)
+        write_batch(self.rows.sparkSession, previous.outputs, previous.number)
+
     def keyed_state(self, name: str, keys: Sequence[str], live: str = "true") -> UpsertTable:
         """A table for state that lasts, of which a batch reads and emits only the keys it meets."""
         return self._state.keyed(name, keys, live)
@@ -138,11 +148,13 @@ def run_ordered(
     step: Callable[[MicroBatch], None],
     time: str = "NULL",
     inputs: Sequence[str] = (),
+    cache: bool = True,
 ) -> None:
     """Run ``step`` on every micro-batch, with its outputs and state taking effect exactly once.
 
     ``time`` is SQL for the time by which a row moves its input forward, null if it does not. If
-    the stream connects several inputs, ``inputs`` lists their origins.
+    the stream connects several inputs, ``inputs`` lists their origins. Without ``cache``, each use
+    of a batch reads it again, which is cheaper for a step that makes few passes over plain files.
     """
     state = _State(job.folder / "_state")
     is_marker = END_OF_INPUT if END_OF_INPUT in stream.columns else "false"
@@ -159,7 +171,7 @@ def run_ordered(
         if before is None:
             raise RuntimeError(f"the state under {job.folder.path} does not fit its checkpoint")
         with ExitStack() as caches:
-            rows = caches.enter_context(cached(rows))
+            rows = caches.enter_context(cached(rows)) if cache else rows
             size, newest, ended = rows.selectExpr(*measures).first()
             after = before.advanced(newest, ended)
             batch = MicroBatch(

@@ -1,5 +1,6 @@
 """Processing time: rows stamped with the real clock, and joins on those stamps."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,22 +15,38 @@ from tidegate.streaming.ordered import MicroBatch
 
 PROCESSED = "processed_ms"
 
+# Joining about this many rows takes as long as getting a micro-batch under way.
+_BATCH_START_ROWS = 400_000
+
 
 def paced(rows: DataFrame, order: Sequence[str], rows_per_second: int) -> DataFrame:
     """All rows, each task's in ``order``, released no faster than ``rows_per_second`` in all.
 
     Read at full speed, a backlog of hours falls into a few milliseconds of the real clock, where
     nearly all rows of a key meet each other.
+
+    A task releases a few rows at each tick of a steady clock. It waits only for what is left of the
+    tick, so the work on the rows does not slow the pace. Half the cores stay free for other jobs.
     """
     require_positive(rows_per_second=rows_per_second)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    pause_ms = -(-1000 * tasks // rows_per_second)
-    burst = rows_per_second * pause_ms // (1000 * tasks)
-    pause = f"reflect('java.lang.Thread', 'sleep', {pause_ms}L) IS NOT NULL"
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism // 2, 1)
+    burst = math.ceil(rows_per_second / (1000 * tasks))
+    tick_ns = math.ceil(10**9 * burst * tasks / rows_per_second)
+    rest_ns = f"{tick_ns}L - pmod(bigint(reflect('java.lang.System', 'nanoTime')), {tick_ns}L)"
+    pause = f"reflect('java.util.concurrent.locks.LockSupport', 'parkNanos', {rest_ns}) IS NOT NULL"
     ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return ordered.where(f"monotonically_increasing_id() % {burst} > 0 OR {pause}")
 
 
+def overlapping_batches(rows: int) -> int:
+    """How many micro-batches suit a replay in which each is joined while the next is released.
+
+    Every batch takes time to start, and the last one's join has nothing to overlap with. The sum of
+    the two is least at the square root.
+    """
+    return max(math.isqrt(rows // _BATCH_START_ROWS), 2)
+
+
 def stamp(rows: DataFrame, number: int, stamped: AppendTable) -> DataFrame:
     """A micro-batch with ``processed_ms``, stored first so that retries see the same stamps."""
     stamped.write(rows.withColumn(PROCESSED, wall_clock_ms()), number)
