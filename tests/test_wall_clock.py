@@ -1,19 +1,25 @@
 """The pace of the wall-clock joins, and joining one micro-batch while the next is released."""
 
+from itertools import product
 from statistics import median
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import bag
+from tests.support import bag, plan_of, write_rows
 from tests.test_open_results import pairs_by_stamps
 from tidegate.functions.time import wall_clock_ms
 from tidegate.jobs import feed_streams
-from tidegate.sources.tables import feed_paths
-from tidegate.streaming.job import StreamOptions
+from tidegate.sources import replay
+from tidegate.sources.tables import FEED, feed_paths
+from tidegate.streaming.job import CATCH_UP, StreamOptions
 from tidegate.streaming.wall_clock import join_on_stamps, paced, stamp
 
+# A window that holds every stamp, and its pairs if two feeds share 60 rows of one key in turns.
+ALL_TIME = 10**15
+ALL_PAIRS = bag(product(range(0, 60, 2), range(1, 60, 2)))
+
 
 def test_rows_are_released_at_the_pace_asked_for(spark):
     rate = 1900 * spark.sparkContext.defaultParallelism
@@ -25,6 +31,123 @@ def test_rows_are_released_at_the_pace_asked_for(spark):
     assert 0.85 * rate <= len(set(tasks)) * 200 * 1000 / usual_ms <= 1.03 * rate
 
 
+def stamps_with_delays(spark, every, delay_ms):
+    """The stamps of tasks that should release a row per millisecond, but are held up at times."""
+    rate = 1000 * max(spark.sparkContext.defaultParallelism // 2, 1)
+    delay = f"reflect('java.lang.Thread', 'sleep', {delay_ms}L) IS NOT NULL"
+    delayed = paced(spark.range(2 * rate), ["id"], rate).where(f"id % {every} > 0 OR {delay}")
+    return [ms for (ms,) in delayed.select(wall_clock_ms()).collect()]
+
+
+def test_short_delays_do_not_slow_the_pace(spark):
+    stamps = stamps_with_delays(spark, every=10, delay_ms=6)
+    assert 195 <= median(b - a for a, b in zip(stamps, stamps[200:])) <= 235
+
+
+def test_a_long_delay_is_not_followed_by_a_flood(spark):
+    stamps = stamps_with_delays(spark, every=500, delay_ms=300)[:1500]
+    assert min(b - a for a, b in zip(stamps, stamps[100:])) >= 75
+
+
+def test_no_task_starts_ahead_of_the_pace(spark):
+    rate = 1000 * max(spark.sparkContext.defaultParallelism // 2, 1)
+    released = paced(spark.range(rate // 10), ["id"], rate)
+    stamps = released.select(F.spark_partition_id().alias("task"), wall_clock_ms().alias("ms"))
+    per_row_ms = F.expr("(max(ms) - min(ms)) / (count(*) - 1)")
+    found = [ms for _ in range(5) for _, ms in stamps.groupBy("task").agg(per_row_ms).collect()]
+    assert median(found) >= 0.95
+
+
+def test_uneven_sorted_stretches_share_the_pace_by_their_size(spark):
+    stretches = spark.range(0, 1000, 1, 1).union(spark.range(1000, 4000, 1, 2))
+    released = paced(stretches, ["id"], 2000, presorted=True)
+    rows = released.select("id", F.spark_partition_id(), wall_clock_ms()).collect()
+    assert [row.id for row in rows] == list(range(4000))
+    for task in {row[1] for row in rows}:
+        stamps = [ms for _, own, ms in rows if own == task]
+        usual_ms = median(b - a for a, b in zip(stamps, stamps[200:]))
+        assert 0.97 * 2000 <= len(stamps) * usual_ms / 200 <= 1.15 * 2000
+
+
+def alternating_feeds(folder, key, times=range(60)):
+    """Two feeds whose rows arrive in turns, stored newest first."""
+    rows = [(seq, key, 1, ms) for seq, ms in enumerate(times)]
+    return [write_rows(folder / f"{side}.parquet", FEED, rows[side::2][::-1]) for side in (0, 1)]
+
+
+def test_a_replay_is_released_in_order_without_being_sorted_again(spark, new_folder, monkeypatch):
+    plans, arrivals = [], []
+
+    def recording(released, *given):
+        plans.append(plan_of(released))
+        rows = stamp(released, *given)
+        arrivals.extend(row.arrival_ms for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(feed_streams, "stamp", recording)
+    feeds = alternating_feeds(new_folder(), "a")
+    feed_streams.join_by_wall_clock(spark, *feeds, str(new_folder()), 20)
+    assert not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert arrivals == list(range(60))
+
+
+def test_a_long_replay_starts_before_its_rest_is_sorted(spark, new_folder, monkeypatch):
+    output, feeds, sorted_rows = new_folder(), alternating_feeds(new_folder(), "a"), []
+
+    def recording(*given, **options):
+        files = map(str, output.glob("_replay/**/part-*"))
+        sorted_rows.append(spark.read.parquet(*files).where("seq IS NOT NULL").count())
+        return paced(*given, **options)
+
+    monkeypatch.setattr(feed_streams, "paced", recording)
+    options = StreamOptions(batches=3)
+    matches = feed_streams.join_by_wall_clock(spark, *feeds, str(output), ALL_TIME, options=options)
+    assert sorted_rows == [20, 60, 60]
+    assert bag(matches.select("left_seq", "right_seq")) == ALL_PAIRS
+    assert not list(output.glob("_replay/**/part-*"))
+
+
+@pytest.mark.parametrize("listed", [False, True])
+def test_a_failure_while_the_rest_is_sorted_loses_nothing(spark, new_folder, monkeypatch, listed):
+    arguments = spark, *alternating_feeds(new_folder(), "a"), str(new_folder()), ALL_TIME
+    write_manifest = replay._write_manifest
+
+    def breaking(*given, **later):
+        count = write_manifest(*given, **later) if listed or not later else 0
+        if later:
+            raise OSError("a failure made up for the test")
+        return count
+
+    monkeypatch.setattr(replay, "_write_manifest", breaking)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        feed_streams.join_by_wall_clock(*arguments, options=StreamOptions(batches=3))
+    monkeypatch.undo()
+    feed_streams.join_by_wall_clock(*arguments, options=StreamOptions(stop_after=1))
+    matches = feed_streams.join_by_wall_clock(*arguments)
+    assert bag(matches.select("left_seq", "right_seq")) == ALL_PAIRS
+
+
+@pytest.mark.parametrize("times", [[5] * 60, [None] * 60, [None, None, *range(58)]])
+def test_tied_and_missing_arrival_times_lose_no_pair(spark, new_folder, times):
+    feeds = alternating_feeds(new_folder(), "a", times)
+    output, options = str(new_folder()), StreamOptions(batches=3)
+    matches = feed_streams.join_by_wall_clock(spark, *feeds, output, ALL_TIME, options=options)
+    assert bag(matches.select("left_seq", "right_seq")) == ALL_PAIRS
+
+
+def test_a_replay_without_keys_gives_no_pairs(spark, new_folder):
+    feeds = alternating_feeds(new_folder(), None)
+    assert feed_streams.join_by_wall_clock(spark, *feeds, str(new_folder()), 20).isEmpty()
+
+
+def test_live_feeds_are_still_put_in_order(spark, new_folder):
+    output, feeds = new_folder(), alternating_feeds(new_folder(), "a")
+    feed_streams.join_by_wall_clock(spark, *feeds, str(output), options=StreamOptions(CATCH_UP))
+    files = sorted(output.glob("stamped/batch=*/part-*"))
+    rows = [row for file in files for row in spark.read.parquet(str(file)).collect()]
+    assert [row.arrival_ms for row in rows] == list(range(60))
+
+
 @pytest.mark.parametrize("window_ms", [None, 20])
 def test_a_replay_releases_rows_without_waiting_for_the_join(
     spark, awkward_dir, new_folder, window_ms

@@ -2,9 +2,9 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,10 +17,16 @@ RANGE = "_range"
 _MIN_FILE_ROWS = 8000
 _ONE_FILE_PER_TASK = ("maxRecordsPerFile", 0)
 _PLAN = "plan.json"
+_HEAD_PLAN = "head.json"
+_MANIFEST = "_spark_metadata"
+
+# A replay's head must last while the rest is sorted. The sample only decides where it ends.
+_MIN_HEAD_SHARE = 1 / 6
+_HEAD_SAMPLE_ROWS = 10_000
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None, **options
 ) -> DataFrame:
     """A Parquet file or folder as a stream, oldest files first. Files added later are picked up."""
     require_positive(files_per_batch=files_per_batch)
@@ -28,7 +34,7 @@ def stream_files(
         # Spark streams only folders and patterns, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(**limit, **options).parquet(path)
 
 
 def replay(
@@ -50,16 +56,43 @@ def replay(
     """
     require_positive(batches=batches, max_files=max_files)
     spark = table.sparkSession
-    rows, order = table, list(order)
-    if mark_end:
-        marker = spark.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_INPUT))
-        rows = table.withColumn(END_OF_INPUT, F.lit(False))
-        rows, order = rows.unionByName(marker, allowMissingColumns=True), [END_OF_INPUT, *order]
+    rows, order = (_with_end(table), [END_OF_INPUT, *order]) if mark_end else (table, order)
     plan = folder.read_json(_PLAN) or _stage(rows, table.count(), order, folder, batches, max_files)
     schema = (rows.withColumn(RANGE, F.lit(0)) if mark_ranges else rows).schema
     return stream_files(spark, (folder / plan["files"]).path, schema, plan["files_per_batch"])
 
 
+def replay_head_first(
+    table: DataFrame, order: Sequence[str], folder: Folder, batches: int, max_files: int
+) -> tuple[DataFrame, Callable[[], None] | None]:
+    """Like :func:`replay` with ``mark_end``, but ready as soon as its first micro-batch is sorted.
+
+    Also gives the function that adds the rest to the stream, to be called during that batch. There
+    is none if the replay is short or already sorted. ``order`` must begin with an integer column.
+    """
+    head, size = folder.read_json(_HEAD_PLAN), table.count()
+    if not head and batches > 2 and size and not folder.has(_PLAN):
+        head = _stage_head(table, size, order, folder, batches, max_files)
+    if not head:
+        return replay(table, order, folder, batches, max_files, mark_end=True), None
+    spark, files, width = table.sparkSession, folder / head["files"], head["files_per_batch"]
+
+    def stage_rest() -> None:
+        manifest = files / _MANIFEST
+        if not manifest.has("1"):
+            rest = _with_end(table.where(~_up_to(order[0], head["bound"])))
+            ranges = max((batches - 1) * width, math.ceil(size / max_task_rows(spark)))
+            written = files / files.new_name("rest-")
+            _write_ranges(rest, ranges, [END_OF_INPUT, *order], written)
+            _write_manifest(written, manifest, entry=1, listed=width)
+        file_count = width + len(manifest.read_text("1").splitlines()[1:])
+        folder.write_json(_PLAN, head | {"file_count": file_count})
+
+    schema = _with_end(table).schema
+    stream = stream_files(spark, files.path, schema, width, recursiveFileLookup=True)
+    return stream, None if folder.has(_PLAN) else stage_rest
+
+
 def release(folder: Folder, delivered: int) -> None:
     """Free a replay's files if this run wrote them and ``delivered`` batches were all there are."""
     plan = folder.read_json(_PLAN)
@@ -67,36 +100,75 @@ def release(folder: Folder, delivered: int) -> None:
         folder.clear(plan["files"])
 
 
+def _with_end(table: DataFrame) -> DataFrame:
+    marker = table.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias(END_OF_INPUT))
+    rows = table.withColumn(END_OF_INPUT, F.lit(False))
+    return rows.unionByName(marker, allowMissingColumns=True)
+
+
+def _up_to(column: str, bound: int) -> Column:
+    """Whether a row sorts no later than ``bound``, as nulls do."""
+    return F.isnull(column) | (F.col(column) <= bound)
+
+
+def _width(size: int, batches: int, max_files: int) -> int:
+    return min(max(size // (batches * _MIN_FILE_ROWS), 1), max_files)
+
+
+def _write_ranges(rows: DataFrame, ranges: int, order: Sequence[str], files: Folder) -> None:
+    rows = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    rows = rows.withColumn(RANGE, F.spark_partition_id())
+    rows.write.option(*_ONE_FILE_PER_TASK).parquet(files.path)
+
+
+def _stage_head(
+    table: DataFrame, size: int, order: Sequence[str], folder: Folder, batches: int, max_files: int
+) -> dict | None:
+    """Sort the first micro-batch alone, unless ties in ``order[0]`` leave no place to cut."""
+    sample = table.select(order[0]).sample(min(_HEAD_SAMPLE_ROWS / size, 1.0), seed=0)
+    shares = [max(1 / batches, _MIN_HEAD_SHARE), 0.5]
+    bound, middle = sample.select(F.percentile_approx(order[0], shares)).first()[0] or (None, None)
+    if bound == middle:
+        return None
+    name = folder.new_name("files-")
+    files = folder / name
+    rows = table.where(_up_to(order[0], bound)).withColumn(END_OF_INPUT, F.lit(False))
+    _write_ranges(rows, _width(size, batches, max_files), order, files)
+    file_count = _write_manifest(files, files / _MANIFEST)
+    head = {"files": name, "bound": bound, "files_per_batch": file_count}
+    folder.write_json(_HEAD_PLAN, head)
+    return head
+
+
 def _stage(
     rows: DataFrame, size: int, order: Sequence[str], folder: Folder, batches: int, max_files: int
 ) -> dict:
     spark = rows.sparkSession
-    width = min(max(size // (batches * _MIN_FILE_ROWS), 1), max_files)
+    width = _width(size, batches, max_files)
     ranges = max(batches * width, math.ceil(size / max_task_rows(spark)))
     name = folder.new_name("files-")
     files = folder / name
-    rows = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    rows = rows.withColumn(RANGE, F.spark_partition_id())
-    rows.write.option(*_ONE_FILE_PER_TASK).parquet(files.path)
-    file_count = _write_manifest(files)
+    _write_ranges(rows, ranges, order, files)
+    file_count = _write_manifest(files, files / _MANIFEST)
     files_per_batch = min(width, max(file_count // batches, 1))
     plan = {"files": name, "file_count": file_count, "files_per_batch": files_per_batch}
     folder.write_json(_PLAN, plan)
     return plan
 
 
-def _write_manifest(files: Folder) -> int:
+def _write_manifest(files: Folder, manifest: Folder, entry: int = 0, listed: int = 0) -> int:
     """List the files in the form in which Spark's file sink does, and say how many there are.
 
     The file source takes files by modification time, and believes such a list. Numbering the files
-    there orders them on any file system, without touching one of them.
+    there orders them on any file system, without touching one of them. Those of a later ``entry``
+    follow the ones already ``listed``.
     """
     sizes = files.sizes("part-*")
     in_order = sorted(sizes, key=lambda path: int(path.rpartition("/")[2].split("-")[1]))
     fixed = {"isDir": False, "blockReplication": 1, "blockSize": 2**27, "action": "add"}
     entries = [
         json.dumps({"path": path, "size": sizes[path], "modificationTime": place, **fixed})
-        for place, path in enumerate(in_order, 1)
+        for place, path in enumerate(in_order, listed + 1)
     ]
-    (files / "_spark_metadata").write_text("0", "\n".join(["v1", *entries]))
+    manifest.write_text(str(entry), "\n".join(["v1", *entries]))
     return len(entries)

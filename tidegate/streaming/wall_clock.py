@@ -14,28 +14,66 @@ from tidegate.sinks.append import AppendTable
 from tidegate.streaming.ordered import MicroBatch
 
 PROCESSED = "processed_ms"
+_ROW = "_paced_row"
+_TICK = "_tick_ns"
+
+# Each task's values of ``monotonically_increasing_id`` start at a multiple of this.
+_IDS_PER_TASK = 2**33
 
 # Joining about this many rows takes as long as getting a micro-batch under way.
 _BATCH_START_ROWS = 400_000
 
+# A task makes up for a delay of at most this long. More would crowd rows into one moment.
+_CATCH_UP_NS = 20_000_000
+
 
-def paced(rows: DataFrame, order: Sequence[str], rows_per_second: int) -> DataFrame:
-    """All rows, each task's in ``order``, released no faster than ``rows_per_second`` in all.
+def paced(
+    rows: DataFrame, order: Sequence[str], rows_per_second: int, presorted: bool = False
+) -> DataFrame:
+    """All rows, in stretches along ``order``, released at ``rows_per_second`` in all.
 
     Read at full speed, a backlog of hours falls into a few milliseconds of the real clock, where
     nearly all rows of a key meet each other.
 
-    A task releases a few rows at each tick of a steady clock. It waits only for what is left of the
-    tick, so the work on the rows does not slow the pace. Half the cores stay free for other jobs.
+    A task releases a few rows at each tick of a steady clock, and makes up for a few missed ticks,
+    so the work on the rows does not slow the pace. Half the cores stay free for other jobs.
+
+    ``presorted`` rows already lie in such stretches and are not shuffled. Each task then gets a
+    share of the pace by its number of rows, so that all end together.
     """
     require_positive(rows_per_second=rows_per_second)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism // 2, 1)
     burst = math.ceil(rows_per_second / (1000 * tasks))
-    tick_ns = math.ceil(10**9 * burst * tasks / rows_per_second)
-    rest_ns = f"{tick_ns}L - pmod(bigint(reflect('java.lang.System', 'nanoTime')), {tick_ns}L)"
+    burst_ns = 10**9 * burst / rows_per_second
+    tick_ns = f"{math.ceil(burst_ns * tasks)}L"
+    if presorted:
+        ordered = rows.coalesce(tasks)
+        sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
+        total_ns = burst_ns * sum(sizes.values())
+        ticks = ", ".join(f"{task}, {math.ceil(total_ns / size)}L" for task, size in sizes.items())
+        if ticks:
+            tick_ns = f"coalesce(try_element_at(map({ticks}), spark_partition_id()), {tick_ns})"
+    else:
+        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    numbered = ordered.withColumns({_ROW: F.monotonically_increasing_id(), _TICK: F.expr(tick_ns)})
+    return numbered.where(_when_due(burst)).drop(_ROW, _TICK)
+
+
+def _when_due(burst: int) -> str:
+    """SQL that is always true, but holds the first row of every ``burst`` back until its tick.
+
+    Bursts take turns on the ticks of a short cycle, so the clock alone tells a task how late it is.
+    A late burst does not wait, and a delay of whole cycles is never made up for. A task's first
+    burst cannot be late, so it always waits for its turn.
+    """
+    cycle = f"greatest({_CATCH_UP_NS} div {_TICK}, 1)"
+    turn_ns = f"({_ROW} div {burst}) % {cycle} * {_TICK}"
+    now_ns = "bigint(reflect('java.lang.System', 'nanoTime'))"
+    rest_ns = f"{_TICK} - pmod({now_ns} - {turn_ns}, {cycle} * {_TICK})"
+    is_first = f"{_ROW} % {_IDS_PER_TASK} < {burst}"
+    rest_ns = f"if({is_first}, pmod({rest_ns}, {cycle} * {_TICK}), {rest_ns})"
     pause = f"reflect('java.util.concurrent.locks.LockSupport', 'parkNanos', {rest_ns}) IS NOT NULL"
-    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return ordered.where(f"monotonically_increasing_id() % {burst} > 0 OR {pause}")
+    return f"{_ROW} % {burst} > 0 OR {pause}"
 
 
 def overlapping_batches(rows: int) -> int:
