@@ -99,13 +99,18 @@ def _number_by_key(
         known = state.read(before=batch.number, only=rows)
         # These have no place in the order, so they sort ahead of the key's rows.
         starts = known.selectExpr(*keys, *[f"newest[0].{name} AS {name}" for name in steps])
+        if slices.is_split:
+            # The summaries of hot keys read them too, and would repeat the whole lookup.
+            starts = batch.keep(starts)
         labelled = slices.label(fresh.unionByName(starts, allowMissingColumns=True))
-        earlier = known.selectExpr(*keys, "inline(newest)", f"false AS {_FRESH}")
         numbered = scan_slices(labelled, slices, sums).drop(SLICE).where(_FRESH)
-        numbered = numbered.unionByName(earlier)
+        if size > 1:
+            earlier = known.selectExpr(*keys, "inline(newest)", f"false AS {_FRESH}")
+            numbered = numbered.unionByName(earlier)
     if not batch.final:
         numbered = batch.keep(numbered)
-        batch.emit(state, _newest_rows(numbered.drop(_FRESH), keys, max(size - 1, 1)))
+        # Written first, this fills the cache. Writes that start together would each compute it.
+        state.write(_newest_rows(numbered.drop(_FRESH), keys, max(size - 1, 1)), batch.number)
     return numbered
 
 

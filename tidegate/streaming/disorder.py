@@ -27,6 +27,18 @@ def _behind(time: str, margin_ms: int, newest: Column | int | None) -> Column:
     return F.coalesce(shifted(time, margin_ms) < F.lit(newest), F.lit(False))
 
 
+def _with_steps(timed: DataFrame, time: str, seq: str, delay_ms: int) -> DataFrame:
+    """The rows, and a step for each one that advances the watermark, from one pass over ``timed``.
+
+    A step has ``_is_row`` 0, the row's ``seq`` and the new watermark as ``time``; the rest is null.
+    """
+    is_row, advances = F.col("_is_row") == 1, F.expr(f"(`{time}` <= newest_ms) IS NOT TRUE")
+    both = timed.withColumn("_is_row", F.explode(F.lit([0, 1]))).where(is_row | advances)
+    at = F.when(is_row, F.col(time)).otherwise(shifted(time, -delay_ms - 1))
+    rest = {name: F.when(is_row, F.col(name)) for name in timed.drop(time, seq).columns}
+    return both.withColumns({time: at, **rest}).drop("newest_ms")
+
+
 def reorder(
     batch: MicroBatch, keys: Sequence[str], time: str, seq: str, delay_ms: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -44,10 +56,10 @@ def reorder(
     batch.carry("waiting", waiting.where(~is_due))
 
     # Walking back through time, each row meets the first watermark at or past it just before.
-    advances = timed.where(f"(`{time}` <= newest_ms) IS NOT TRUE")
-    steps = advances.select(shifted(time, -delay_ms - 1), seq, F.lit(0)).toDF(time, seq, "_is_row")
-    timeline = waiting.where(is_due).withColumn("_is_row", F.lit(1))
-    timeline = timeline.unionByName(steps, allowMissingColumns=True)
+    timeline = _with_steps(timed.where(~is_late), time, seq, delay_ms)
+    if batch.number:
+        timeline = timeline.unionByName(batch.recall("waiting").withColumn("_is_row", F.lit(1)))
+    timeline = timeline.where(is_due | (F.col("_is_row") == 0))
     timeline = timeline.withColumn("_backwards", F.bitwise_not(time))
     size = timeline.count()
     met = {"watermark_ms": latest(F.expr(f"if(_is_row = 0, `{time}`, NULL)"))}
