@@ -1,13 +1,19 @@
 """Ordered streaming jobs go over a micro-batch no more often than needed, whatever its rows."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.support import bag, write_rows
+from tests.support import bag, frame, metric, write_rows
 from tidegate.functions.time import EARLIEST_MS, LATEST_MS
-from tidegate.jobs import disorder
+from tidegate.jobs import disorder, feed_streams
+from tidegate.operators.joins import Interval, interval_join
+from tidegate.operators.shared_state import TIMER, Handler
 from tidegate.sinks.append import AppendTable
-from tidegate.sources.tables import ACTIONS
+from tidegate.sources.replay import END_OF_INPUT
+from tidegate.sources.tables import ACTIONS, FEED
 from tidegate.storage import Folder
 from tidegate.streaming.job import StreamOptions
 from tidegate.streaming.ordered import MicroBatch
@@ -72,3 +78,57 @@ def test_reordering_takes_nulls_copies_and_extreme_times(spark, new_folder, batc
 
 def test_reordering_no_rows_releases_none(spark, new_folder):
     assert reordered(spark, new_folder(), [], batches=2).isEmpty()
+
+
+def feed_job_paths(folder, left, right) -> list[str]:
+    feeds = {"left": left, "right": right}
+    paths = [write_rows(folder / f"{side}.parquet", FEED, rows) for side, rows in feeds.items()]
+    return [*paths, f"{folder}/out"]
+
+
+def test_timers_scan_a_batch_once_and_cache_only_its_outcome(
+    spark, new_folder, reads_of, monkeypatch
+):
+    cached_rows, keep = [], MicroBatch.keep
+
+    def counted(batch: MicroBatch, df: DataFrame) -> DataFrame:
+        cached_rows.append(df.count())
+        return keep(batch, df)
+
+    monkeypatch.setattr(MicroBatch, "keep", counted)
+    left, right = [[(seq, f"k{seq % 40}", 1, seq + lag) for seq in range(200)] for lag in (0, 1)]
+    alerts = feed_streams.alert_unanswered(spark, *feed_job_paths(new_folder(), left, right))
+    assert bag(alerts) == bag((seq, f"k{seq % 40}", 1, seq + 60_001) for seq in range(160, 200))
+    # Each of the two batches, and the rows of the first that are ahead of the other feed.
+    assert reads_of(END_OF_INPUT) == 3
+    assert cached_rows == [40, 40]
+
+
+@pytest.mark.parametrize("batches", [1, 2, 4])
+def test_timers_take_nulls_copies_and_extreme_times(spark, new_folder, batches):
+    left = [(1, "a", 1, 60_000), (2, "b", None, 5), (3, None, 1, 6), (4, "", 1, 60_004)] * 2
+    right = [(1, "old", 1, EARLIEST_MS), (2, "a", 2, 0), (3, "A", 3, 1), *[(4, "b", 4, 2)] * 2]
+    right += [(5, "", 5, 3), (6, None, 6, 4), (7, "A", None, 5), (8, "new", 8, LATEST_MS)]
+    paths, options = feed_job_paths(new_folder(), left, right), StreamOptions(batches=batches)
+    expected = [(3, "A", 3, 60_001), (4, "b", 4, 60_002), (5, "", 5, 60_003)]
+    expected += [(1, "old", 1, EARLIEST_MS + 60_000), (8, "new", 8, LATEST_MS)]
+    assert bag(feed_streams.alert_unanswered(spark, *paths, options=options)) == bag(expected)
+
+
+def test_a_value_without_a_deadline_reaches_the_last_batchs_outputs(spark, new_folder):
+    deadline = F.expr("if(amount > 0, arrival_ms + 10, NULL)")
+    handlers = {
+        "right": Handler(store=F.col("amount"), set_timer=deadline),
+        "left": Handler(emit=["seq", "stored"]),
+    }
+    on_timer = Handler(emit=["feed_key", "stored"], clear=True)
+    left = [(1, "a", 0, 1), (2, "a", 0, 2), (3, "b", 0, 3), (4, "b", 0, 50), (5, "a", 0, 100)]
+    right = [(1, "a", -1, 0), (2, "b", 2, 0), (3, "c", 3, 40), (4, "d", 4, 99)]
+    paths, options = feed_job_paths(new_folder(), left, right), StreamOptions(batches=3)
+    tables = feed_streams.connect_streams(spark, *paths, handlers, on_timer, options=options)
+    assert bag(tables["left"]) == bag([(1, -1), (2, -1), (3, 2), (4, None), (5, -1)])
+    assert bag(tables[TIMER]) == bag([("b", 2), ("c", 3), ("d", 4)])
+
+
+def test_no_rows_set_no_timers(spark, new_folder):
+    assert feed_streams.alert_unanswered(spark, *feed_job_paths(new_folder(), [], [])).isEmpty()

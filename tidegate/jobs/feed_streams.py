stream_timer_expirations: stop passing over the same batch rows again

Symptom: The timer job scanned each micro-batch twice per use, and every writer computed or read its whole state trace again.
Evidence: The connected feeds were split and reunited even without count windows; on 1.6 million rows three writers started on one empty cache and each scanned its 123 MB for at most 63,000 rows; the last batch spent five stages looking up stored keys that were all due anyway.
Fix: Pass the connected rows on as they are, cache only the expiries and each key's last state, write that state first so that one job fills the cache, and read all live state at the end when every value has a timer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 578 s, shuffle 1.06 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 12.41 -> 3.55 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2327 -> 1440 s, shuffle 6.48 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 75.93 -> 21.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 858 -> 624 s, shuffle 1.10 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 3.48 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -229,13 +229,17 @@ def connect_streams(
         F.expr("sum(amount) AS total"),
     ]
 
-    def step(batch: MicroBatch) -> None:
-        batch = in_time_order(batch, batch.rows.where(COMPLETE), "arrival_ms")
+    def summed(batch: MicroBatch) -> DataFrame:
         sides = {side: batch.rows.where(F.col(ORIGIN) == side).drop(ORIGIN) for side in SIDES}
-        for side, size in (window_sizes or {}).items():
+        for side, size in window_sizes.items():
             sums = count_windows(batch, sides[side], KEY, ARRIVAL_ORDER, size, figures, name=side)
             sides[side] = batch.keep(sums)
-        for name, rows in share_state(batch, connect(sides), logic).items():
+        return connect(sides)
+
+    def step(batch: MicroBatch) -> None:
+        batch = in_time_order(batch, batch.rows.where(COMPLETE), "arrival_ms")
+        connected = summed(batch) if window_sizes else batch.rows
+        for name, rows in share_state(batch, connected, logic).items():
             batch.emit(tables[name], rows)
 
     run_ordered(job, connect(_feeds(job, left, right, mark_end=True)), step, "arrival_ms", SIDES)

@@ -77,6 +77,14 @@ class SharedState:
         if TIMER in self.handlers:
             raise ValueError(f"{TIMER!r} names the timers' output and cannot name an input")
 
+    @property
+    def values_end_with_timers(self) -> bool:
+        """Whether handlers store a value only along with a timer, and clear it when that ends."""
+        handlers = self.handlers.values()
+        timed = all(each.set_timer is not None for each in handlers if each.store is not None)
+        cleared = all(each.clear for each in handlers if each.cancel_timer)
+        return timed and cleared and self.on_timer.clear
+
     def apply(self, connected: DataFrame) -> dict[str, DataFrame]:
         """Run over a whole stored input. See :meth:`outputs`."""
         return self.outputs(self.trace(connected))
@@ -145,6 +153,16 @@ class SharedState:
             F.expr("if(_expires, NULL, deadline_ms) AS deadline_ms"),
         )
 
+    def condensed(self, trace: DataFrame) -> DataFrame:
+        """What :meth:`outputs` and :meth:`remaining` need of a trace.
+
+        If only timers emit, that is the state at each expiry and after each key's last row.
+        """
+        if any(each.emit for each in self.handlers.values()) or "_next_ms" not in trace.columns:
+            return trace
+        state = ["_met", "_value_write", "_last_write", "deadline_ms", "_expires", "_next_ms"]
+        return trace.where("_expires OR _next_ms IS NULL").select(*self.keys, *state)
+
     def _by_origin(self, effect: Callable[[Handler], Column]) -> Column:
         origin = F.col(ORIGIN)
         return F.coalesce(

@@ -45,11 +45,13 @@ def share_state(batch: MicroBatch, rows: DataFrame, logic: SharedState) -> dict[
     earlier, timers = None, batch.recall("timers")
     if batch.number:
         met = rows.select(*logic.keys).union(timers.where(is_due).select(*logic.keys))
-        earlier = state.read(before=batch.number, only=met)
-    trace = batch.keep(logic.trace(rows, earlier, until_ms, batch.size))
+        all_are_due = batch.final and logic.values_end_with_timers
+        earlier = state.read(before=batch.number, only=None if all_are_due else met)
+    trace = batch.keep(logic.condensed(logic.trace(rows, earlier, until_ms, batch.size)))
     if not batch.final:
         remaining = logic.remaining(trace)
-        batch.emit(state, remaining)
+        # Written first, this fills the cache. Writes that start together would each compute it.
+        state.write(remaining, batch.number)
         # A cancelled or moved timer stays here until it is due, and then wakes its key in vain.
         pending = batch.with_recalled("timers", remaining.drop("stored")).where(~is_due).distinct()
         batch.carry("timers", pending.sortWithinPartitions("deadline_ms"))
